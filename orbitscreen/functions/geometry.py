@@ -22,6 +22,15 @@ def has_position() -> Column:
     return is_finite(*XYZ)
 
 
+def lacks_position() -> Column:
+    """The opposite of ``has_position``, in a form that Spark can't push down.
+
+    The minima and maxima of Parquet files and cached batches leave out NaN, so filtering by the plain
+    negation would skip batches whose only failed rows are NaN.
+    """
+    return ~F.expr(" AND ".join(f"coalesce(abs({axis}) < double('inf'), false)" for axis in XYZ))
+
+
 def norm(point: str | None = None) -> Column:
     """Distance from the origin of the struct column ``point``, or of the row's own coordinates."""
     axes = [f"{point}.{axis}" if point else axis for axis in XYZ]

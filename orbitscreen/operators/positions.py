@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.geometry import has_position
+from orbitscreen.functions.geometry import has_position, lacks_position
 from orbitscreen.functions.orbit import element_set, track
 from orbitscreen.functions.utc import midnight
 from orbitscreen.operators.elements import RAW_LINES
@@ -40,7 +40,7 @@ def clean(positions: DataFrame) -> DataFrame:
 def quarantined(positions: DataFrame) -> DataFrame:
     """The rows without a position, with the raw lines if the snapshot has them."""
     missing = {line: F.lit(None).cast("string") for line in RAW_LINES if line not in positions.columns}
-    return positions.where(~has_position()).withColumns({**missing, "quarantine_reason": F.lit(QUARANTINE_REASON)})
+    return positions.where(lacks_position()).withColumns({**missing, "quarantine_reason": F.lit(QUARANTINE_REASON)})
 
 
 def quarantine_rate(positions: DataFrame) -> DataFrame:

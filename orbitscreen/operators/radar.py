@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.geometry import XYZ, has_position
+from orbitscreen.functions.geometry import XYZ, has_position, lacks_position
 from orbitscreen.functions.scales import SCREENING_RADIUS_KM
 from orbitscreen.operators.network import clusters
 from orbitscreen.operators.ordering import top_per_group
@@ -45,7 +45,7 @@ def identify(observations: DataFrame, positions: DataFrame, gate_km: float = GAT
 
     unmatched = echoes.where("match IS NULL").withColumnRenamed("echo", "satellite_number")
     same_object = clusters(meetings(unmatched, gate_km)).withColumnRenamed("satellite_number", "echo")
-    status = F.when(~has_position(), "unusable").when(F.expr("match IS NULL"), "uncatalogued").otherwise("matched")
+    status = F.when(lacks_position(), "unusable").when(F.expr("match IS NULL"), "uncatalogued").otherwise("matched")
     return echoes.join(same_object, _ECHO, "left").select(
         "run_date",
         "observation_id",
