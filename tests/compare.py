@@ -30,10 +30,10 @@ def rows_of(result: DataFrame) -> list[dict]:
     ]
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
+def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], abs_tol: float = 1e-14) -> None:
     actual, expected = (rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert _is_close(found, wanted), f"\n found  {found}\n wanted {wanted}"
+        assert _is_close(found, wanted, abs_tol), f"\n found  {found}\n wanted {wanted}"
     assert len(actual) == len(expected)
 
 
@@ -42,11 +42,13 @@ def _sort_key(row: dict) -> tuple:
     return exact, [float(f"{value:.9g}") for value in row.values() if isinstance(value, float)]
 
 
-def _is_close(found, wanted) -> bool:
-    if isinstance(wanted, dict) and isinstance(found, dict):
-        return list(found) == list(wanted) and all(map(_is_close, found.values(), wanted.values()))
-    if isinstance(wanted, list) and isinstance(found, list):
-        return len(found) == len(wanted) and all(map(_is_close, found, wanted))
-    if isinstance(wanted, float) and isinstance(found, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-14)
-    return type(found) is type(wanted) and found == wanted
+def _is_close(found, wanted, abs_tol: float) -> bool:
+    if type(found) is not type(wanted):
+        return False
+    if isinstance(wanted, dict):
+        return list(found) == list(wanted) and _is_close(list(found.values()), list(wanted.values()), abs_tol)
+    if isinstance(wanted, list):
+        return len(found) == len(wanted) and all(_is_close(*pair, abs_tol) for pair in zip(found, wanted))
+    if isinstance(wanted, float):
+        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=abs_tol)
+    return found == wanted
