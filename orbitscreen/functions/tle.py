@@ -36,46 +36,55 @@ ELEMENTS = (
 )
 
 _FIRST_YEAR = 1957
-_MICROS_PER_EPOCH_DIGIT = DAY_SECONDS * MICROS // 10**8
+_EPOCH_DIGITS_PER_DAY = 10**8
 
 
 def cut(field: str) -> Column:
     """A field's characters from ``raw_line_1`` or ``raw_line_2``; empty beyond the end of the line."""
-    line, first, last = LAYOUT[field]
-    return F.expr(f"substring(raw_line_{line}, {first}, {last - first + 1})")
+    return F.expr(_characters(field))
 
 
-def element(field: str) -> Column:
-    """The typed value of one of ``ELEMENTS``."""
-    decode = {"epoch": _epoch, "bstar": _implied_exponent, "eccentricity": _implied_point}.get(field, plain_decimal)
-    return decode(F.trim(cut(field)))
+def element(field: str, text: str | None = None) -> Column:
+    """The typed value of one of ``ELEMENTS``, from the raw lines or from a column ``text`` that holds its cut."""
+    special = {"epoch": _epoch, "bstar": _implied_exponent, "eccentricity": _implied_point}
+    return special.get(field, plain_decimal)(text or _characters(field))
 
 
-def plain_decimal(text: Column) -> Column:
+def plain_decimal(text: str) -> Column:
     """Digits, a point and digits: the form of the angles and of the mean motion."""
-    return F.when(text.rlike(r"^[0-9]+\.[0-9]+\z"), text.try_cast("double"))
+    return _if_in_form(text, r"\d+\.\d+", f"try_cast({text} AS DOUBLE)")
+
+
+def checksum(text: str) -> Column:
+    """The digit that should follow a line's first 68 characters: the sum of digits and minus signs, modulo 10."""
+    worth = {"-": 1} | {str(digit): digit for digit in range(1, 10)}
+    total = " + ".join(f"{n} * (octet_length({text}) - octet_length(replace({text}, '{c}')))" for c, n in worth.items())
+    return F.expr(f"string(({total}) % 10)")
 
 
-def _implied_point(text: Column) -> Column:
-    return F.when(text.rlike(r"^[0-9]{7}\z"), text.try_cast("int") / 1e7)
+def _implied_point(text: str) -> Column:
+    return _if_in_form(text, r"\d{7}", f"try_cast({text} AS INT) / 1e7")
 
 
-def _implied_exponent(text: Column) -> Column:
-    """``-12345-4`` is -0.12345e-4."""
-    form = r"^([+-]?)([0-9]{5})([+-][0-9])\z"
-    return F.when(text.rlike(form), F.regexp_replace(text, form, "$1.$2e$3").try_cast("double"))
+def _implied_exponent(text: str) -> Column:
+    """``-12345-4`` is -0.12345e-4, that is -12345e-9."""
+    digits, exponent = f"left(trim({text}), length(trim({text})) - 2)", f"try_cast(right(trim({text}), 2) AS INT)"
+    return _if_in_form(text, r"[+-]?\d{5}[+-]\d", f"try_cast(concat({digits}, 'e', {exponent} - 5) AS DOUBLE)")
 
 
-def _epoch(text: Column) -> Column:
+def _epoch(text: str) -> Column:
     """``YYDDD.DDDDDDDD``. The last digit is worth 864 microseconds, so integers give the exact instant."""
-    year, day, fraction = (text.substr(first, size).try_cast("long") for first, size in ((1, 2), (3, 3), (7, 8)))
-    new_year = F.make_date((F.pmod(year - _FIRST_YEAR, F.lit(100)) + _FIRST_YEAR).cast("int"), F.lit(1), F.lit(1))
-    digits = (F.unix_date(new_year) + day - 1) * 10**8 + fraction
-    return F.when(text.rlike(r"^[0-9]{5}\.[0-9]{8}\z"), F.timestamp_micros(digits * _MICROS_PER_EPOCH_DIGIT))
+    year, day, fraction = (f"try_cast(substring({text}, {place}) AS INT)" for place in ("1, 2", "3, 3", "7, 8"))
+    new_year = f"unix_date(make_date({_FIRST_YEAR} + pmod({year} - {_FIRST_YEAR}, 100), 1, 1))"
+    digits = f"({new_year} + {day} - 1) * {_EPOCH_DIGITS_PER_DAY}L + {fraction}"
+    instant = f"timestamp_micros(({digits}) * {DAY_SECONDS * MICROS // _EPOCH_DIGITS_PER_DAY})"
+    return _if_in_form(text, r"\d{5}\.\d{8}", instant)
 
 
-def has_wrong_checksum(line: str) -> Column:
-    """True if a full-length line doesn't end in the sum of its digits and minus signs, modulo 10."""
-    counted = f"translate(regexp_replace(left({line}, {LINE_LENGTH - 1}), '[^1-9-]+', ''), '-', '1')"
-    total = f"aggregate(split({counted}, ''), 0, (total, digit) -> total + ascii(digit) % 16)"
-    return F.expr(f"length({line}) >= {LINE_LENGTH} AND substring({line}, {LINE_LENGTH}, 1) != string({total} % 10)")
+def _if_in_form(text: str, form: str, value: str) -> Column:
+    return F.expr(rf"if({text} RLIKE r'^ *{form} *\z', {value}, NULL)")
+
+
+def _characters(field: str) -> str:
+    line, first, last = LAYOUT[field]
+    return f"substring(raw_line_{line}, {first}, {last - first + 1})"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.geometry import EARTH_GM, XYZ, altitude, norm
+from orbitscreen.functions.geometry import EARTH_GM, XYZ, altitude, distance, norm
 from orbitscreen.functions.scales import CRITICAL_KM
 from orbitscreen.functions.utc import HOUR_SECONDS
 from orbitscreen.operators.ordering import top_per_group
@@ -30,7 +30,7 @@ RECOMMENDATION = (
     "Execute delta-V burn before T+%dhr."
 )
 
-_HOURS = f"sequence(0, {HORIZON_HOURS}, {STEP_HOURS})"
+_HOURS = tuple(range(0, HORIZON_HOURS + 1, STEP_HOURS))
 
 # Decides between equally near rows of one pair of numbers.
 _ROW_ORDER = [f"{end}.{field}" for end in ("target", "threat") for field in (*XYZ, "satellite_name")]
@@ -69,7 +69,7 @@ def trajectories(pairs: DataFrame) -> DataFrame:
     """The path of every object in a pair, from its position in its nearest pair: one row per step."""
     ends = both_ways(pairs).select("run_date", "target.satellite_number", "target", "distance_km")
     starts = top_per_group(ends, ["run_date", "satellite_number"], ["distance_km", *_ROW_ORDER[:3]], 1)
-    steps = _with_velocity(starts, "target").selectExpr("*", f"explode({_HOURS}) AS hour")
+    steps = _with_velocity(starts, "target").selectExpr("*", f"explode(array{_HOURS}) AS hour")
     key = ["run_date", "satellite_number", "hour"]
     points = steps.selectExpr(*key, *(f"{_moved('target', axis)} AS {axis}" for axis in XYZ))
     measured = points.withColumn("altitude_km", altitude())
@@ -78,26 +78,25 @@ def trajectories(pairs: DataFrame) -> DataFrame:
 
 def separations(pairs: DataFrame) -> DataFrame:
     """Each pair's distance at every step."""
-    steps = _with_velocity(pairs, "target", "threat").selectExpr("*", f"explode({_HOURS}) AS hour")
-    measured = steps.selectExpr(*PAIR, "hour", f"{_separation()} AS distance_km")
-    return measured.withColumn("distance_km", F.expr(_rounded("distance_km", 4)))
+    return _steps(pairs).selectExpr(*PAIR, "hour", f"{_rounded('km', 4)} AS distance_km")
 
 
 def advice(pairs: DataFrame) -> DataFrame:
     """Each pair's closest approach, and the hour of widest separation on the first day as the time to move.
 
-    The earliest hour wins a tie. The 25 steps of a pair stay in its row, so nothing is shuffled.
+    ``pairs`` has one row per night and pair of numbers. The earliest hour wins a tie.
     """
-    kept = [*PAIR, *(["rank"] if "rank" in pairs.columns else [])]
+    key = [*PAIR, *(["rank"] if "rank" in pairs.columns else []), "target_sat", "threat_sat"]
+    steps = _steps(pairs).selectExpr("*", "target.satellite_name AS target_sat", "threat.satellite_name AS threat_sat")
+    # Pivoting keeps the whole calculation in generated code, which array lambdas would leave.
+    curve = ", ".join(f"max(if(hour = {hour}, km, NULL))" for hour in _HOURS)
     first_day = f"slice(curve, 1, {MANEUVER_WINDOW_HOURS // STEP_HOURS + 1})"
     return (
-        _with_velocity(pairs, "target", "threat")
-        .selectExpr("*", f"transform({_HOURS}, hour -> {_separation()}) AS curve")
+        steps.groupBy(key)
+        .agg(F.expr(f"array({curve}) AS curve"))
         .selectExpr("*", f"transform({first_day}, km -> {_rounded('km', 4)}) AS first_day")
         .selectExpr(
-            *kept,
-            "target.satellite_name AS target_sat",
-            "threat.satellite_name AS threat_sat",
+            *key,
             f"{_rounded('array_min(curve)', 4)} AS min_dist",
             f"int(array_position(curve, array_min(curve)) - 1) * {STEP_HOURS} AS min_hour",
             f"int(array_position(first_day, array_max(first_day)) - 1) * {STEP_HOURS} AS best_hour",
@@ -166,10 +165,14 @@ def _moved(end: str, axis: str) -> str:
     return f"{end}.{axis}" if axis == "z_km" else f"({end}.{axis} + {end}_{axis}s * {HOUR_SECONDS} * hour)"
 
 
-def _separation() -> str:
-    """The distance at ``hour`` between the two paths, whose points are rounded to 10 m."""
-    gaps = (f"{_rounded(_moved('target', axis), 2)} - {_rounded(_moved('threat', axis), 2)}" for axis in XYZ)
-    return f"sqrt({' + '.join(f'pow({gap}, 2)' for gap in gaps)})"
+def _steps(pairs: DataFrame) -> DataFrame:
+    """One row per pair and ``hour``, with the ``km`` between the two paths' points, which are rounded to 10 m."""
+    steps = _with_velocity(pairs, "target", "threat").selectExpr("*", f"explode(array{_HOURS}) AS hour")
+    points = (
+        f"struct({', '.join(f'{_rounded(_moved(end, axis), 2)} AS {axis}' for axis in XYZ)}) AS {end}_point"
+        for end in ("target", "threat")
+    )
+    return steps.selectExpr("*", *points).withColumn("km", distance("target_point", "threat_point"))
 
 
 def _rounded(value: str, places: int) -> str:

@@ -3,8 +3,8 @@
 The target burns in the first hours after midnight. From ``SAFE_FROM_HOURS`` to the end of the forecast
 the pair must then stay ``safe_km`` apart. The orbit model gives the motion without a burn, and the
 Clohessy-Wiltshire equations the shift that a small burn causes, which holds for near-circular orbits.
-The shift is linear in the burn, so each instant rules out one interval of burn sizes. Instants, burn times
-and axes are rows, and the search is one aggregation over them.
+The shift is linear in the burn, so each instant rules out one interval of burn sizes. Instants and burn
+times are rows, and the search is an aggregation over them.
 """
 
 from __future__ import annotations
@@ -16,14 +16,19 @@ from orbitscreen.functions.geometry import XYZ, angular_rate
 from orbitscreen.functions.orbit import close_passes, track
 from orbitscreen.functions.scales import CAUTION_KM
 from orbitscreen.functions.utc import HOUR_SECONDS, MICROS, MINUTE_SECONDS, midnight
+from orbitscreen.functions.vectors import cross, dot, length, minus, named, unit, vector
 from orbitscreen.operators.avoidance import BURN_LEAD_HOURS, HORIZON_HOURS
 from orbitscreen.operators.screening import PAIR
 
 SAFE_FROM_HOURS = BURN_LEAD_HOURS
 BURN_MINUTES = (30, 45, 60, 75, 90, 120, 180)
 
-# The names of the positive and the negative direction along the radial, along-track and cross-track axes.
-DIRECTIONS = (("radial-out", "radial-in"), ("prograde", "retrograde"), ("normal", "anti-normal"))
+# The target's own axes, each with the names of its positive and its negative direction.
+DIRECTIONS = {
+    "radial": ("radial-out", "radial-in"),
+    "along": ("prograde", "retrograde"),
+    "normal": ("normal", "anti-normal"),
+}
 
 # The distance is checked this often, and at every pass within this distance, which a burn could bring close.
 CHECK_SECONDS = 900
@@ -32,7 +37,12 @@ WATCH_KM = 1000
 # Above this relative speed a burn can't delay a pass, only move it sideways.
 CROSSING_SPEED_KMS = 0.5
 
-_RTN = "rtn"
+# The shift along those three axes per km/s of burn along each, once the orbit has turned by ``angle``.
+_SHIFTS = {
+    "radial": ("sine", "-2 * versine", "0"),
+    "along": ("2 * versine", "(4 * sine - 3 * angle / rate)", "0"),
+    "normal": ("0", "0", "sine"),
+}
 
 
 def cheapest_burns(pairs: DataFrame, safe_km: float = CAUTION_KM) -> DataFrame:
@@ -42,45 +52,51 @@ def cheapest_burns(pairs: DataFrame, safe_km: float = CAUTION_KM) -> DataFrame:
     overshooting does no harm. ``miss_km`` is the least distance without a burn. A pair that stays safe by
     itself, or re-enters first, gets the direction ``none``.
     """
-    options = _relative_motion(pairs).selectExpr("*", f"explode(array{BURN_MINUTES}) AS burn_minute")
-    options = options.selectExpr("*", f"rate * (second - burn_minute * {MINUTE_SECONDS}) AS angle")
-    options = options.selectExpr("*", "sin(angle) / rate AS s", "(1 - cos(angle)) / rate AS c", "explode(array(0, 1, 2)) axis")
-    # The target's shift per km/s of burn along each axis.
-    shifted = options.selectExpr(
-        "*",
-        "CASE axis WHEN 0 THEN s WHEN 1 THEN 2 * c ELSE 0 END AS shift_r",
-        "CASE axis WHEN 0 THEN -2 * c WHEN 1 THEN 4 * s - 3 * angle / rate ELSE 0 END AS shift_t",
-        "if(axis = 2, s, 0) AS shift_n",
+    sizes = {
+        direction: f"coalesce(try_divide({axis}_root {sign} {axis}_b, {axis}_a), if(slack < 0, double('inf'), 0))"
+        for axis, directions in DIRECTIONS.items()
+        for direction, sign in zip(directions, "+-")
+    }
+    options = ", ".join(
+        f"struct(greatest(max({size}), 0) AS kms, burn_minute, '{direction}' AS direction)"
+        for direction, size in sizes.items()
     )
-
-    def across(first: str, second: str) -> str:
-        return f"{_dot(first, second)} - {_dot(first, 'course')} * {_dot(second, 'course')}"
-
-    # |gap - burn * shift| < safe_km between the roots of this quadratic.
-    roots = shifted.selectExpr(
-        *PAIR,
-        "burn_minute",
-        "axis",
-        f"sqrt({_dot('gap', 'gap')}) AS km",
-        f"{across('shift', 'shift')} AS a",
-        f"{across('gap', 'shift')} AS b",
-        f"{across('gap', 'gap')} - {safe_km**2} AS c",
-    ).selectExpr("*", "if(b * b > a * c, sqrt(b * b - a * c), NULL) AS spread")
-
-    def needed(sign: str) -> str:
-        return f"greatest(max(coalesce(try_divide(spread {sign} b, a), if(c < 0, double('inf'), 0))), 0)"
-
-    per_axis = roots.groupBy(*PAIR, "burn_minute", "axis")
-    per_axis = per_axis.agg(F.expr("min(km) AS km"), F.expr(f"array({needed('+')}, {needed('-')}) AS sizes"))
-    per_way = per_axis.selectExpr("*", "posexplode(sizes) AS (way, size)").groupBy(PAIR)
-    best = per_way.agg(F.expr("min(km) AS miss_km"), F.expr("min(struct(size, burn_minute, axis, way)) AS best"))
-    direction = F.lit([list(names) for names in DIRECTIONS])[F.col("best.axis")][F.col("best.way")]
-    return best.select(
+    per_minute = _forbidden_burns(_relative_motion(pairs), safe_km).groupBy(*PAIR, "burn_minute")
+    per_minute = per_minute.agg(F.expr("min(km) AS km"), F.expr(f"least({options}) AS burn"))
+    best = per_minute.groupBy(PAIR).agg(F.expr("min(km) AS miss_km"), F.expr("min(burn) AS burn"))
+    return best.selectExpr(
         *PAIR,
         "miss_km",
-        F.expr("if(best.size > 0, best.burn_minute, NULL) AS burn_minute"),
-        F.when(F.expr("best.size > 0"), direction).otherwise("none").alias("direction"),
-        F.expr("1000 * best.size AS delta_v_ms"),
+        "if(burn.kms > 0, burn.burn_minute, NULL) AS burn_minute",
+        "if(burn.kms > 0, burn.direction, 'none') AS direction",
+        "1000 * burn.kms AS delta_v_ms",
+    )
+
+
+def _forbidden_burns(instants: DataFrame, safe_km: float) -> DataFrame:
+    """Per instant, burn time and axis: burns between ``(b - root) / a`` and ``(b + root) / a`` come too close.
+
+    These solve ``|gap - burn * shift| = safe_km``, measured across the ``course`` of a fast crossing.
+    """
+    gap, course = vector("gap"), vector("course")
+
+    def across(first, second) -> str:
+        return f"{dot(first, second)} - {dot(first, course)} * {dot(second, course)}"
+
+    return (
+        instants.selectExpr("*", f"{across(gap, gap)} - {safe_km**2} AS slack")
+        .selectExpr("*", f"explode(array{BURN_MINUTES}) AS burn_minute")
+        .selectExpr("*", f"rate * (second - burn_minute * {MINUTE_SECONDS}) AS angle")
+        .selectExpr("*", "sin(angle) / rate AS sine", "(1 - cos(angle)) / rate AS versine")
+        .selectExpr(
+            *PAIR,
+            "burn_minute",
+            "km",
+            "slack",
+            *(f"{across(shift, shift)} AS {axis}_a" for axis, shift in _SHIFTS.items()),
+            *(f"{across(gap, shift)} AS {axis}_b" for axis, shift in _SHIFTS.items()),
+        )
+        .selectExpr("*", *(f"nanvl(sqrt({x}_b * {x}_b - {x}_a * slack), NULL) AS {x}_root" for x in _SHIFTS))
     )
 
 
@@ -90,49 +106,50 @@ def _relative_motion(pairs: DataFrame) -> DataFrame:
     ``course`` is the unit direction of a fast crossing, and zero at all other instants.
     """
     first, last = SAFE_FROM_HOURS * HOUR_SECONDS, HORIZON_HOURS * HOUR_SECONDS
-    night = midnight("run_date")
-    rate = angular_rate(F.col("target.elements.mean_motion")).alias("rate")
-
-    # Every instant is positioned together with the second after it, which gives the velocities.
-    def positioned(rows: DataFrame, seconds: range, is_pass: bool) -> DataFrame:
-        start = F.timestamp_micros(F.unix_micros(night) + (F.col("offset") * MICROS).cast("long"))
-        instants = [second + lag for second in seconds for lag in (0, 1)]
-        paths = (track(f"{end}.elements", start, instants).alias(f"{end}_path") for end in ("target", "threat"))
-        steps = rows.select(*PAIR, rate, "offset", *paths).selectExpr("*", f"explode(sequence(0, {len(seconds) - 1})) n")
-        vectors = {
-            "place": "target_path[2 * n].{0}",
-            "speed": "target_path[2 * n + 1].{0} - target_path[2 * n].{0}",
-            "gap": "threat_path[2 * n].{0} - target_path[2 * n].{0}",
-            "next": "threat_path[2 * n + 1].{0} - target_path[2 * n + 1].{0}",
-        }
-        parts = (f"nanvl({form.format(axis)}, NULL) {name}_{axis[0]}" for name, form in vectors.items() for axis in XYZ)
-        return steps.selectExpr(*PAIR, "rate", f"offset + n * {seconds.step} AS second", f"{is_pass} AS is_pass", *parts)
-
-    passes = pairs.select("*", F.inline(close_passes("target.elements", "threat.elements", night, last, WATCH_KM)))
-    passes = passes.where(f"second >= {first} AND miss_km < {WATCH_KM}").withColumnRenamed("second", "offset")
-    regular = pairs.withColumn("offset", F.lit(float(first)))
-    states = positioned(regular, range(0, last - first + 1, CHECK_SECONDS), False).union(positioned(passes, range(1), True))
-
-    states = states.selectExpr("*", *_unit("place", "r"), *_cross("place", "speed", "pole"))
-    states = states.selectExpr("*", *_unit("pole", "n"), *(f"next_{axis} - gap_{axis} AS move_{axis}" for axis in "xyz"))
-    states = states.selectExpr("*", *_cross("n", "r", "t"), f"sqrt({_dot('move', 'move', 'xyz')}) AS kms")
-    is_crossing = f"is_pass AND kms > {CROSSING_SPEED_KMS}"
+    passes = close_passes("target.elements", "threat.elements", midnight("run_date"), last, WATCH_KM)
+    passes = pairs.select("*", F.inline(passes)).where(f"second >= {first} AND miss_km < {WATCH_KM}")
+    at_passes = _states(passes.selectExpr("*", "second AS start", "true AS is_pass"), range(1))
+    regular = pairs.selectExpr("*", f"double({first}) AS start", "false AS is_pass")
+    states = _states(regular, range(0, last - first + 1, CHECK_SECONDS)).union(at_passes)
+
+    offset, move = vector("offset"), vector("move")
+    states = states.selectExpr("*", *named("pole", cross(vector("place"), vector("next"))))
+    states = states.selectExpr("*", *named("radial", unit(vector("place"))), *named("normal", unit(vector("pole"))))
+    states = states.selectExpr(
+        "*",
+        *named("along", cross(vector("normal"), vector("radial"))),
+        f"if(is_pass AND {length(move)} > {CROSSING_SPEED_KMS}, try_divide(1, {length(move)}), 0) AS per_speed",
+    )
     return states.selectExpr(
         *PAIR,
         "rate",
         "second",
-        *(f"{_dot('gap', axis, 'xyz')} AS gap_{axis}" for axis in _RTN),
-        *(f"if({is_crossing}, try_divide({_dot('move', axis, 'xyz')}, kms), 0) AS course_{axis}" for axis in _RTN),
+        f"{length(offset)} AS km",
+        *named("gap", [dot(offset, vector(axis)) for axis in DIRECTIONS]),
+        *named("course", [f"{dot(move, vector(axis))} * per_speed" for axis in DIRECTIONS]),
     )
 
 
-def _dot(first: str, second: str, axes: str = _RTN) -> str:
-    return f"({' + '.join(f'{first}_{axis} * {second}_{axis}' for axis in axes)})"
-
+def _states(pairs: DataFrame, seconds: range) -> DataFrame:
+    """The target's ``place`` and the threat's ``offset`` from it, so many seconds after ``start``.
 
-def _cross(first: str, second: str, name: str) -> list[str]:
-    return [f"{first}_{j} * {second}_{k} - {first}_{k} * {second}_{j} AS {name}_{i}" for i, j, k in ("xyz", "yzx", "zxy")]
-
-
-def _unit(vector: str, name: str) -> list[str]:
-    return [f"try_divide({vector}_{axis}, sqrt({_dot(vector, vector, 'xyz')})) AS {name}_{axis}" for axis in "xyz"]
+    ``next`` is the target's place one step later, and ``move`` is how the offset changes in that step.
+    """
+    start = F.timestamp_micros(F.unix_micros(midnight("run_date")) + (F.col("start") * MICROS).cast("long"))
+    instants = [*seconds, seconds[-1] + seconds.step]
+    paths = (track(f"{end}.elements", start, instants).alias(end) for end in ("target", "threat"))
+    rate = angular_rate(F.col("target.elements.mean_motion")).alias("rate")
+    steps = pairs.select(*PAIR, "start", "is_pass", rate, *paths)
+    target, target_next, threat, threat_next = (
+        [f"nanvl({end}[n + {lag}].{axis}, NULL)" for axis in XYZ] for end in ("target", "threat") for lag in (0, 1)
+    )
+    return steps.selectExpr("*", f"explode(sequence(0, {len(seconds) - 1})) AS n").selectExpr(
+        *PAIR,
+        "rate",
+        "is_pass",
+        f"start + n * {seconds.step} AS second",
+        *named("place", target),
+        *named("next", target_next),
+        *named("offset", minus(threat, target)),
+        *named("move", minus(minus(threat_next, target_next), minus(threat, target))),
+    )

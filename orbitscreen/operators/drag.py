@@ -91,6 +91,6 @@ def orbit_changes(steps: DataFrame, notable_km: float = NOTABLE_CHANGE_KM) -> Da
 
 def _least_altitude(rows: DataFrame, when: str) -> DataFrame:
     # The fastest mean motion is the lowest orbit, so the cube root is taken once per group.
-    groups = rows.groupBy("satellite_number", when).agg(F.max(plain_decimal(F.trim("mean_motion"))).alias("fastest"))
+    groups = rows.groupBy("satellite_number", when).agg(F.max(plain_decimal("mean_motion")).alias("fastest"))
     altitude = orbital_altitude(F.col("fastest")).alias("altitude_km")
     return groups.where("fastest > 0").select("satellite_number", when, altitude)

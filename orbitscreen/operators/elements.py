@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.tle import ELEMENTS, LINE_LENGTH, element, has_wrong_checksum
+from orbitscreen.functions.evaluation import once
+from orbitscreen.functions.tle import ELEMENTS, LINE_LENGTH, checksum, cut, element
 from orbitscreen.functions.utc import HOUR_SECONDS, MINUTE_SECONDS, elapsed, midnight
 from orbitscreen.operators.nights import beside_previous_run, nights_of
 from orbitscreen.operators.ordering import magnitude_slice, with_adjacent_epoch, with_total_before
@@ -22,27 +23,34 @@ def identified(bronze: DataFrame) -> DataFrame:
 
 def with_epoch(bronze: DataFrame) -> DataFrame:
     """The identified rows that have a readable ``epoch``."""
-    return identified(bronze).withColumn("epoch", element("epoch")).where("epoch IS NOT NULL")
+    return identified(bronze).withColumn("epoch", once(element("epoch"))).where("epoch IS NOT NULL")
+
+
+def with_elements(rows: DataFrame) -> DataFrame:
+    """Add the struct ``elements``, decoded from the raw lines. An unreadable field is null; the others stay."""
+    # Cutting in a step of its own does it once per field rather than once per use.
+    cuts = rows.withColumns({f"_{field}": cut(field) for field in ELEMENTS})
+    decoded = F.struct(*(element(field, f"_{field}").alias(field) for field in ELEMENTS))
+    return cuts.select(*rows.columns, decoded.alias("elements"))
 
 
 def typed_elements(bronze: DataFrame) -> DataFrame:
-    """Every row's elements as numbers. An unreadable field is null and leaves the others alone."""
-    typed = bronze.select("run_date", "satellite_number", *(element(field).alias(field) for field in ELEMENTS))
+    typed = with_elements(bronze).select("run_date", "satellite_number", "elements.*")
     return typed.withColumn("minutes_since_epoch", elapsed("epoch", midnight("run_date"), MINUTE_SECONDS))
 
 
 def format_faults(bronze: DataFrame) -> DataFrame:
     """The rows whose lines have the wrong length, a wrong checksum or two different catalogue numbers."""
     first, second = RAW_LINES
-    flagged = bronze.select(
-        "run_date",
-        "satellite_number",
-        *RAW_LINES,
+    bodies = bronze.withColumns({f"{line}_body": F.left(line, F.lit(LINE_LENGTH - 1)) for line in RAW_LINES})
+    wrong = [~F.substring(line, LINE_LENGTH, 1).isin(F.lit(""), checksum(f"{line}_body")) for line in RAW_LINES]
+    flags = F.struct(
         F.expr(f"length({first}) != {LINE_LENGTH} OR length({second}) != {LINE_LENGTH} AS bad_length"),
-        (has_wrong_checksum(first) | has_wrong_checksum(second)).alias("bad_checksum"),
+        (wrong[0] | wrong[1]).alias("bad_checksum"),
         F.expr(f"substring({first}, 3, 5) != substring({second}, 3, 5) AS number_mismatch"),
     )
-    return flagged.where("bad_length OR number_mismatch OR bad_checksum")
+    flagged = bodies.select("run_date", "satellite_number", *RAW_LINES, once(flags).alias("flags"))
+    return flagged.selectExpr("* EXCEPT (flags)", "flags.*").where("bad_length OR bad_checksum OR number_mismatch")
 
 
 def catalog_entries(bronze: DataFrame) -> DataFrame:

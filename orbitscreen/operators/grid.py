@@ -21,6 +21,9 @@ from orbitscreen.runtime import materialize
 BLOCK_POINTS = 1024
 MAX_BLOCKS = 256
 
+# Up to this mean number of other points in a point's cell, comparing costs less than shuffling.
+SPARSE_COMPANIONS = 32
+
 # The share of points that a census counts. A census steers where pairs are compared, never which ones.
 CENSUS_SHARE = 1 / 64
 MAX_BROADCAST_CELLS = 200_000
@@ -31,10 +34,10 @@ _MAX_INDEX = 2**20 - 1
 
 
 class Occupancy(NamedTuple):
-    """Estimated points in the fullest cell, and the mean number of others in a point's cell."""
+    """Estimated rows in the fullest group, and the mean number of other rows in a row's group."""
 
     fullest: float
-    cellmates: float
+    companions: float
 
     @property
     def is_crowded(self) -> bool:
@@ -69,15 +72,20 @@ def census(points: DataFrame) -> DataFrame:
     return points.sample(CENSUS_SHARE, seed=0)
 
 
-def occupancy(counted_residents: DataFrame, scope: Sequence[str]) -> Occupancy:
-    """How full the cells are, from the residents of a census."""
-    cells = counted_residents.groupBy(*scope, "cell").count()
-    figures = cells.selectExpr("max(count)", "sum(count * (count - 1D)) / sum(count)").first()
-    return Occupancy(*((figure or 0) / CENSUS_SHARE for figure in figures))
+def occupancy(counted: DataFrame, keys: Sequence[str]) -> Occupancy:
+    """How full the groups of rows with equal ``keys`` are, from a census."""
+    return occupancy_by(counted.selectExpr("*", "0 AS grid"), keys, "grid").get(0, Occupancy(0, 0))
+
+
+def occupancy_by(counted: DataFrame, keys: Sequence[str], grid: str) -> dict[int, Occupancy]:
+    """The same for each of a few grids, which the column ``grid`` tells apart."""
+    groups = counted.groupBy(grid, F.xxhash64(*keys)).count().groupBy(grid)
+    loads = groups.agg(F.max("count"), F.expr("sum(count * (count - 1D)) / sum(count)")).collect()
+    return {name: Occupancy(fullest / CENSUS_SHARE, companions / CENSUS_SHARE) for name, fullest, companions in loads}
 
 
-def crowded_cells(counted_probes: DataFrame, counted_residents: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The cells that are too full for one task, with the number of blocks for each side, from a census.
+def crowded_cells(counted_probes: DataFrame, counted_residents: DataFrame, scope: Sequence[str]) -> DataFrame | None:
+    """The cells that a census finds too full for one task, with the number of blocks for each side, if any.
 
     The list is broadcast if it is short, and shuffled like any other table if it isn't.
     """
@@ -90,7 +98,10 @@ def crowded_cells(counted_probes: DataFrame, counted_residents: DataFrame, scope
     cells = probing.union(residing).groupBy(*scope, "cell")
     cells = cells.agg(blocks[0].alias("probe_blocks"), blocks[1].alias("resident_blocks"))
     crowded = materialize(cells.where("probe_blocks > 1 OR resident_blocks > 1"))
-    return F.broadcast(crowded) if crowded.count() <= MAX_BROADCAST_CELLS else crowded.hint("merge")
+    size = crowded.count()
+    if size == 0:
+        return None
+    return F.broadcast(crowded) if size <= MAX_BROADCAST_CELLS else crowded.hint("merge")
 
 
 def join_cells(probes: DataFrame, residents: DataFrame, scope: Sequence[str], crowded: DataFrame | None) -> DataFrame:

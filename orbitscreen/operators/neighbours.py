@@ -7,6 +7,8 @@ far, on the finest of a series of grids whose cells are wide enough.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ GROWTH_PER_LEVEL = 4
 
 _OBJECT = ["run_date", "satellite_number"]
 _POINT = ["satellite_number", *XYZ]
-_WIDTH = f"({FINEST_CELL_KM}D * pow({GROWTH_PER_LEVEL}, level))"
+_WIDTH = f"{FINEST_CELL_KM}D * pow({GROWTH_PER_LEVEL}, level) AS width"
 _CURVE_BITS = 20
+
+# The levels that are tried as the finest, and the last one whose cell width is a finite number.
+_SPARSE_LEVELS = 8
 _TOP_LEVEL = 500
 
 
@@ -33,8 +38,9 @@ def nearest_neighbours(positions: DataFrame) -> DataFrame:
 
     bounds = _clearance_bounds(points)
     # The margin keeps rounding from hiding a neighbour that lies exactly at the bound.
-    level = f"ceil(log({GROWTH_PER_LEVEL}, greatest(2.01 * bound_km / {FINEST_CELL_KM}, 1)))"
-    bounds = bounds.selectExpr("*", f"int(least({level}, {_TOP_LEVEL})) AS level", "1.001 * bound_km AS reach_km")
+    wide_enough = f"ceil(log({GROWTH_PER_LEVEL}, 2.01 * bound_km / {FINEST_CELL_KM}))"
+    level = f"int(least(greatest({wide_enough}, {_finest_useful_level(points)}), {_TOP_LEVEL})) AS level"
+    bounds = bounds.selectExpr("*", level, "1.001 * bound_km AS reach_km")
     seekers = materialize(points.select("run_date", *_POINT).join(bounds, _OBJECT))
 
     found = _candidates(seekers.where("bound_km IS NOT NULL"), points)
@@ -60,22 +66,30 @@ def _clearance_bounds(points: DataFrame) -> DataFrame:
     return ends.where("satellite_number IS NOT NULL").groupBy(_OBJECT).agg(F.expr("min(km) AS bound_km"))
 
 
+def _finest_useful_level(points: DataFrame) -> int:
+    """The coarsest grid whose cells are still sparse. Each finer one would cost another copy of all points."""
+    loads = grid.occupancy_by(_residents(grid.census(points), range(_SPARSE_LEVELS)), ["run_date", "cell"], "level")
+    return max((level for level, load in loads.items() if load.companions <= grid.SPARSE_COMPANIONS), default=0)
+
+
+def _residents(points: DataFrame, levels: Iterable[int]) -> DataFrame:
+    copies = points.select("run_date", *_POINT, F.explode(F.lit(list(levels)).cast("array<int>")).alias("level"))
+    return grid.in_home_cell(copies.selectExpr("*", _WIDTH), "width").drop("width")
+
+
+def _probes(seekers: DataFrame) -> DataFrame:
+    return grid.in_reached_cells(seekers.selectExpr("*", _WIDTH), "width", "reach_km").drop("width", "reach_km")
+
+
 def _candidates(seekers: DataFrame, points: DataFrame) -> DataFrame:
     """The other numbers within each seeker's bound."""
     scope = ["run_date", "level"]
     levels = seekers.agg(F.collect_set("level")).first()[0]
-    # Of any number of objects at one spot, only the two least numbers can be somebody's nearest.
-    eligible = top_per_group(points.select("run_date", *_POINT), ["run_date", *XYZ], ["satellite_number"], 2)
-
-    def probe(rows: DataFrame) -> DataFrame:
-        return grid.in_reached_cells(rows.selectExpr("*", f"{_WIDTH} AS width"), "width", "reach_km")
-
-    def reside(rows: DataFrame) -> DataFrame:
-        rows = rows.select("run_date", *_POINT, F.explode(F.lit(levels).cast("array<int>")).alias("level"))
-        return grid.in_home_cell(rows, _WIDTH)
-
-    crowded = grid.crowded_cells(probe(grid.census(seekers)), reside(grid.census(points)), scope)
-    joined = grid.join_cells(probe(seekers).drop("width", "reach_km", "at_home"), reside(eligible), scope, crowded)
+    if 0 in levels:
+        # No grid can part objects at one spot, but only their two least numbers can be somebody's nearest.
+        points = materialize(top_per_group(points, ["run_date", *XYZ], ["satellite_number"], 2))
+    crowded = grid.crowded_cells(_probes(grid.census(seekers)), _residents(grid.census(points), levels), scope)
+    joined = grid.join_cells(_probes(seekers), _residents(points, levels), scope, crowded)
     gap = distance("a", "b")
     return joined.where((gap <= F.col("bound_km")) & F.expr("a.satellite_number != b.satellite_number")).select(
         "a.run_date", "a.satellite_number", F.expr("b.satellite_number AS neighbour_number"), gap.alias("distance_km")

@@ -1,4 +1,4 @@
-"""The network of meetings: its clusters, the reach of a debris cascade, and its most central objects.
+"""The network of meetings: its clusters, and the reach of a debris cascade.
 
 Trains of satellites make paths of hundreds of links, far too many for one Spark stage per link. Clusters
 and cascades therefore cut the links into blocks of a checked size. A task follows every chain inside its
@@ -20,12 +20,9 @@ from orbitscreen.operators.proximity import both_ways
 from orbitscreen.operators.screening import PAIR
 from orbitscreen.runtime import materialize
 
-# The links that one task holds in memory, and the links of one object that share a join key.
+# The links that one task holds in memory.
 BLOCK_LINKS = 250_000
 
-DAMPING = 0.85
-STEPS_PER_CHECKPOINT = 7
-
 _UNREACHED = 2**31 - 1
 _ENDS = ("target_number", "threat_number")
 
@@ -139,59 +136,3 @@ def _as_indices(*columns: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The columns' numbers as positions in one sorted list, and that list."""
     indices, numbers = pd.factorize(np.concatenate(columns), sort=True)
     return indices.reshape(len(columns), -1), numbers
-
-
-def centrality(met: DataFrame, tolerance: float = 0.001) -> DataFrame:
-    """PageRank over all nights, weighted by the nights on which two objects met.
-
-    Meetings are mutual, so Chebyshev's acceleration applies and needs a third of the plain iterations.
-    It stops once no object's residual exceeds ``tolerance`` times the teleport share, which proves every
-    score to be within that fraction of its exact value.
-    """
-    weights = materialize(both_ways(met.groupBy(*_ENDS).agg(F.expr("count(*) AS weight")), *_ENDS))
-    objects = weights.groupBy("target_number").agg(F.expr("count(*) AS partners"), F.expr("sum(weight) AS meetings"))
-    object_count, most_partners = objects.selectExpr("count(*)", "coalesce(max(partners), 0)").first()
-    objects = objects.selectExpr("*", f"int(ceil(partners / {BLOCK_LINKS})) AS slices")
-
-    # Each object also links to itself, which hands its own state on without a second join.
-    links = weights.join(objects, "target_number").selectExpr(
-        *_ENDS, "pmod(hash(threat_number), slices) AS slice", "weight / meetings AS share", "int(NULL) AS own_slices"
-    )
-    links = materialize(links.union(objects.selectExpr("target_number", "target_number", "0", "0D", "slices")))
-    has_hubs = most_partners > BLOCK_LINKS
-
-    # Scores are kept as multiples of the mean until the end.
-    scores = objects.selectExpr("target_number", "slices", "1D AS score", "1D AS earlier")
-    for step, boost in enumerate(_chebyshev_boosts(), start=1):
-        scores = _rank_step(scores, links, boost, has_hubs)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-            if scores.where(f"abs(plain - earlier) > {tolerance * (1 - DAMPING)}").isEmpty():
-                break
-    return objects.join(scores, "target_number").selectExpr(
-        "target_number AS satellite_number", "partners", "meetings", f"try_divide(plain, {object_count}) AS score"
-    )
-
-
-def _chebyshev_boosts() -> Iterator[float]:
-    yield 1.0
-    boost = 2.0
-    while True:
-        boost = 1 / (1 - DAMPING**2 * boost / 4)
-        yield boost
-
-
-def _rank_step(scores: DataFrame, links: DataFrame, boost: float, has_hubs: bool) -> DataFrame:
-    if has_hubs:
-        sent = links.join(scores.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice"), ["target_number", "slice"])
-    else:
-        sent = links.join(scores, "target_number")
-    received = sent.groupBy("threat_number").agg(
-        F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(share * score) AS plain"),
-        F.expr("max(own_slices) AS slices"),
-        F.expr("max(if(own_slices IS NULL, NULL, score)) AS score"),
-        F.expr("max(if(own_slices IS NULL, NULL, earlier)) AS earlier"),
-    )
-    return received.selectExpr(
-        "threat_number AS target_number", "slices", "plain", f"earlier + {boost}D * (plain - earlier) score", "score earlier"
-    )

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.geometry import has_position, lacks_position
-from orbitscreen.functions.orbit import element_set, track
+from orbitscreen.functions.orbit import track
 from orbitscreen.functions.utc import midnight
-from orbitscreen.operators.elements import RAW_LINES
+from orbitscreen.operators.elements import RAW_LINES, with_elements
 
 QUARANTINE_REASON = "SGP4_error"
 
@@ -20,7 +20,7 @@ def snapshot(bronze: DataFrame, instant: Column | None = None) -> DataFrame:
     7 km a second, so positions of different instants can't be compared.
     """
     start = midnight("run_date") if instant is None else instant
-    return bronze.withColumn("elements", element_set()).select(
+    return with_elements(bronze).select(
         "run_date",
         "satellite_name",
         "satellite_number",

@@ -1,22 +1,28 @@
-"""The distance join: every pair of points within a radius, found on a grid instead of among all pairs."""
+"""The distance join: every pair of points within a radius, found on a grid instead of among all pairs.
+
+A quick census of the points comes first. It decides how wide the cells are, whether equal rows are folded
+into one, and which cells are cut into blocks. None of that changes the result. The census runs when the
+join is built, so its input should be a stored table or otherwise cheap to read again.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.geometry import XYZ, distance, has_position
 from orbitscreen.operators import grid
-from orbitscreen.runtime import task_count
-
-# At this width a point probes about two cells in a self-join, against 27 for cells of one radius.
-CELL_WIDTH_IN_RADII = 5
+from orbitscreen.runtime import materialize, task_count
 
-# Above this mean number of cellmates, equal rows are counted before the join and compared only once.
-# Below it, that shuffle would cost more than any repeats can.
-SPARSE_CELLMATES = 32
+# Cell widths in radii. With wide cells a point probes two cells in a self-join. With narrow ones it probes
+# four but is compared with a sixth as many points, which pays from this many points per wide cell.
+WIDE_CELL_RADII = 5
+NARROW_CELL_RADII = 2.1
+DENSE_COMPANIONS = 128
 
 # The most copies of one pair that are written out from a single row.
 COPIES_PER_ROW = 65_536
@@ -35,39 +41,29 @@ def close_pairs(
     hold each row's number, coordinates and ``carry`` columns. The target has the lesser number.
     A result row stands for ``copies`` equal pairs; with ``itemize`` it stands for one and has no such
     column. Rows without finite coordinates never pair.
-
-    A census of the cells runs at once, so ``points`` should be cheap to read again.
     """
     fields = ["satellite_number", *XYZ, *carry]
-    radius, width = _cell_size(radius_km)
     points = points.where(has_position()).select(*scope, *fields)
-
-    counted = grid.census(points)
-    residents = grid.in_home_cell(counted, width)
-    load = grid.occupancy(residents, scope)
-    crowded = None
-    if load.is_crowded:
-        crowded = grid.crowded_cells(grid.in_reached_cells(counted, width, radius, forward_only=True), residents, scope)
-    if _may_hold_many_repeats(load):
+    layout = _choose_layout([points], scope, radius_km)
+    if layout.folds_repeats:
         points = points.groupBy(*scope, *fields).agg(F.expr("count(*) AS copies"))
     else:
         points = points.selectExpr("*", "1L AS copies")
 
-    probes = grid.in_reached_cells(points, width, radius, forward_only=True)
-    joined = grid.join_cells(probes, grid.in_home_cell(points, width), scope, crowded)
-    in_order, gap = "a.satellite_number < b.satellite_number", distance("a", "b")
-    once = F.expr(f"{in_order} OR NOT at_home AND a.satellite_number > b.satellite_number")
+    # Two points of one cell probe each other, while of two neighbouring cells only one probes the other.
+    in_order = "a.satellite_number < b.satellite_number"
+    once = f"{in_order} OR (NOT at_home AND a.satellite_number > b.satellite_number)"
     first, second = (_struct(side, fields) for side in "ab")
-    pairs = joined.where((gap < radius_km) & once).select(
+    pairs = layout.join(points, points, once).select(
         *(f"a.{name}" for name in scope),
         F.expr(f"if({in_order}, {first}, {second}) AS target"),
         F.expr(f"if({in_order}, {second}, {first}) AS threat"),
-        gap.alias("distance_km"),
+        distance("a", "b").alias("distance_km"),
         F.expr("a.copies * b.copies AS copies"),
     )
     if not itemize:
         return pairs
-    return _one_row_per_copy(_share_out_copies(pairs)) if _may_hold_many_repeats(load) else pairs.drop("copies")
+    return _one_row_per_copy(pairs) if layout.folds_repeats else pairs.drop("copies")
 
 
 def pairs_between(targets: DataFrame, threats: DataFrame, radius_km: float, carry: Sequence[str] = ()) -> DataFrame:
@@ -76,26 +72,16 @@ def pairs_between(targets: DataFrame, threats: DataFrame, radius_km: float, carr
     The columns are those of ``close_pairs``. Repeated rows give their pair at least once, so count
     distinct values only. ``targets`` is replicated to neighbouring cells and should be the smaller side.
     """
-    scope, fields = ["run_date"], ["satellite_number", *XYZ, *carry]
-    radius, width = _cell_size(radius_km)
-    targets, threats = (side.where(has_position()).select(*scope, *fields) for side in (targets, threats))
-
-    load = grid.occupancy(grid.in_home_cell(grid.census(targets.union(threats)), width), scope)
-    crowded = None
-    if load.is_crowded:
-        probes = grid.in_reached_cells(grid.census(targets), width, radius)
-        crowded = grid.crowded_cells(probes, grid.in_home_cell(grid.census(threats), width), scope)
-    if _may_hold_many_repeats(load):
+    fields = ["satellite_number", *XYZ, *carry]
+    targets, threats = (side.where(has_position()).select("run_date", *fields) for side in (targets, threats))
+    layout = _choose_layout([targets, threats], ["run_date"], radius_km)
+    if layout.folds_repeats:
         targets, threats = targets.distinct(), threats.distinct()
-
-    probes = grid.in_reached_cells(targets, width, radius)
-    joined = grid.join_cells(probes, grid.in_home_cell(threats, width), scope, crowded)
-    gap = distance("a", "b")
-    return joined.where((gap < radius_km) & F.expr("a.satellite_number != b.satellite_number")).select(
+    return layout.join(targets, threats, "a.satellite_number != b.satellite_number").select(
         "a.run_date",
         F.expr(f"{_struct('a', fields)} AS target"),
         F.expr(f"{_struct('b', fields)} AS threat"),
-        gap.alias("distance_km"),
+        distance("a", "b").alias("distance_km"),
     )
 
 
@@ -107,26 +93,62 @@ def both_ways(pairs: DataFrame, first: str = "target", second: str = "threat") -
     )
 
 
-def _may_hold_many_repeats(load: grid.Occupancy) -> bool:
-    return load.is_crowded or load.cellmates > SPARSE_CELLMATES
+@dataclass
+class _Layout:
+    """How one join is laid out on the grid."""
 
+    scope: Sequence[str]
+    radius_km: float
+    is_self_join: bool
+    cell_radii: float = WIDE_CELL_RADII
+    folds_repeats: bool = False
+    crowded: DataFrame | None = None
 
-def _share_out_copies(pairs: DataFrame) -> DataFrame:
-    """Cut rows that stand for very many copies into parts, and deal the parts out over the cluster."""
-    columns = [name for name in pairs.columns if name != "copies"]
-    parts = pairs.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_ROW})) AS first_copy")
-    dealt = parts.repartition(task_count(pairs.sparkSession), "target", "threat", "first_copy")
-    return dealt.selectExpr(*columns, f"least(copies - first_copy, {COPIES_PER_ROW}) AS copies")
+    @property
+    def width(self) -> str:
+        return f"{self.radius_km * self.cell_radii}D"
 
+    def residents(self, points: DataFrame) -> DataFrame:
+        return grid.in_home_cell(points, self.width)
 
-def _one_row_per_copy(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("*", "explode(array_repeat(0, int(copies))) AS copy").drop("copies", "copy")
+    def probes(self, points: DataFrame) -> DataFrame:
+        return grid.in_reached_cells(points, self.width, f"{self.radius_km}D", forward_only=self.is_self_join)
+
+    def join(self, probing: DataFrame, residing: DataFrame, condition: str) -> DataFrame:
+        joined = grid.join_cells(self.probes(probing), self.residents(residing), self.scope, self.crowded)
+        return joined.where((distance("a", "b") < self.radius_km) & F.expr(condition))
 
 
-def _cell_size(radius_km: float) -> tuple[str, str]:
+def _choose_layout(sides: list[DataFrame], scope: Sequence[str], radius_km: float) -> _Layout:
     if not radius_km > 0:
         raise ValueError(f"The radius must be positive, not {radius_km}")
-    return f"{float(radius_km)!r}D", f"{float(radius_km * CELL_WIDTH_IN_RADII)!r}D"
+    layout = _Layout(scope, radius_km, is_self_join=len(sides) == 1)
+    counted = [grid.census(side) for side in sides]
+    cells = grid.occupancy(layout.residents(reduce(DataFrame.union, counted)), [*scope, "cell"])
+    if not cells.is_crowded and cells.companions <= grid.SPARSE_COMPANIONS:
+        return layout
+
+    # Folding costs a shuffle, so it is done only where repeats would multiply the comparisons.
+    counted = [materialize(side) for side in counted]
+    repeats = grid.occupancy(reduce(DataFrame.union, counted), sides[0].columns)
+    if repeats.is_crowded or repeats.companions > 1:
+        layout.folds_repeats = True
+        counted = [side.distinct() for side in counted]
+        cells = grid.occupancy(layout.residents(reduce(DataFrame.union, counted)), [*scope, "cell"])
+    if cells.companions > DENSE_COMPANIONS:
+        layout.cell_radii = NARROW_CELL_RADII
+    if cells.is_crowded:
+        layout.crowded = grid.crowded_cells(layout.probes(counted[0]), layout.residents(counted[-1]), scope)
+    return layout
+
+
+def _one_row_per_copy(pairs: DataFrame) -> DataFrame:
+    """Rows that stand for very many copies are first cut into parts, which are dealt out over the cluster."""
+    columns = [name for name in pairs.columns if name != "copies"]
+    parts = pairs.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_ROW})) AS first_copy")
+    dealt = parts.repartition(task_count(pairs.sparkSession), "target", "threat", "first_copy")
+    repeat = f"explode(array_repeat(0, int(least(copies - first_copy, {COPIES_PER_ROW}))))"
+    return dealt.selectExpr(*columns, repeat).select(columns)
 
 
 def _struct(side: str, fields: Sequence[str]) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitscreen.operators import asteroids, history, network, sketches
+from orbitscreen.operators.centrality import centrality
 from orbitscreen.operators.nights import nights_of
 from orbitscreen.operators.screening import counted_conjunctions, meetings
 from orbitscreen.sources.inputs import read_input, read_positions, spread
@@ -73,4 +74,4 @@ def debris_cascade_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conjunction_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects ranked by their place in the conjunction network of all nights."""
-    return network.centrality(meetings(read_positions(spark, data_dir)))
+    return centrality(meetings(read_positions(spark, data_dir)))

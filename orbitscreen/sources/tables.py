@@ -60,6 +60,7 @@ BRONZE_WEATHER_DAYS = Table(
     missing_feeds ARRAY<STRING>""",
     partition="fetched_date",
     format="json",
+    is_summary=True,
 )
 
 SILVER_POSITIONS = Table(
@@ -87,6 +88,7 @@ ASTEROID_APPROACHES = Table(
 RADAR_OBSERVATIONS = Table(
     "silver/radar_observations",
     f"run_date DATE, observation_id STRING, {_POINT}, status STRING, satellite_number STRING, residual_km DOUBLE",
+    key=("run_date", "observation_id"),
 )
 
 CONJUNCTIONS = Table(
@@ -95,20 +97,32 @@ CONJUNCTIONS = Table(
     distance_km DOUBLE, risk_level STRING""",
     order=("distance_km",),
 )
-ORBITAL_DENSITY = Table("gold/orbital_density", "run_date DATE, altitude_band STRING, satellite_count BIGINT")
+ORBITAL_DENSITY = Table(
+    "gold/orbital_density",
+    "run_date DATE, altitude_band STRING, satellite_count BIGINT",
+    is_summary=True,
+)
 DISTANCE_DISTRIBUTION = Table(
-    "gold/distance_distribution", "run_date DATE, distance_bucket STRING, pair_count BIGINT, risk_level STRING"
+    "gold/distance_distribution",
+    "run_date DATE, distance_bucket STRING, pair_count BIGINT, risk_level STRING",
+    is_summary=True,
 )
 MOST_DANGEROUS = Table(
     "gold/most_dangerous_satellites",
     """run_date DATE, satellite_number STRING, rank INT, satellite STRING, conjunction_count BIGINT,
     closest_approach_km DOUBLE, critical_events BIGINT""",
     order=("rank",),
+    is_summary=True,
+)
+TRENDS = Table(
+    "gold/conjunction_trends",
+    f"run_date DATE, conjunction_count BIGINT, {_LEVEL_COUNTS}, closest_km DOUBLE",
+    is_summary=True,
 )
-TRENDS = Table("gold/conjunction_trends", f"run_date DATE, conjunction_count BIGINT, {_LEVEL_COUNTS}, closest_km DOUBLE")
 RISK_SUMMARY = Table(
     "gold/risk_summary",
     f"run_date DATE, total_conjunctions BIGINT, {_LEVEL_COUNTS}, closest_km DOUBLE, avg_distance_km DOUBLE",
+    is_summary=True,
 )
 GOLD_TABLES = (CONJUNCTIONS, ORBITAL_DENSITY, DISTANCE_DISTRIBUTION, MOST_DANGEROUS, TRENDS, RISK_SUMMARY)
 
@@ -125,6 +139,7 @@ FLARE_WINDOWS = Table(
     "window_end TIMESTAMP, record_count BIGINT, peak_flux DOUBLE, flare_class STRING, month DATE",
     partition="month",
     order=("window_end",),
+    is_summary=True,
 )
 ASTEROID_WATCHLIST = Table(
     "gold/asteroid_watchlist",
@@ -138,6 +153,7 @@ RISK_RECORDS = Table(
     "advice/risk_records",
     f"run_date DATE, distance_km DOUBLE, {_LEVEL_COUNTS}, top_pairs STRING, alert_fired BOOLEAN",
     key=("run_date",),
+    is_summary=True,
 )
 TRAJECTORY_SUMMARIES = Table(
     "advice/trajectory_summaries",
@@ -152,7 +168,10 @@ RECOMMENDATIONS = Table(
 )
 
 NIGHT_ALERTS = Table(
-    "outbox/night_alerts", "run_date DATE, subject STRING, pair_lines ARRAY<STRING>, message STRING", key=("run_date",)
+    "outbox/night_alerts",
+    "run_date DATE, subject STRING, pair_lines ARRAY<STRING>, message STRING",
+    key=("run_date",),
+    is_summary=True,
 )
 PAIR_ALERTS = Table("outbox/pair_alerts", _PAIR, key=_PAIR_KEY)
 
@@ -165,26 +184,42 @@ QUARANTINED_DOCUMENTS = Table(
     "feed STRING, file_id BIGINT, fetched_date DATE, status STRING, bad_body STRING",
     partition="fetched_date",
 )
-QUARANTINED_POSITIONS = Table("quarantine/positions", f"run_date DATE, {_OBJECT}, {_RAW_LINES}, quarantine_reason STRING")
+QUARANTINED_POSITIONS = Table(
+    "quarantine/positions",
+    f"run_date DATE, {_OBJECT}, {_RAW_LINES}, quarantine_reason STRING",
+)
 
-CATALOG_REPORT = Table("ops/catalog_ingest", "run_date DATE, record_count BIGINT, failed_downloads BIGINT")
+CATALOG_REPORT = Table(
+    "ops/catalog_ingest",
+    "run_date DATE, record_count BIGINT, failed_downloads BIGINT",
+    is_summary=True,
+)
 ASTEROID_REPORT = Table(
     "ops/asteroid_ingest",
     "fetched_date DATE, asteroid_count BIGINT, unreadable_documents BIGINT",
     partition="fetched_date",
+    is_summary=True,
+)
+POSITION_REPORT = Table(
+    "ops/positions",
+    "run_date DATE, total_rows BIGINT, clean_rows BIGINT, quarantined_rows BIGINT, quarantine_rate DOUBLE",
+    is_summary=True,
+)
+ADVICE_REPORT = Table(
+    "ops/advice",
+    "run_date DATE, pairs_processed BIGINT, recommendations ARRAY<STRING>",
+    is_summary=True,
 )
 DOWNLOAD_LOG = Table(
     "ops/catalog_downloads",
     "file_id BIGINT, run_date DATE, source STRING, landed_at TIMESTAMP, failed BOOLEAN, record_count BIGINT",
     key=("file_id",),
 )
-POSITION_REPORT = Table(
-    "ops/positions",
-    "run_date DATE, total_rows BIGINT, clean_rows BIGINT, quarantined_rows BIGINT, quarantine_rate DOUBLE",
-)
-ADVICE_REPORT = Table("ops/advice", "run_date DATE, pairs_processed BIGINT, recommendations ARRAY<STRING>")
 BACKFILL_PROGRESS = Table(
-    "ops/backfill_progress", "backfill STRING, run_date DATE, bucket INT", partition="bucket", bucket_by="backfill"
+    "ops/backfill_progress",
+    "backfill STRING, run_date DATE, bucket INT",
+    partition="bucket",
+    bucket_by="backfill",
 )
 METRIC_WINDOWS = Table(
     "ops/metric_windows",
@@ -210,7 +245,9 @@ FAILURE_SLOTS = Table(
     bucket_by="component",
 )
 EPOCH_ALTITUDES = Table(
-    "ledger/epoch_altitudes", "satellite_number STRING, epoch TIMESTAMP, altitude_km DOUBLE, day DATE", partition="day"
+    "ledger/epoch_altitudes",
+    "satellite_number STRING, epoch TIMESTAMP, altitude_km DOUBLE, day DATE",
+    partition="day",
 )
 ASTEROID_SIGHTINGS = Table(
     "ledger/asteroid_sightings",

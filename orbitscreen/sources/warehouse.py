@@ -28,6 +28,7 @@ from orbitscreen.sources.files import FileSystem
 Partition = date | int
 
 BUCKETS = 16
+_SUMMARY_WRITERS = 8
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,7 @@ class Table:
 
     ``key`` identifies a row and ``order`` sorts each file. A table without a natural date is
     partitioned by a column ``bucket``, the hash of ``bucket_by``, which the warehouse fills in.
+    A table ``is_summary`` if its partitions stay small however much data there is.
     """
 
     folder: str
@@ -45,6 +47,7 @@ class Table:
     order: tuple[str, ...] = ()
     bucket_by: str | None = None
     format: str = "parquet"
+    is_summary: bool = False
 
     @property
     def name(self) -> str:
@@ -170,8 +173,12 @@ class Warehouse:
         return f"{self.path(table)}/_pending_merge"
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        # Rebalancing packs small partitions into few files and splits a huge night over many tasks.
-        packed = table.conform(rows).hint("rebalance", table.partition)
+        if table.is_summary:
+            # Opening files is all the work there is, so it is shared out even though the bytes are few.
+            packed = table.conform(rows).repartition(_SUMMARY_WRITERS, table.partition)
+        else:
+            # Rebalancing packs small partitions into few tasks and splits a huge night over many.
+            packed = table.conform(rows).hint("rebalance", table.partition)
         writer = packed.sortWithinPartitions(table.partition, *table.order).write
         writer.save(self.path(table), table.format, mode, table.partition, partitionOverwriteMode="dynamic")
 

@@ -42,7 +42,7 @@ def least_distances(name: str, burn: dict, shares: list[float]) -> np.ndarray:
     seconds = np.arange(60 * burn["burn_minute"], 72 * 3600 + 1, STEP_SECONDS)
     before, place, after = brute_force.path(target, seconds[0] + np.array([-0.5, 0, 0.5]))
     pole = np.cross(place, after - before)
-    axes = dict(zip(DIRECTIONS, (place, np.cross(pole, place), pole)))
+    axes = dict(zip(DIRECTIONS.values(), (place, np.cross(pole, place), pole)))
     (push,) = (axis * (1, -1)[names.index(burn["direction"])] for names, axis in axes.items() if burn["direction"] in names)
     push = push / np.linalg.norm(push) * burn["delta_v_ms"] / 1000
 

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from orbitscreen.operators import network
+from orbitscreen.operators import centrality, network
 from orbitscreen.plans import history, history_sql
 from tests import brute_force
 from tests.builders import night, position, read_rows, write_tables
@@ -74,7 +74,7 @@ def test_cascades_that_span_many_blocks_never_go_back_in_time(spark, tmp_path, m
 
 
 def test_centrality_with_hubs_cut_into_slices(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(network, "BLOCK_LINKS", 5)
+    monkeypatch.setattr(centrality, "SLICE_LINKS", 5)
     found = rows_of(history.conjunction_centrality(spark, odd_dir))
     assert max(row["partners"] for row in found) > 10
     assert_solves_pagerank(found, read_rows(odd_dir, "satellite_positions"))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.orbit import element_set, track
-from orbitscreen.operators import positions
+from orbitscreen.functions.orbit import track
+from orbitscreen.operators import elements, positions
 from tests import brute_force, odd_tables
 from tests.builders import element_lines, frame, instant, record
 from tests.compare import rows_of
@@ -17,7 +17,7 @@ from tests.orbit_cases import CASES
 @pytest.mark.parametrize("case", CASES)
 def test_published_cases_agree_to_a_millimetre(spark, case):
     *lines, expected = CASES[case]
-    orbit = frame(spark, "bronze_satellites", [record(lines)]).withColumn("elements", element_set())
+    orbit = elements.with_elements(frame(spark, "bronze_satellites", [record(lines)]))
     points = orbit.select(track("elements", F.col("elements.epoch"), [60 * minutes for minutes in expected])).first()[0]
     for found, wanted in zip(points, expected.values(), strict=True):
         assert all(map(math.isnan, found)) if wanted is None else math.dist(found, wanted) < 1e-6
