@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orbitscreen.jobs import gold, silver
 from orbitscreen.operators.gold import LEVEL_COUNTS
 from orbitscreen.operators.nights import listed_nights, on_nights
+from orbitscreen.runtime import spread
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import spread
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 
 NIGHTS_PER_STEP = 31

@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from orbitscreen.jobs.scope import Dates, select_nights
 from orbitscreen.operators import asteroids, catalog_files, weather
-from orbitscreen.runtime import cached, materialize, run_together
+from orbitscreen.runtime import cached, materialize, run_together, spread
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import spread
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 
 
 def ingest_catalog(warehouse: Warehouse, files: DataFrame, dates: Dates | None = None) -> None:
     """Write the records to bronze and the other lines to quarantine, and count records and failed downloads."""
     files, dates = select_nights(files, dates)
-    with cached(catalog_files.line_groups(spread(files, "file_id"))) as groups:
+    with cached(catalog_files.line_groups(spread(files))) as groups:
         report = groups.groupBy("run_date").agg(
             F.expr("count_if(reason IS NULL) AS record_count"), F.expr("count_if(failed) AS failed_downloads")
         )
@@ -35,7 +34,7 @@ def ingest_catalog(warehouse: Warehouse, files: DataFrame, dates: Dates | None =
 def ingest_asteroids(warehouse: Warehouse, files: DataFrame, dates: Dates | None = None) -> None:
     """Write the approaches of the week before each fetch to bronze, and count them and unreadable documents."""
     files, dates = select_nights(files, dates, "fetched_date")
-    with cached(asteroids.parse(spread(files, "file_id")).select("file_id", "fetched_date", "objects")) as documents:
+    with cached(asteroids.parse(spread(files)).select("file_id", "fetched_date", "objects")) as documents:
         approaches = asteroids.in_fetch_window(asteroids.listings(documents))
         tallies = documents.selectExpr("fetched_date", "0 AS listed", "int(objects IS NULL) AS unreadable")
         report = tallies.union(approaches.selectExpr("fetched_date", "1", "0")).groupBy("fetched_date")
@@ -46,7 +45,7 @@ def ingest_asteroids(warehouse: Warehouse, files: DataFrame, dates: Dates | None
 def ingest_weather(warehouse: Warehouse, files: DataFrame, dates: Dates | None = None) -> None:
     """Write both feeds' readings to bronze, and beside them each date's peak, class and failed or missing feeds."""
     files, dates = select_nights(files, dates, "fetched_date")
-    with cached(weather.parse(spread(files, "file_id")).drop("bad_body")) as documents:
+    with cached(weather.parse(spread(files)).drop("bad_body")) as documents:
         outputs = {
             tables.BRONZE_WEATHER: weather.readings(documents),
             tables.BRONZE_WEATHER_DAYS: weather.daily_summary(documents),
@@ -56,8 +55,8 @@ def ingest_weather(warehouse: Warehouse, files: DataFrame, dates: Dates | None =
 
 def audit_documents(warehouse: Warehouse, neo_files: DataFrame, flux_files: DataFrame) -> DataFrame:
     """Check every JSON download, set the bad ones aside with their bodies, and return all verdicts."""
-    asteroid_audit = asteroids.audit(asteroids.parse(spread(neo_files, "file_id")))
-    audit = materialize(asteroid_audit.union(weather.audit(weather.parse(spread(flux_files, "file_id")))))
+    asteroid_audit = asteroids.audit(asteroids.parse(spread(neo_files)))
+    audit = materialize(asteroid_audit.union(weather.audit(weather.parse(spread(flux_files)))))
     dates = partition_values(audit, "fetched_date")
     warehouse.replace(tables.QUARANTINED_DOCUMENTS, audit.where("status != 'ok'"), dates)
     return audit.drop("bad_body")
@@ -66,7 +65,7 @@ def audit_documents(warehouse: Warehouse, neo_files: DataFrame, flux_files: Data
 def apply_downloads(warehouse: Warehouse, files: DataFrame) -> None:
     """Let each usable download replace the earlier ones of its night and source. Loads may come in any order."""
     files, dates = select_nights(files, None)
-    with cached(catalog_files.line_groups(spread(files, "file_id"))) as groups:
+    with cached(catalog_files.line_groups(spread(files))) as groups:
         records = catalog_files.records(groups)
         run_together(
             warehouse.spark,

@@ -14,6 +14,7 @@ from orbitscreen.functions.numeric import floor_to
 from orbitscreen.functions.scales import ALTITUDE_BANDS, CRITICAL_KM, DISTANCE_BUCKETS, RISK_LEVELS, SHELL_KM, Scale
 from orbitscreen.operators.nights import every_night
 from orbitscreen.operators.ordering import copies, top_per_group
+from orbitscreen.runtime import materialize
 
 LEVEL_COUNTS = [f"{level.lower()}_count" for level in RISK_LEVELS.labels]
 DANGEROUS_LIST_LENGTH = 100
@@ -66,11 +67,17 @@ def distance_distribution(facts: DataFrame, buckets: Scale = DISTANCE_BUCKETS) -
 def most_dangerous_satellites(facts: DataFrame, length: int = DANGEROUS_LIST_LENGTH) -> DataFrame:
     """Each night's objects with the most conjunctions. Objects that share a name stay apart."""
     weight = copies(facts)
-    objects = facts.groupBy("run_date", F.expr("target_number AS satellite_number")).agg(
-        F.min("target_sat").alias("satellite"),
-        F.sum(weight).alias("conjunction_count"),
-        F.min("distance_km").alias("closest_approach_km"),
-        F.sum(F.when(F.col("distance_km") < CRITICAL_KM, weight).otherwise(0)).alias("critical_events"),
+    # The least name is taken in a second step: the minimum of a text would make Spark sort all the facts.
+    names = facts.groupBy("run_date", "target_number", "target_sat").agg(
+        F.sum(weight).alias("conjunctions"),
+        F.min("distance_km").alias("km"),
+        F.sum(F.when(F.col("distance_km") < CRITICAL_KM, weight).otherwise(0)).alias("critical"),
+    )
+    objects = names.groupBy("run_date", F.expr("target_number AS satellite_number")).agg(
+        F.expr("min(target_sat) AS satellite"),
+        F.expr("sum(conjunctions) AS conjunction_count"),
+        F.expr("min(km) AS closest_approach_km"),
+        F.expr("sum(critical) AS critical_events"),
     )
     top = top_per_group(objects, ["run_date"], [F.desc("conjunction_count"), "satellite_number"], length)
     return top.select("run_date", "satellite_number", "rank", *objects.columns[2:])
@@ -86,8 +93,9 @@ def orbital_density(positions: DataFrame, bands: Scale = ALTITUDE_BANDS) -> Data
 def shell_heatmap(positions: DataFrame, nights: DataFrame, shell_km: int = SHELL_KM) -> DataFrame:
     """Distinct objects and their share for every night and every shell that is occupied on any night."""
     placed = positions.where(has_position()).withColumn("shell_km", floor_to(altitude(), shell_km))
-    occupied = placed.groupBy("run_date", "shell_km").agg(F.count_distinct("satellite_number").alias("objects"))
-    shells = occupied.groupBy("shell_km").agg(F.expr("map_from_entries(collect_list(struct(run_date, objects))) counts"))
-    cells = shells.withColumn("nights", every_night(nights)).selectExpr("*", "explode(nights) AS run_date")
-    cells = cells.selectExpr("run_date", "shell_km", "coalesce(counts[run_date], 0) AS object_count")
-    return cells.withColumn("share", F.expr("try_divide(object_count, sum(object_count) OVER (PARTITION BY run_date))"))
+    occupied = placed.groupBy("run_date", "shell_km").agg(F.expr("count(DISTINCT satellite_number) AS object_count"))
+    occupied = materialize(occupied)
+    shells = occupied.select("shell_km").distinct().withColumn("nights", every_night(nights))
+    cells = shells.selectExpr("explode(nights) AS run_date", "shell_km")
+    filled = cells.join(occupied, ["run_date", "shell_km"], "left").fillna(0, ["object_count"])
+    return filled.selectExpr("*", "try_divide(object_count, sum(object_count) OVER (PARTITION BY run_date)) AS share")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.geometry import XYZ
-from orbitscreen.runtime import materialize
+from orbitscreen.runtime import lookup_table
 
 # Points of one side that are compared under one join key, and the most blocks per side of a cell.
 BLOCK_POINTS = 1024
@@ -26,7 +26,6 @@ SPARSE_COMPANIONS = 32
 
 # The share of points that a census counts. A census steers where pairs are compared, never which ones.
 CENSUS_SHARE = 1 / 64
-MAX_BROADCAST_CELLS = 200_000
 
 # Three indices of 21 bits make one cell number. Points beyond their range share the outermost cells.
 _AXIS_SHIFTS = dict(zip(XYZ, (42, 21, 0)))
@@ -84,11 +83,8 @@ def occupancy_by(counted: DataFrame, keys: Sequence[str], grid: str) -> dict[int
     return {name: Occupancy(fullest / CENSUS_SHARE, companions / CENSUS_SHARE) for name, fullest, companions in loads}
 
 
-def crowded_cells(counted_probes: DataFrame, counted_residents: DataFrame, scope: Sequence[str]) -> DataFrame | None:
-    """The cells that a census finds too full for one task, with the number of blocks for each side, if any.
-
-    The list is broadcast if it is short, and shuffled like any other table if it isn't.
-    """
+def crowded_cells(counted_probes: DataFrame, counted_residents: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The cells that a census finds too full for one task, with the number of blocks for each side."""
     probing = counted_probes.selectExpr(*scope, "cell", "true AS probing")
     residing = counted_residents.selectExpr(*scope, "cell", "false AS probing")
     blocks = [
@@ -97,11 +93,7 @@ def crowded_cells(counted_probes: DataFrame, counted_residents: DataFrame, scope
     ]
     cells = probing.union(residing).groupBy(*scope, "cell")
     cells = cells.agg(blocks[0].alias("probe_blocks"), blocks[1].alias("resident_blocks"))
-    crowded = materialize(cells.where("probe_blocks > 1 OR resident_blocks > 1"))
-    size = crowded.count()
-    if size == 0:
-        return None
-    return F.broadcast(crowded) if size <= MAX_BROADCAST_CELLS else crowded.hint("merge")
+    return lookup_table(cells.where("probe_blocks > 1 OR resident_blocks > 1"))
 
 
 def join_cells(probes: DataFrame, residents: DataFrame, scope: Sequence[str], crowded: DataFrame | None) -> DataFrame:

@@ -41,7 +41,7 @@ def nearest_neighbours(positions: DataFrame) -> DataFrame:
     wide_enough = f"ceil(log({GROWTH_PER_LEVEL}, 2.01 * bound_km / {FINEST_CELL_KM}))"
     level = f"int(least(greatest({wide_enough}, {_finest_useful_level(points)}), {_TOP_LEVEL})) AS level"
     bounds = bounds.selectExpr("*", level, "1.001 * bound_km AS reach_km")
-    seekers = materialize(points.select("run_date", *_POINT).join(bounds, _OBJECT))
+    seekers = materialize(points.join(bounds, [*_OBJECT, "stretch"]).drop("curve", "stretch"))
 
     found = _candidates(seekers.where("bound_km IS NOT NULL"), points)
     alone = seekers.where("bound_km IS NULL").select(_OBJECT)
@@ -57,13 +57,16 @@ def _z_order() -> Column:
 
 
 def _clearance_bounds(points: DataFrame) -> DataFrame:
-    """Each number's least distance to another number next to it on the curve; null only if it is alone."""
+    """Each number's least distance to another number next to it on the curve; null only if it is alone.
+
+    It is listed once per ``stretch`` of the curve, so that a number with very many rows stays spread out.
+    """
     chain = with_neighbour(points, ["run_date"], ["curve", *_POINT], F.col("stretch"), _POINT)
     gap = F.when(F.expr("neighbour.satellite_number != satellite_number"), distance("own", "neighbour"))
-    ends = chain.withColumn("own", F.struct(*XYZ)).select(
-        "run_date", gap.alias("km"), F.expr("explode(array(satellite_number, neighbour.satellite_number)) satellite_number")
-    )
-    return ends.where("satellite_number IS NOT NULL").groupBy(_OBJECT).agg(F.expr("min(km) AS bound_km"))
+    either = F.expr("explode(array(satellite_number, neighbour.satellite_number)) AS satellite_number")
+    ends = chain.withColumn("own", F.struct(*XYZ)).select("run_date", "stretch", gap.alias("km"), either)
+    local = ends.where("satellite_number IS NOT NULL").groupBy(*_OBJECT, "stretch").agg(F.expr("min(km) AS km"))
+    return local.selectExpr(*_OBJECT, "stretch", "min(km) OVER (PARTITION BY run_date, satellite_number) AS bound_km")
 
 
 def _finest_useful_level(points: DataFrame) -> int:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from orbitscreen.functions.text import is_debris
 from orbitscreen.operators.proximity import both_ways
 from orbitscreen.operators.screening import PAIR
-from orbitscreen.runtime import materialize
+from orbitscreen.runtime import lookup_table, materialize, task_count
 
 # The links that one task holds in memory.
 BLOCK_LINKS = 250_000
@@ -29,10 +29,12 @@ _ENDS = ("target_number", "threat_number")
 
 def clusters(met: DataFrame) -> DataFrame:
     """Per night and number that meets another: the least number of its cluster, and the cluster's size."""
-    members = _least_linked_numbers(materialize(met.select(PAIR))).withColumnRenamed("root", "cluster_number")
-    sizes = members.groupBy("run_date", "cluster_number").agg(F.expr("count(*) AS cluster_size"))
-    joined = members.join(sizes, ["run_date", "cluster_number"])
-    return joined.select("run_date", "satellite_number", "cluster_number", "cluster_size")
+    members = _least_linked_numbers(materialize(met.select(PAIR)))
+    # A giant cluster is counted, and told its size, in shares.
+    members = members.selectExpr("*", f"pmod(hash(satellite_number), {task_count(met.sparkSession)}) AS share")
+    key = ["run_date", "root", "share"]
+    sizes = members.groupBy(key).count().selectExpr(*key, "sum(count) OVER (PARTITION BY run_date, root) cluster_size")
+    return members.join(sizes, key).selectExpr("run_date", "satellite_number", "root AS cluster_number", "cluster_size")
 
 
 def _least_linked_numbers(links: DataFrame) -> DataFrame:
@@ -72,6 +74,7 @@ def cascade_reach(met: DataFrame, debris: DataFrame) -> DataFrame:
 
     For each: the first date on which it is reached, and the fewest ``hops`` and least origin on that date.
     """
+    debris = lookup_table(debris)
     # Links lead from target to threat. None is needed into debris, where a shorter chain starts anyway.
     links = both_ways(met.select(PAIR), *_ENDS).join(debris.toDF("threat_number"), "threat_number", "left_anti")
     starts = debris.selectExpr("satellite_number AS target_number", "struct(0 hops, satellite_number origin) AS chain")

@@ -24,9 +24,6 @@ NEAREST_FIRST = ("distance_km", "target_number", "threat_number", "target_sat",
 
 SWEEP_RADII_KM = (1, 5, 10, 30, 50, 100)
 
-# Launch year and number, the start of a designator such as 2019-412C, name a docked complex.
-COMPLEX_NAME_LENGTH = 8
-
 
 def conjunctions(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
     return as_facts(both_ways(close_pairs(positions, radius_km, ["satellite_name"], itemize=True)))
@@ -63,24 +60,6 @@ def critical(pairs: DataFrame) -> DataFrame:
     return pairs.where(f"distance_km < {CRITICAL_KM}")
 
 
-def without_docked(facts: DataFrame, registry: DataFrame) -> DataFrame:
-    """Drop the conjunctions between two objects that are docked in the same complex on that night.
-
-    The search starts from the close pairs, so a complex with many members never pairs them all up.
-    ``facts`` is read twice.
-    """
-    periods = registry.selectExpr(
-        "satellite_number", f"left(trim(designator), {COMPLEX_NAME_LENGTH}) AS complex", "docked_from", "docked_until"
-    )
-    periods = periods.where("complex != ''").distinct()
-    is_docked = "run_date >= docked_from AND (run_date < docked_until OR docked_until IS NULL)"
-    as_target, as_threat = (periods.withColumnRenamed("satellite_number", name) for name in PAIR[1:])
-
-    targets = facts.select(PAIR).join(as_target, "target_number").where(is_docked).select(*PAIR, "complex").distinct()
-    docked = targets.join(as_threat, ["threat_number", "complex"]).where(is_docked)
-    return facts.join(docked, PAIR, "left_anti").select(facts.columns)
-
-
 def debris_threats(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
     """Per night and payload: how many pieces of debris came close, and which came closest.
 

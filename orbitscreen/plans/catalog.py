@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orbitscreen.jobs import ingest, silver
 from orbitscreen.jobs.scope import on_time_then_late
 from orbitscreen.operators import catalog_files, elements
+from orbitscreen.runtime import spread
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import read_bronze, read_input, spread
+from orbitscreen.sources.inputs import read_bronze, read_input
 from orbitscreen.sources.warehouse import Warehouse
 
 

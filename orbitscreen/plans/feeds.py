@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from orbitscreen.jobs import ingest, silver
 from orbitscreen.jobs.scope import on_time_then_late
 from orbitscreen.operators import asteroids, catalog_files, documents, weather
+from orbitscreen.runtime import spread
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import read_input, spread
+from orbitscreen.sources.inputs import read_input
 from orbitscreen.sources.warehouse import Warehouse
 
 
@@ -73,4 +74,4 @@ def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, name), "file_id")
+    return spread(read_input(spark, data_dir, name))

@@ -8,7 +8,8 @@ from orbitscreen.operators import asteroids, history, network, sketches
 from orbitscreen.operators.centrality import centrality
 from orbitscreen.operators.nights import nights_of
 from orbitscreen.operators.screening import counted_conjunctions, meetings
-from orbitscreen.sources.inputs import read_input, read_positions, spread
+from orbitscreen.runtime import spread
+from orbitscreen.sources.inputs import read_input, read_positions
 
 
 def conjunction_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def family_conjunction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's conjunctions, solar activity and asteroid approaches side by side."""
     positions, flux_series = read_positions(spark, data_dir), read_input(spark, data_dir, "xray_readings")
-    listed = asteroids.listings(asteroids.parse(spread(read_input(spark, data_dir, "neo_files"), "file_id")))
+    listed = asteroids.listings(asteroids.parse(spread(read_input(spark, data_dir, "neo_files"))))
     return history.situation_report(counted_conjunctions(positions), nights_of(positions), flux_series, listed)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitscreen.jobs import gold, silver
-from orbitscreen.operators import neighbours, screening
+from orbitscreen.operators import docking, neighbours, screening
 from orbitscreen.operators.nights import nights_of
 from orbitscreen.runtime import materialize
 from orbitscreen.sources import tables
@@ -34,7 +34,7 @@ def unique_conjunction_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def docked_filtered_conjunctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conjunctions without the false alarms between modules of one docked complex."""
     facts = materialize(screening.conjunctions(read_positions(spark, data_dir)))
-    return screening.without_docked(facts, read_input(spark, data_dir, "docking_registry"))
+    return docking.without_docked(facts, read_input(spark, data_dir, "docking_registry"))
 
 
 def debris_threat_screening(spark: SparkSession, data_dir: str) -> DataFrame:

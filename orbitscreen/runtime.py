@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 500_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -59,6 +60,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize narrow rows that a larger table will be joined to, and broadcast them if they are few.
+
+    More rows are shuffled instead. Being stored, they then let Spark split a hot key of the other side,
+    which it can't do next to the output of an aggregation.
+    """
+    rows = materialize(rows)
+    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold the rows on the executors while a block writes several outputs from them."""
@@ -75,6 +86,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan that has too few files for the work that follows on each row.
+
+    A table of many files, as any large one is, is returned as it is.
+    """
+    spark = scan.sparkSession
+    has_enough_files = len(scan.inputFiles()) >= spark.sparkContext.defaultParallelism
+    return scan if has_enough_files else scan.repartition(spark.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor() as pool:

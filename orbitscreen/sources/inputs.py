@@ -41,12 +41,3 @@ def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "bronze_satellites")
-
-
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the work that follows on each row.
-
-    A table with enough splits, as any large one has, is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orbitscreen.functions.utc import utc_day
 from orbitscreen.jobs import advice, gold, silver
 from orbitscreen.operators import catalog_files, drag
-from orbitscreen.runtime import materialize
+from orbitscreen.runtime import lookup_table, materialize
 from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 from orbitscreen.streaming.runner import Run
@@ -51,7 +51,7 @@ def flag_orbit_changes(bronze: DataFrame, warehouse: Warehouse, run: Run) -> Non
         arrived = materialize(drag.epoch_altitudes(batch))
         warehouse.append(tables.EPOCH_ALTITUDES, arrived.withColumn("day", utc_day("epoch")))
         spans = arrived.groupBy("satellite_number").agg(F.expr("min(epoch) AS earliest"), F.expr("max(epoch) AS latest"))
-        known = warehouse.read(tables.EPOCH_ALTITUDES).join(spans, "satellite_number")
+        known = warehouse.read(tables.EPOCH_ALTITUDES).join(lookup_table(spans), "satellite_number")
         steps = drag.altitude_steps(_around_span(known))
         warehouse.merge(tables.ORBIT_CHANGES, steps.withColumn("day", utc_day("epoch")), revise)
 

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from orbitscreen import runtime
 from orbitscreen.operators import grid, neighbours, proximity, screening
 from orbitscreen.plans import advice, advice_sql, gold, gold_sql, history, history_sql, screening_sql
 from tests import brute_force
@@ -57,7 +58,7 @@ def skewed(monkeypatch) -> list[dict]:
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1000])
 def test_crowded_cells_and_heavy_repeats_lose_no_pair(spark, skewed, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(grid, "MAX_BROADCAST_CELLS", broadcast_limit)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_limit)
     assert facts_of(screening.conjunctions(frame(spark, "satellite_positions", skewed))) == facts_by_brute_force(skewed)
 
 
