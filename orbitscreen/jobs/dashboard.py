@@ -55,7 +55,9 @@ class Dashboard:
 PANELS = ("summary", "conjunctions", "density", "distribution", "dangerous", "recommendations", "trends")
 
 
-def start_dashboard(warehouse: Warehouse, positions: DataFrame, wanted: Sequence[Table] = tables.GOLD_TABLES) -> Dashboard:
+def start_dashboard(
+    warehouse: Warehouse, positions: DataFrame, wanted: Sequence[Table] = tables.GOLD_TABLES
+) -> Dashboard:
     """Fill an empty gold layer from the newest night backwards, until the dashboard has a night to show.
 
     No panel depends on older nights, so the answers equal those after screening the whole history.

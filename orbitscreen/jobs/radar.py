@@ -31,5 +31,8 @@ def ingest_radar(
     )
     found = objects.groupBy("run_date").agg(F.expr("count(*) AS new_objects"))
     screened = warehouse.read(tables.RADAR_CONJUNCTIONS, dates).groupBy("run_date")
-    screened = screened.agg(F.expr("count(*) new_conjunctions"), F.expr(f"count_if(distance_km < {CRITICAL_KM}) new_critical"))
+    screened = screened.agg(
+        F.expr("count(*) AS new_conjunctions"),
+        F.expr(f"count_if(distance_km < {CRITICAL_KM}) AS new_critical"),
+    )
     return seen.join(found, "run_date", "left").join(screened, "run_date", "left").fillna(0)

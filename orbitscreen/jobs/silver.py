@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from orbitscreen.jobs.scope import Dates, select_nights
@@ -40,11 +42,15 @@ def publish_snapshot(warehouse: Warehouse, snapshot: DataFrame, dates: Dates | N
 
 def merge_catalog(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Merge a load of records into the current catalogue. An older element set never replaces a newer one."""
-    loaded = elements.newest_entries(elements.catalog_entries(bronze))
-    warehouse.merge(tables.CURRENT_CATALOG, loaded, lambda stored, new: elements.newest_entries(stored.union(new)))
+    _fold_in(warehouse, tables.CURRENT_CATALOG, elements.catalog_entries(bronze), elements.newest_entries)
 
 
 def merge_approaches(warehouse: Warehouse, neo_files: DataFrame) -> None:
     """Merge a load of downloads into the approaches. An older download never replaces newer figures."""
-    loaded = asteroids.newest_approaches(asteroids.approach_entries(asteroids.listings(asteroids.parse(neo_files))))
-    warehouse.merge(tables.ASTEROID_APPROACHES, loaded, lambda stored, new: asteroids.newest_approaches(stored.union(new)))
+    entries = asteroids.approach_entries(asteroids.listings(asteroids.parse(neo_files)))
+    _fold_in(warehouse, tables.ASTEROID_APPROACHES, entries, asteroids.newest_approaches)
+
+
+def _fold_in(warehouse: Warehouse, table: Table, entries: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """``fold`` leaves one entry per key. It shrinks the load first, and then the load and the stored rows."""
+    warehouse.merge(table, fold(entries), lambda stored, loaded: fold(stored.unionByName(loaded)))

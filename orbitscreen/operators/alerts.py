@@ -40,7 +40,7 @@ def risk_records(facts: DataFrame, nights: DataFrame, listed: int = ALERT_PAIRS)
 def alert_messages(records: DataFrame) -> DataFrame:
     """Subject, pair lines and message for each risk record that fires an alert."""
     night = F.col("run_date").cast("string")
-    lines = F.transform("top_pairs", lambda pair: F.format_string(PAIR_LINE, pair.target, pair.threat, pair.distance_km))
+    lines = F.transform("top_pairs", lambda top: F.format_string(PAIR_LINE, top.target, top.threat, top.distance_km))
     return records.where("alert_fired").select(
         "run_date",
         F.format_string(SUBJECT, "critical_count", night).alias("subject"),

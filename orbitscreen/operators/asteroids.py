@@ -32,13 +32,14 @@ _MEASURES = ["relative_velocity_kph", "miss_distance_km"]
 def parse(files: DataFrame) -> DataFrame:
     """One row per file: its ``objects`` by feed date, their number as ``entries``, and its ``status``."""
     parsed = with_document(files, FEED_TYPE).selectExpr("*", "document.near_earth_objects AS objects")
+    listed = "aggregate(map_values(objects), 0L, (n, day) -> n + coalesce(array_size(day), 0))"
     return parsed.select(
         "file_id",
         "fetched_date",
         "objects",
         status(F.expr("objects IS NOT NULL")).alias("status"),
         F.expr("if(objects IS NULL, body, NULL) AS bad_body"),
-        F.expr("coalesce(aggregate(map_values(objects), 0L, (n, day) -> n + coalesce(array_size(day), 0)), 0) entries"),
+        F.expr(f"coalesce({listed}, 0) AS entries"),
     )
 
 
@@ -94,7 +95,8 @@ def monitor(listed: DataFrame) -> DataFrame:
     # Ranking the distinct distances keeps any number of ties out of the window.
     ties = approaches.groupBy("fetched_date", "place").count()
     nearer = with_total_before(ties, ["fetched_date"], ["place"], magnitude_slice("place"), F.col("count"))
-    return approaches.join(nearer, ["fetched_date", "place"]).selectExpr("fetched_date", "total_before + 1 rank", *shown)
+    ranked = approaches.join(nearer, ["fetched_date", "place"])
+    return ranked.selectExpr("fetched_date", "total_before + 1 AS rank", *shown)
 
 
 def approach_entries(listed: DataFrame) -> DataFrame:
@@ -110,7 +112,8 @@ def newest_approaches(entries: DataFrame) -> DataFrame:
     """
     figures = ", ".join(["feed_date", "list_place", "name", "is_potentially_hazardous", *_MEASURES])
     earliest = F.expr("min(first_fetched) AS first_fetched")
-    per_file = entries.groupBy(*APPROACH, "last_fetched", "file_id").agg(F.expr(f"min(struct({figures})) first"), earliest)
+    per_file = entries.groupBy(*APPROACH, "last_fetched", "file_id")
+    per_file = per_file.agg(F.expr(f"min(struct({figures})) AS first"), earliest)
     newest = per_file.groupBy(APPROACH).agg(F.expr("max(struct(last_fetched, file_id, first)) AS newest"), earliest)
     return newest.select(*APPROACH, "newest.first.*", "first_fetched", "newest.last_fetched", "newest.file_id")
 

@@ -24,7 +24,7 @@ def line_groups(files: DataFrame) -> DataFrame:
     ``record_no``. Lines are grouped inside their file's row, so nothing is shuffled.
     """
     lines = F.array_remove(F.transform(F.split("body", "\n"), lambda line: strip(line)), "")
-    group = "struct(lines[n] satellite_name, get(lines, n + 1) raw_line_1, get(lines, n + 2) raw_line_2)"
+    group = "struct(lines[n] AS satellite_name, get(lines, n + 1) AS raw_line_1, get(lines, n + 2) AS raw_line_2)"
     groups = f"if(size(lines) > 0, transform(sequence(0, size(lines) - 1, 3), n -> {group}), NULL)"
     kept = [name for name in files.columns if name != "body"]
     return (
@@ -43,7 +43,13 @@ def records(groups: DataFrame) -> DataFrame:
 
 def rejects(groups: DataFrame) -> DataFrame:
     return groups.where("reason IS NOT NULL AND record_no IS NOT NULL").selectExpr(
-        "file_id", "record_no", "run_date", "reason", "satellite_name name_line", "raw_line_1 line_1", "raw_line_2 line_2"
+        "file_id",
+        "record_no",
+        "run_date",
+        "reason",
+        "satellite_name AS name_line",
+        "raw_line_1 AS line_1",
+        "raw_line_2 AS line_2",
     )
 
 

@@ -53,7 +53,9 @@ def _links(weights: DataFrame, objects: DataFrame) -> DataFrame:
     """
     receivers = objects.selectExpr("target_number AS threat_number", "node AS receiver")
     numbered = weights.join(objects, "target_number").join(receivers, "threat_number")
-    outward = numbered.selectExpr("node", "receiver", "pmod(hash(receiver), slices) AS slice", "weight / meetings AS share")
+    outward = numbered.selectExpr(
+        "node", "receiver", "pmod(hash(receiver), slices) AS slice", "weight / meetings AS share"
+    )
     return outward.union(objects.selectExpr("node", "node AS receiver", "0 AS slice", "0D AS share"))
 
 
@@ -71,7 +73,8 @@ def _step(scores: DataFrame, links: DataFrame, boost: float, has_hubs: bool) ->
         scores = scores.selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
     sent = links.join(scores.hint("merge"), ["node", "slice"] if has_hubs else ["node"])
     own_state = (F.expr(f"max(if(node = receiver, {name}, NULL)) AS {name}") for name in ("slices", "score", "earlier"))
-    received = sent.groupBy("receiver").agg(F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(share * score) AS plain"), *own_state)
+    plain = F.expr(f"{1 - DAMPING}D + {DAMPING}D * sum(share * score) AS plain")
+    received = sent.groupBy("receiver").agg(plain, *own_state)
     return received.selectExpr(
         "receiver AS node", "slices", "plain", f"earlier + {boost}D * (plain - earlier) AS score", "score AS earlier"
     )

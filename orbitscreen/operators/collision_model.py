@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from orbitscreen.functions.numeric import finite_or_null
 from orbitscreen.functions.scales import ALTITUDE_BANDS
 from orbitscreen.operators.ordering import magnitude_slice, with_total_before
-from orbitscreen.operators.scoring import with_features
+from orbitscreen.operators.scoring import FEATURES, with_features
 from orbitscreen.runtime import materialize, run_together
 from orbitscreen.sources.warehouse import no_rows
 
@@ -32,9 +32,8 @@ _BACKTEST = """quarter_start DATE, train_rows BIGINT, test_rows BIGINT, test_pos
 
 def encounter_features(encounters: DataFrame) -> DataFrame:
     """Every past encounter once, with its label and the features of ``scoring.pair_features``."""
-    features = ["relative_speed_kms", "inclination_delta", "altitude_band", "eccentricity"]
-    rows = with_features(encounters).selectExpr("encounter_id", "run_date", "confirmed", "miss_km distance_km", *features)
-    return rows.distinct()
+    rows = with_features(encounters).withColumnRenamed("miss_km", "distance_km")
+    return rows.select("encounter_id", "run_date", "confirmed", *FEATURES).distinct()
 
 
 def fit(examples: DataFrame) -> GBTClassificationModel | None:
@@ -78,7 +77,7 @@ def backtest(examples: DataFrame) -> DataFrame:
         return no_rows(spark, _BACKTEST)
 
     rankings = reduce(DataFrame.unionByName, run_together(spark, *trials)).selectExpr(
-        "quarter_start", "train_rows", "confirmed", "stack(2, 'distance', distance_km, 'model', -pc) AS (ranking, place)"
+        "*", "stack(2, 'distance', distance_km, 'model', -pc) AS (ranking, place)"
     )
     areas = area_under_roc(rankings, ["quarter_start", "train_rows", "ranking"], "place")
     return areas.groupBy("quarter_start", "train_rows").agg(
@@ -106,5 +105,5 @@ def _fit(labelled: DataFrame) -> GBTClassificationModel:
 
 def _feature_vector() -> Column:
     band = F.array_position(F.lit(list(ALTITUDE_BANDS.labels)), F.col("altitude_band")).cast("double")
-    values = (*map(F.col, ("distance_km", "relative_speed_kms", "inclination_delta", "eccentricity")), band)
+    values = (band if name == "altitude_band" else F.col(name) for name in FEATURES)
     return array_to_vector(F.array(*(F.coalesce(finite_or_null(value), F.lit(MISSING)) for value in values)))

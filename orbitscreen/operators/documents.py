@@ -44,8 +44,15 @@ def status(is_ok: Column) -> Column:
 
 def audit_rows(documents: DataFrame, feed: str, incomplete_entries: str) -> DataFrame:
     """A feed's parsed files in the columns that all feeds share. ``incomplete_entries`` is an SQL expression."""
-    incomplete = f"coalesce({incomplete_entries}, 0L) AS incomplete_entries"
-    return documents.selectExpr(f"'{feed}' feed", "file_id", "fetched_date", "status", "entries", incomplete, "bad_body")
+    return documents.selectExpr(
+        f"'{feed}' AS feed",
+        "file_id",
+        "fetched_date",
+        "status",
+        "entries",
+        f"coalesce({incomplete_entries}, 0L) AS incomplete_entries",
+        "bad_body",
+    )
 
 
 def feed_counts(files_by_feed: Mapping[str, DataFrame]) -> DataFrame:

@@ -86,7 +86,8 @@ def shell_risk_rates(positions: DataFrame) -> DataFrame:
     located = positions.where(has_position())
     distinct = located.groupBy("run_date", "satellite_number", "x_km", "y_km", "z_km", "inclination").count()
     pairs = both_ways(close_pairs(distinct, SCREENING_RADIUS_KM, ["inclination", "count"]))
-    targets = pairs.groupBy("run_date", "target").agg(F.expr("sum(threat.count) threats"), F.expr("min(distance_km) km"))
+    targets = pairs.groupBy("run_date", "target")
+    targets = targets.agg(F.expr("sum(threat.count) AS threats"), F.expr("min(distance_km) AS km"))
     rows = targets.select("target.*", "threats", "km").unionByName(located, allowMissingColumns=True)
 
     bands = rows.withColumn("altitude_km", altitude()).groupBy(
@@ -106,7 +107,8 @@ def family_matrix(positions: DataFrame) -> DataFrame:
     """Which constellations and debris families come close to which, over all nights."""
     families = ["target_family", "threat_family"]
     pairs = close_pairs(positions.withColumn("family", family("satellite_name")), SCREENING_RADIUS_KM, ["family"])
-    pairs = with_numbers(both_ways(pairs)).selectExpr("*", "target.family target_family", "threat.family threat_family")
+    pairs = with_numbers(both_ways(pairs))
+    pairs = pairs.selectExpr("*", "target.family AS target_family", "threat.family AS threat_family")
     # Going through pairs of objects spreads a dominant family. The calendar bounds the sets of nights.
     objects = pairs.groupBy(*families, *_NUMBERS).agg(
         F.expr("sum(copies) AS conjunctions"),

@@ -27,7 +27,8 @@ def usable_points(points: DataFrame) -> DataFrame:
 
 def stage_days(points: DataFrame) -> DataFrame:
     """Invocations, errors and mean duration per UTC day and component."""
-    days = usable_points(points).where(F.col("metric").isin(*STAGE_METRICS)).groupBy(utc_day("ts").alias("day"), "component")
+    stage_points = usable_points(points).where(F.col("metric").isin(*STAGE_METRICS))
+    days = stage_points.groupBy(utc_day("ts").alias("day"), "component")
     duration = F.expr("avg(value) FILTER (WHERE metric = 'duration_ms') AS avg_duration_ms")
     return days.agg(_total("invocations"), _total("errors"), duration)
 
@@ -40,7 +41,8 @@ def gateway_hours(points: DataFrame) -> DataFrame:
     last_idle = "coalesce(lead(busy_hour) OVER (ORDER BY busy_hour) - INTERVAL 1 HOUR, busy_hour) AS last_idle"
     series = hours.selectExpr("*", last_idle)
     series = series.selectExpr("*", "explode(sequence(busy_hour, last_idle, INTERVAL 1 HOUR)) AS hour_start")
-    filled = series.selectExpr("hour_start", *(f"if(hour_start = busy_hour, {name}, 0) {name}" for name in GATEWAY_METRICS))
+    totals = (f"if(hour_start = busy_hour, {name}, 0) AS {name}" for name in GATEWAY_METRICS)
+    filled = series.selectExpr("hour_start", *totals)
     return filled.selectExpr("*", "try_divide(client_errors + server_errors, requests) AS error_rate")
 
 
@@ -63,7 +65,10 @@ def failure_slots(points: DataFrame) -> DataFrame:
     """Each component's failures per clock half hour. All failures of one slot belong to the same burst."""
     slots = failures(points).groupBy("component", period_start("ts", BURST_GAP_SECONDS).alias("slot"))
     return slots.agg(
-        F.expr("min(ts) AS first_ts"), F.expr("max(ts) AS last_ts"), F.expr("count(*) points"), F.expr("sum(value) errors")
+        F.expr("min(ts) AS first_ts"),
+        F.expr("max(ts) AS last_ts"),
+        F.expr("count(*) AS points"),
+        F.expr("sum(value) AS errors"),
     )
 
 

@@ -33,7 +33,8 @@ def clusters(met: DataFrame) -> DataFrame:
     # A giant cluster is counted, and told its size, in shares.
     members = members.selectExpr("*", f"pmod(hash(satellite_number), {task_count(met.sparkSession)}) AS share")
     key = ["run_date", "root", "share"]
-    sizes = members.groupBy(key).count().selectExpr(*key, "sum(count) OVER (PARTITION BY run_date, root) cluster_size")
+    total = F.sum("count").over(Window.partitionBy("run_date", "root"))
+    sizes = members.groupBy(key).count().select(*key, total.alias("cluster_size"))
     return members.join(sizes, key).selectExpr("run_date", "satellite_number", "root AS cluster_number", "cluster_size")
 
 
@@ -47,7 +48,7 @@ def _least_linked_numbers(links: DataFrame) -> DataFrame:
     disputed = roots.where("size(roots) > 1")
     if disputed.isEmpty():
         return roots.drop("roots")
-    contracted = disputed.selectExpr("run_date", "root target_number", "explode(array_remove(roots, root)) threat_number")
+    contracted = disputed.selectExpr("run_date", "root", "explode(array_remove(roots, root))").toDF(*PAIR)
     settled = _least_linked_numbers(materialize(contracted.distinct())).toDF("run_date", "root", "final_root")
     joined = roots.join(settled, ["run_date", "root"], "left")
     return joined.selectExpr("run_date", "satellite_number", "coalesce(final_root, root) AS root")
@@ -77,7 +78,8 @@ def cascade_reach(met: DataFrame, debris: DataFrame) -> DataFrame:
     debris = lookup_table(debris)
     # Links lead from target to threat. None is needed into debris, where a shorter chain starts anyway.
     links = both_ways(met.select(PAIR), *_ENDS).join(debris.toDF("threat_number"), "threat_number", "left_anti")
-    starts = debris.selectExpr("satellite_number AS target_number", "struct(0 hops, satellite_number origin) AS chain")
+    no_chain_yet = "struct(0 AS hops, satellite_number AS origin) AS chain"
+    starts = debris.selectExpr("satellite_number AS target_number", no_chain_yet)
     links = materialize(links.join(starts, "target_number", "left"))
     link_count = links.count()
 
@@ -87,7 +89,8 @@ def cascade_reach(met: DataFrame, debris: DataFrame) -> DataFrame:
     while True:
         found = _in_blocks(known.select(*PAIR, "chain.*"), link_count).mapInPandas(_chains_in_block, schema)
         nightly = found.groupBy("satellite_number", "run_date").agg(
-            F.expr("min(struct(hops, origin)) AS best"), F.expr("max(struct(hops, origin)) FILTER (WHERE leads_on) used")
+            F.expr("min(struct(hops, origin)) AS best"),
+            F.expr("max(struct(hops, origin)) FILTER (WHERE leads_on) AS used"),
         )
         chains = materialize(nightly.withColumn("best", F.min("best").over(so_far)).where(f"best.hops < {_UNREACHED}"))
         # Done once no block has continued from a worse chain than some other block knows of.
@@ -96,7 +99,8 @@ def cascade_reach(met: DataFrame, debris: DataFrame) -> DataFrame:
         best = chains.selectExpr("run_date", "satellite_number AS target_number", "best")
         known = links.join(best, ["run_date", "target_number"], "left").withColumn("chain", F.coalesce("chain", "best"))
 
-    first = chains.where("best.hops > 0").groupBy("satellite_number").agg(F.expr("min(struct(run_date, best)) AS first"))
+    reached = chains.where("best.hops > 0").groupBy("satellite_number")
+    first = reached.agg(F.expr("min(struct(run_date, best)) AS first"))
     return first.selectExpr(
         "satellite_number", "first.run_date AS reached_on", "first.best.hops", "first.best.origin AS origin_number"
     )
@@ -117,8 +121,15 @@ def _chains_in_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while (better := best[starts] + hop < best[ends]).any():
             np.minimum.at(best, ends[better], best[starts[better]] + hop)
         seen = np.union1d(starts, ends)
-        chain = {"hops": (best[seen] // hop).astype(np.int32), "origin": numbers[best[seen] % hop]}
-        yield pd.DataFrame({"run_date": run_date, "satellite_number": numbers[seen], "leads_on": np.isin(seen, starts)} | chain)
+        yield pd.DataFrame(
+            {
+                "run_date": run_date,
+                "satellite_number": numbers[seen],
+                "leads_on": np.isin(seen, starts),
+                "hops": (best[seen] // hop).astype(np.int32),
+                "origin": numbers[best[seen] % hop],
+            }
+        )
 
 
 def _in_blocks(links: DataFrame, link_count: int) -> DataFrame:

@@ -46,12 +46,13 @@ def identify(observations: DataFrame, positions: DataFrame, gate_km: float = GAT
     unmatched = echoes.where("match IS NULL").withColumnRenamed("echo", "satellite_number")
     same_object = clusters(meetings(unmatched, gate_km)).withColumnRenamed("satellite_number", "echo")
     status = F.when(lacks_position(), "unusable").when(F.expr("match IS NULL"), "uncatalogued").otherwise("matched")
+    shown_object = F.coalesce("match.satellite_number", "cluster_number", "echo")
     return echoes.join(same_object, _ECHO, "left").select(
         "run_date",
         "observation_id",
         *XYZ,
         status.alias("status"),
-        F.when(has_position(), F.coalesce("match.satellite_number", "cluster_number", "echo")).alias("satellite_number"),
+        F.when(has_position(), shown_object).alias("satellite_number"),
         F.expr("match.distance_km AS residual_km"),
     )
 

@@ -15,6 +15,7 @@ from orbitscreen.operators.ordering import with_total_before
 from orbitscreen.operators.proximity import both_ways, close_pairs
 from orbitscreen.operators.screening import PAIR, with_numbers
 
+FEATURES = ("distance_km", "relative_speed_kms", "inclination_delta", "altitude_band", "eccentricity")
 GAUSSIAN_SIGMA_KM = 10
 
 # Gauss-Legendre nodes across the collision disc, and the deviations beyond which nothing is left to add.
@@ -28,7 +29,8 @@ _ERF_TERMS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
 
 def with_features(pairs: DataFrame) -> DataFrame:
     """Add the features of pairs that have the element columns of ``past_encounters``. Unknown ones are null."""
-    motions, inclinations = ([f"{end}_{name}" for end in ("target", "threat")] for name in ("mean_motion", "inclination"))
+    motions = ("target_mean_motion", "threat_mean_motion")
+    inclinations = ("target_inclination", "threat_inclination")
     speed_gap = orbital_speed(F.col(motions[0])) - orbital_speed(F.col(motions[1]))
     return pairs.withColumns(
         {
@@ -46,7 +48,7 @@ def pair_features(positions: DataFrame) -> DataFrame:
     pairs = with_numbers(both_ways(close_pairs(positions, SCREENING_RADIUS_KM, carried, itemize=True)))
     flat = pairs.selectExpr("*", *(f"{end}.{name} AS {end}_{name}" for end in ("target", "threat") for name in carried))
     featured = with_features(flat.withColumn("target_altitude_km", altitude("target")))
-    return featured.select(*PAIR, "distance_km", "relative_speed_kms", "inclination_delta", "altitude_band", "eccentricity")
+    return featured.select(*PAIR, *FEATURES)
 
 
 def gaussian_pc(distance_km: Column, sigma_km: float = GAUSSIAN_SIGMA_KM) -> Column:
@@ -84,7 +86,8 @@ def covariance_pc(encounters: DataFrame) -> DataFrame:
         return f"acos(greatest(least(try_divide(abs(miss_km) {sign} {TAIL_SIGMAS} * sigma_x_km, radius), 1), -1))"
 
     arcs = discs.selectExpr("*", f"{rim_angle('+')} AS start", f"{rim_angle('-')} - {rim_angle('+')} AS arc")
-    rule = ", ".join(f"struct({(x + 1) / 2}D node, {w / 2}D weight)" for x, w in zip(*leggauss(QUADRATURE_NODES)))
+    nodes = zip(*leggauss(QUADRATURE_NODES))
+    rule = ", ".join(f"struct({(x + 1) / 2}D AS node, {weight / 2}D AS weight)" for x, weight in nodes)
     strips = (
         arcs.selectExpr("*", f"inline_outer(if(arc > 0, array({rule}), NULL))")
         .selectExpr("*", "radius * cos(start + arc * node) AS along", "radius * sin(start + arc * node) AS half_chord")

@@ -52,7 +52,8 @@ def with_numbers(pairs: DataFrame) -> DataFrame:
 
 def meetings(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
     """One row per night and unordered pair of numbers; the target is the lesser number."""
-    nearest = with_numbers(close_pairs(positions, radius_km)).groupBy(PAIR).agg(F.expr("min(distance_km) distance_km"))
+    pairs = with_numbers(close_pairs(positions, radius_km))
+    nearest = pairs.groupBy(PAIR).agg(F.expr("min(distance_km) AS distance_km"))
     return nearest.withColumn("risk_level", RISK_LEVELS.label("distance_km"))
 
 
@@ -89,7 +90,8 @@ def radius_sweep(positions: DataFrame, nights: DataFrame, radii_km: tuple[int, .
         *(F.expr(f"sum(copies) FILTER (WHERE distance_km < {radius}) AS within_{radius}") for radius in radii_km)
     )
     totals = ", ".join(
-        f"struct({radius} radius_km, coalesce(sum(within_{radius}), 0) pair_count, count(within_{radius}) object_count)"
+        f"struct({radius} AS radius_km, coalesce(sum(within_{radius}), 0) AS pair_count,"
+        f" count(within_{radius}) AS object_count)"
         for radius in radii_km
     )
     # The nights themselves add rows of nulls, so that a night without pairs gets zeros.

@@ -73,7 +73,8 @@ def audit(documents: DataFrame) -> DataFrame:
 
 def peaks(series: DataFrame, *keys: Column | str) -> DataFrame:
     """The number of readings and the ``peak_flux`` of each group, null if it has no usable flux."""
-    return series.groupBy(*keys).agg(F.expr("count(*) AS record_count"), F.max(_signal(F.col("flux"))).alias("peak_flux"))
+    peak = F.max(_signal(F.col("flux"))).alias("peak_flux")
+    return series.groupBy(*keys).agg(F.expr("count(*) AS record_count"), peak)
 
 
 def with_flare_class(rows: DataFrame) -> DataFrame:
@@ -96,15 +97,15 @@ def rolling_flare_class(hours: DataFrame) -> DataFrame:
 def flare_events(series: DataFrame) -> DataFrame:
     """Each observer's flares, with start, end, peak and class. Weaker readings in between don't end one."""
     strong = series.where(is_finite("flux") & (F.col("flux") >= FLARE_FLUX) & (F.col("energy") == FLARE_CHANNEL))
-    slots = strong.dropna(subset=["satellite", "time_tag"]).groupBy("satellite", period_start("time_tag", FLARE_GAP_SECONDS))
-    slots = slots.agg(
+    strong = strong.dropna(subset=["satellite", "time_tag"])
+    slots = strong.groupBy("satellite", period_start("time_tag", FLARE_GAP_SECONDS)).agg(
         F.expr("min(time_tag) AS start_time"),
         F.expr("max(time_tag) AS end_time"),
         F.expr("count(DISTINCT time_tag) AS readings"),
         F.expr("min(struct(-flux AS negated_flux, time_tag)) AS peak"),
     )
-    events = with_session(slots, "satellite", "start_time", "end_time", FLARE_GAP_SECONDS).groupBy("satellite", "session")
-    events = events.agg(
+    events = with_session(slots, "satellite", "start_time", "end_time", FLARE_GAP_SECONDS)
+    events = events.groupBy("satellite", "session").agg(
         F.expr("min(start_time) AS start_time"),
         F.expr("max(end_time) AS end_time"),
         F.expr("sum(readings) AS readings"),

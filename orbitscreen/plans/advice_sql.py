@@ -10,7 +10,8 @@ _ROW_ORDER = f"{_TARGET_POINT}, target_sat, threat.x_km, threat.y_km, threat.z_k
 def _path(end: str) -> tuple[str, str, str]:
     x, y, z = (f"{end}.{axis}_km" for axis in "xyz")
     r = f"sqrt({x} * {x} + {y} * {y} + {z} * {z})"
-    return f"({x} + -{y} / {r} * sqrt(398600 / {r}) * 3600 * hour)", f"({y} + {x} / {r} * sqrt(398600 / {r}) * 3600 * hour)", z
+    travel = f"/ {r} * sqrt(398600 / {r}) * 3600 * hour"
+    return f"({x} + -{y} {travel})", f"({y} + {x} {travel})", z
 
 
 def _steps(pairs: str) -> str:
@@ -39,7 +40,8 @@ critical AS (
 critical_pairs AS (SELECT * FROM critical QUALIFY rank = min(rank) OVER (PARTITION BY {_PAIR})),
 advice AS ({_advice("critical_pairs")}),
 recommendations AS (
-    SELECT {_PAIR}, target_sat, threat_sat, recommendation, best_hour AS maneuver_hour, min_dist AS closest_km FROM advice)"""
+    SELECT {_PAIR}, target_sat, threat_sat, recommendation, best_hour AS maneuver_hour, min_dist AS closest_km
+    FROM advice)"""
 
 _RISK_RECORDS = f"""{CONJUNCTIONS},
 nearest AS (
@@ -59,7 +61,8 @@ SELECT run_date, 'Alert: ' || critical_count || ' Critical Conjunctions on ' ||
     list_transform(top_pairs, lambda p: p.target || ' ↔ ' || p.threat || ': '
         || CAST(p.distance_km AS DECIMAL(18, 4)) || ' km') AS pair_lines,
     'The screening of ' || run_date || ' found ' || critical_count || ' CRITICAL, ' || caution_count || ' CAUTION and '
-        || safe_count || e' SAFE conjunctions.\n\nNearest pairs:\n' || array_to_string(pair_lines, e'\n') || e'\n' AS message
+        || safe_count || e' SAFE conjunctions.\n\nNearest pairs:\n' || array_to_string(pair_lines, e'\n')
+        || e'\n' AS message
 FROM risk_records WHERE alert_fired"""
 
 AVOIDANCE_PLANNING = f"WITH {ADVICE} SELECT * EXCLUDE (recommendation) FROM advice WHERE rank <= 10"

@@ -13,7 +13,8 @@ FROM records"""
 CATALOG_REJECTS = f"""
 WITH {LINE_GROUPS}
 SELECT file_id, record_no, run_date,
-    CASE WHEN line_2 IS NULL THEN 'incomplete' WHEN line_1 NOT LIKE '1 %' THEN 'bad_line_1' ELSE 'bad_line_2' END AS reason,
+    CASE WHEN line_2 IS NULL THEN 'incomplete' WHEN line_1 NOT LIKE '1 %' THEN 'bad_line_1'
+        ELSE 'bad_line_2' END AS reason,
     name_line, line_1, line_2
 FROM line_groups ANTI JOIN records USING (file_id, record_no)"""
 
@@ -21,7 +22,8 @@ CATALOG_REDOWNLOAD_REPLACE = f"""
 WITH {LINE_GROUPS},
 usable AS (SELECT file_id, count(*) AS n FROM records GROUP BY file_id)
 SELECT run_date, source, first(file_id ORDER BY landed_at DESC, file_id DESC) FILTER (WHERE n > 0) AS file_id,
-    coalesce(first(n ORDER BY landed_at DESC, file_id DESC) FILTER (WHERE n > 0), 0) AS record_count, count(*) AS downloads
+    coalesce(first(n ORDER BY landed_at DESC, file_id DESC) FILTER (WHERE n > 0), 0) AS record_count,
+    count(*) AS downloads
 FROM tle_files LEFT JOIN usable USING (file_id) GROUP BY run_date, source"""
 
 TYPED_ELEMENTS = f"""
@@ -56,7 +58,8 @@ QUALIFY 1 = row_number() OVER (PARTITION BY satellite_number
     ORDER BY epoch DESC, run_date DESC, landed_at DESC, raw_line_1 DESC, raw_line_2 DESC, satellite_name DESC)"""
 
 CATALOG_DAILY_CHANGES = """
-WITH runs AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS earlier FROM bronze_satellites GROUP BY run_date),
+WITH runs AS (
+    SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS earlier FROM bronze_satellites GROUP BY run_date),
 objects AS (
     SELECT run_date, satellite_number, min(satellite_name) AS name,
         list_sort(list(DISTINCT [raw_line_1, raw_line_2])) AS sets
@@ -71,7 +74,8 @@ FROM present FULL JOIN former USING (run_date, satellite_number) WHERE change IS
 
 ELEMENT_SET_HISTORY = f"""
 WITH {ELEMENTS}
-SELECT satellite_number, epoch AS valid_from, lead(epoch) OVER (PARTITION BY satellite_number ORDER BY epoch) AS valid_to,
+SELECT satellite_number, epoch AS valid_from,
+    lead(epoch) OVER (PARTITION BY satellite_number ORDER BY epoch) AS valid_to,
     first(raw_line_1 ORDER BY landed_at DESC, raw_line_1 DESC, raw_line_2 DESC) AS raw_line_1,
     first(raw_line_2 ORDER BY landed_at DESC, raw_line_1 DESC, raw_line_2 DESC) AS raw_line_2,
     min(run_date) AS first_listed, count(DISTINCT run_date) AS nights_listed
@@ -81,7 +85,8 @@ ELEMENT_STALENESS = f"""
 WITH {ELEMENTS},
 ages AS (SELECT run_date, (epoch_us(run_date) - epoch_us(epoch)) / 3.6e9 AS age FROM elements),
 shares AS (
-    SELECT *, count(age) OVER (PARTITION BY run_date ORDER BY age) AS up_to, count(age) OVER (PARTITION BY run_date) AS n
+    SELECT *, count(age) OVER (PARTITION BY run_date ORDER BY age) AS up_to,
+        count(age) OVER (PARTITION BY run_date) AS n
     FROM ages)
 SELECT run_date, count(*) AS total_rows, {count_where("age IS NULL")} AS unreadable_rows,
     {count_where("age < 0")} AS future_rows, {count_where("age > 168")} AS stale_rows,

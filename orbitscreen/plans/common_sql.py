@@ -54,7 +54,8 @@ pairs_within_100_km AS MATERIALIZED (
     FROM located a JOIN located b ON a.run_date = b.run_date AND a.satellite_number <> b.satellite_number
     WHERE distance_km < 100),
 conjunctions AS (SELECT *, {risk_level("distance_km")} AS risk_level FROM pairs_within_100_km WHERE distance_km < 50),
-meetings AS (SELECT run_date, target_number, threat_number, min(distance_km) AS distance_km FROM conjunctions GROUP BY ALL),
+meetings AS (
+    SELECT run_date, target_number, threat_number, min(distance_km) AS distance_km FROM conjunctions GROUP BY ALL),
 night_totals AS (
     SELECT run_date, count(distance_km) AS conjunction_count,
         {count_where("risk_level = 'CRITICAL'")} AS critical_count,
@@ -64,7 +65,8 @@ night_totals AS (
 
 LINE_GROUPS = f"""
 file_lines AS (
-    SELECT *, list_filter(list_transform(string_split(body, chr(10)), lambda s: {stripped("s")}), lambda s: s <> '') AS lines
+    SELECT *,
+        list_filter(list_transform(string_split(body, chr(10)), lambda s: {stripped("s")}), lambda s: s <> '') AS lines
     FROM tle_files),
 numbered_lines AS (SELECT file_id, run_date, unnest(lines) AS line, unnest(range(len(lines))) AS n FROM file_lines),
 line_groups AS (
@@ -102,7 +104,8 @@ LISTINGS = f"""
 neo_documents AS (
     SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.near_earth_objects') END AS objects FROM neo_files),
 neo_days AS (
-    SELECT file_id, fetched_date, unnest(json_keys(objects)) AS feed_date, unnest(json_extract(objects, '$.*')) AS listed
+    SELECT file_id, fetched_date, unnest(json_keys(objects)) AS feed_date,
+        unnest(json_extract(objects, '$.*')) AS listed
     FROM neo_documents WHERE json_type(objects) = 'OBJECT'),
 neo_objects AS (
     SELECT * EXCLUDE (listed), unnest(json_extract(listed, '$[*]')) AS o,
@@ -129,7 +132,8 @@ flux_entries AS (
     SELECT file_id, CAST(n AS INT) AS reading_no, e ->> '$.time_tag' AS time_tag,
         CAST(e ->> '$.satellite' AS BIGINT) AS satellite, CAST(e ->> '$.flux' AS DOUBLE) AS flux,
         e ->> '$.energy' AS energy, band, fetched_date
-    FROM (SELECT file_id, band, fetched_date, unnest(entries) AS e, unnest(range(len(entries))) AS n FROM flux_documents))"""
+    FROM (SELECT file_id, band, fetched_date, unnest(entries) AS e, unnest(range(len(entries))) AS n
+        FROM flux_documents))"""
 
 PEAK_FLUX = "coalesce(max(flux) FILTER (WHERE isfinite(flux) AND flux <> 0), 0)"
 

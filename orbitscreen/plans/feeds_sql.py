@@ -24,7 +24,8 @@ WITH {LISTINGS},
 approaches AS (
     SELECT DISTINCT fetched_date, id, name, close_approach_date, km / 384400 AS miss_ld, is_potentially_hazardous
     FROM listings)
-SELECT fetched_date, rank() OVER (PARTITION BY fetched_date ORDER BY miss_ld NULLS LAST) AS rank, * EXCLUDE (fetched_date)
+SELECT fetched_date, rank() OVER (PARTITION BY fetched_date ORDER BY miss_ld NULLS LAST) AS rank,
+    * EXCLUDE (fetched_date)
 FROM approaches"""
 
 ASTEROID_APPROACH_UPSERT = f"""
@@ -39,7 +40,8 @@ QUALIFY 1 = row_number() OVER (approach ORDER BY fetched_date DESC, file_id DESC
 WEATHER_INGEST = f"""
 WITH {FLUX_ENTRIES},
 days AS (SELECT fetched_date, {count_where("NOT is_array")} AS failed_files FROM flux_documents GROUP BY fetched_date)
-SELECT fetched_date, count(file_id) AS record_count, {PEAK_FLUX} AS peak_flux, {flare_class("peak_flux")} AS flare_class,
+SELECT fetched_date, count(file_id) AS record_count, {PEAK_FLUX} AS peak_flux,
+    {flare_class("peak_flux")} AS flare_class,
     failed_files
 FROM days LEFT JOIN flux_entries USING (fetched_date) GROUP BY fetched_date, failed_files"""
 
@@ -63,7 +65,8 @@ WITH kept AS (
     SELECT * FROM xray_readings
     WHERE time_tag IS NOT NULL AND satellite IS NOT NULL AND energy IS NOT NULL AND isfinite(flux) AND flux > 0
         AND band IN ('short', 'long')
-    QUALIFY 1 = row_number() OVER (PARTITION BY time_tag, energy, band, satellite ORDER BY fetched_date DESC, flux DESC)),
+    QUALIFY 1 = row_number() OVER (PARTITION BY time_tag, energy, band, satellite
+        ORDER BY fetched_date DESC, flux DESC)),
 feeds AS (
     SELECT time_tag, energy, avg(flux) FILTER (WHERE band = 'short') AS primary_flux,
         avg(flux) FILTER (WHERE band = 'long') AS secondary_flux
@@ -94,7 +97,8 @@ INGEST_RUN_COUNTS = f"""
 WITH {LINE_GROUPS}, {LISTINGS}, {FLUX_ENTRIES},
 downloads AS (
     SELECT 'catalog' AS feed, run_date, (SELECT count(*) FROM records WHERE file_id = f.file_id) AS n FROM tle_files f
-    UNION ALL SELECT 'asteroids', fetched_date, (SELECT count(*) FROM listings WHERE file_id = f.file_id) FROM neo_files f
+    UNION ALL SELECT 'asteroids', fetched_date,
+        (SELECT count(*) FROM listings WHERE file_id = f.file_id) FROM neo_files f
     UNION ALL SELECT 'weather', fetched_date, coalesce(len(entries), 0) FROM flux_documents),
 expected AS (SELECT DISTINCT run_date, unnest(['catalog', 'asteroids', 'weather']) AS feed FROM downloads)
 SELECT run_date, feed, count(n) AS files, {count_where("n = 0")} AS empty_files,

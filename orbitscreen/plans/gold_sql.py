@@ -3,7 +3,9 @@
 from orbitscreen.plans.common_sql import CONJUNCTIONS, LOCATED
 
 GOLD = f"""{CONJUNCTIONS},
-summary AS (SELECT run_date, conjunction_count AS total_conjunctions, * EXCLUDE (run_date, conjunction_count) FROM night_totals),
+summary AS (
+    SELECT run_date, conjunction_count AS total_conjunctions, * EXCLUDE (run_date, conjunction_count)
+    FROM night_totals),
 trends AS (SELECT * EXCLUDE (avg_distance_km) FROM night_totals),
 density AS (SELECT run_date, altitude_band, count(*) AS satellite_count FROM located GROUP BY ALL),
 distribution AS (
@@ -45,7 +47,8 @@ FROM conjunctions GROUP BY run_date, risk_level"""
 
 ALTITUDE_SHELL_HEATMAP = f"""
 WITH {LOCATED},
-objects AS (SELECT DISTINCT run_date, CAST(floor(altitude / 200) * 200 AS BIGINT) AS shell_km, satellite_number FROM located),
+objects AS (
+    SELECT DISTINCT run_date, CAST(floor(altitude / 200) * 200 AS BIGINT) AS shell_km, satellite_number FROM located),
 cells AS (SELECT run_date, unnest((SELECT list(DISTINCT shell_km) FROM objects)) AS shell_km FROM nights)
 SELECT run_date, shell_km, count(satellite_number) AS object_count,
     object_count / nullif(sum(object_count) OVER (PARTITION BY run_date), 0) AS share

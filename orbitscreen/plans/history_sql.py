@@ -43,7 +43,9 @@ FROM counts c"""
 SHELL_RISK_RATES = f"""
 WITH {CONJUNCTIONS},
 targets AS (SELECT target.row_id, count(*) AS threats, min(distance_km) AS km FROM conjunctions GROUP BY ALL),
-tens AS (SELECT *, CASE WHEN inclination >= 0 AND inclination < 180 THEN CAST(floor(inclination) AS INT) // 10 END AS ten FROM located)
+tens AS (
+    SELECT *, CASE WHEN inclination >= 0 AND inclination < 180 THEN CAST(floor(inclination) AS INT) // 10 END AS ten
+    FROM located)
 SELECT altitude_band, coalesce(10 * ten || '-' || 10 * ten + 10, 'unknown') AS inclination_band,
     count(*) AS position_rows, count(km) AS rows_at_risk, {count_where("km < 10")} AS rows_critical,
     CAST(coalesce(sum(threats), 0) AS BIGINT) AS conjunction_count, count(km) / count(*) AS risk_rate
@@ -64,12 +66,15 @@ FROM conjunctions GROUP BY ALL"""
 
 DAILY_SITUATION_REPORT = f"""
 WITH {CONJUNCTIONS}, {LISTINGS},
-sun AS (SELECT run_date, {PEAK_FLUX} AS peak_flux FROM nights LEFT JOIN xray_readings ON run_date = fetched_date GROUP BY ALL),
+sun AS (
+    SELECT run_date, {PEAK_FLUX} AS peak_flux
+    FROM nights LEFT JOIN xray_readings ON run_date = fetched_date GROUP BY ALL),
 sky AS (
     SELECT run_date, count(DISTINCT id) AS asteroid_count,
         count(DISTINCT id) FILTER (WHERE is_potentially_hazardous) AS hazardous_count, min(km) AS nearest_asteroid_km
     FROM nights LEFT JOIN listings ON run_date = fetched_date GROUP BY ALL)
-SELECT run_date, conjunction_count, critical_count, peak_flux, {flare_class("peak_flux")} AS flare_class, asteroid_count,
+SELECT run_date, conjunction_count, critical_count, peak_flux, {flare_class("peak_flux")} AS flare_class,
+    asteroid_count,
     hazardous_count, nearest_asteroid_km
 FROM night_totals JOIN sun USING (run_date) JOIN sky USING (run_date)"""
 

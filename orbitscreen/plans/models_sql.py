@@ -10,7 +10,8 @@ def _speed(end: str) -> str:
 
 PAIR_FEATURES = f"""
 WITH {CONJUNCTIONS}
-SELECT run_date, target_number, threat_number, distance_km, abs({_speed("target")} - {_speed("threat")}) AS relative_speed_kms,
+SELECT run_date, target_number, threat_number, distance_km,
+    abs({_speed("target")} - {_speed("threat")}) AS relative_speed_kms,
     abs({finite("target.inclination")} - {finite("threat.inclination")}) AS inclination_delta, target.altitude_band,
     {finite("target.eccentricity")} AS eccentricity
 FROM conjunctions"""
@@ -43,7 +44,8 @@ SOLAR_DRAG_CORRELATION = f"""
 WITH {_DRAG},
 lags AS (SELECT CAST(range AS INT) AS lag_days FROM range(8)),
 decay AS (SELECT run_date, favg(loss) AS decay FROM losses GROUP BY run_date),
-series AS (SELECT run_date - day AS lag_days, decay, flux FROM decay JOIN daily_flux ON day BETWEEN run_date - 7 AND run_date)
+series AS (
+    SELECT run_date - day AS lag_days, decay, flux FROM decay JOIN daily_flux ON day BETWEEN run_date - 7 AND run_date)
 SELECT lags.lag_days, count(flux) AS days,
     CASE WHEN days >= 3 AND min(flux) < max(flux) AND min(decay) < max(decay) THEN corr(decay, flux) END AS correlation
 FROM lags LEFT JOIN series USING (lag_days) GROUP BY lags.lag_days"""

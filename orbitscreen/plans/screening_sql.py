@@ -6,7 +6,8 @@ DEBRIS_NAME = "' ([Dd][Ee][Bb]|[Rr]/[Bb])$'"
 _FACT_COLUMNS = "run_date, target_sat, threat_sat, target_number, threat_number, distance_km, risk_level"
 
 QUARANTINE_RATE = f"""
-SELECT run_date, count(*) AS total_rows, {count_where("isfinite(x_km) AND isfinite(y_km) AND isfinite(z_km)")} AS clean_rows,
+SELECT run_date, count(*) AS total_rows,
+    {count_where("isfinite(x_km) AND isfinite(y_km) AND isfinite(z_km)")} AS clean_rows,
     total_rows - clean_rows AS quarantined_rows, quarantined_rows / total_rows AS quarantine_rate
 FROM satellite_positions GROUP BY run_date"""
 

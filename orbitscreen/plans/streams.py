@@ -13,6 +13,8 @@ from orbitscreen.sources.warehouse import Warehouse
 from orbitscreen.streaming import catalog, feeds, metrics, screening
 from orbitscreen.streaming.runner import Run, replay
 
+StreamingJob = Callable[[DataFrame, Warehouse, Run], None]
+
 
 def stream_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's distinct catalogue records, ingested as the downloads land."""
@@ -65,7 +67,7 @@ def stream_asteroid_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, "neo_files", feeds.keep_watchlist).read(tables.ASTEROID_WATCHLIST).drop("bucket")
 
 
-def _replayed(spark: SparkSession, data_dir: str, name: str, job: Callable[[DataFrame, Warehouse, Run], None]) -> Warehouse:
+def _replayed(spark: SparkSession, data_dir: str, name: str, job: StreamingJob) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     job(replay(spark, data_dir, name), warehouse, Run(scratch_path(spark, "stream")))
     return warehouse

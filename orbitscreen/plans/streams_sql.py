@@ -28,7 +28,8 @@ SELECT run_date, target_number, threat_number FROM meetings WHERE target_number
 
 STREAM_ORBIT_CHANGES = f"""
 WITH {ELEMENTS},
-altitudes AS (SELECT satellite_number, epoch, min(altitude) AS km FROM dated_elements WHERE altitude IS NOT NULL GROUP BY ALL),
+altitudes AS (
+    SELECT satellite_number, epoch, min(altitude) AS km FROM dated_elements WHERE altitude IS NOT NULL GROUP BY ALL),
 steps AS (
     SELECT satellite_number, epoch, lag(epoch) OVER sets AS previous_epoch, km - lag(km) OVER sets AS change_km
     FROM altitudes WINDOW sets AS (PARTITION BY satellite_number ORDER BY epoch))
@@ -39,7 +40,8 @@ WITH {METRIC_POINTS},
 windows AS (
     SELECT 3600 AS period_seconds, date_trunc('hour', ts) AS window_start, * FROM metric_points
     UNION ALL SELECT 86400, date_trunc('day', ts), * FROM metric_points)
-SELECT period_seconds, window_start, component, metric, count(*) AS points, sum(value) AS value_sum, avg(value) AS value_avg
+SELECT period_seconds, window_start, component, metric, count(*) AS points, sum(value) AS value_sum,
+    avg(value) AS value_avg
 FROM windows GROUP BY ALL"""
 
 STREAM_FAILURE_BURSTS = f"""

@@ -50,7 +50,8 @@ def flag_orbit_changes(bronze: DataFrame, warehouse: Warehouse, run: Run) -> Non
     def handle(batch: DataFrame) -> None:
         arrived = materialize(drag.epoch_altitudes(batch))
         warehouse.append(tables.EPOCH_ALTITUDES, arrived.withColumn("day", utc_day("epoch")))
-        spans = arrived.groupBy("satellite_number").agg(F.expr("min(epoch) AS earliest"), F.expr("max(epoch) AS latest"))
+        spans = arrived.groupBy("satellite_number")
+        spans = spans.agg(F.expr("min(epoch) AS earliest"), F.expr("max(epoch) AS latest"))
         known = warehouse.read(tables.EPOCH_ALTITUDES).join(lookup_table(spans), "satellite_number")
         steps = drag.altitude_steps(_around_span(known))
         warehouse.merge(tables.ORBIT_CHANGES, steps.withColumn("day", utc_day("epoch")), revise)

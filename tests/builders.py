@@ -151,7 +151,9 @@ def reading(minutes: float | None, flux: float | None, **others) -> dict:
     } | others
 
 
-def point(point_id: int, minutes: float, metric: str, value: float | None = 1.0, component: str | None = "score") -> dict:
+def point(
+    point_id: int, minutes: float, metric: str, value: float | None = 1.0, component: str | None = "score"
+) -> dict:
     return {
         "point_id": point_id,
         "ts": instant(NIGHT, minutes),

@@ -30,6 +30,14 @@ def rows_of(result: DataFrame) -> list[dict]:
     ]
 
 
+def pair_of(row: dict) -> tuple:
+    return row["run_date"], row["target_number"], row["threat_number"]
+
+
+def pick(row: dict, *names: str) -> dict:
+    return {name: row[name] for name in names}
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict], abs_tol: float = 1e-14) -> None:
     actual, expected = (rows if isinstance(rows, list) else rows_of(rows) for rows in (actual, expected))
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):

@@ -24,8 +24,9 @@ from tests.builders import (
     record,
 )
 
-# The last two sort differently by code point and by UTF-16 unit.
-NAMES = ("ALPHA-1", "alpha 2", "BETA DEB", "beta deb", "GAMMA r/b", "DEB", "", "-X", "O'N \"ß\", é", "\uff21", "\U0001f6f0")
+NAMES = ("ALPHA-1", "alpha 2", "BETA DEB", "beta deb", "GAMMA r/b", "DEB", "", "-X", "O'N \"ß\", é")
+# These two sort differently by code point and by UTF-16 unit.
+NAMES += ("\uff21", "\U0001f6f0")
 
 
 def all_tables() -> dict[str, list[dict]]:
@@ -49,7 +50,8 @@ def positions() -> list[dict]:
         rows += [position(f"G{n}", 7000.0, 1000.0 * n), position(f"H{n}", 7000.0 + gap, 1000.0 * n)]
     rows += [position("C1", -1.0, -1.0, 6999.0), position("C2", 1.0, 1.0, 7001.0)]
     rows += [position("P1", 0.0, 0.0, -7000.0), position("P2", -0.0, 0.0, -7005.125)]
-    rows += [position("F1", 150000.0), position("F2", 150006.0, 3.0), position("F3", 42164.0), position("F4", 42169.0, 2.0)]
+    rows += [position("F1", 150000.0), position("F2", 150006.0, 3.0)]
+    rows += [position("F3", 42164.0), position("F4", 42169.0, 2.0)]
     rows += [position(f"B{n}", -6371.0 - km) for n, km in enumerate((399.5, 400, 600, 1999.5, 2000, 35000))]
     rows += [position("N1", bad, 0.0, 1.0) for bad in (None, nan, inf, -inf)] + [position("N2", 7000.0, nan)]
 
@@ -60,7 +62,9 @@ def positions() -> list[dict]:
             number = random.choice(numbers)
             row = position(
                 number,
-                *(centre + 7.0 * random.randint(-reach, reach) for centre, reach in ((4000, 14), (-5000, 3), (2500, 1))),
+                4000 + 7.0 * random.randint(-14, 14),
+                -5000 + 7.0 * random.randint(-3, 3),
+                2500 + 7.0 * random.randint(-1, 1),
                 day=day,
                 name=random.choice(NAMES) if len(number) < 2 else f"{random.choice(NAMES[:2])}{number}",
                 inclination=random.choice((None, nan, -1.0, 0.0, 9.99, 10.0, 98.2, 179.9, 180.0)),
@@ -71,7 +75,7 @@ def positions() -> list[dict]:
             rows += [row] * random.choice((1, 1, 1, 2, 4))
     rows += [position(f"T{n * 37 % 120:03d}", 45.0 * n, 9000.0, day=night(2)) for n in range(120)]
     rows += [position("D1", -45.0, 9000.0, day=night(2), name="OLD R/B")]
-    rows += [position("N3", nan, day=night(6)), position("L1", 7000.0, day=night(7)), position("L1", 7001.0, day=night(7))]
+    rows += [position("N3", nan, day=night(6)), *(position("L1", x, day=night(7)) for x in (7000.0, 7001.0))]
     rows += [position(number, x, day=night(day)) for day in (12, 13, 14) for number, x in (("Q1", 7e3), ("Q2", -9e4))]
     return rows
 
@@ -114,9 +118,10 @@ def bronze() -> list[dict]:
         ]
         rows += [record(lines, night(day)) for n, lines in enumerate(fleet) if (n, day) not in ((2, 1), (7, 6))]
 
-    # Two objects that cross the same node at midnight, at right angles.
+    # Two objects that cross the same node at midnight, at over a kilometre a second.
     crossing = {"epoch": "25306.00000000", "eccentricity": 10, "perigee": 0, "anomaly": 0, "node": 30}
-    rows += [record(element_lines(number, inclination=tilt, **crossing), night(1)) for number, tilt in (("X1", 5), ("X2", 15))]
+    for number, tilt in (("X1", 5), ("X2", 15)):
+        rows.append(record(element_lines(number, inclination=tilt, **crossing), night(1)))
 
     first, second = element_lines("00009")
     rows += [
@@ -169,9 +174,10 @@ def catalog_files() -> list[dict]:
 
 def asteroid_files() -> list[dict]:
     distances = ("n/a", "", "NaN", "Infinity", "1e999", "1f", "0x10", "1_0", None, "1e3", "-5", ".5", "7.", "0")
+    approach_lists = ([], None, [{}], [{"miss_distance": None}])
     odd_objects = [
         *(asteroid(f"d{n}", km) for n, km in enumerate(distances)),
-        *(asteroid(f"a{n}", close_approach_data=data) for n, data in enumerate(([], None, [{}], [{"miss_distance": None}]))),
+        *(asteroid(f"a{n}", close_approach_data=data) for n, data in enumerate(approach_lists)),
         *(asteroid(f"s{n}", estimated_diameter=size) for n, size in enumerate((None, {}, {"meters": {}}))),
         asteroid(None, "3", is_potentially_hazardous_asteroid=True),
         asteroid("h", None, name='é "\\ \n \U0001f6f0', is_potentially_hazardous_asteroid=None),
@@ -181,7 +187,8 @@ def asteroid_files() -> list[dict]:
     flagged = asteroid("r", "n/a", on=None, is_potentially_hazardous_asteroid=True)
     feed_dates = ("2025-11-02", "2025-10-25", "2025-10-24", "2025-11-1", "2025-10-32", "2025-11-01T00", "", "soon")
     good = asteroid_feed({"2025-11-01": twice})
-    bad_bodies = (None, "", " ", "null", "[]", f"[{good}]", good[:-1], good[:90], good + "x", good + good, f"{good},{good}")
+    bad_bodies = (None, "", " ", "null", "[]", f"[{good}]", good[:-1], good[:90])
+    bad_bodies += (good + "x", good + good, f"{good},{good}")
     bad_bodies += ("{}", '{"near_earth_objects": null}', '{"near_earth_objects": []}', good.replace('"', "'"), "<html>")
     return [
         download(1, asteroid_feed({"2025-11-01": odd_objects, "2025-10-31": []}, indent=2)),
@@ -190,7 +197,7 @@ def asteroid_files() -> list[dict]:
         download(4, good, night(1)),
         download(5, asteroid_feed({"2025-11-02": twice[1:], "2025-11-01": [asteroid("r", "7")]}), night(1), 70),
         download(6, asteroid_feed({"2025-11-03": [flagged, asteroid("r", "6", "2025-11-03")]}), night(2)),
-        download(7, asteroid_feed({"2025-11-03": [odd_objects[-2] | {"is_potentially_hazardous_asteroid": True}]}), night(2)),
+        download(7, asteroid_feed({"2025-11-03": [flagged | {"id": "h"}]}), night(2)),
         download(8, asteroid_feed({}), night(4)),
         *(download(20 + n, body, night(20 + n % 2)) for n, body in enumerate(bad_bodies)),
     ]
@@ -202,7 +209,8 @@ def flux_files() -> list[dict]:
         return json.dumps([entry | {"flux": flux} for flux in fluxes], **layout)
 
     good = body(1e-3, 2e-3)
-    bad_bodies = (None, "", "\n", "{}", '{"flux": 1.0}', "7", '"[]"', good[:-1], good[:-30], good + "]", good + good, "<p>")
+    bad_bodies = (None, "", "\n", "{}", '{"flux": 1.0}', "7", '"[]"')
+    bad_bodies += (good[:-1], good[:-30], good + "]", good + good, "<p>")
     return [
         *(download(n, body(flux, 1e-9), night(n)) for n, flux in enumerate((1e-4, 1e-5, 1e-6, 1e-7, 9e-8), start=1)),
         download(10, body(None, 0, indent=1), night(6)),
@@ -217,8 +225,8 @@ def readings() -> list[dict]:
     random = Random(2)
     fluxes = (None, nan, inf, 0.0, -1e-9, 9e-8, 1e-7, 9.99e-7, 1e-6, 1e-6, 3e-6, 1e-5, 1e-4)
     rows = [reading(minutes, 2e-6, satellite=1) for minutes in (1430, 1435, 1440, 1445.001, 1449.9, 1450, 1455)]
-    rows += [reading(None, 1e-3), reading(3, 1e-3, satellite=None), reading(4, 1e-3, energy=None), reading(30000, -2e-9)]
-    rows += [reading(5, 1e-5, band="third"), reading(40000, 0.0)]
+    rows += [reading(None, 1e-3), reading(3, 1e-3, satellite=None), reading(4, 1e-3, energy=None)]
+    rows += [reading(5, 1e-5, band="third"), reading(30000, -2e-9), reading(40000, 0.0)]
     for _ in range(400):
         minutes = 1440 * random.randint(-6, 5) + random.randint(-15, 15)
         row = reading(minutes, random.choice(fluxes), satellite=random.choice((16, 18)))
@@ -234,7 +242,8 @@ def points() -> list[dict]:
     for point_id in range(10, 400):
         value = random.choice((None, nan, -inf, 0.0, -1.0, 1.0, 1.0, 2.5, 7.0, float(point_id)))
         component = random.choice((None, "score", "Score", "api-gateway", "api-gateway"))
-        row = point(point_id, 1440 * random.choice((0, 1, 2, 4)) + 15 * random.randint(-12, 12), random.choice(metrics), value, component)
+        minutes = 1440 * random.choice((0, 1, 2, 4)) + 15 * random.randint(-12, 12)
+        row = point(point_id, minutes, random.choice(metrics), value, component)
         rows += [row | {"landed_at": instant(night(random.choice((0, 3, 9))))}] * random.choice((1, 1, 3))
     return rows
 

@@ -9,7 +9,7 @@ from orbitscreen.operators.burns import DIRECTIONS
 from orbitscreen.plans import orbits
 from tests import brute_force
 from tests.builders import element_lines, record, write_tables
-from tests.compare import rows_of
+from tests.compare import pair_of, rows_of
 
 GM = 398600.8
 STEP_SECONDS = 20
@@ -42,8 +42,8 @@ def least_distances(name: str, burn: dict, shares: list[float]) -> np.ndarray:
     seconds = np.arange(60 * burn["burn_minute"], 72 * 3600 + 1, STEP_SECONDS)
     before, place, after = brute_force.path(target, seconds[0] + np.array([-0.5, 0, 0.5]))
     pole = np.cross(place, after - before)
-    axes = dict(zip(DIRECTIONS.values(), (place, np.cross(pole, place), pole)))
-    (push,) = (axis * (1, -1)[names.index(burn["direction"])] for names, axis in axes.items() if burn["direction"] in names)
+    axes = zip(DIRECTIONS.values(), (place, np.cross(pole, place), pole))
+    push = {name: sign * axis for names, axis in axes for name, sign in zip(names, (1, -1))}[burn["direction"]]
     push = push / np.linalg.norm(push) * burn["delta_v_ms"] / 1000
 
     def slope(state):
@@ -96,10 +96,10 @@ def test_a_pair_that_parts_by_itself_needs_no_burn(burns, name):
 
 def test_every_critical_pair_is_advised(spark, data_dir):
     found = rows_of(orbits.avoidance_burn_optimization(spark, data_dir))
-    closest = {tuple(row.values())[:3]: row["miss_km"] for row in rows_of(orbits.closest_approach_refinement(spark, data_dir))}
-    assert sorted(tuple(row.values())[:3] for row in found) == sorted(closest)
+    closest = {pair_of(row): row["miss_km"] for row in rows_of(orbits.closest_approach_refinement(spark, data_dir))}
+    assert sorted(map(pair_of, found)) == sorted(closest)
     for row in found:
         assert 0 <= row["delta_v_ms"] < 50
         if row["miss_km"] is not None:
-            assert row["miss_km"] >= closest[tuple(row.values())[:3]] - 0.005
+            assert row["miss_km"] >= closest[pair_of(row)] - 0.005
             assert (row["miss_km"] < 30) == (row["delta_v_ms"] > 0)

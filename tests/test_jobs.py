@@ -20,7 +20,7 @@ from orbitscreen.sources.inputs import read_bronze, read_input, read_positions
 from orbitscreen.sources.warehouse import Warehouse
 from tests import odd_tables
 from tests.builders import NIGHT, download, frame, instant, night, position, read_rows, write_tables
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, pick, rows_of, run_sql
 from tests.faults import data_files, stops_after_writing
 
 FEEDS = ("tle_files", "neo_files", "flux_files")
@@ -130,7 +130,9 @@ def test_bad_documents_are_quarantined_with_their_bodies(warehouse, downloads):
     bodies = {"asteroids": odd_tables.asteroid_files(), "weather": odd_tables.flux_files()}
     bodies = {(feed, row["file_id"]): row["body"] for feed, rows in bodies.items() for row in rows}
     expected = [
-        dict(list(row.items())[:4], bad_body=bodies[row["feed"], row["file_id"]]) for row in verdicts if row["status"] != "ok"
+        pick(row, "feed", "file_id", "fetched_date", "status") | {"bad_body": bodies[row["feed"], row["file_id"]]}
+        for row in verdicts
+        if row["status"] != "ok"
     ]
     assert_same_rows(warehouse.read(tables.QUARANTINED_DOCUMENTS), expected)
 
@@ -148,14 +150,15 @@ def test_a_rerun_replaces_the_risk_record_but_sends_no_second_alert(spark, wareh
 
 
 def test_appending_a_trend_row_leaves_earlier_files_alone(spark, warehouse):
-    positions = frame(spark, "satellite_positions", [position(n, 7000.0, day=night(day)) for n in "12" for day in (0, 1)])
+    rows = [position(number, 7000.0, day=night(day)) for number in "12" for day in (0, 1)]
+    positions = frame(spark, "satellite_positions", rows)
     gold.build_gold(warehouse, positions, [night(0)], [tables.TRENDS])
     files = data_files(warehouse, tables.TRENDS)
     gold.build_gold(warehouse, positions, [night(1)], [tables.TRENDS])
     assert files < data_files(warehouse, tables.TRENDS)
 
 
-def test_a_backfill_resumes_after_its_finished_nights_and_keeps_those_outside_its_range(spark, warehouse, odd_dir, tmp_path):
+def test_a_backfill_resumes_where_it_stopped_and_keeps_other_nights(spark, warehouse, odd_dir, tmp_path):
     archive = read_bronze(spark, odd_dir)
     whole = Warehouse(spark, str(tmp_path / "whole"))
     expected = rows_of(backfill(whole, archive))
@@ -172,34 +175,37 @@ def test_a_backfill_resumes_after_its_finished_nights_and_keeps_those_outside_it
         assert_same_rows(warehouse.read(table), whole.read(table))
 
 
-def load_out_of_order(spark, name: str, rows: list[dict], table, load) -> None:
+@pytest.fixture
+def load_out_of_order(spark, warehouse):
     """Load the newest rows first, then let an overlapping load of all older ones fail once and be repeated."""
-    rows = sorted(rows, key=lambda row: (row["run_date"], row["landed_at"]))
-    load(frame(spark, name, rows[len(rows) // 6 :]))
-    older = frame(spark, name, rows[: len(rows) // 2])
-    with stops_after_writing(table):
-        load(older)
-    load(older)
 
+    def run(job, name: str, table):
+        rows = sorted(odd_tables.all_tables()[name], key=lambda row: (row["run_date"], row["landed_at"]))
+        job(warehouse, frame(spark, name, rows[len(rows) // 6 :]))
+        older = frame(spark, name, rows[: len(rows) // 2])
+        with stops_after_writing(table):
+            job(warehouse, older)
+        job(warehouse, older)
+        return warehouse.read(table)
 
-def test_catalog_loads_may_come_in_any_order_and_twice(spark, warehouse, odd_dir):
-    table = tables.CURRENT_CATALOG
-    load_out_of_order(spark, "bronze_satellites", odd_tables.bronze(), table, lambda rows: silver.merge_catalog(warehouse, rows))
+    return run
+
+
+def test_catalog_loads_may_come_in_any_order_and_twice(load_out_of_order, odd_dir):
+    stored = load_out_of_order(silver.merge_catalog, "bronze_satellites", tables.CURRENT_CATALOG)
     expected = run_sql(catalog_sql.CURRENT_CATALOG_UPSERT, odd_dir)
-    assert_same_rows(warehouse.read(table).select(*expected[0]), expected)
+    assert_same_rows(stored.select(*expected[0]), expected)
 
 
-def test_asteroid_loads_may_come_in_any_order_and_twice(spark, warehouse, odd_dir):
-    table = tables.ASTEROID_APPROACHES
-    load_out_of_order(spark, "neo_files", odd_tables.asteroid_files(), table, lambda rows: silver.merge_approaches(warehouse, rows))
+def test_asteroid_loads_may_come_in_any_order_and_twice(load_out_of_order, odd_dir):
+    stored = load_out_of_order(silver.merge_approaches, "neo_files", tables.ASTEROID_APPROACHES)
     expected = run_sql(feeds_sql.ASTEROID_APPROACH_UPSERT, odd_dir)
-    assert_same_rows(warehouse.read(table).select(*expected[0]), expected)
+    assert_same_rows(stored.select(*expected[0]), expected)
 
 
-def test_downloads_may_be_applied_in_any_order_and_twice(spark, warehouse, odd_dir):
-    table = tables.BRONZE_LATEST_DOWNLOADS
-    load_out_of_order(spark, "tle_files", odd_tables.catalog_files(), table, lambda rows: ingest.apply_downloads(warehouse, rows))
-    status = catalog_files.download_status(warehouse.read(tables.DOWNLOAD_LOG), warehouse.read(table))
+def test_downloads_may_be_applied_in_any_order_and_twice(load_out_of_order, warehouse, odd_dir):
+    stored = load_out_of_order(ingest.apply_downloads, "tle_files", tables.BRONZE_LATEST_DOWNLOADS)
+    status = catalog_files.download_status(warehouse.read(tables.DOWNLOAD_LOG), stored)
     assert_same_rows(status, run_sql(catalog_sql.CATALOG_REDOWNLOAD_REPLACE, odd_dir))
 
 
@@ -208,9 +214,9 @@ def test_two_runs_of_trajectory_summaries_equal_one_over_all_rows(spark, data_di
     rerun = {row["run_date"] for row in positions if row["landed_at"] >= instant(row["run_date"], 60)}
     figures = ("min_dist", "min_hour", "best_hour", "best_dist", "recommendation")
     expected = [
-        {name: row[name] for name in screening.PAIR}
+        pick(row, *screening.PAIR)
         | {"satellite_pair": f"{row['target_sat']} || {row['threat_sat']}", "epoch_hour": 0}
-        | {"trajectory_json": {name: row[name] for name in figures}, "closest_approach_km": row["min_dist"]}
+        | {"trajectory_json": pick(row, *figures), "closest_approach_km": row["min_dist"]}
         | {"maneuver_window_hour": row["best_hour"], "written_by": 2 if row["run_date"] in rerun else 1}
         for row in run_sql(f"WITH {advice_sql.ADVICE} SELECT * FROM advice", data_dir)
     ]

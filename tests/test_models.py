@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import product
 from statistics import fmean
 
@@ -14,7 +14,7 @@ from orbitscreen.plans import models
 from tests import brute_force
 from tests.brute_force import area_under_roc, grouped
 from tests.builders import encounter, night, position, read_rows, write_tables
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, pair_of, rows_of
 
 _erf = np.vectorize(math.erf)
 
@@ -26,7 +26,7 @@ def distinct_encounters(data_dir: str) -> dict[int, dict]:
 def pc_by_strips(row: dict, strips: int) -> float | None:
     """The integral taken the other way round: error functions along the miss, and thin strips across it."""
     miss, sigma_x, sigma_y, metres = (row[name] for name in ("miss_km", "sigma_x_km", "sigma_y_km", "hard_body_m"))
-    if not math.isfinite(miss) or not all(value is not None and 0 < value < math.inf for value in (sigma_x, sigma_y, metres)):
+    if not math.isfinite(miss) or not all(0 < (value or 0) < math.inf for value in (sigma_x, sigma_y, metres)):
         return None
     radius = metres / 1000
     arc = math.asin(min(1, 10 * sigma_y / radius))
@@ -52,9 +52,10 @@ def test_covariance_probability(spark, data_dir):
 
 def test_covariance_probability_with_deviations_from_far_below_to_far_above_the_radius(spark, tmp_path):
     sigmas = (1e-4, 3e-3, 0.1, 1.0, 1e5)
+    misses = ((0, 0), (0.7, 0), (1, -2), (1, 0), (1, 5))
     rows = [
         encounter(n, max(0.0, edge + z * sigma_x), sigma_x_km=sigma_x, sigma_y_km=sigma_y, hard_body_m=1000.0)
-        for n, (sigma_x, sigma_y, (edge, z)) in enumerate(product(sigmas, sigmas, ((0, 0), (0.7, 0), (1, -2), (1, 0), (1, 5))))
+        for n, (sigma_x, sigma_y, (edge, z)) in enumerate(product(sigmas, sigmas, misses))
     ]
     assert_pc_is_accurate(spark, write_tables(tmp_path, past_encounters=rows), strips=40_000)
 
@@ -70,14 +71,16 @@ def test_the_model_beats_distance_and_the_base_rate_on_held_out_encounters(spark
     encounters = distinct_encounters(folder)
     cutoff = max(row["run_date"] for row in encounters.values()) - timedelta(90)
     found = rows_of(models.collision_model_training(spark, folder))
-    assert sorted(row["encounter_id"] for row in found) == sorted(n for n, row in encounters.items() if row["run_date"] > cutoff)
+    held_out = [number for number, row in encounters.items() if row["run_date"] > cutoff]
+    assert sorted(row["encounter_id"] for row in found) == sorted(held_out)
 
     tested = [row for row in found if row["confirmed"] in (0, 1)]
     labels, scores = ([row[name] for row in tested] for name in ("confirmed", "pc"))
     by_distance = [-encounters[row["encounter_id"]]["miss_km"] for row in tested]
     assert area_under_roc(scores, labels) > area_under_roc(by_distance, labels)
 
-    base_rate = fmean(row["confirmed"] for row in encounters.values() if row["run_date"] <= cutoff and row["confirmed"] in (0, 1))
+    past_labels = [row["confirmed"] for row in encounters.values() if row["run_date"] <= cutoff]
+    base_rate = fmean(label for label in past_labels if label in (0, 1))
     model_loss, base_loss = (
         -fmean(math.log(pc if label else 1 - pc) for pc, label in zip(predicted, labels))
         for predicted in (scores, [base_rate] * len(labels))
@@ -108,18 +111,20 @@ def test_there_is_no_probability_without_both_labels(spark, tmp_path):
 def test_scores_cover_every_conjunction_and_fall_with_the_risk_level(spark, data_dir):
     found = rows_of(models.collision_model_scoring(spark, data_dir))
     pairs = brute_force.ordered_pairs(read_rows(data_dir, "satellite_positions"))
-    expected = [(a["run_date"], a["satellite_number"], b["satellite_number"], km) for a, b, km in pairs]
-    assert sorted(tuple(row.values())[:4] for row in found) == sorted(expected)
-    means = {level: fmean(row["pc"] for row in rows) for level, rows in grouped(found, lambda row: row["risk_level"]).items()}
+    expected = [(brute_force.pair_key(a, b), km) for a, b, km in pairs]
+    assert sorted((pair_of(row), row["distance_km"]) for row in found) == sorted(expected)
+    levels = grouped(found, lambda row: row["risk_level"])
+    means = {level: fmean(row["pc"] for row in rows) for level, rows in levels.items()}
     assert 1 > means["CRITICAL"] > means["CAUTION"] > means["SAFE"] > 0
 
 
 def test_backtest(spark, data_dir):
     labelled = [row for row in distinct_encounters(data_dir).values() if row["confirmed"] in (0, 1)]
-    quarters = grouped(labelled, lambda row: row["run_date"].replace(month=(row["run_date"].month - 1) // 3 * 3 + 1, day=1))
+    quarters = grouped(labelled, lambda row: date(row["run_date"].year, (row["run_date"].month - 1) // 3 * 3 + 1, 1))
     expected = []
     for start, rows in quarters.items():
-        past, labels = [row["confirmed"] for row in labelled if row["run_date"] < start], [row["confirmed"] for row in rows]
+        past = [row["confirmed"] for row in labelled if row["run_date"] < start]
+        labels = [row["confirmed"] for row in rows]
         if set(past) == set(labels) == {0, 1}:
             nearness = [-math.inf if math.isnan(row["miss_km"]) else -row["miss_km"] for row in rows]
             expected.append(
@@ -142,8 +147,11 @@ def test_regimes_are_tight_and_each_object_is_in_the_nearest(spark, sample_dir):
     ]
     found = rows_of(models.orbit_regime_clustering(spark, sample_dir))
     regimes = np.array([row.pop("regime") for row in found])
-    objects = grouped(usable, lambda row: row["satellite_number"])
-    assert_same_rows(found, [{"satellite_number": n} | {c: fmean(r[c] for r in rows) for c in shape} for n, rows in objects.items()])
+    expected = [
+        {"satellite_number": number} | {name: fmean(row[name] for row in rows) for name in shape}
+        for number, rows in grouped(usable, lambda row: row["satellite_number"]).items()
+    ]
+    assert_same_rows(found, expected)
 
     points = np.array([[row[name] for name in shape] for row in found])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -158,4 +166,5 @@ def test_regimes_with_fewer_distinct_orbits_than_groups(spark, tmp_path, motions
     rows += [position("", 7000.0), position("X", 7000.0, inclination=math.nan)]
     found = rows_of(models.orbit_regime_clustering(spark, write_tables(tmp_path, satellite_positions=rows)))
     assert len(found) == len(motions)
-    assert len({row["regime"] for row in found}) == len({(row["mean_motion"], row["regime"]) for row in found}) == regime_count
+    assert len({row["regime"] for row in found}) == regime_count
+    assert len({(row["mean_motion"], row["regime"]) for row in found}) == regime_count

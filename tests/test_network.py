@@ -28,7 +28,8 @@ def cascade_by_search(rows: list[dict]) -> list[dict]:
                     best[other] = hops + 1, origin
                     heapq.heappush(queue, (best[other], other))
         for number in best.keys() - debris - reached.keys():
-            reached[number] = dict(zip(("satellite_number", "reached_on", "hops", "origin_number"), (number, day, *best[number])))
+            hops, origin = best[number]
+            reached[number] = {"satellite_number": number, "reached_on": day, "hops": hops, "origin_number": origin}
     return list(reached.values())
 
 
@@ -36,9 +37,11 @@ def assert_solves_pagerank(found: list[dict], rows: list[dict]) -> None:
     weights = Counter(link[1:] for link in brute_force.meetings(rows))
     numbers = sorted({number for number, _ in weights})
     matrix = np.array([[weights[one, other] for other in numbers] for one in numbers])
-    exact = np.linalg.solve(np.eye(len(numbers)) - 0.85 * matrix / matrix.sum(axis=0), np.full(len(numbers), 0.15 / len(numbers)))
+    teleport = np.full(len(numbers), 0.15 / len(numbers))
+    exact = np.linalg.solve(np.eye(len(numbers)) - 0.85 * matrix / matrix.sum(axis=0), teleport)
     found = sorted(found, key=lambda row: row["satellite_number"])
-    assert [tuple(row.values())[:3] for row in found] == list(zip(numbers, (matrix > 0).sum(axis=0), matrix.sum(axis=0)))
+    degrees = list(zip(numbers, (matrix > 0).sum(axis=0), matrix.sum(axis=0)))
+    assert [(row["satellite_number"], row["partners"], row["meetings"]) for row in found] == degrees
     assert [row["score"] for row in found] == pytest.approx(exact, rel=0.001)
 
 

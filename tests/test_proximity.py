@@ -23,9 +23,8 @@ coordinates = st.builds(
     st.sampled_from([0.0, 0.0, 0.0, 250.0, 3e9, -1e150]),
     st.one_of(st.integers(-6, 6).map(lambda n: 10.0 * n), st.floats(-40, 40)),
 )
-positions = st.builds(
-    position, st.sampled_from(["", "1", "01", "A", "B", "C"]), coordinates, coordinates, coordinates, st.sampled_from([night(0), night(1)])
-)
+numbers = st.sampled_from(["", "1", "01", "A", "B", "C"])
+positions = st.builds(position, numbers, coordinates, coordinates, coordinates, st.sampled_from([night(0), night(1)]))
 
 
 def facts_by_brute_force(rows: list[dict], radius_km: float = 50) -> Counter:
@@ -52,7 +51,7 @@ def skewed(monkeypatch) -> list[dict]:
     monkeypatch.setattr(proximity, "COPIES_PER_ROW", 7)
     random = Random(1)
     cloud = [position(f"C{n}", *(centre + random.uniform(-45, 45) for centre in (7000, 0, 0))) for n in range(100)]
-    roaming = [position("", 7000 + random.uniform(-200, 200), random.uniform(-200, 200), name="X DEB") for _ in range(100)]
+    roaming = [position("", random.uniform(6800, 7200), random.uniform(-200, 200), name="X DEB") for _ in range(100)]
     return cloud + roaming + [position("HOT", 7001.0, 2.0, 3.0)] * 100 + [position("TWIN", 7001.0, 2.0, 3.0)] * 3
 
 
@@ -93,7 +92,9 @@ def test_two_sided_joins_survive_crowded_cells(spark, skewed, tmp_path, operator
 
 
 def test_no_join_key_holds_much_more_than_a_block_of_a_crowded_cell(spark):
-    cloud = spark.range(6000).selectExpr("DATE '2025-11-01' run_date", "7100D + id / 100 x_km", "100D y_km", "100D z_km")
+    cloud = spark.range(6000).selectExpr(
+        "DATE '2025-11-01' AS run_date", "7100D + id / 100 AS x_km", "100D AS y_km", "100D AS z_km"
+    )
     residents = grid.in_home_cell(cloud, "250D")
     counted = grid.census(residents)
     assert grid.occupancy(counted, ["run_date"]).is_crowded

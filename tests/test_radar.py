@@ -5,7 +5,6 @@ from statistics import fmean
 
 import pytest
 
-from orbitscreen.functions.geometry import XYZ
 from orbitscreen.jobs.radar import ingest_radar
 from orbitscreen.sources import tables
 from tests.brute_force import grouped, is_located, xyz
@@ -64,4 +63,5 @@ def test_echoes_are_matched_merged_or_set_aside_and_new_objects_screened(spark,
         "i": ("uncatalogued", "R-i"),
     }
     added = warehouse.read(tables.RADAR_CONJUNCTIONS).where("target_number = 'R-f'").collect()
-    assert {row.threat_number: row.distance_km for row in added} == pytest.approx({"1": 20.75, "2": 19.75, "R-d": 18.75})
+    distances = {row.threat_number: row.distance_km for row in added}
+    assert distances == pytest.approx({"1": 20.75, "2": 19.75, "R-d": 18.75})

@@ -108,6 +108,7 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path: Pa
         pq.write_table(arrow_table("run_metrics", rows), folder / f"{file}.parquet")
     batches = []
     stream = replay(spark, str(tmp_path), "run_metrics")
-    Run(str(tmp_path / "checkpoint")).each_batch(stream, lambda batch: batches.append([r.point_id for r in batch.collect()]))
+    run = Run(str(tmp_path / "checkpoint"))
+    run.each_batch(stream, lambda batch: batches.append([row.point_id for row in batch.collect()]))
     assert len(batches) == 3
     assert sorted(sum(batches, [])) == list(range(60))

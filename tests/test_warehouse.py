@@ -18,7 +18,8 @@ def notes(spark):
 
 
 def stored(warehouse, table=NOTES, partitions=None) -> list[tuple]:
-    return sorted(((row.run_date - night(0)).days, row.id, row.text) for row in warehouse.read(table, partitions).collect())
+    rows = warehouse.read(table, partitions).collect()
+    return sorted(((row.run_date - night(0)).days, row.id, row.text) for row in rows)
 
 
 def test_a_table_that_was_never_written_is_empty(warehouse):
