@@ -16,14 +16,11 @@ from orbitscreen.jobs.silver import transform_positions
 from orbitscreen.plans.registry import named_queries
 from orbitscreen.runtime import build_session
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import read_bronze, read_input
-from orbitscreen.sources.landing import FEED_LAYOUTS, read_landed_files, stream_landed_files
+from orbitscreen.sources.inputs import read_bronze
 from orbitscreen.sources.warehouse import Warehouse
-from orbitscreen.streaming.catalog import run_nights_on_arrival
-from orbitscreen.streaming.runner import Run
+from orbitscreen.streaming.catalog import watch_landing
 
-_DATA_HELP = "folder of input tables, each named <table>.parquet"
-_LANDING_HELP = "folder of downloaded files"
+_DATA_HELP = "folder of input tables or landed files"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,8 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run whole nights from the three feeds to the alert."""
-    read, folder = (read_landed_files, options.landing) if options.landing else (read_input, options.data)
-    downloads = Downloads(*(read(spark, folder, name) for name in FEED_LAYOUTS))
+    downloads = Downloads.read(spark, options.data)
     return run_nights(Warehouse(spark, options.root), downloads, options.dates).orderBy("run_date")
 
 
@@ -58,8 +54,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Screen catalogue files as they land."""
-    files = stream_landed_files(spark, options.landing, "tle_files")
-    run_nights_on_arrival(files, Warehouse(spark, options.root), Run(options.checkpoint, options.every))
+    watch_landing(spark, options.landing, options.root, options.checkpoint, options.every)
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -85,21 +80,19 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     nightly = command(_nightly)
-    source = nightly.add_mutually_exclusive_group(required=True)
-    source.add_argument("--landing", help=_LANDING_HELP)
-    source.add_argument("--data", help=_DATA_HELP)
+    nightly.add_argument("--data", required=True, help=_DATA_HELP)
     nightly.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all with a catalogue file")
 
     command(_positions).add_argument("--dates", nargs="+", type=date.fromisoformat, required=True)
 
     rebuild = command(_backfill)
-    rebuild.add_argument("--data", help=f"{_DATA_HELP}; default: the warehouse's own bronze layer")
+    rebuild.add_argument("--data", help="folder with a bronze_satellites table; default: the stored bronze layer")
     rebuild.add_argument("--first", type=date.fromisoformat, default=date.min)
     rebuild.add_argument("--last", type=date.fromisoformat, default=date.max)
     rebuild.add_argument("--name", default="backfill", help="a restart with the same name resumes")
 
     stream = command(_stream)
-    stream.add_argument("--landing", required=True, help=_LANDING_HELP)
+    stream.add_argument("--landing", required=True, help="folder in which the downloaded files land")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
 

@@ -1,7 +1,7 @@
 """Downloaded files into the bronze layer.
 
-``files`` has one row per download, from an input table or from ``sources.landing``. Each job replaces the
-dates it runs, leaves all others alone, and stores an account of what it found.
+``files`` has one row per download, as ``sources.landing`` reads them. Each job replaces the dates it
+runs, leaves all others alone, and stores an account of what it found.
 """
 
 from __future__ import annotations

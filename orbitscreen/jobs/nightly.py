@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orbitscreen.functions.scales import FLARE_CLASSES
 from orbitscreen.jobs import advice, gold, ingest, silver
@@ -17,6 +17,7 @@ from orbitscreen.operators.gold import LEVEL_COUNTS
 from orbitscreen.operators.nights import listed_nights
 from orbitscreen.runtime import run_together
 from orbitscreen.sources import tables
+from orbitscreen.sources.landing import read_downloads
 from orbitscreen.sources.warehouse import Table, Warehouse, partition_values
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,10 @@ class Downloads:
     asteroids: DataFrame
     weather: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Downloads:
+        return cls(*(read_downloads(spark, data_dir, name) for name in ("tle_files", "neo_files", "flux_files")))
+
 
 def run_nights(warehouse: Warehouse, downloads: Downloads, dates: Dates | None = None) -> DataFrame:
     """Run the dates, by default all that have a catalogue file, and return one row of figures for each.

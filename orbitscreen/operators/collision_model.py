@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.numeric import finite_or_null
-from orbitscreen.functions.scales import ALTITUDE_BANDS
+from orbitscreen.functions.scales import ALTITUDE_BANDS, CRITICAL_KM
 from orbitscreen.operators.ordering import magnitude_slice, with_total_before
-from orbitscreen.operators.scoring import FEATURES, with_features
+from orbitscreen.operators.scoring import FEATURES, pair_features, with_features
+from orbitscreen.operators.screening import PAIR
 from orbitscreen.runtime import materialize, run_together
 from orbitscreen.sources.warehouse import no_rows
 
@@ -50,6 +51,12 @@ def with_pc(rows: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("pc"))
 
 
+def with_pair_pc(critical_pairs: DataFrame, positions: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
+    """Add ``pc`` to rows about critical pairs of numbers: the highest among the pair's critical conjunctions."""
+    scored = with_pc(pair_features(positions, CRITICAL_KM), model)
+    return critical_pairs.join(scored.groupBy(PAIR).agg(F.max("pc").alias("pc")), PAIR, "left")
+
+
 def split_by_time(examples: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> tuple[DataFrame, DataFrame]:
     """The examples to learn from, and those of the newest calendar days to hold out."""
     newest = examples.selectExpr("max(run_date)").first()[0] or date.max

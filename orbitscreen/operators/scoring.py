@@ -42,10 +42,10 @@ def with_features(pairs: DataFrame) -> DataFrame:
     )
 
 
-def pair_features(positions: DataFrame) -> DataFrame:
+def pair_features(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
     """Every conjunction with its features. The elements ride through the distance join, saving two lookups."""
     carried = ["mean_motion", "inclination", "eccentricity"]
-    pairs = with_numbers(both_ways(close_pairs(positions, SCREENING_RADIUS_KM, carried, itemize=True)))
+    pairs = with_numbers(both_ways(close_pairs(positions, radius_km, carried, itemize=True)))
     flat = pairs.selectExpr("*", *(f"{end}.{name} AS {end}_{name}" for end in ("target", "threat") for name in carried))
     featured = with_features(flat.withColumn("target_altitude_km", altitude("target")))
     return featured.select(*PAIR, *FEATURES)

@@ -9,7 +9,8 @@ from orbitscreen.jobs.scope import on_time_then_late
 from orbitscreen.operators import catalog_files, elements
 from orbitscreen.runtime import spread
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import read_bronze, read_input
+from orbitscreen.sources.inputs import read_bronze
+from orbitscreen.sources.landing import read_downloads
 from orbitscreen.sources.warehouse import Warehouse
 
 
@@ -26,7 +27,7 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_redownload_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which download of each night and source is in bronze once the late ones have been applied."""
     warehouse = Warehouse.scratch(spark)
-    for load in on_time_then_late(read_input(spark, data_dir, "tle_files")):
+    for load in on_time_then_late(read_downloads(spark, data_dir, "tle_files")):
         ingest.apply_downloads(warehouse, load)
     stored = warehouse.read(tables.BRONZE_LATEST_DOWNLOADS)
     return catalog_files.download_status(warehouse.read(tables.DOWNLOAD_LOG), stored)
@@ -67,5 +68,5 @@ def element_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingested(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    ingest.ingest_catalog(warehouse, read_input(spark, data_dir, "tle_files"))
+    ingest.ingest_catalog(warehouse, read_downloads(spark, data_dir, "tle_files"))
     return warehouse

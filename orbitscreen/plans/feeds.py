@@ -10,13 +10,14 @@ from orbitscreen.operators import asteroids, catalog_files, documents, weather
 from orbitscreen.runtime import spread
 from orbitscreen.sources import tables
 from orbitscreen.sources.inputs import read_input
+from orbitscreen.sources.landing import read_downloads
 from orbitscreen.sources.warehouse import Warehouse
 
 
 def asteroid_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze asteroid table: each download's approaches of the week before its fetch."""
     warehouse = Warehouse.scratch(spark)
-    ingest.ingest_asteroids(warehouse, read_input(spark, data_dir, "neo_files"))
+    ingest.ingest_asteroids(warehouse, read_downloads(spark, data_dir, "neo_files"))
     return warehouse.read(tables.BRONZE_ASTEROIDS)
 
 
@@ -36,7 +37,7 @@ def asteroid_approach_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's count of readings, peak flux, flare class and failed files, as stored beside bronze weather."""
     warehouse = Warehouse.scratch(spark)
-    ingest.ingest_weather(warehouse, read_input(spark, data_dir, "flux_files"))
+    ingest.ingest_weather(warehouse, read_downloads(spark, data_dir, "flux_files"))
     return warehouse.read(tables.BRONZE_WEATHER_DAYS).drop("missing_feeds")
 
 
@@ -57,7 +58,7 @@ def flux_feed_failover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every JSON download. The bad ones go to quarantine."""
-    neo_files, flux_files = (read_input(spark, data_dir, name) for name in ("neo_files", "flux_files"))
+    neo_files, flux_files = (read_downloads(spark, data_dir, name) for name in ("neo_files", "flux_files"))
     return ingest.audit_documents(Warehouse.scratch(spark), neo_files, flux_files)
 
 
@@ -74,4 +75,4 @@ def ingest_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, name))
+    return spread(read_downloads(spark, data_dir, name))

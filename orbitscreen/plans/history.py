@@ -10,6 +10,7 @@ from orbitscreen.operators.nights import nights_of
 from orbitscreen.operators.screening import counted_conjunctions, meetings
 from orbitscreen.runtime import spread
 from orbitscreen.sources.inputs import read_input, read_positions
+from orbitscreen.sources.landing import read_downloads
 
 
 def conjunction_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def family_conjunction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's conjunctions, solar activity and asteroid approaches side by side."""
     positions, flux_series = read_positions(spark, data_dir), read_input(spark, data_dir, "xray_readings")
-    listed = asteroids.listings(asteroids.parse(spread(read_input(spark, data_dir, "neo_files"))))
+    listed = asteroids.listings(asteroids.parse(spread(read_downloads(spark, data_dir, "neo_files"))))
     return history.situation_report(counted_conjunctions(positions), nights_of(positions), flux_series, listed)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitscreen.jobs import models
-from orbitscreen.operators import collision_model, drag, regimes, scoring, weather
+from orbitscreen.operators import avoidance, collision_model, drag, regimes, scoring, weather
 from orbitscreen.operators.screening import meetings
 from orbitscreen.runtime import materialize, scratch_path
 from orbitscreen.sources import tables
@@ -43,6 +43,13 @@ def collision_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.COLLISION_SCORES)
 
 
+def scored_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every critical pair's manoeuvre recommendation, with the model's collision probability beside it."""
+    positions = read_positions(spark, data_dir)
+    model = collision_model.fit(materialize(_examples(spark, data_dir)))
+    return collision_model.with_pair_pc(avoidance.recommendations(avoidance.full_advice(positions)), positions, model)
+
+
 def collision_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's ranking of each quarter when trained only on its past, against ranking by distance."""
     return collision_model.backtest(_examples(spark, data_dir))

@@ -22,6 +22,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site costs several JVM round trips for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,7 +1,7 @@
-"""Readers for downloads as they lie in a landing folder, one row per file.
+"""Readers for downloads, one row per file.
 
-They return the columns of the ``tle_files``, ``neo_files`` and ``flux_files`` input tables, so every
-job takes either. The folder is laid out as::
+A data folder holds each feed either archived in its input table (``tle_files``, ``neo_files`` or
+``flux_files``) or as the landed files themselves, laid out as::
 
     catalog/run_date=2026-01-11/source=active/<file>
     asteroids/fetched_date=2026-01-11/<file>
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitscreen.sources.files import FileSystem
-from orbitscreen.sources.inputs import INPUT_SCHEMAS
+from orbitscreen.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 from orbitscreen.sources.tables import BRONZE_SATELLITES
 from orbitscreen.sources.warehouse import no_rows
 
@@ -32,19 +32,24 @@ FEED_LAYOUTS = {
 }
 
 
-def read_landed_files(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """All landed files of one feed; no rows if the feed has never delivered."""
+def read_downloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One feed's downloads, from its table or else its landed files; no rows if it has never delivered."""
+    files = FileSystem(spark, data_dir)
+    if files.exists(input_path(data_dir, name)):
+        return read_input(spark, data_dir, name)
     subfolder, folder_columns = FEED_LAYOUTS[name]
-    folder = f"{landing}/{subfolder}"
-    if not FileSystem(spark, folder).exists(folder):
-        return no_rows(spark, INPUT_SCHEMAS[name])
-    return _as_downloads(spark.read.schema(f"value STRING, {folder_columns}").text(folder, wholetext=True), name)
+    folder = f"{data_dir}/{subfolder}"
+    if files.exists(folder):
+        return _as_downloads(spark.read.schema(f"value STRING, {folder_columns}").text(folder, wholetext=True), name)
+    if not files.exists(data_dir):
+        raise FileNotFoundError(f"There is no data folder {data_dir}")
+    return no_rows(spark, INPUT_SCHEMAS[name])
 
 
-def stream_landed_files(spark: SparkSession, landing: str, name: str, **options: str) -> DataFrame:
-    """The same files as a stream, each once. ``options`` go to Spark's file source."""
+def stream_landed_files(spark: SparkSession, landing: str, name: str) -> DataFrame:
+    """One feed's landed files as a stream, each once."""
     subfolder, folder_columns = FEED_LAYOUTS[name]
-    reader = spark.readStream.schema(f"value STRING, {folder_columns}").options(**options)
+    reader = spark.readStream.schema(f"value STRING, {folder_columns}")
     return _as_downloads(reader.text(f"{landing}/{subfolder}", wholetext=True), name)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.utc import utc_day
@@ -10,6 +10,7 @@ from orbitscreen.jobs import advice, gold, silver
 from orbitscreen.operators import catalog_files, drag
 from orbitscreen.runtime import lookup_table, materialize
 from orbitscreen.sources import tables
+from orbitscreen.sources.landing import stream_landed_files
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 from orbitscreen.streaming.runner import Run
 
@@ -41,6 +42,12 @@ def run_nights_on_arrival(files: DataFrame, warehouse: Warehouse, run: Run) -> N
     run.each_batch(files, handle)
 
 
+def watch_landing(spark: SparkSession, landing: str, root: str, checkpoint: str, every: str | None = None) -> None:
+    """``run_nights_on_arrival`` for the catalogue files of a landing folder."""
+    files = stream_landed_files(spark, landing, "tle_files")
+    run_nights_on_arrival(files, Warehouse(spark, root), Run(checkpoint, every))
+
+
 def flag_orbit_changes(bronze: DataFrame, warehouse: Warehouse, run: Run) -> None:
     """Keep the table of burns and sudden drops. A late element set may withdraw the step that spanned it."""
 

@@ -24,7 +24,7 @@ def track_flare_class(readings: DataFrame, warehouse: Warehouse, run: Run) -> No
         windows = weather.rolling_flare_class(hours)
         warehouse.replace(tables.FLARE_WINDOWS, windows.withColumn("month", F.trunc(utc_day("window_end"), "month")))
 
-    run.each_batch(weather.hourly_peaks(readings), handle, output_mode="complete")
+    run.each_state(weather.hourly_peaks(readings), handle, state_partitions=4)
 
 
 def keep_watchlist(files: DataFrame, warehouse: Warehouse, run: Run) -> None:

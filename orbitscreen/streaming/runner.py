@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orbitscreen.runtime import scratch_path
 from orbitscreen.sources.inputs import INPUT_SCHEMAS, input_path, read_input
@@ -26,10 +27,32 @@ class Run:
     checkpoint: str
     every: str | None = None
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None], output_mode: str = "append") -> None:
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> None:
+        """Pass the new rows of every batch to ``handle``."""
+        self._finish(self._start(stream, handle, "append"))
+
+    def each_state(self, aggregation: DataFrame, handle: Callable[[DataFrame], None], state_partitions: int) -> None:
+        """Pass all rows of a small streaming aggregation to ``handle`` after every batch.
+
+        A stream opens a state store for each shuffle partition that its session has when it starts. On a
+        cluster that would be thousands, so the setting is lowered for that moment.
+        """
+        settings, name = aggregation.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = settings.get(name)
+        settings.set(name, state_partitions)
+        try:
+            query = self._start(aggregation, handle, "complete")
+        finally:
+            settings.set(name, usual)
+        self._finish(query)
+
+    def _start(self, stream: DataFrame, handle: Callable[[DataFrame], None], output_mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch)).trigger(**trigger)
-        query = writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)
+        return writer.start(outputMode=output_mode, checkpointLocation=self.checkpoint)
+
+    @staticmethod
+    def _finish(query: StreamingQuery) -> None:
         try:
             query.awaitTermination()
         finally:

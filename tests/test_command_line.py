@@ -44,7 +44,7 @@ def landing(tmp_path) -> Path:
 def test_a_night_from_landed_files_to_the_dashboard(run, landing, warehouse):
     flux = {"band=short/x.json": '[\n{"flux": 2e-5}\n]', "band=long/x.json": "[{"}
     land(landing / "weather/fetched_date=2025-11-01", flux)
-    (figures,) = run("nightly", "--root", warehouse.root, "--landing", landing)
+    (figures,) = run("nightly", "--root", warehouse.root, "--data", landing)
     assert list(figures.values()) == ["2025-11-01", 2, 1, 1, "M", 2, 0, 2, 0, 0, 2, True]
     pairs = run("show", "conjunctions", "--root", warehouse.root)
     assert [(pair["rank"], pair["target_sat"]) for pair in pairs] == [(1, "ÉTOILE «1»"), (2, "星-2")]
@@ -52,10 +52,15 @@ def test_a_night_from_landed_files_to_the_dashboard(run, landing, warehouse):
 
 
 def test_a_feed_that_never_delivered_counts_as_empty(run, landing, warehouse):
-    (figures,) = run("nightly", "--root", warehouse.root, "--landing", landing, "--dates", NIGHT)
+    (figures,) = run("nightly", "--root", warehouse.root, "--data", landing, "--dates", NIGHT)
     assert (figures["flux_count"], figures["flare_class"], figures["alert_fired"]) == (0, "A", True)
 
 
+def test_a_mistyped_data_folder_is_an_error_rather_than_an_empty_night(run, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("nightly", "--root", warehouse.root, "--data", tmp_path / "missing", "--dates", NIGHT)
+
+
 def test_streamed_files_can_be_backfilled_from_bronze(run, landing, warehouse, tmp_path):
     run("stream", "--root", warehouse.root, "--landing", landing, "--checkpoint", tmp_path / "checkpoint")
     (figures,) = run("backfill", "--root", warehouse.root, "--first", NIGHT)

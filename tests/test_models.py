@@ -10,11 +10,11 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from orbitscreen.plans import models
+from orbitscreen.plans import advice_sql, models
 from tests import brute_force
 from tests.brute_force import area_under_roc, grouped
 from tests.builders import encounter, night, position, read_rows, write_tables
-from tests.compare import assert_same_rows, pair_of, rows_of
+from tests.compare import assert_same_rows, pair_of, rows_of, run_sql
 
 _erf = np.vectorize(math.erf)
 
@@ -75,15 +75,15 @@ def test_the_model_beats_distance_and_the_base_rate_on_held_out_encounters(spark
     assert sorted(row["encounter_id"] for row in found) == sorted(held_out)
 
     tested = [row for row in found if row["confirmed"] in (0, 1)]
-    labels, scores = ([row[name] for row in tested] for name in ("confirmed", "pc"))
+    labels, predictions = ([row[name] for row in tested] for name in ("confirmed", "pc"))
     by_distance = [-encounters[row["encounter_id"]]["miss_km"] for row in tested]
-    assert area_under_roc(scores, labels) > area_under_roc(by_distance, labels)
+    assert area_under_roc(predictions, labels) > area_under_roc(by_distance, labels)
 
     past_labels = [row["confirmed"] for row in encounters.values() if row["run_date"] <= cutoff]
     base_rate = fmean(label for label in past_labels if label in (0, 1))
     model_loss, base_loss = (
         -fmean(math.log(pc if label else 1 - pc) for pc, label in zip(predicted, labels))
-        for predicted in (scores, [base_rate] * len(labels))
+        for predicted in (predictions, [base_rate] * len(labels))
     )
     assert model_loss < 0.8 * base_loss
 
@@ -108,16 +108,29 @@ def test_there_is_no_probability_without_both_labels(spark, tmp_path):
     assert [row["pc"] for row in rows_of(models.collision_model_scoring(spark, folder))] == [None, None]
 
 
-def test_scores_cover_every_conjunction_and_fall_with_the_risk_level(spark, data_dir):
-    found = rows_of(models.collision_model_scoring(spark, data_dir))
+@pytest.fixture(scope="module")
+def scores(spark, data_dir) -> list[dict]:
+    return rows_of(models.collision_model_scoring(spark, data_dir))
+
+
+def test_scores_cover_every_conjunction_and_fall_with_the_risk_level(scores, data_dir):
     pairs = brute_force.ordered_pairs(read_rows(data_dir, "satellite_positions"))
     expected = [(brute_force.pair_key(a, b), km) for a, b, km in pairs]
-    assert sorted((pair_of(row), row["distance_km"]) for row in found) == sorted(expected)
-    levels = grouped(found, lambda row: row["risk_level"])
+    assert sorted((pair_of(row), row["distance_km"]) for row in scores) == sorted(expected)
+    levels = grouped(scores, lambda row: row["risk_level"])
     means = {level: fmean(row["pc"] for row in rows) for level, rows in levels.items()}
     assert 1 > means["CRITICAL"] > means["CAUTION"] > means["SAFE"] > 0
 
 
+def test_a_recommendation_carries_the_highest_score_of_its_critical_conjunctions(spark, scores, data_dir):
+    critical = grouped((row for row in scores if row["risk_level"] == "CRITICAL"), pair_of)
+    expected = [
+        row | {"pc": max(score["pc"] for score in critical[pair_of(row)])}
+        for row in run_sql(advice_sql.RECOMMENDATION_TEXTS, data_dir)
+    ]
+    assert_same_rows(models.scored_recommendations(spark, data_dir), expected)
+
+
 def test_backtest(spark, data_dir):
     labelled = [row for row in distinct_encounters(data_dir).values() if row["confirmed"] in (0, 1)]
     quarters = grouped(labelled, lambda row: date(row["run_date"].year, (row["run_date"].month - 1) // 3 * 3 + 1, 1))
