@@ -29,7 +29,9 @@ def line_groups(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "body"]
     return (
         files.withColumn("lines", lines)
-        .selectExpr(*kept, "lines IS NULL AS failed", f"posexplode_outer({groups}) AS (record_no, three)")
+        .withColumn("failed", F.isnull("body"))
+        # Nothing after this step may mention the body or the lines, or they are copied into every group.
+        .selectExpr(*kept, "failed", f"posexplode_outer({groups}) AS (record_no, three)")
         .selectExpr(*kept, "failed", "record_no", "three.*")
         .withColumn("reason", F.expr(_REJECT_REASON))
     )

@@ -10,10 +10,10 @@ import pytest
 from orbitscreen import runtime
 from orbitscreen.jobs.dashboard import Dashboard
 from orbitscreen.jobs.gold import build_gold
-from orbitscreen.operators import positions
+from orbitscreen.operators import catalog_files, positions
 from orbitscreen.plans import advice, feeds, gold, history, models, screening
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import read_bronze, read_positions
+from orbitscreen.sources.inputs import read_bronze, read_input, read_positions
 from tests.builders import night
 
 
@@ -71,6 +71,13 @@ def test_a_document_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(feeds.flux_feed_union(spark, sample_dir)).count("from_json") == 1
 
 
+def test_a_record_does_not_carry_the_text_of_its_whole_file(spark, sample_dir, plan_of):
+    plan = plan_of(catalog_files.line_groups(read_input(spark, sample_dir, "tle_files")))
+    after_the_split = re.findall(r"^Input .*", plan, re.MULTILINE)[-1]
+    assert "record_no" in after_the_split
+    assert not re.search("lines#|body#", after_the_split)
+
+
 def test_a_panel_reads_the_files_of_one_night_only(spark, warehouse, odd_dir):
     build_gold(warehouse, read_positions(spark, odd_dir), wanted=[tables.CONJUNCTIONS])
     files = Dashboard(warehouse, night(1)).conjunctions().inputFiles()
