@@ -38,26 +38,18 @@ def build_gold(
     ``nights`` are the runs that get a summary and a trend row, by default those that have position rows.
     """
     positions, dates = select_nights(positions, dates)
-    if nights is None:
-        nights = nights_of(positions)
-    summaries = {
-        tables.DISTANCE_DISTRIBUTION: gold.distance_distribution,
-        tables.MOST_DANGEROUS: gold.most_dangerous_satellites,
-        tables.TRENDS: partial(gold.conjunction_trends, nights=nights),
-        tables.RISK_SUMMARY: partial(gold.risk_summary, nights=nights),
-    }
-    summaries = {table: summarize for table, summarize in summaries.items() if table in wanted}
-    outputs = {tables.ORBITAL_DENSITY: gold.orbital_density(positions)} if tables.ORBITAL_DENSITY in wanted else {}
-
     if tables.CONJUNCTIONS in wanted:
         warehouse.replace(tables.CONJUNCTIONS, screening.conjunctions(positions), dates)
+    outputs = {tables.ORBITAL_DENSITY: gold.orbital_density(positions)} if tables.ORBITAL_DENSITY in wanted else {}
+
+    summaries = [table for table in wanted if table not in (tables.CONJUNCTIONS, tables.ORBITAL_DENSITY)]
     if summaries:
         if tables.CONJUNCTIONS in wanted:
             facts = warehouse.read(tables.CONJUNCTIONS, dates)
         else:
             facts = screening.counted_conjunctions(positions)
             facts = materialize(facts) if len(summaries) > 1 else facts
-        outputs |= {table: summarize(facts) for table, summarize in summaries.items()}
+        outputs |= _summarize(facts, nights_of(positions) if nights is None else nights, summaries)
     warehouse.replace_all(outputs, dates)
 
 
@@ -81,3 +73,16 @@ def account(stored: dict[Table, DataFrame]) -> DataFrame:
     )
     rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return rows.groupBy("run_date").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns[1:]))
+
+
+def _summarize(facts: DataFrame, nights: DataFrame, wanted: Sequence[Table]) -> dict[Table, DataFrame]:
+    totals = gold.risk_summary(facts, nights)
+    if tables.RISK_SUMMARY in wanted and tables.TRENDS in wanted:
+        totals = materialize(totals)
+    summaries = {
+        tables.RISK_SUMMARY: lambda: totals,
+        tables.TRENDS: lambda: gold.conjunction_trends(totals),
+        tables.DISTANCE_DISTRIBUTION: lambda: gold.distance_distribution(facts),
+        tables.MOST_DANGEROUS: lambda: gold.most_dangerous_satellites(facts),
+    }
+    return {table: summaries[table]() for table in wanted}

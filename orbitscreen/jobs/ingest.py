@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orbitscreen.jobs.scope import Dates, select_nights
 from orbitscreen.operators import asteroids, catalog_files, weather
+from orbitscreen.operators.nights import listed_nights
 from orbitscreen.runtime import cached, materialize, run_together, spread
 from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Warehouse, partition_values
@@ -45,10 +46,11 @@ def ingest_asteroids(warehouse: Warehouse, files: DataFrame, dates: Dates | None
 def ingest_weather(warehouse: Warehouse, files: DataFrame, dates: Dates | None = None) -> None:
     """Write both feeds' readings to bronze, and beside them each date's peak, class and failed or missing feeds."""
     files, dates = select_nights(files, dates, "fetched_date")
+    fetch_dates = listed_nights(warehouse.spark, dates, "fetched_date")
     with cached(weather.parse(spread(files)).drop("bad_body")) as documents:
         outputs = {
             tables.BRONZE_WEATHER: weather.readings(documents),
-            tables.BRONZE_WEATHER_DAYS: weather.daily_summary(documents),
+            tables.BRONZE_WEATHER_DAYS: weather.daily_summary(documents, fetch_dates),
         }
         warehouse.replace_all(outputs, dates)
 

@@ -45,9 +45,9 @@ def risk_summary(facts: DataFrame, nights: DataFrame) -> DataFrame:
     )
 
 
-def conjunction_trends(facts: DataFrame, nights: DataFrame) -> DataFrame:
-    counts = level_counts(facts, nights)
-    return counts.selectExpr("run_date", "conjunction_count", *LEVEL_COUNTS, "round(least_km, 4) AS closest_km")
+def conjunction_trends(summary: DataFrame) -> DataFrame:
+    """The rows of the trend history, from those of ``risk_summary``."""
+    return summary.withColumnRenamed("total_conjunctions", "conjunction_count").drop("avg_distance_km")
 
 
 def risk_by_level(facts: DataFrame) -> DataFrame:

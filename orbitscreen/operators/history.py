@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.geometry import altitude, has_position
+from orbitscreen.functions.geometry import XYZ, altitude, has_position
 from orbitscreen.functions.scales import (
     ALTITUDE_BANDS,
     CRITICAL_KM,
@@ -82,23 +82,25 @@ def congestion(positions: DataFrame) -> DataFrame:
 
 def shell_risk_rates(positions: DataFrame) -> DataFrame:
     """Per altitude and inclination band, the share of position rows that have close company."""
-    # Equal rows are folded beforehand, so that each target below is one row with a known number of repeats.
-    located = positions.where(has_position())
-    distinct = located.groupBy("run_date", "satellite_number", "x_km", "y_km", "z_km", "inclination").count()
-    pairs = both_ways(close_pairs(distinct, SCREENING_RADIUS_KM, ["inclination", "count"]))
-    targets = pairs.groupBy("run_date", "target")
-    targets = targets.agg(F.expr("sum(threat.count) AS threats"), F.expr("min(distance_km) AS km"))
-    rows = targets.select("target.*", "threats", "km").unionByName(located, allowMissingColumns=True)
-
-    bands = rows.withColumn("altitude_km", altitude()).groupBy(
+    row = ["satellite_number", *XYZ, "inclination"]
+    listed = positions.where(has_position()).selectExpr("run_date", *row, "1 AS listed")
+    threatened = both_ways(close_pairs(positions, SCREENING_RADIUS_KM, ["inclination"]))
+    threatened = threatened.select("run_date", "target.*", "copies", "distance_km")
+    # Each distinct row meets its repeats and its conjunctions in one aggregation.
+    distinct = listed.unionByName(threatened, allowMissingColumns=True).groupBy("run_date", *row)
+    distinct = distinct.agg(
+        F.expr("sum(listed) AS repeats"), F.expr("sum(copies) AS conjunctions"), F.expr("min(distance_km) AS km")
+    )
+
+    bands = distinct.withColumn("altitude_km", altitude()).groupBy(
         ALTITUDE_BANDS.label("altitude_km").alias("altitude_band"),
         INCLINATION_BANDS.label("inclination").alias("inclination_band"),
     )
     rates = bands.agg(
-        F.expr("count_if(threats IS NULL) AS position_rows"),
-        F.expr("coalesce(sum(count), 0) AS rows_at_risk"),
-        F.expr(f"sum(if(km < {CRITICAL_KM}, count, 0)) AS rows_critical"),
-        F.expr("coalesce(sum(count * threats), 0) AS conjunction_count"),
+        F.expr("sum(repeats) AS position_rows"),
+        F.expr("sum(if(km IS NULL, 0, repeats)) AS rows_at_risk"),
+        F.expr(f"sum(if(km < {CRITICAL_KM}, repeats, 0)) AS rows_critical"),
+        F.expr("coalesce(sum(conjunctions), 0) AS conjunction_count"),
     )
     return rates.selectExpr("*", "rows_at_risk / position_rows AS risk_rate")
 

@@ -45,8 +45,8 @@ def nearest_neighbours(positions: DataFrame) -> DataFrame:
 
     found = _candidates(seekers.where("bound_km IS NOT NULL"), points)
     alone = seekers.where("bound_km IS NULL").select(_OBJECT)
-    nearest = top_per_group(found.unionByName(alone, True), _OBJECT, ["distance_km", "neighbour_number"], 1)
-    return nearest.drop("rank")
+    everyone = found.unionByName(alone, allowMissingColumns=True)
+    return top_per_group(everyone, _OBJECT, ["distance_km", "neighbour_number"], 1).drop("rank")
 
 
 def _z_order() -> Column:

@@ -20,8 +20,9 @@ from orbitscreen.operators.proximity import both_ways
 from orbitscreen.operators.screening import PAIR
 from orbitscreen.runtime import lookup_table, materialize, task_count
 
-# The links that one task holds in memory.
+# The most links that one task holds in memory, and the fewest that are worth a task of their own.
 BLOCK_LINKS = 250_000
+SMALL_BLOCK_LINKS = 25_000
 
 _UNREACHED = 2**31 - 1
 _ENDS = ("target_number", "threat_number")
@@ -55,7 +56,8 @@ def _least_linked_numbers(links: DataFrame) -> DataFrame:
 
 
 def _roots_in_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for run_date, links in _nights_in_block(batches):
+    """Hang the greater root of every link under the lesser, until both ends of each link agree."""
+    for run_date, links in _whole_block(batches).groupby("run_date"):
         (one, other), numbers = _as_indices(links.target_number, links.threat_number)
         root = np.arange(len(numbers))
         while (root[one] != root[other]).any():
@@ -134,7 +136,9 @@ def _chains_in_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _in_blocks(links: DataFrame, link_count: int) -> DataFrame:
     """Equal ranges of nights and numbers, which split a huge night or a hub as readily as anything else."""
-    return links.repartitionByRange(max(1, math.ceil(link_count / BLOCK_LINKS)), *PAIR)
+    to_fit = math.ceil(link_count / BLOCK_LINKS)
+    to_use_cores = min(link_count // SMALL_BLOCK_LINKS + 1, links.sparkSession.sparkContext.defaultParallelism)
+    return links.repartitionByRange(max(to_fit, to_use_cores), *PAIR)
 
 
 def _whole_block(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -142,10 +146,6 @@ def _whole_block(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=PAIR)
 
 
-def _nights_in_block(batches: Iterator[pd.DataFrame]):
-    return _whole_block(batches).groupby("run_date")
-
-
 def _as_indices(*columns: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The columns' numbers as positions in one sorted list, and that list."""
     indices, numbers = pd.factorize(np.concatenate(columns), sort=True)

@@ -45,11 +45,12 @@ def readings(documents: DataFrame) -> DataFrame:
     )
 
 
-def daily_summary(documents: DataFrame) -> DataFrame:
-    """Per fetch date: readings, peak and flare class, failed files, and the feeds with no usable file."""
+def daily_summary(documents: DataFrame, fetch_dates: DataFrame) -> DataFrame:
+    """Per fetch date, even without files: readings, peak and class, failed files, and feeds with no usable file."""
     peak = F.array_max(F.transform("readings.flux", lambda flux: _signal(flux)))
-    days = documents.groupBy("fetched_date").agg(
-        F.expr("sum(entries) AS record_count"),
+    days = documents.unionByName(fetch_dates, allowMissingColumns=True).groupBy("fetched_date")
+    days = days.agg(
+        F.expr("coalesce(sum(entries), 0) AS record_count"),
         F.max(peak).alias("peak_flux"),
         F.expr("count_if(status != 'ok') AS failed_files"),
         *(F.expr(f"bool_or(band = '{feed}' AND status = 'ok') AS has_{feed}") for feed in (PRIMARY, SECONDARY)),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitscreen.jobs import advice
 from orbitscreen.jobs.scope import on_time_then_late
-from orbitscreen.operators import avoidance
+from orbitscreen.operators import alerts, avoidance
 from orbitscreen.operators.nights import nights_of, on_nights
 from orbitscreen.operators.screening import counted_conjunctions
 from orbitscreen.runtime import materialize
@@ -71,5 +71,6 @@ def pair_separations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_risks(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, positions = Warehouse.scratch(spark), read_positions(spark, data_dir)
-    advice.record_risks(warehouse, materialize(counted_conjunctions(positions)), partition_values(positions))
+    facts = materialize(alerts.condensed(counted_conjunctions(positions)))
+    advice.record_risks(warehouse, facts, partition_values(positions))
     return warehouse

@@ -75,6 +75,8 @@ def partition_values(rows: DataFrame, column: str = "run_date") -> list[Partitio
 
 
 class Warehouse:
+    """The tables under one storage root, on any file system that Spark can write to."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")

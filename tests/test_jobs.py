@@ -88,6 +88,7 @@ def test_ingestion_accounts_for_records_and_failures(finished):
     assert figures(tables.CATALOG_REPORT, night(2)) == (0, 0)
     assert figures(tables.ASTEROID_REPORT, NIGHT) == (finished.read(tables.BRONZE_ASTEROIDS, [NIGHT]).count(), 0)
     assert figures(tables.BRONZE_WEATHER_DAYS, night(1)) == (2, 1e-4, "X", 6, ["long"])
+    assert figures(tables.BRONZE_WEATHER_DAYS, NIGHT) == (0, 0, "A", 0, ["short", "long"])
 
 
 def test_the_dashboard_passes_over_newer_quiet_nights_unless_asked_for_one(finished):

@@ -24,7 +24,7 @@ def distinct_encounters(data_dir: str) -> dict[int, dict]:
 
 
 def pc_by_strips(row: dict, strips: int) -> float | None:
-    """The integral taken the other way round: error functions along the miss, and thin strips across it."""
+    """The integral taken in the other order: error functions along the miss, and thin strips across it."""
     miss, sigma_x, sigma_y, metres = (row[name] for name in ("miss_km", "sigma_x_km", "sigma_y_km", "hard_body_m"))
     if not math.isfinite(miss) or not all(0 < (value or 0) < math.inf for value in (sigma_x, sigma_y, metres)):
         return None
