@@ -64,9 +64,7 @@ def least_distances(name: str, burn: dict, shares: list[float]) -> np.ndarray:
     shift = np.einsum("tij,stj->sti", own_axes(places[0], speeds[0]), places[1:] - places[0])
     shift = np.einsum("tij,sti->stj", own_axes(unburnt, brute_force.path(target, seconds + 1) - unburnt), shift)
     gaps = (brute_force.path(threat, seconds) - unburnt - shift)[:, seconds >= 6 * 3600]
-    start, move = gaps[:, :-1], np.diff(gaps, axis=1)
-    nearest = np.clip(-(start * move).sum(-1) / (move * move).sum(-1), 0, 1)
-    return np.linalg.norm(start + nearest[..., None] * move, axis=-1).min(axis=1)
+    return brute_force.chord_distances(gaps).min(axis=1)
 
 
 def own_axes(places: np.ndarray, speeds: np.ndarray) -> np.ndarray:

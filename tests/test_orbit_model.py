@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import math
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.orbit import track
+from orbitscreen.functions.orbit import close_passes, track
 from orbitscreen.operators import elements, positions
 from tests import brute_force, odd_tables
 from tests.builders import element_lines, frame, instant, record
@@ -53,3 +54,23 @@ def test_a_snapshot_can_be_taken_at_any_instant(spark):
     row = record(element_lines("1"))
     (found,) = rows_of(positions.snapshot(frame(spark, "bronze_satellites", [row]), F.lit(instant(minutes=90))))
     assert np.allclose(brute_force.xyz(found), brute_force.path(row, [5400])[0], rtol=0, atol=1e-6)
+
+
+def random_orbit(random: Random, number: str) -> dict:
+    motion, eccentricity = random.choice([(15.2, 1500), (15.3, 200000), (16.2, 900), (2.006, 7400000), (6.0, 4600000)])
+    angles = {name: random.uniform(0, 360) for name in ("node", "perigee", "anomaly")}
+    shape = {"inclination": random.uniform(0, 110), "eccentricity": eccentricity, "motion": motion}
+    return record(element_lines(number, drag=random.choice([" 10000-3", " 20000-2"]), **shape, **angles))
+
+
+def test_the_closest_pass_is_found_at_any_speed_and_up_to_re_entry(spark):
+    random = Random(7)
+    pairs = [(random_orbit(random, str(n)), random_orbit(random, str(n))) for n in range(40)]
+    targets, threats = (elements.with_elements(frame(spark, "bronze_satellites", list(ends))) for ends in zip(*pairs))
+    passes = close_passes("target.elements", "threat.elements", F.lit(instant()), 72 * 3600)
+    joined = targets.alias("target").join(threats.alias("threat"), "satellite_number")
+
+    seconds = np.arange(0, 72 * 3600 + 1, 4)
+    for number, (miss_km, _) in joined.select("satellite_number", F.array_min(passes)).collect():
+        target, threat = (brute_force.path(end, seconds) for end in pairs[int(number)])
+        assert miss_km <= np.nanmin(brute_force.chord_distances(threat - target)) + 0.04
