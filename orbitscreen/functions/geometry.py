@@ -19,6 +19,7 @@ LUNAR_DISTANCE_KM = 384400
 
 
 def has_position() -> Column:
+    """True for rows whose three coordinates are finite."""
     return is_finite(*XYZ)
 
 
@@ -38,6 +39,7 @@ def norm(point: str | None = None) -> Column:
 
 
 def altitude(point: str | None = None) -> Column:
+    """Height in km above a spherical Earth; ``point`` is as for ``norm``."""
     return norm(point) - EARTH_RADIUS_KM
 
 

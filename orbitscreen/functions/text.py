@@ -38,6 +38,7 @@ def ascii_upper(text: Column) -> Column:
 
 
 def is_debris(name: Column | str) -> Column:
+    """True for the names of fragments and rocket bodies, in any ASCII case."""
     return ascii_upper(F.right(name, F.lit(4))).isin(*DEBRIS_SUFFIXES)
 
 

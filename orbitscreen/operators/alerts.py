@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.scales import CRITICAL_KM
 from orbitscreen.operators.gold import LEVEL_COUNTS, level_counts
 from orbitscreen.operators.ordering import copies, top_per_group
-from orbitscreen.operators.screening import NEAREST_FIRST, critical
+from orbitscreen.operators.screening import IS_CRITICAL, NEAREST_FIRST, critical
 
 # Stands in for the distance of a night without a critical pair.
 NO_DISTANCE_KM = 999.0
@@ -40,8 +39,7 @@ def risk_records(facts: DataFrame, nights: DataFrame, listed: int = ALERT_PAIRS)
 
 def condensed(facts: DataFrame) -> DataFrame:
     """All that ``risk_records`` needs: the critical facts, and one row per night for each other level."""
-    is_critical = F.col("distance_km") < CRITICAL_KM
-    details = (F.when(is_critical, F.col(name)).alias(name) for name in NEAREST_FIRST)
+    details = (F.when(F.expr(IS_CRITICAL), F.col(name)).alias(name) for name in NEAREST_FIRST)
     return facts.groupBy("run_date", "risk_level", *details).agg(F.sum(copies(facts)).alias("copies"))
 
 

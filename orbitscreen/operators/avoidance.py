@@ -117,6 +117,7 @@ def full_advice(positions: DataFrame) -> DataFrame:
 
 
 def recommendations(advised: DataFrame) -> DataFrame:
+    """Each pair's advice as the sentence that operators read, with the hour to move and the predicted miss."""
     return advised.withColumn("recommendation", _sentence()).selectExpr(
         *PAIR, "target_sat", "threat_sat", "recommendation", "best_hour AS maneuver_hour", "min_dist AS closest_km"
     )

@@ -44,6 +44,7 @@ def records(groups: DataFrame) -> DataFrame:
 
 
 def rejects(groups: DataFrame) -> DataFrame:
+    """The groups that are no record, with their lines, so that every line of a file is accounted for."""
     return groups.where("reason IS NOT NULL AND record_no IS NOT NULL").selectExpr(
         "file_id",
         "record_no",

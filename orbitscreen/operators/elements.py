@@ -35,6 +35,7 @@ def with_elements(rows: DataFrame) -> DataFrame:
 
 
 def typed_elements(bronze: DataFrame) -> DataFrame:
+    """Every row's elements as columns, and their age at the midnight of its night."""
     typed = with_elements(bronze).select("run_date", "satellite_number", "elements.*")
     return typed.withColumn("minutes_since_epoch", elapsed("epoch", midnight("run_date"), MINUTE_SECONDS))
 

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from orbitscreen.functions.geometry import altitude, has_position
 from orbitscreen.functions.numeric import floor_to
-from orbitscreen.functions.scales import ALTITUDE_BANDS, CRITICAL_KM, DISTANCE_BUCKETS, RISK_LEVELS, SHELL_KM, Scale
+from orbitscreen.functions.scales import ALTITUDE_BANDS, DISTANCE_BUCKETS, RISK_LEVELS, SHELL_KM, Scale
 from orbitscreen.operators.nights import every_night
 from orbitscreen.operators.ordering import copies, top_per_group
+from orbitscreen.operators.screening import IS_CRITICAL
 from orbitscreen.runtime import materialize
 
 LEVEL_COUNTS = [f"{level.lower()}_count" for level in RISK_LEVELS.labels]
@@ -36,6 +37,7 @@ def level_counts(facts: DataFrame, nights: DataFrame) -> DataFrame:
 
 
 def risk_summary(facts: DataFrame, nights: DataFrame) -> DataFrame:
+    """The status figures of each night, with distances to a tenth of a metre."""
     return level_counts(facts, nights).selectExpr(
         "run_date",
         "conjunction_count AS total_conjunctions",
@@ -59,6 +61,7 @@ def risk_by_level(facts: DataFrame) -> DataFrame:
 
 
 def distance_distribution(facts: DataFrame, buckets: Scale = DISTANCE_BUCKETS) -> DataFrame:
+    """Conjunctions per night and occupied bucket of miss distance."""
     histogram = facts.groupBy("run_date", buckets.label("distance_km").alias("distance_bucket"), "risk_level")
     histogram = histogram.agg(F.sum(copies(facts)).alias("pair_count"))
     return histogram.select("run_date", "distance_bucket", "pair_count", "risk_level")
@@ -71,7 +74,7 @@ def most_dangerous_satellites(facts: DataFrame, length: int = DANGEROUS_LIST_LEN
     names = facts.groupBy("run_date", "target_number", "target_sat").agg(
         F.sum(weight).alias("conjunctions"),
         F.min("distance_km").alias("km"),
-        F.sum(F.when(F.col("distance_km") < CRITICAL_KM, weight).otherwise(0)).alias("critical"),
+        F.sum(F.when(F.expr(IS_CRITICAL), weight).otherwise(0)).alias("critical"),
     )
     objects = names.groupBy("run_date", F.expr("target_number AS satellite_number")).agg(
         F.expr("min(target_sat) AS satellite"),

@@ -58,6 +58,7 @@ def rollup(points: DataFrame) -> DataFrame:
 
 
 def failures(points: DataFrame) -> DataFrame:
+    """The usable points that report at least some error."""
     return usable_points(points).where(F.col("metric").isin(*FAILURE_METRICS) & (F.col("value") > 0))
 
 

@@ -11,10 +11,12 @@ from pyspark.sql.window import WindowSpec
 
 
 def nights_of(rows: DataFrame, column: str = "run_date") -> DataFrame:
+    """The nights on which the rows lie."""
     return rows.select(column).distinct()
 
 
 def listed_nights(spark: SparkSession, dates: Iterable[date], column: str = "run_date") -> DataFrame:
+    """The given dates as a table."""
     return spark.range(0, 1, 1, 1).selectExpr(f"explode(CAST(array({_literals(dates)}) AS ARRAY<DATE>)) AS {column}")
 
 

@@ -34,6 +34,7 @@ def snapshot(bronze: DataFrame, instant: Column | None = None) -> DataFrame:
 
 
 def clean(positions: DataFrame) -> DataFrame:
+    """The rows that have a position."""
     return positions.where(has_position())
 
 
@@ -44,6 +45,7 @@ def quarantined(positions: DataFrame) -> DataFrame:
 
 
 def quarantine_rate(positions: DataFrame) -> DataFrame:
+    """Per night: all rows, the clean and the quarantined ones, and the share of the latter."""
     nightly = positions.groupBy("run_date")
     counts = nightly.agg(F.expr("count(*) AS total_rows"), F.count_if(has_position()).alias("clean_rows"))
     return counts.selectExpr(

@@ -19,18 +19,22 @@ def closest_pairs(facts: DataFrame, length: int = 20, radius_km: float = SCREENI
 
 
 def crowded_bands(density: DataFrame) -> DataFrame:
+    """The altitude bands, most crowded first."""
     return _ranked(density, [F.desc("satellite_count"), "altitude_band"])
 
 
 def fullest_buckets(distribution: DataFrame) -> DataFrame:
+    """The buckets of miss distance, fullest first."""
     return _ranked(distribution, [F.desc("pair_count"), "distance_bucket"])
 
 
 def most_critical_objects(dangerous: DataFrame, length: int = 10) -> DataFrame:
+    """Of the objects with the most conjunctions, those with the most critical ones."""
     return _ranked(dangerous.drop("rank"), [F.desc("critical_events"), "satellite_number"], length)
 
 
 def most_urgent_advice(recommendations: DataFrame, length: int = 10) -> DataFrame:
+    """The recommendations with the least predicted separation."""
     predicted_miss = F.coalesce("closest_km", F.lit(NO_DISTANCE_KM))
     return _ranked(recommendations, [predicted_miss, "target_number", "threat_number"], length)
 

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.scales import CRITICAL_KM, RISK_LEVELS, SCREENING_RADIUS_KM
+from orbitscreen.functions.scales import CRITICAL_KM, RISK_LEVELS, SCREENING_RADIUS_KM, Scale
 from orbitscreen.functions.text import is_debris
 from orbitscreen.operators.proximity import both_ways, close_pairs, pairs_between
 
 PAIR = ["run_date", "target_number", "threat_number"]
+IS_CRITICAL = "risk_level = 'CRITICAL'"
 
 # Nearest first. Mirrored pairs always tie, so numbers and names decide.
 NEAREST_FIRST = ("distance_km", "target_number", "threat_number", "target_sat", "threat_sat")
@@ -25,15 +26,21 @@ NEAREST_FIRST = ("distance_km", "target_number", "threat_number", "target_sat",
 SWEEP_RADII_KM = (1, 5, 10, 30, 50, 100)
 
 
-def conjunctions(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
-    return as_facts(both_ways(close_pairs(positions, radius_km, ["satellite_name"], itemize=True)))
+def conjunctions(
+    positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM, levels: Scale = RISK_LEVELS
+) -> DataFrame:
+    """One row per ordered pair of position rows: both names and numbers, the distance and its risk level."""
+    return as_facts(both_ways(close_pairs(positions, radius_km, ["satellite_name"], itemize=True)), levels)
 
 
-def counted_conjunctions(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
-    return as_facts(both_ways(close_pairs(positions, radius_km, ["satellite_name"])))
+def counted_conjunctions(
+    positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM, levels: Scale = RISK_LEVELS
+) -> DataFrame:
+    """The same columns and ``copies``, the number of conjunctions that a row stands for."""
+    return as_facts(both_ways(close_pairs(positions, radius_km, ["satellite_name"])), levels)
 
 
-def as_facts(pairs: DataFrame) -> DataFrame:
+def as_facts(pairs: DataFrame, levels: Scale = RISK_LEVELS) -> DataFrame:
     """Pairs with ``target`` and ``threat`` structs in the columns of the fact table."""
     flat = pairs.selectExpr(
         "run_date",
@@ -43,10 +50,11 @@ def as_facts(pairs: DataFrame) -> DataFrame:
         "threat.satellite_number AS threat_number",
         "* EXCEPT (run_date, target, threat)",
     )
-    return flat.withColumn("risk_level", RISK_LEVELS.label("distance_km"))
+    return flat.withColumn("risk_level", levels.label("distance_km"))
 
 
 def with_numbers(pairs: DataFrame) -> DataFrame:
+    """Add the numbers of ``target`` and ``threat`` as columns of their own."""
     return pairs.selectExpr("*", "target.satellite_number AS target_number", "threat.satellite_number AS threat_number")
 
 
@@ -57,8 +65,8 @@ def meetings(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> Da
     return nearest.withColumn("risk_level", RISK_LEVELS.label("distance_km"))
 
 
-def critical(pairs: DataFrame) -> DataFrame:
-    return pairs.where(f"distance_km < {CRITICAL_KM}")
+def critical(facts: DataFrame) -> DataFrame:
+    return facts.where(IS_CRITICAL)
 
 
 def debris_threats(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:

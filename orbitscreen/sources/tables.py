@@ -64,7 +64,7 @@ BRONZE_WEATHER_DAYS = Table(
 )
 
 SILVER_POSITIONS = Table(
-    "silver/positions",
+    "silver/satellites_xyz",
     f"""run_date DATE, {_OBJECT}, classification STRING, inclination DOUBLE, eccentricity DOUBLE,
     mean_motion DOUBLE, {_POINT}""",
 )
@@ -92,7 +92,7 @@ RADAR_OBSERVATIONS = Table(
 )
 
 CONJUNCTIONS = Table(
-    "gold/conjunctions",
+    "gold/fact_collision_risks",
     """run_date DATE, target_sat STRING, threat_sat STRING, target_number STRING, threat_number STRING,
     distance_km DOUBLE, risk_level STRING""",
     order=("distance_km",),

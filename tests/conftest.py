@@ -18,6 +18,8 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk, listing a few dozen folders is quicker than a Spark job that does it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

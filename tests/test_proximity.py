@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orbitscreen import runtime
+from orbitscreen.functions.scales import RISK_LEVELS
 from orbitscreen.operators import grid, neighbours, proximity, screening
 from orbitscreen.plans import advice, advice_sql, gold, gold_sql, history, history_sql, screening_sql
 from tests import brute_force
@@ -115,6 +117,13 @@ def test_the_copies_of_one_pair_are_written_by_several_tasks(spark):
     assert max(sizes) < 400_000
 
 
+def test_the_radius_and_the_risk_levels_can_be_chosen(spark):
+    rows = [position(str(x), 7000.0 + x) for x in (0, 1, 6, 75)]
+    levels = replace(RISK_LEVELS, edges=(2, 6))
+    facts = screening.conjunctions(frame(spark, "satellite_positions", rows), 70, levels).collect()
+    assert {row.distance_km: row.risk_level for row in facts} == {1: "CRITICAL", 5: "CAUTION", 6: "SAFE", 69: "SAFE"}
+
+
 def test_the_radius_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive"):
         proximity.close_pairs(frame(spark, "satellite_positions", []), 0)

@@ -99,6 +99,26 @@ def test_a_late_element_set_withdraws_the_change_that_spanned_it(deliver, wareho
     assert warehouse.read(tables.ORBIT_CHANGES).isEmpty()
 
 
+def test_a_polling_run_picks_up_files_that_land_while_it_runs(spark, tmp_path):
+    landing, seen = tmp_path / "landing", []
+    landing.mkdir()
+
+    def land(point_id: int) -> None:
+        pq.write_table(arrow_table("run_metrics", [point(point_id, 0, "errors")]), landing / f"{point_id}.parquet")
+
+    def handle(batch) -> None:
+        seen.extend(row.point_id for row in batch.collect())
+        if len(seen) == 2:
+            raise RuntimeError("seen enough")
+        land(2)
+
+    land(1)
+    run = Run(str(tmp_path / "checkpoint"), every="100 milliseconds")
+    with pytest.raises(Exception, match="seen enough"):
+        run.each_batch(stream_input(spark, str(landing), "run_metrics"), handle)
+    assert seen == [1, 2]
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path: Path, files):
     folder = tmp_path / "run_metrics.parquet"
