@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 from functools import partial, reduce
 
@@ -15,10 +16,11 @@ from orbitscreen.functions.scales import ALTITUDE_BANDS, CRITICAL_KM
 from orbitscreen.operators.ordering import magnitude_slice, with_total_before
 from orbitscreen.operators.scoring import FEATURES, pair_features, with_features
 from orbitscreen.operators.screening import PAIR
-from orbitscreen.runtime import materialize, run_together
+from orbitscreen.runtime import materialize, run_together, task_count
 from orbitscreen.sources.warehouse import no_rows
 
 HELD_OUT_DAYS = 90
+EXAMPLES_PER_TASK = 5_000
 
 # A few shallow trees: there are five features, and every level of every tree is a pass over the data.
 TREES = {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20, "maxBins": 32, "seed": 1}
@@ -40,7 +42,8 @@ def encounter_features(encounters: DataFrame) -> DataFrame:
 def fit(examples: DataFrame) -> GBTClassificationModel | None:
     """Learn from the labelled examples; None unless they have both labels. ``examples`` is read twice."""
     labelled = examples.where(_IS_LABELLED)
-    return _fit(labelled) if labelled.selectExpr("min(confirmed) < max(confirmed)").first()[0] else None
+    row_count, has_both_labels = labelled.selectExpr("count(*)", "min(confirmed) < max(confirmed)").first()
+    return _fit(labelled, row_count) if has_both_labels else None
 
 
 def with_pc(rows: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
@@ -71,7 +74,7 @@ def backtest(examples: DataFrame) -> DataFrame:
     quarters = labelled.groupBy("quarter_start").agg(F.count("*"), F.sum("confirmed")).collect()
 
     def scored(quarter: date, train_rows: int) -> DataFrame:
-        model = _fit(labelled.where(F.col("quarter_start") < quarter))
+        model = _fit(labelled.where(F.col("quarter_start") < quarter), train_rows)
         tested = with_pc(labelled.where(F.col("quarter_start") == quarter), model)
         return tested.withColumn("train_rows", F.lit(train_rows).cast("long"))
 
@@ -105,8 +108,13 @@ def area_under_roc(labelled: DataFrame, keys: list[str], place: str) -> DataFram
     )
 
 
-def _fit(labelled: DataFrame) -> GBTClassificationModel:
-    examples = labelled.select(_feature_vector().alias("features"), F.col("confirmed").cast("double").alias("label"))
+def _fit(labelled: DataFrame, row_count: int) -> GBTClassificationModel:
+    # The learner draws its candidate splits by position, so the examples get an order that depends on them alone.
+    tasks = math.ceil(row_count / EXAMPLES_PER_TASK)
+    ordered = labelled.repartition(min(tasks, task_count(labelled.sparkSession)), "encounter_id")
+    examples = ordered.sortWithinPartitions("encounter_id").select(
+        _feature_vector().alias("features"), F.col("confirmed").cast("double").alias("label")
+    )
     return GBTClassifier(**TREES).fit(examples)
 
 

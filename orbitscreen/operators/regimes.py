@@ -18,7 +18,9 @@ SHAPE = ("mean_motion", "inclination", "eccentricity")
 def orbit_regimes(positions: DataFrame, regimes: int = REGIMES) -> DataFrame:
     """Each object's mean elements and its ``regime``, by k-means on the standardised elements."""
     usable = identified(positions).where(is_finite(*SHAPE))
-    objects = materialize(usable.groupBy("satellite_number").agg(*(bounded_mean(name).alias(name) for name in SHAPE)))
+    objects = usable.groupBy("satellite_number").agg(*(bounded_mean(name).alias(name) for name in SHAPE))
+    # The first centres are drawn by position, which should not follow the order of the input.
+    objects = materialize(objects.sortWithinPartitions("satellite_number"))
     spreads = (f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in SHAPE)
     moments = objects.selectExpr(*spreads).first()
     if not any(deviation for _, deviation in moments):

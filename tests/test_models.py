@@ -88,11 +88,13 @@ def test_the_model_beats_distance_and_the_base_rate_on_held_out_encounters(spark
     assert model_loss < 0.8 * base_loss
 
 
-def test_held_out_labels_do_not_reach_the_model(spark, odd_dir, tmp_path):
-    rows = read_rows(odd_dir, "past_encounters")
+@pytest.mark.parametrize("tables", ["odd_dir", "large_dir"])
+def test_neither_held_out_labels_nor_row_order_reach_the_model(spark, request, tables, tmp_path):
+    folder = request.getfixturevalue(tables)
+    rows = read_rows(folder, "past_encounters")[::-1]
     cutoff = max(row["run_date"] for row in rows) - timedelta(90)
     relabelled = [row | {"confirmed": int(row["confirmed"] != 1)} if row["run_date"] > cutoff else row for row in rows]
-    folders = (odd_dir, write_tables(tmp_path, past_encounters=relabelled))
+    folders = (folder, write_tables(tmp_path, past_encounters=relabelled))
     first, second = (rows_of(models.collision_model_training(spark, folder).drop("confirmed")) for folder in folders)
     assert first and all(0 < row["pc"] < 1 for row in first)
     assert_same_rows(first, second)
