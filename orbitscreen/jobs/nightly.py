@@ -14,8 +14,8 @@ from orbitscreen.jobs import advice, gold, ingest, silver
 from orbitscreen.jobs.scope import Dates
 from orbitscreen.operators.avoidance import positions_to_advise
 from orbitscreen.operators.gold import LEVEL_COUNTS
-from orbitscreen.operators.nights import listed_nights
-from orbitscreen.runtime import run_together
+from orbitscreen.operators.nights import listed_nights, on_nights
+from orbitscreen.runtime import materialize, run_together
 from orbitscreen.sources import tables
 from orbitscreen.sources.landing import read_downloads
 from orbitscreen.sources.warehouse import Table, Warehouse, partition_values
@@ -73,14 +73,13 @@ def night_report(warehouse: Warehouse, dates: Dates) -> DataFrame:
 
 def _screen_catalog(warehouse: Warehouse, files: DataFrame, dates: Dates) -> None:
     ingest.ingest_catalog(warehouse, files, dates)
-    silver.transform_positions(warehouse, dates)
-    positions = warehouse.read(tables.SILVER_POSITIONS, dates)
-    gold.publish_gold(warehouse, positions, dates, nights=listed_nights(warehouse.spark, dates))
-    facts = warehouse.read(tables.CONJUNCTIONS, dates)
+    positions = on_nights(silver.publish_positions(warehouse, dates), dates)
+    stored = gold.publish_gold(warehouse, positions, dates, nights=listed_nights(warehouse.spark, dates))
+    facts = on_nights(stored[tables.CONJUNCTIONS], dates)
     run_together(
         warehouse.spark,
         lambda: advice.record_risks(warehouse, facts, dates),
-        lambda: advice.advise(warehouse, positions_to_advise(facts, positions), dates),
+        lambda: advice.advise(warehouse, materialize(positions_to_advise(facts, positions)), dates),
     )
 
 

@@ -21,15 +21,21 @@ def import_bronze(warehouse: Warehouse, archive: DataFrame, dates: Dates | None
 
 
 def transform_positions(warehouse: Warehouse, dates: Dates, bronze: DataFrame | None = None) -> None:
-    """Position the dates' stored bronze records, or the given ones, and publish the snapshot."""
+    """Position the dates' stored bronze records, or the given ones, and store the snapshot."""
     if bronze is None:
         bronze = warehouse.read(tables.BRONZE_SATELLITES, dates)
     with cached(positions.snapshot(bronze)) as snapshot:
-        publish_snapshot(warehouse, snapshot, dates)
+        store_snapshot(warehouse, snapshot, dates)
 
 
-def publish_snapshot(warehouse: Warehouse, snapshot: DataFrame, dates: Dates | None = None) -> None:
-    """Split positions into silver and quarantine, count both, and register silver for queries by name."""
+def publish_positions(warehouse: Warehouse, dates: Dates) -> DataFrame:
+    """``transform_positions``, then register silver for queries by name and return it as stored."""
+    transform_positions(warehouse, dates)
+    return warehouse.register(tables.SILVER_POSITIONS)[tables.SILVER_POSITIONS]
+
+
+def store_snapshot(warehouse: Warehouse, snapshot: DataFrame, dates: Dates | None = None) -> None:
+    """Split positions into silver and quarantine, and count both."""
     snapshot, dates = select_nights(snapshot, dates)
     outputs = {
         tables.SILVER_POSITIONS: positions.clean(snapshot),
@@ -37,7 +43,6 @@ def publish_snapshot(warehouse: Warehouse, snapshot: DataFrame, dates: Dates | N
         tables.POSITION_REPORT: positions.quarantine_rate(snapshot),
     }
     warehouse.replace_all(outputs, dates)
-    warehouse.register(tables.SILVER_POSITIONS)
 
 
 def merge_catalog(warehouse: Warehouse, bronze: DataFrame) -> None:

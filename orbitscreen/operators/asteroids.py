@@ -119,7 +119,7 @@ def newest_approaches(entries: DataFrame) -> DataFrame:
 
 
 def sightings(listed: DataFrame) -> DataFrame:
-    """What the watchlist needs to remember of each approach. Works on a stream as well."""
+    """What the watchlist needs to remember of each approach."""
     approaches = listed.where("id IS NOT NULL").groupBy(APPROACH)
     return approaches.agg(
         F.expr("min(if(is_potentially_hazardous, fetched_date, NULL)) AS first_flagged"),
@@ -141,8 +141,9 @@ def watchlist(sighted: DataFrame) -> DataFrame:
 
 def nightly_summary(listed: DataFrame) -> DataFrame:
     """Per fetch date: distinct asteroids, those flagged in any listing, and the nearest approach."""
-    asteroids = listed.groupBy("fetched_date", "id")
-    asteroids = asteroids.agg(F.expr("bool_or(is_potentially_hazardous) flagged"), F.expr("min(miss_distance_km) km"))
+    asteroids = listed.groupBy("fetched_date", "id").agg(
+        F.expr("bool_or(is_potentially_hazardous) AS flagged"), F.expr("min(miss_distance_km) AS km")
+    )
     return asteroids.groupBy("fetched_date").agg(
         F.expr("count(id) AS asteroid_count"),
         F.expr("count(id) FILTER (WHERE flagged) AS hazardous_count"),

@@ -61,7 +61,7 @@ def nearest_per_night(pairs: DataFrame, per_night: int = PAIRS_PER_NIGHT) -> Dat
 
 
 def nearest_per_pair(pairs: DataFrame) -> DataFrame:
-    """The nearest two rows of each night and pair of numbers."""
+    """One pair per night and pair of numbers: the nearest, if either number has several positions."""
     return top_per_group(with_numbers(pairs.drop("copies")), PAIR, ["distance_km", *_ROW_ORDER], 1).drop("rank")
 
 
@@ -177,5 +177,8 @@ def _steps(pairs: DataFrame) -> DataFrame:
 
 
 def _rounded(value: str, places: int) -> str:
-    """Round halves away from zero in plain arithmetic. ``round`` goes through text, at many times the cost."""
+    """The value at so many places, with halves going away from zero and no negative zero.
+
+    Spark's own function goes through decimal text, at many times the cost of this arithmetic.
+    """
     return f"(signum({value}) * floor(abs({value}) * 1e{places} + 0.5D) / 1e{places} + 0D)"

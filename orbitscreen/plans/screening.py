@@ -16,7 +16,7 @@ from orbitscreen.sources.warehouse import Warehouse
 def quarantine_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's share of rows without a position, after splitting them into silver and quarantine."""
     warehouse = Warehouse.scratch(spark)
-    silver.publish_snapshot(warehouse, read_positions(spark, data_dir))
+    silver.store_snapshot(warehouse, read_positions(spark, data_dir))
     return warehouse.read(tables.POSITION_REPORT)
 
 

@@ -30,8 +30,10 @@ def track_failure_bursts(points: DataFrame, warehouse: Warehouse, run: Run) -> N
 
     def handle(batch: DataFrame) -> None:
         whole_days = _complete_days(warehouse, tables.FAILURE_POINTS, metrics.failures(batch))
-        warehouse.upsert(tables.FAILURE_SLOTS, metrics.failure_slots(whole_days))
-        warehouse.replace(tables.FAILURE_BURSTS, metrics.failure_bursts(warehouse.read(tables.FAILURE_SLOTS)))
+        slots = tables.FAILURE_SLOTS.conform(metrics.failure_slots(whole_days))
+        buckets = partition_values(slots, "bucket")
+        warehouse.upsert(tables.FAILURE_SLOTS, slots, buckets)
+        warehouse.replace(tables.FAILURE_BURSTS, metrics.failure_bursts(warehouse.read(tables.FAILURE_SLOTS, buckets)))
 
     run.each_batch(points, handle)
 

@@ -107,7 +107,7 @@ def test_advice_without_a_distance_sorts_as_999(spark):
 @pytest.mark.parametrize("failed", [None, math.nan, math.inf])
 def test_file_statistics_hide_no_row_from_the_quarantine(spark, warehouse, tmp_path, failed):
     folder = write_tables(tmp_path, satellite_positions=[position("1", 7000.0), position("2", failed)])
-    silver.publish_snapshot(warehouse, read_positions(spark, folder))
+    silver.store_snapshot(warehouse, read_positions(spark, folder))
     assert [row.satellite_number for row in warehouse.read(tables.SILVER_POSITIONS).collect()] == ["1"]
     assert [row.satellite_number for row in warehouse.read(tables.QUARANTINED_POSITIONS).collect()] == ["2"]
 
@@ -120,6 +120,13 @@ def test_every_bronze_record_ends_in_silver_or_in_quarantine(finished):
     assert_same_rows(clean.union(failed), bronze)
 
 
+def test_published_tables_can_be_queried_by_name(spark, warehouse, odd_dir):
+    dates = silver.import_bronze(warehouse, read_bronze(spark, odd_dir), [NIGHT])
+    gold.publish_gold(warehouse, silver.publish_positions(warehouse, dates))
+    for table in (tables.SILVER_POSITIONS, *tables.GOLD_TABLES):
+        assert_same_rows(spark.sql(f"SELECT * FROM {table.name}"), warehouse.read(table))
+
+
 def test_fact_files_list_the_nearest_pairs_first(finished):
     for file in data_files(finished, tables.CONJUNCTIONS):
         distances = pq.ParquetFile(file).read()["distance_km"].to_pylist()
