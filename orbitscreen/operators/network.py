@@ -77,12 +77,7 @@ def cascade_reach(met: DataFrame, debris: DataFrame) -> DataFrame:
 
     For each: the first date on which it is reached, and the fewest ``hops`` and least origin on that date.
     """
-    debris = lookup_table(debris)
-    # Links lead from target to threat. None is needed into debris, where a shorter chain starts anyway.
-    links = both_ways(met.select(PAIR), *_ENDS).join(debris.toDF("threat_number"), "threat_number", "left_anti")
-    no_chain_yet = "struct(0 AS hops, satellite_number AS origin) AS chain"
-    starts = debris.selectExpr("satellite_number AS target_number", no_chain_yet)
-    links = materialize(links.join(starts, "target_number", "left"))
+    links = materialize(_useful_links(met, lookup_table(debris)))
     link_count = links.count()
 
     schema = "run_date DATE, satellite_number STRING, leads_on BOOLEAN, hops INT, origin STRING"
@@ -108,6 +103,21 @@ def cascade_reach(met: DataFrame, debris: DataFrame) -> DataFrame:
     )
 
 
+def _useful_links(met: DataFrame, debris: DataFrame) -> DataFrame:
+    """The links from target to threat that a shortest chain could take. Those from debris have their ``chain``.
+
+    None leads into debris, where a shorter chain starts anyway. And once debris has met an object
+    directly, no chain through other objects can be as short, so their later links into it are left out too.
+    """
+    links = both_ways(met.select(PAIR), *_ENDS).join(debris.toDF("threat_number"), "threat_number", "left_anti")
+    no_hop_yet = "struct(0 AS hops, satellite_number AS origin) AS chain"
+    starts = debris.selectExpr("satellite_number AS target_number", no_hop_yet)
+    links = materialize(links.join(starts, "target_number", "left"))
+    hits = links.where("chain IS NOT NULL").groupBy("threat_number").agg(F.expr("min(run_date) AS hit_on"))
+    links = links.join(lookup_table(hits), "threat_number", "left")
+    return links.where("chain IS NOT NULL OR hit_on IS NULL OR run_date < hit_on").drop("hit_on")
+
+
 def _chains_in_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Extend the known chains along the block's links, night by night. A chain is coded as hops and origin."""
     block = _whole_block(batches)
