@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,41 @@ from pyspark.sql import functions as F
 
 from orbitscreen.jobs.backfill import backfill
 from orbitscreen.jobs.dashboard import PANELS, Dashboard
+from orbitscreen.jobs.models import score_conjunctions, train_model
+from orbitscreen.jobs.monitoring import health, monitored
 from orbitscreen.jobs.nightly import Downloads, run_nights
+from orbitscreen.jobs.radar import OBSERVATION_SCHEMA, ingest_radar
 from orbitscreen.jobs.silver import transform_positions
+from orbitscreen.operators.collision_model import encounter_features
 from orbitscreen.plans.registry import named_queries
-from orbitscreen.runtime import build_session
+from orbitscreen.runtime import build_session, materialize
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import read_bronze
+from orbitscreen.sources.inputs import read_bronze, read_input
 from orbitscreen.sources.warehouse import Warehouse
-from orbitscreen.streaming.catalog import watch_landing
+from orbitscreen.streaming.watch import JOBS, watch_landing
 
 _DATA_HELP = "folder of input tables or landed files"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    report = options.run(SparkSession.getActiveSession() or build_session(), options)
+    spark = SparkSession.getActiveSession() or build_session()
+    with _monitoring(spark, options):
+        report = options.run(spark, options)
     if report is not None:
-        # Reports have a row per night, or are top-k lists.
+        # Reports have a few rows per night, or are top-k lists.
         for (line,) in report.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
             print(line)
 
 
+def _monitoring(spark: SparkSession, options: argparse.Namespace) -> AbstractContextManager[None]:
+    """Commands that write to a warehouse leave their monitoring points in it."""
+    if "root" not in options or options.run in (_show, _health):
+        return nullcontext()
+    component = f"{options.command}-{options.job}" if "job" in options else options.command
+    return monitored(Warehouse(spark, options.root), component)
+
+
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run whole nights from the three feeds to the alert."""
     downloads = Downloads.read(spark, options.data)
@@ -46,15 +61,40 @@ def _positions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rebuild positions, conjunctions and trends for a range of nights."""
+    """Rebuild positions and the gold layer for a range of nights."""
     warehouse = Warehouse(spark, options.root)
     archive = read_bronze(spark, options.data) if options.data else warehouse.read(tables.BRONZE_SATELLITES)
     return backfill(warehouse, archive, options.first, options.last, options.name).orderBy("run_date")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Screen catalogue files as they land."""
-    watch_landing(spark, options.landing, options.root, options.checkpoint, options.every)
+    """Run a streaming job on files as they land."""
+    watch_landing(
+        spark, options.landing, options.root, options.checkpoint, options.every, options.job, options.files_per_batch
+    )
+
+
+def _radar(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Match radar observations to the stored positions, and screen the objects that are new."""
+    warehouse = Warehouse(spark, options.root)
+    observations = spark.read.schema(OBSERVATION_SCHEMA).parquet(options.observations)
+    positions = warehouse.read(tables.SILVER_POSITIONS, options.dates)
+    return ingest_radar(warehouse, observations, positions, options.dates).orderBy("run_date")
+
+
+def _train(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train the collision model on past encounters and save it."""
+    examples = materialize(encounter_features(read_input(spark, options.data, "past_encounters")))
+    if train_model(examples, options.model) is None:
+        raise ValueError("No model was saved: training needs both confirmed and dismissed encounters")
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score the conjunctions of the stored positions with a saved collision model."""
+    warehouse = Warehouse(spark, options.root)
+    score_conjunctions(warehouse, warehouse.read(tables.SILVER_POSITIONS, options.dates), options.model, options.dates)
+    nights = warehouse.read(tables.COLLISION_SCORES, options.dates).groupBy("run_date")
+    return nights.agg(F.expr("count(*) AS scored"), F.expr("max(pc) AS highest_pc")).orderBy("run_date")
 
 
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -63,6 +103,11 @@ def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return panel.orderBy(panel.columns[0])
 
 
+def _health(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Print each command's daily runs, failures and mean duration."""
+    return health(Warehouse(spark, options.root)).orderBy("day", "component")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query and write its result as Parquet."""
     named_queries()[options.name](spark, options.data).write.parquet(options.output)
@@ -70,7 +115,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orbitscreen", description="Screen orbiting objects for close approaches.")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(run, needs_root: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
@@ -92,14 +137,30 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--name", default="backfill", help="a restart with the same name resumes")
 
     stream = command(_stream)
-    stream.add_argument("--landing", required=True, help="folder in which the downloaded files land")
+    stream.add_argument("--job", choices=JOBS, default="nights", help="default: nights")
+    stream.add_argument("--landing", required=True, help="folder in which the files land")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+
+    radar = command(_radar)
+    radar.add_argument("--observations", required=True, help=f"Parquet files with the columns {OBSERVATION_SCHEMA}")
+    radar.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all with an observation")
+
+    train = command(_train, needs_root=False)
+    train.add_argument("--data", required=True, help="folder with a past_encounters table")
+    train.add_argument("--model", required=True, help="a folder that doesn't exist yet")
+
+    score = command(_score)
+    score.add_argument("--model", required=True, help="folder of a saved model")
+    score.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all with stored positions")
 
     show = command(_show)
     show.add_argument("panel", choices=PANELS)
     show.add_argument("--date", type=date.fromisoformat, help="default: the newest night with a conjunction")
 
+    command(_health)
+
     query = command(_query, needs_root=False)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help=_DATA_HELP)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,13 @@ from orbitscreen.operators.gold import LEVEL_COUNTS
 from orbitscreen.operators.nights import listed_nights, on_nights
 from orbitscreen.runtime import spread
 from orbitscreen.sources import tables
-from orbitscreen.sources.warehouse import Warehouse, partition_values
+from orbitscreen.sources.warehouse import Table, Warehouse, partition_values
 
 NIGHTS_PER_STEP = 31
 
+_HISTORY = (tables.CONJUNCTIONS, tables.TRENDS)
+_SUMMARIES = tuple(table for table in tables.GOLD_TABLES if table not in _HISTORY)
+
 
 def backfill(
     warehouse: Warehouse,
@@ -24,11 +28,14 @@ def backfill(
     last: date = date.max,
     name: str = "backfill",
     nights_per_step: int = NIGHTS_PER_STEP,
+    summaries: Sequence[Table] = _SUMMARIES,
 ) -> DataFrame:
     """Rebuild the archive's nights from ``first`` to ``last`` and return the figures of each.
 
     Nights are noted under the backfill's ``name`` once all their tables are written. A restart with the same
     name passes over those, so a stop costs at most one step. Use a new name to rebuild nights again.
+
+    ``summaries`` are the other gold tables to rebuild. One that is left out goes on describing the old nights.
     """
     dates = [night for night in partition_values(archive) if first <= night <= last]
     finished = set(partition_values(warehouse.read(tables.BACKFILL_PROGRESS).where(F.col("backfill") == name)))
@@ -38,7 +45,7 @@ def backfill(
         nights = listed_nights(warehouse.spark, step)
         silver.transform_positions(warehouse, step, spread(on_nights(archive, step)))
         positions = warehouse.read(tables.SILVER_POSITIONS, step)
-        gold.build_gold(warehouse, positions, step, (tables.CONJUNCTIONS, tables.TRENDS), nights)
+        gold.build_gold(warehouse, positions, step, (*_HISTORY, *summaries), nights)
         warehouse.append(tables.BACKFILL_PROGRESS, nights.withColumn("backfill", F.lit(name)))
 
     figures = warehouse.read(tables.POSITION_REPORT, dates).join(warehouse.read(tables.TRENDS, dates), "run_date")

@@ -71,8 +71,15 @@ def night_report(warehouse: Warehouse, dates: Dates) -> DataFrame:
     return report.fillna(0).fillna(FLARE_CLASSES.labels[0]).selectExpr("*", "critical_count > 0 AS alert_fired")
 
 
-def _screen_catalog(warehouse: Warehouse, files: DataFrame, dates: Dates) -> None:
-    ingest.ingest_catalog(warehouse, files, dates)
+def assess_nights(warehouse: Warehouse, dates: Dates) -> None:
+    """The shortest way from the dates' stored bronze records to their risk records and alerts."""
+    silver.transform_positions(warehouse, dates)
+    gold.build_gold(warehouse, warehouse.read(tables.SILVER_POSITIONS, dates), dates, [tables.CONJUNCTIONS])
+    advice.record_risks(warehouse, warehouse.read(tables.CONJUNCTIONS, dates), dates)
+
+
+def publish_nights(warehouse: Warehouse, dates: Dates) -> None:
+    """All that ``assess_nights`` stores, and the summaries and the advice that the dashboard shows."""
     positions = on_nights(silver.publish_positions(warehouse, dates), dates)
     stored = gold.publish_gold(warehouse, positions, dates, nights=listed_nights(warehouse.spark, dates))
     facts = on_nights(stored[tables.CONJUNCTIONS], dates)
@@ -83,6 +90,11 @@ def _screen_catalog(warehouse: Warehouse, files: DataFrame, dates: Dates) -> Non
     )
 
 
+def _screen_catalog(warehouse: Warehouse, files: DataFrame, dates: Dates) -> None:
+    ingest.ingest_catalog(warehouse, files, dates)
+    publish_nights(warehouse, dates)
+
+
 def _ingest_weather_if_possible(warehouse: Warehouse, files: DataFrame, dates: Dates) -> None:
     """Collision warnings must go out even when the flux downloads can't be read at all."""
     try:

@@ -46,10 +46,12 @@ def read_downloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return no_rows(spark, INPUT_SCHEMAS[name])
 
 
-def stream_landed_files(spark: SparkSession, landing: str, name: str) -> DataFrame:
+def stream_landed_files(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One feed's landed files as a stream, each once."""
     subfolder, folder_columns = FEED_LAYOUTS[name]
     reader = spark.readStream.schema(f"value STRING, {folder_columns}")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_downloads(reader.text(f"{landing}/{subfolder}", wholetext=True), name)
 
 

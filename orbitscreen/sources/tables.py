@@ -221,6 +221,7 @@ BACKFILL_PROGRESS = Table(
     partition="bucket",
     bucket_by="backfill",
 )
+RUN_METRICS = Table("ops/run_metrics", _METRIC_POINT, partition="day")
 METRIC_WINDOWS = Table(
     "ops/metric_windows",
     """period_seconds INT, window_start TIMESTAMP, component STRING, metric STRING, points BIGINT,

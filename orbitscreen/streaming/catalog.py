@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.utc import utc_day
-from orbitscreen.jobs import advice, gold, silver
+from orbitscreen.jobs import nightly
+from orbitscreen.jobs.scope import Dates
 from orbitscreen.operators import catalog_files, drag
 from orbitscreen.runtime import lookup_table, materialize
 from orbitscreen.sources import tables
-from orbitscreen.sources.landing import stream_landed_files
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 from orbitscreen.streaming.runner import Run
 
@@ -31,21 +31,12 @@ def run_nights_on_arrival(files: DataFrame, warehouse: Warehouse, run: Run) -> N
 
     A pair may come from two files, so every night that a drop touches is screened again as a whole.
     """
+    run.each_batch(files, lambda batch: nightly.assess_nights(warehouse, _add_to_bronze(warehouse, batch)))
 
-    def handle(batch: DataFrame) -> None:
-        dates = partition_values(batch)
-        warehouse.insert_new(tables.BRONZE_SATELLITES, catalog_files.records(catalog_files.line_groups(batch)), dates)
-        silver.transform_positions(warehouse, dates)
-        gold.build_gold(warehouse, warehouse.read(tables.SILVER_POSITIONS, dates), dates, [tables.CONJUNCTIONS])
-        advice.record_risks(warehouse, warehouse.read(tables.CONJUNCTIONS, dates), dates)
-
-    run.each_batch(files, handle)
 
-
-def watch_landing(spark: SparkSession, landing: str, root: str, checkpoint: str, every: str | None = None) -> None:
-    """``run_nights_on_arrival`` for the catalogue files of a landing folder."""
-    files = stream_landed_files(spark, landing, "tle_files")
-    run_nights_on_arrival(files, Warehouse(spark, root), Run(checkpoint, every))
+def publish_nights_on_arrival(files: DataFrame, warehouse: Warehouse, run: Run) -> None:
+    """``run_nights_on_arrival``, also keeping every table of the dashboard current."""
+    run.each_batch(files, lambda batch: nightly.publish_nights(warehouse, _add_to_bronze(warehouse, batch)))
 
 
 def flag_orbit_changes(bronze: DataFrame, warehouse: Warehouse, run: Run) -> None:
@@ -66,6 +57,13 @@ def flag_orbit_changes(bronze: DataFrame, warehouse: Warehouse, run: Run) -> Non
     run.each_batch(bronze, handle)
 
 
+def _add_to_bronze(warehouse: Warehouse, files: DataFrame) -> Dates:
+    """Store the records that aren't stored yet, and return the files' nights."""
+    dates = partition_values(files)
+    warehouse.insert_new(tables.BRONZE_SATELLITES, catalog_files.records(catalog_files.line_groups(files)), dates)
+    return dates
+
+
 def _around_span(altitudes: DataFrame) -> DataFrame:
     """Each object's least altitude at the epochs from ``earliest`` to ``latest``, and at one more on either side.
 

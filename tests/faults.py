@@ -1,13 +1,17 @@
-"""Making a job stop part-way."""
+"""Making a job stop part-way, or lose what its executors hold."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
+from orbitscreen import runtime
 from orbitscreen.sources.warehouse import Table, Warehouse
 
 
@@ -27,5 +31,36 @@ def stops_after_writing(table: Table, occurrence: int = 1) -> Iterator[None]:
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Make a local session forget every cached block and shuffle output, as the loss of all executors would."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    for cached_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(cached_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@contextmanager
+def keeps_losing_executors(spark: SparkSession) -> Iterator[None]:
+    """``lose_executors`` after every table and checkpoint that the block writes, one at a time."""
+    losses = []
+
+    def then_lose(write):
+        def write_then_lose(*arguments):
+            result = write(*arguments)
+            lose_executors(spark)
+            losses.append(write)
+            return result
+
+        return write_then_lose
+
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runtime, "ThreadPoolExecutor", partial(ThreadPoolExecutor, 1))
+        patch.setattr(Warehouse, "_write", then_lose(Warehouse._write))
+        patch.setattr(frame_class, "checkpoint", then_lose(frame_class.checkpoint))
+        yield
+    assert losses, "the block must write something"
+
+
 def data_files(warehouse: Warehouse, table: Table, partition: object = "*") -> set[Path]:
     return set(Path(warehouse.path(table)).glob(f"{table.partition}={partition}/part-*"))

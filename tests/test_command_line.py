@@ -3,14 +3,30 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from orbitscreen.cli import main
+from orbitscreen.jobs.dashboard import PANELS
+from orbitscreen.jobs.monitoring import monitored
 from orbitscreen.jobs.silver import import_bronze
+from orbitscreen.sources import tables
 from orbitscreen.sources.landing import read_satellite_arrays
-from tests.builders import NIGHT, asteroid, asteroid_feed, catalog_text, element_lines, record
+from tests.builders import (
+    NIGHT,
+    asteroid,
+    asteroid_feed,
+    catalog_text,
+    element_lines,
+    encounter,
+    frame,
+    point,
+    position,
+    record,
+    write_tables,
+)
 
 RECORDS = [record(element_lines("1"), name="ÉTOILE «1»"), record(element_lines("2", anomaly=10.01), name="星-2")]
 
@@ -67,6 +83,79 @@ def test_streamed_files_can_be_backfilled_from_bronze(run, landing, warehouse, t
     assert (figures["positioned"], figures["critical_count"]) == (2, 2)
 
 
+def test_every_panel_shows_what_was_streamed(run, landing, warehouse, tmp_path):
+    checkpoint = tmp_path / "checkpoint"
+    run("stream", "--root", warehouse.root, "--landing", landing, "--checkpoint", checkpoint, "--files-per-batch", 1)
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 2
+    panels = {panel: run("show", panel, "--root", warehouse.root) for panel in PANELS}
+    assert all(panels.values())
+    assert panels["summary"][0]["critical_count"] == len(panels["recommendations"]) == 2
+
+
+def test_a_backfill_leaves_no_stale_summary(spark, run, warehouse):
+    for name, records in {"first": RECORDS, "corrected": [*RECORDS, record(element_lines("3"))]}.items():
+        import_bronze(warehouse, frame(spark, "bronze_satellites", records))
+        run("backfill", "--root", warehouse.root, "--name", name)
+    (summary,) = run("show", "summary", "--root", warehouse.root)
+    assert summary["total_conjunctions"] == len(run("show", "conjunctions", "--root", warehouse.root)) == 6
+
+
+def test_streaming_jobs_follow_landed_documents_and_landed_tables(spark, run, warehouse, tmp_path):
+    feed = asteroid_feed({"2025-11-01": [asteroid("1"), asteroid("2", is_potentially_hazardous_asteroid=True)]})
+    landing = land(tmp_path / "landing", {"asteroids/fetched_date=2025-11-01/page.json": feed})
+    frame(spark, "run_metrics", [point(1, 0, "errors")] * 2).write.parquet(str(landing / "run_metrics.parquet"))
+    for job in ("watchlist", "metrics"):
+        run("stream", "--job", job, "--root", warehouse.root, "--landing", landing, "--checkpoint", tmp_path / job)
+    assert [row.id for row in warehouse.read(tables.ASTEROID_WATCHLIST).collect()] == ["2"]
+    assert [row.points for row in warehouse.read(tables.METRIC_WINDOWS).collect()] == [1, 1]
+
+
+def test_a_trained_model_scores_the_stored_positions(spark, run, warehouse, tmp_path):
+    data = write_tables(tmp_path, past_encounters=[encounter(n, n / 4, int(n < 40)) for n in range(200)])
+    positions = [position("1", 7000.0), position("2", 7001.0), position("3", 8000.0), position("4", 8040.0)]
+    warehouse.replace(tables.SILVER_POSITIONS, frame(spark, "satellite_positions", positions))
+    run("train", "--data", data, "--model", tmp_path / "model")
+    (figures,) = run("score", "--root", warehouse.root, "--model", tmp_path / "model")
+    scores = {row.risk_level: row.pc for row in warehouse.read(tables.COLLISION_SCORES).collect()}
+    assert figures["scored"] == 4
+    assert figures["highest_pc"] == scores["CRITICAL"] > 0.5 > scores["SAFE"]
+
+
+def test_training_on_one_label_is_an_error(run, tmp_path):
+    data = write_tables(tmp_path, past_encounters=[encounter(1, 5.0, 1), encounter(2, 40.0)])
+    with pytest.raises(ValueError, match="No model was saved"):
+        run("train", "--data", data, "--model", tmp_path / "model")
+
+
+def test_radar_observations_are_screened_against_the_stored_positions(spark, run, warehouse, tmp_path):
+    warehouse.replace(tables.SILVER_POSITIONS, frame(spark, "satellite_positions", [position("1", 7000.0)]))
+    echoes = frame(spark, "satellite_positions", [position("a", 7000.5), position("b", 7005.0)])
+    echoes.withColumnRenamed("satellite_number", "observation_id").write.parquet(str(tmp_path / "echoes"))
+    (figures,) = run("radar", "--root", warehouse.root, "--observations", tmp_path / "echoes")
+    assert (figures["matched"], figures["new_objects"], figures["new_critical"]) == (1, 1, 1)
+
+
+def test_health_counts_the_runs_and_failures_of_writing_commands(run, warehouse, tmp_path):
+    for _ in range(2):
+        with pytest.raises(FileNotFoundError):
+            run("nightly", "--root", warehouse.root, "--data", tmp_path / "missing")
+    run("backfill", "--root", warehouse.root)
+    run("show", "trends", "--root", warehouse.root)
+    runs, failures = Counter(), Counter()
+    for row in run("health", "--root", warehouse.root):
+        runs[row["component"]] += row["invocations"]
+        failures[row["component"]] += row["errors"]
+        assert row["avg_duration_ms"] > 0
+    assert (dict(runs), dict(failures)) == ({"nightly": 2, "backfill": 1}, {"nightly": 2, "backfill": 0})
+
+
+def test_broken_monitoring_does_not_hide_the_error_of_the_job(warehouse, caplog):
+    land(Path(warehouse.root), {"ops": "a file where a folder should be"})
+    with pytest.raises(KeyError), monitored(warehouse, "nightly"):
+        raise KeyError
+    assert "could not be stored" in caplog.text
+
+
 def test_bronze_json_arrays_from_elsewhere_can_be_positioned(spark, run, warehouse, tmp_path):
     records = [{name.title(): value for name, value in row.items() if isinstance(value, str)} for row in RECORDS]
     land(tmp_path, {"array.json": json.dumps(records, indent=2)})

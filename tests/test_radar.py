@@ -5,14 +5,12 @@ from statistics import fmean
 
 import pytest
 
-from orbitscreen.jobs.radar import ingest_radar
+from orbitscreen.jobs.radar import OBSERVATION_SCHEMA, ingest_radar
 from orbitscreen.sources import tables
 from tests.brute_force import grouped, is_located, xyz
 from tests.builders import NIGHT, frame, night, position
 from tests.compare import assert_same_rows, rows_of
 
-OBSERVATION_SCHEMA = "run_date DATE, observation_id STRING, x_km DOUBLE, y_km DOUBLE, z_km DOUBLE"
-
 
 def figures_by_brute_force(observations: list[dict], positions: list[dict]) -> list[dict]:
     catalog = grouped(filter(is_located, positions), lambda row: row["run_date"])
