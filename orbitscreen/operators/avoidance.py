@@ -76,6 +76,12 @@ def trajectories(pairs: DataFrame) -> DataFrame:
     return measured.selectExpr(*key, *(f"{_rounded(name, 2)} AS {name}" for name in (*XYZ, "altitude_km")))
 
 
+def with_straight_point(steps: DataFrame, origin: str) -> DataFrame:
+    """Add the struct ``straight``: where the line from the named point has got to by each row's ``hour``."""
+    point = ", ".join(f"{_moved(origin, axis)} AS {axis}" for axis in XYZ)
+    return _with_velocity(steps, origin).selectExpr(*steps.columns, f"struct({point}) AS straight")
+
+
 def separations(pairs: DataFrame) -> DataFrame:
     """Each pair's distance at every step."""
     return _steps(pairs).selectExpr(*PAIR, "hour", f"{_rounded('km', 4)} AS distance_km")

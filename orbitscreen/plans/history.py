@@ -40,6 +40,12 @@ def family_conjunction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.family_matrix(read_positions(spark, data_dir))
 
 
+def debris_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights on which each debris family gained pieces, with the surges that suggest a break-up."""
+    positions = read_positions(spark, data_dir)
+    return history.debris_growth(positions, nights_of(positions))
+
+
 def daily_situation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each night's conjunctions, solar activity and asteroid approaches side by side."""
     positions, flux_series = read_positions(spark, data_dir), read_input(spark, data_dir, "xray_readings")

@@ -1,6 +1,7 @@
 """The results of ``history`` in DuckDB SQL, where SQL can state them."""
 
-from orbitscreen.plans.common_sql import CONJUNCTIONS, LISTINGS, PEAK_FLUX, count_where, flare_class, risk_level
+from orbitscreen.plans.common_sql import CONJUNCTIONS, LISTINGS, LOCATED, PEAK_FLUX, count_where, flare_class, risk_level
+from orbitscreen.plans.screening_sql import DEBRIS_NAME
 
 _RUNS = f"""{CONJUNCTIONS},
 runs AS (
@@ -64,6 +65,22 @@ SELECT {_family("target_sat")} AS target_family, {_family("threat_sat")} AS thre
     min(distance_km) AS closest_km
 FROM conjunctions GROUP BY ALL"""
 
+DEBRIS_GROWTH = f"""
+WITH {LOCATED},
+debuts AS (
+    SELECT run_date, {_family("satellite_name")} AS family, altitude FROM located
+    WHERE satellite_number <> '' AND regexp_matches(satellite_name, {DEBRIS_NAME})
+    QUALIFY row_number() OVER (PARTITION BY family, satellite_number ORDER BY run_date, altitude) = 1),
+gains AS (
+    SELECT run_date, family, count(*) AS new_pieces, min(altitude) AS lowest_km, max(altitude) AS highest_km
+    FROM debuts GROUP BY ALL),
+growth AS (
+    SELECT *, (SELECT count(*) FROM debuts d WHERE d.family = g.family AND d.run_date < g.run_date) AS known_pieces
+    FROM gains g)
+SELECT *, run_date > (SELECT min(run_date) FROM nights) AND new_pieces >= 10 AND 4 * new_pieces >= known_pieces
+    AS suspected_breakup
+FROM growth"""
+
 DAILY_SITUATION_REPORT = f"""
 WITH {CONJUNCTIONS}, {LISTINGS},
 sun AS (

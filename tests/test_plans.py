@@ -11,7 +11,7 @@ from orbitscreen import runtime
 from orbitscreen.jobs.dashboard import Dashboard
 from orbitscreen.jobs.gold import build_gold
 from orbitscreen.operators import catalog_files, positions
-from orbitscreen.plans import advice, feeds, gold, history, models, screening
+from orbitscreen.plans import advice, feeds, gold, history, models, orbits, screening
 from orbitscreen.sources import tables
 from orbitscreen.sources.inputs import read_bronze, read_input, read_positions
 from tests.builders import night
@@ -67,6 +67,12 @@ def test_the_orbit_model_runs_once_despite_later_filters(spark, sample_dir, plan
     assert (operators(plan, "ArrowEvalPython"), operators(plan, "Exchange")) == (1, 0)
 
 
+def test_comparing_both_forecasts_takes_one_run_of_the_model_and_no_join(spark, sample_dir, plan_of):
+    plan = plan_of(orbits.straight_line_error(spark, sample_dir))
+    assert operators(plan, "ArrowEvalPython") == 1
+    assert "Join" not in plan
+
+
 def test_a_document_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(feeds.flux_feed_union(spark, sample_dir)).count("from_json") == 1
 
