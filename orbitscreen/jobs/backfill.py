@@ -36,6 +36,7 @@ def backfill(
     name passes over those, so a stop costs at most one step. Use a new name to rebuild nights again.
 
     ``summaries`` are the other gold tables to rebuild. One that is left out goes on describing the old nights.
+    Risk records, alerts and advice are left alone, as the record of what operators were told.
     """
     dates = [night for night in partition_values(archive) if first <= night <= last]
     finished = set(partition_values(warehouse.read(tables.BACKFILL_PROGRESS).where(F.col("backfill") == name)))

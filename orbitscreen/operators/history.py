@@ -22,9 +22,9 @@ from orbitscreen.operators.nights import beside_previous_run, in_run_order, last
 from orbitscreen.operators.proximity import both_ways, close_pairs
 from orbitscreen.operators.screening import PAIR, with_numbers
 
-# A night's new pieces suggest a break-up if they are this many, and this share of those known before.
-BREAKUP_PIECES = 10
-BREAKUP_GROWTH = 0.25
+# A night's new pieces are a surge if they are this many, and this share of those known before.
+SURGE_PIECES = 10
+SURGE_GROWTH = 0.25
 
 _NUMBERS = ["target_number", "threat_number"]
 
@@ -136,8 +136,9 @@ def family_matrix(positions: DataFrame) -> DataFrame:
 def debris_growth(positions: DataFrame, nights: DataFrame) -> DataFrame:
     """Per night and debris family: the pieces seen for the first time, their heights, and whether they surged.
 
-    The first run is never a ``suspected_breakup``, since everything is new to it. Pieces are found by number,
-    which spreads a dominant family; its window then has one row per night.
+    A surge at one height suggests a break-up, and one over all heights a search that found old pieces. The
+    first run has none, since everything is new to it. Pieces are found by number, which spreads a dominant
+    family; its window then has one row per night.
     """
     debris = identified(positions).where(has_position() & is_debris("satellite_name"))
     pieces = debris.groupBy(family("satellite_name").alias("family"), "satellite_number")
@@ -146,9 +147,9 @@ def debris_growth(positions: DataFrame, nights: DataFrame) -> DataFrame:
         F.expr("count(*) AS new_pieces"), F.expr("min(debut.km) AS lowest_km"), F.expr("max(debut.km) AS highest_km")
     )
     known = "sum(new_pieces) OVER (PARTITION BY family ORDER BY run_date) - new_pieces AS known_pieces"
-    surge = f"new_pieces >= greatest({BREAKUP_PIECES}, {BREAKUP_GROWTH}D * known_pieces)"
+    surge = f"new_pieces >= greatest({SURGE_PIECES}, {SURGE_GROWTH}D * known_pieces)"
     return with_calendar(nightly.selectExpr("*", known), nights).selectExpr(
-        *nightly.columns, "known_pieces", f"run_no > 1 AND {surge} AS suspected_breakup"
+        *nightly.columns, "known_pieces", f"run_no > 1 AND {surge} AS is_surge"
     )
 
 

@@ -41,7 +41,7 @@ def family_conjunction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def debris_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nights on which each debris family gained pieces, with the surges that suggest a break-up."""
+    """The nights on which each debris family gained pieces, with the surges of break-ups and searches."""
     positions = read_positions(spark, data_dir)
     return history.debris_growth(positions, nights_of(positions))
 

@@ -1,6 +1,14 @@
 """The results of ``history`` in DuckDB SQL, where SQL can state them."""
 
-from orbitscreen.plans.common_sql import CONJUNCTIONS, LISTINGS, LOCATED, PEAK_FLUX, count_where, flare_class, risk_level
+from orbitscreen.plans.common_sql import (
+    CONJUNCTIONS,
+    LISTINGS,
+    LOCATED,
+    PEAK_FLUX,
+    count_where,
+    flare_class,
+    risk_level,
+)
 from orbitscreen.plans.screening_sql import DEBRIS_NAME
 
 _RUNS = f"""{CONJUNCTIONS},
@@ -78,7 +86,7 @@ growth AS (
     SELECT *, (SELECT count(*) FROM debuts d WHERE d.family = g.family AND d.run_date < g.run_date) AS known_pieces
     FROM gains g)
 SELECT *, run_date > (SELECT min(run_date) FROM nights) AND new_pieces >= 10 AND 4 * new_pieces >= known_pieces
-    AS suspected_breakup
+    AS is_surge
 FROM growth"""
 
 DAILY_SITUATION_REPORT = f"""

@@ -35,7 +35,10 @@ def run_nights_on_arrival(files: DataFrame, warehouse: Warehouse, run: Run) -> N
 
 
 def publish_nights_on_arrival(files: DataFrame, warehouse: Warehouse, run: Run) -> None:
-    """``run_nights_on_arrival``, also keeping every table of the dashboard current."""
+    """``run_nights_on_arrival``, also keeping every table of the dashboard current.
+
+    Advice that was given stays, even if a later drop brings nearer pairs.
+    """
     run.each_batch(files, lambda batch: nightly.publish_nights(warehouse, _add_to_bronze(warehouse, batch)))
 
 

@@ -7,7 +7,7 @@ from orbitscreen.operators.nights import nights_of
 from tests.builders import frame, night, position
 
 
-def test_a_breakup_needs_an_earlier_run_and_enough_new_pieces_for_the_size_of_the_family(spark):
+def test_a_surge_needs_an_earlier_run_and_enough_new_pieces_for_the_size_of_the_family(spark):
     listed = {"ALPHA DEB": (40, 50, 62), "beta-2 deb": (0, 9, 19)}
     rows = [
         position(f"{name[0]}{piece}", 7000.0 + piece, day=night(day), name=name)
@@ -20,7 +20,7 @@ def test_a_breakup_needs_an_earlier_run_and_enough_new_pieces_for_the_size_of_th
 
     growth = debris_growth(positions, nights_of(positions)).orderBy("family", "run_date").collect()
 
-    assert [(row.family, row.known_pieces, row.new_pieces, row.suspected_breakup) for row in growth] == [
+    assert [(row.family, row.known_pieces, row.new_pieces, row.is_surge) for row in growth] == [
         ("ALPHA", 0, 40, False),
         ("ALPHA", 40, 10, True),
         ("ALPHA", 50, 12, False),
