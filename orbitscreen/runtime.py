@@ -65,6 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for wide rows of which later steps read a few columns each."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize narrow rows that a larger table will be joined to, and broadcast them if they are few.
 
