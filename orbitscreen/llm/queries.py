@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitscreen.llm import decontamination, embedding_dedup, licenses, packing, text_dedup, token_counts
+from orbitscreen.llm import (
+    chat,
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    licenses,
+    packing,
+    quality,
+    text_dedup,
+    token_counts,
+    toxicity,
+)
 from orbitscreen.llm.corpus import read_table
 from orbitscreen.llm.encoding import tokenizer_path
 from orbitscreen.runtime import scratch_path
@@ -13,6 +24,8 @@ from orbitscreen.runtime import scratch_path
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+# The fifth of the documents whose labels are kept for evaluation.
+IS_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +69,30 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, cache_dir = read_table(spark, data_dir, "documents"), scratch_path(spark, "token-counts")
     counts = token_counts.count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER), cache_dir)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and nearest examples, learnt from the labels that aren't held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(f"NOT {IS_HELD_OUT}")))
+    predicted = f"CAST(score >= {toxicity.THRESHOLD} AS INT) AS predicted"
+    return scores.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", predicted, "evidence")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from heuristics alone, and whether it is good enough to be kept."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = quality.score_quality(docs, quality.fit_quality(docs))
+    return scores.withColumn("kept", F.col("score") >= quality.THRESHOLD)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, with weights learnt from the pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = html_extraction.extract_text(pages, html_extraction.fit_content_model(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of the assistant's turns."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
