@@ -9,19 +9,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def whole_value(body: str, value_type: str) -> Column:
     """An array holding the body's value, or null unless the body is exactly one JSON value of that type.
 
+    Bare ``NaN``, ``Infinity`` and ``-Infinity`` count as numbers, but no other spelling of them does.
+
     On its own ``from_json`` ignores text after the first value, keeps what came before a fault and takes an
-    object for an array. Inside an envelope that has to close properly, each of these is an error.
+    object for an array. Inside an envelope that has to close properly, each of these is an error. The envelope's
+    keys are the body's own digest, which no body can hold, so none can close the envelope or open another.
     """
-    envelope = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values ARRAY<{value_type}>, closed BOOLEAN, fault STRING", _STRICT)
+    seal = F.md5(body)
+    envelope = F.concat(F.lit('{"sealed":{"<'), seal, F.lit('":'), body, F.lit(',">'), seal, F.lit('":null}}'))
+    parsed = F.from_json(envelope, f"sealed MAP<STRING, {value_type}>, fault STRING", _STRICT)
+    keys = F.array(F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal))
     # Passing the result through a lambda parses the body once, however often its fields are used.
-    sound = F.filter(F.array(parsed), lambda doc: doc["closed"] & doc["fault"].isNull() & (F.size(doc["values"]) == 1))
-    return F.get(sound, 0)["values"]
+    sound = F.filter(F.array(parsed), lambda doc: doc["fault"].isNull() & (F.map_keys(doc["sealed"]) == keys))
+    return F.when(~_misspells_infinity(F.col(body)), F.slice(F.map_values(F.get(sound, 0)["sealed"]), 1, 1))
+
+
+def _misspells_infinity(body: Column) -> Column:
+    """Whether one of the further spellings that Spark's parser takes stands outside all strings."""
+    is_suspect = body.contains("INF") | body.contains("+Infinity")
+    return is_suspect & F.regexp_replace(body, _JSON_STRING, "").rlike(r"INF|\+Infinity")
 
 
 def with_document(files: DataFrame, value_type: str) -> DataFrame:
