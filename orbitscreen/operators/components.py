@@ -16,7 +16,7 @@ from orbitscreen.runtime import materialize
 BLOCK_LINKS = 250_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Each ``node`` that the two columns of ``links`` name, and the least node of its component as ``root``.
 
     The links are counted and cut into blocks, and a task follows all paths inside its block. Where blocks
@@ -26,16 +26,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     link_count = links.count()
     kind = links.schema["one"].dataType.simpleString()
     schema = f"node {kind}, root {kind}"
-    if link_count <= BLOCK_LINKS:
+    if link_count <= block_links:
         return materialize(links.coalesce(1).mapInPandas(_roots_in_block, schema))
 
     both_ways = links.union(links.select("other", "one"))
-    blocks = both_ways.repartitionByRange(math.ceil(2 * link_count / BLOCK_LINKS), "one", "other")
+    blocks = both_ways.repartitionByRange(math.ceil(2 * link_count / block_links), "one", "other")
     # A node has at most one root per block.
     roots = blocks.mapInPandas(_roots_in_block, schema).groupBy("node").agg(F.collect_set("root").alias("roots"))
     roots = materialize(roots.withColumn("root", F.array_min("roots")))
     disputes = roots.selectExpr("root", "explode(array_remove(roots, root))").distinct()
-    settled = connected_components(disputes).toDF("root", "final_root")
+    settled = connected_components(disputes, block_links).toDF("root", "final_root")
     return materialize(roots.join(settled, "root", "left").selectExpr("node", "coalesce(final_root, root) AS root"))
 
 

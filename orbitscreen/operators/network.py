@@ -7,64 +7,46 @@ block, and Spark joins up what the blocks found until nothing changes.
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections.abc import Iterator
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orbitscreen.functions.curve import z_order
+from orbitscreen.functions.scales import SCREENING_RADIUS_KM
 from orbitscreen.functions.text import is_debris
-from orbitscreen.operators.proximity import both_ways
-from orbitscreen.operators.screening import PAIR
-from orbitscreen.runtime import lookup_table, materialize, task_count
+from orbitscreen.operators.components import connected_components
+from orbitscreen.operators.proximity import both_ways, close_pairs
+from orbitscreen.operators.screening import PAIR, with_numbers
+from orbitscreen.runtime import lookup_table, materialize, stored, task_count
 
-# The most links that one task holds in memory, and the fewest that are worth a task of their own.
+# The most links that one task holds in memory.
 BLOCK_LINKS = 250_000
-SMALL_BLOCK_LINKS = 25_000
 
 _UNREACHED = 2**31 - 1
 _ENDS = ("target_number", "threat_number")
+_OBJECT = ["run_date", "satellite_number"]
 
 
 def clusters(met: DataFrame) -> DataFrame:
     """Per night and number that meets another: the least number of its cluster, and the cluster's size."""
-    members = _least_linked_numbers(materialize(met.select(PAIR)))
+    # A date has ten characters, so the nodes of one night sort by their numbers.
+    roots = connected_components(met.selectExpr(*(f"concat(string(run_date), {end})" for end in _ENDS)), BLOCK_LINKS)
     # A giant cluster is counted, and told its size, in shares.
-    members = members.selectExpr("*", f"pmod(hash(satellite_number), {task_count(met.sparkSession)}) AS share")
-    key = ["run_date", "root", "share"]
-    total = F.sum("count").over(Window.partitionBy("run_date", "root"))
+    members = roots.selectExpr(
+        "date(left(node, 10)) AS run_date",
+        "substr(node, 11) AS satellite_number",
+        "substr(root, 11) AS cluster_number",
+        f"pmod(hash(node), {task_count(met.sparkSession)}) AS share",
+    )
+    key = ["run_date", "cluster_number", "share"]
+    total = F.sum("count").over(Window.partitionBy("run_date", "cluster_number"))
     sizes = members.groupBy(key).count().select(*key, total.alias("cluster_size"))
-    return members.join(sizes, key).selectExpr("run_date", "satellite_number", "root AS cluster_number", "cluster_size")
-
-
-def _least_linked_numbers(links: DataFrame) -> DataFrame:
-    """Connected components by contraction: where blocks disagree on a root, those roots are linked in turn."""
-    schema = "run_date DATE, satellite_number STRING, root STRING"
-    found = _in_blocks(both_ways(links, *_ENDS), 2 * links.count()).mapInPandas(_roots_in_block, schema)
-    # A number has at most one root per block.
-    roots = found.groupBy("run_date", "satellite_number").agg(F.expr("collect_set(root) AS roots"))
-    roots = materialize(roots.selectExpr("*", "array_min(roots) AS root"))
-    disputed = roots.where("size(roots) > 1")
-    if disputed.isEmpty():
-        return roots.drop("roots")
-    contracted = disputed.selectExpr("run_date", "root", "explode(array_remove(roots, root))").toDF(*PAIR)
-    settled = _least_linked_numbers(materialize(contracted.distinct())).toDF("run_date", "root", "final_root")
-    joined = roots.join(settled, ["run_date", "root"], "left")
-    return joined.selectExpr("run_date", "satellite_number", "coalesce(final_root, root) AS root")
-
-
-def _roots_in_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hang the greater root of every link under the lesser, until both ends of each link agree."""
-    for run_date, links in _whole_block(batches).groupby("run_date"):
-        (one, other), numbers = _as_indices(links.target_number, links.threat_number)
-        root = np.arange(len(numbers))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pd.DataFrame({"run_date": run_date, "satellite_number": numbers, "root": numbers[root]})
+    return members.join(sizes, key).select(*_OBJECT, "cluster_number", "cluster_size")
 
 
 def debris_numbers(positions: DataFrame) -> DataFrame:
@@ -72,32 +54,33 @@ def debris_numbers(positions: DataFrame) -> DataFrame:
     return positions.where(is_debris("satellite_name")).select("satellite_number").distinct()
 
 
+def placed_meetings(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
+    """The pairs of ``screening.meetings``, each with its ``place`` along a space-filling curve."""
+    pairs = with_numbers(close_pairs(positions, radius_km))
+    return pairs.groupBy(PAIR).agg(F.min(z_order("target", radius_km)).alias("place"))
+
+
 def cascade_reach(met: DataFrame, debris: DataFrame) -> DataFrame:
     """The other objects that a chain of meetings leads to from debris, never going back in time.
 
     For each: the first date on which it is reached, and the fewest ``hops`` and least origin on that date.
-    """
-    links = materialize(_useful_links(met, lookup_table(debris)))
-    link_count = links.count()
 
-    schema = "run_date DATE, satellite_number STRING, leads_on BOOLEAN, hops INT, origin STRING"
-    so_far = Window.partitionBy("satellite_number").orderBy("run_date")
-    known = links
-    while True:
-        found = _in_blocks(known.select(*PAIR, "chain.*"), link_count).mapInPandas(_chains_in_block, schema)
-        nightly = found.groupBy("satellite_number", "run_date").agg(
-            F.expr("min(struct(hops, origin)) AS best"),
-            F.expr("max(struct(hops, origin)) FILTER (WHERE leads_on) AS used"),
-        )
-        chains = materialize(nightly.withColumn("best", F.min("best").over(so_far)).where(f"best.hops < {_UNREACHED}"))
-        # Done once no block has continued from a worse chain than some other block knows of.
-        if chains.where("used > best").isEmpty():
-            break
-        best = chains.selectExpr("run_date", "satellite_number AS target_number", "best")
-        known = links.join(best, ["run_date", "target_number"], "left").withColumn("chain", F.coalesce("chain", "best"))
-
-    reached = chains.where("best.hops > 0").groupBy("satellite_number")
-    first = reached.agg(F.expr("min(struct(run_date, best)) AS first"))
+    Connected components are packed whole into blocks, so one pass settles them however long their chains are. A
+    component that is too large is cut by night and by the meetings' ``place``, if they have one. It takes another
+    pass each time a best chain crosses a cut, but only over the blocks that have learnt something new.
+    """
+    met = met if "place" in met.columns else met.withColumn("place", F.lit(0))
+    links = _in_blocks(materialize(_useful_links(met, lookup_table(debris))))
+    chains = _chains(_search(links))
+    whole, chains = chains.where("NOT is_cut"), chains.where("is_cut")
+    while not (stale := lookup_table(chains.where("leads_on AND own > best").select("block").distinct())).isEmpty():
+        best = chains.selectExpr("block", "run_date", "satellite_number AS target_number", "best")
+        informed = links.join(stale, "block").join(best.join(stale, "block"), ["block", "run_date", "target_number"])
+        searched = _search(informed.withColumn("chain", F.col("best")))
+        chains = _chains(chains.drop("best").join(stale, "block", "left_anti").unionByName(searched))
+
+    reached = whole.unionByName(chains).where(f"best.hops > 0 AND best.hops < {_UNREACHED}")
+    first = reached.groupBy("satellite_number").agg(F.expr("min(struct(run_date, best)) AS first"))
     return first.selectExpr(
         "satellite_number", "first.run_date AS reached_on", "first.best.hops", "first.best.origin AS origin_number"
     )
@@ -109,7 +92,7 @@ def _useful_links(met: DataFrame, debris: DataFrame) -> DataFrame:
     None leads into debris, where a shorter chain starts anyway. And once debris has met an object
     directly, no chain through other objects can be as short, so their later links into it are left out too.
     """
-    links = both_ways(met.select(PAIR), *_ENDS).join(debris.toDF("threat_number"), "threat_number", "left_anti")
+    links = both_ways(met.select(*PAIR, "place"), *_ENDS).join(debris.toDF("threat_number"), "threat_number", "anti")
     no_hop_yet = "struct(0 AS hops, satellite_number AS origin) AS chain"
     starts = debris.selectExpr("satellite_number AS target_number", no_hop_yet)
     links = materialize(links.join(starts, "target_number", "left"))
@@ -118,45 +101,56 @@ def _useful_links(met: DataFrame, debris: DataFrame) -> DataFrame:
     return links.where("chain IS NOT NULL OR hit_on IS NULL OR run_date < hit_on").drop("hit_on")
 
 
-def _chains_in_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Extend the known chains along the block's links, night by night. A chain is coded as hops and origin."""
-    block = _whole_block(batches)
-    if block.empty:
-        return
-    (source, sink, origin), numbers = _as_indices(block.target_number, block.threat_number, block.origin.fillna(""))
-    hop = len(numbers)
-    given = block.hops.fillna(_UNREACHED).to_numpy(np.int64) * hop + origin
-    best = np.full(hop, _UNREACHED * hop)
-    for run_date, rows in sorted(block.groupby("run_date").indices.items()):
-        starts, ends = source[rows], sink[rows]
-        np.minimum.at(best, starts, given[rows])
-        while (better := best[starts] + hop < best[ends]).any():
-            np.minimum.at(best, ends[better], best[starts[better]] + hop)
-        seen = np.union1d(starts, ends)
-        yield pd.DataFrame(
-            {
-                "run_date": run_date,
-                "satellite_number": numbers[seen],
-                "leads_on": np.isin(seen, starts),
-                "hops": (best[seen] // hop).astype(np.int32),
-                "origin": numbers[best[seen] % hop],
-            }
-        )
+def _in_blocks(links: DataFrame) -> DataFrame:
+    """Add each link's ``block``, and whether its component ``is_cut``. No chain passes through debris, so it joins none."""
+    onward = links.where("chain IS NULL").select(F.least(*_ENDS), F.greatest(*_ENDS)).distinct()
+    roots = connected_components(onward, BLOCK_LINKS).toDF("threat_number", "root")
+    rooted = materialize(links.join(roots, "threat_number", "left").withColumn("root", F.coalesce("root", _ENDS[1])))
+    large = rooted.groupBy("root").count().where(f"count > {BLOCK_LINKS}").selectExpr("root", "true AS is_cut")
+    marked = rooted.join(lookup_table(large), "root", "left").fillna(False, ["is_cut"])
+    cuts = (F.when(F.col("is_cut"), F.col(name)) for name in ("run_date", "place", *_ENDS))
+    blocks = max(math.ceil(rooted.count() / BLOCK_LINKS), 2)
+    return materialize(marked.repartitionByRange(blocks, "root", *cuts).withColumn("block", F.spark_partition_id()))
 
 
-def _in_blocks(links: DataFrame, link_count: int) -> DataFrame:
-    """Equal ranges of nights and numbers, which split a huge night or a hub as readily as anything else."""
-    to_fit = math.ceil(link_count / BLOCK_LINKS)
-    to_use_cores = min(link_count // SMALL_BLOCK_LINKS + 1, links.sparkSession.sparkContext.defaultParallelism)
-    return links.repartitionByRange(max(to_fit, to_use_cores), *PAIR)
+def _search(links: DataFrame) -> DataFrame:
+    """Per block, night and object: the best chain that the block knows as its ``own``, and whether it ``leads_on``."""
+    schema = "block INT, is_cut BOOLEAN, run_date DATE, satellite_number STRING, leads_on BOOLEAN, hops INT, origin STRING"
+    dealt = links.select("block", "is_cut", *PAIR, "chain.*").repartition(task_count(links.sparkSession), "block")
+    found = dealt.groupBy("block", "is_cut").applyInPandas(_chains_in_block, schema)
+    return found.selectExpr("* EXCEPT (hops, origin)", "struct(hops, origin) AS own")
 
 
-def _whole_block(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    parts = list(batches)
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=PAIR)
+def _chains(found: DataFrame) -> DataFrame:
+    """Add the ``best`` chain that any block knows by that night. An object has one row per block and night."""
+    so_far = Window.partitionBy("satellite_number").orderBy("run_date")
+    return stored(found.withColumn("best", F.min("own").over(so_far)), "chains")
 
 
-def _as_indices(*columns: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """The columns' numbers as positions in one sorted list, and that list."""
-    indices, numbers = pd.factorize(np.concatenate(columns), sort=True)
-    return indices.reshape(len(columns), -1), numbers
+def _chains_in_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Extend the known chains along the block's links, night by night and best first. A chain is coded as one number."""
+    indices, numbers = pd.factorize(pd.concat([block[_ENDS[0]], block[_ENDS[1]], block.origin.fillna("")]), sort=True)
+    source, sink, origin = indices.reshape(3, -1)
+    hop = len(numbers)
+    given = block.hops.fillna(_UNREACHED).to_numpy(np.int64) * hop + origin
+    best, nights = np.full(hop, _UNREACHED * hop), []
+    for run_date, rows in sorted(block.groupby("run_date").indices.items()):
+        starts, ends = source[rows], sink[rows]
+        np.minimum.at(best, starts, given[rows])
+        onward = defaultdict(list)
+        for start, end in zip(starts.tolist(), ends.tolist()):
+            onward[start].append(end)
+        queue = sorted((int(best[start]), start) for start in onward)
+        while queue:
+            chain, start = heapq.heappop(queue)
+            for end in onward.pop(start, ()):
+                if chain + hop < best[end]:
+                    best[end] = chain + hop
+                    heapq.heappush(queue, (chain + hop, end))
+
+        seen = np.union1d(starts, ends)
+        hops = (best[seen] // hop).astype(np.int32)
+        origins = np.where(hops < _UNREACHED, numbers[best[seen] % hop], "")
+        found = {"satellite_number": numbers[seen], "leads_on": np.isin(seen, starts), "hops": hops, "origin": origins}
+        nights.append(pd.DataFrame({"run_date": run_date, **found}))
+    return pd.concat(nights).assign(block=block["block"].iloc[0], is_cut=block["is_cut"].iloc[0])

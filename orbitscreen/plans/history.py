@@ -77,7 +77,7 @@ def conjunction_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def debris_cascade_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that a cascade starting at debris could have reached, and how soon."""
     positions = read_positions(spark, data_dir)
-    return network.cascade_reach(meetings(positions), network.debris_numbers(positions))
+    return network.cascade_reach(network.placed_meetings(positions), network.debris_numbers(positions))
 
 
 def conjunction_centrality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pytest
@@ -76,6 +77,21 @@ def test_cascades_that_span_many_blocks_never_go_back_in_time(spark, tmp_path, m
     assert "early" not in {row["satellite_number"] for row in found}
 
 
+@pytest.mark.parametrize(("length", "block_links", "most_passes"), [(50, 1_500, 1), (500, 1_500, 1), (4_000, 3_000, 3)])
+def test_long_chains_of_random_numbers_take_few_passes(spark, tmp_path, monkeypatch, length, block_links, most_passes):
+    numbers, rows, expected = [f"{n:05d}" for n in Random(1).sample(range(4_000), 4_000)], [], []
+    for n, number in enumerate(numbers):
+        chain, hops = divmod(n, length)
+        rows.append(position(number, 7000.0 + 200 * chain, 45.0 * hops, name="X" if hops else "X DEB"))
+        if hops:
+            expected.append({"satellite_number": number, "reached_on": night(0), "hops": hops, "origin_number": numbers[n - hops]})
+    passes, search = [], network._search
+    monkeypatch.setattr(network, "BLOCK_LINKS", block_links)
+    monkeypatch.setattr(network, "_search", lambda links: passes.append(links) or search(links))
+    assert_same_rows(history.debris_cascade_reach(spark, write_tables(tmp_path, satellite_positions=rows)), expected)
+    assert len(passes) <= most_passes
+
+
 def test_centrality_with_hubs_cut_into_slices(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(centrality, "SLICE_LINKS", 5)
     found = rows_of(history.conjunction_centrality(spark, odd_dir))
