@@ -1,99 +1,135 @@
 """Every object's nearest neighbour, exactly and at any distance.
 
-No single radius suits both a debris cloud and a lone high orbit, so each object gets its own. Its
-neighbours along a space-filling curve give an upper bound on its clearance, and it then searches only that
-far, on the finest of a series of grids whose cells are wide enough.
+No single radius suits both a debris cloud and a lone high orbit, so each point gets its own. Spark sorts the points
+along a space-filling curve, on which a point's neighbours bound its clearance. Any cube of the curve's grid is one
+stretch of the curve, so a task can settle every point whose surroundings lie in the stretch that it holds. The few
+others then search as far as their bound in a distance join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
+from itertools import pairwise, product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitscreen.functions import curve
 from orbitscreen.functions.geometry import XYZ, distance, has_position
-from orbitscreen.operators import grid
-from orbitscreen.operators.ordering import top_per_group, with_neighbour
-from orbitscreen.runtime import materialize, task_count
+from orbitscreen.operators.ordering import top_per_group
+from orbitscreen.operators.reach import within_reach
+from orbitscreen.runtime import lookup_table, materialize, task_count
 
-FINEST_CELL_KM = 0.5
-GROWTH_PER_LEVEL = 4
+# The points that a task holds at a time, and the most that it compares one point with in one cube.
+BLOCK_POINTS = 200_000
+CUBE_POINTS = 128
 
 _OBJECT = ["run_date", "satellite_number"]
-_POINT = ["satellite_number", *XYZ]
-_WIDTH = f"{FINEST_CELL_KM}D * pow({GROWTH_PER_LEVEL}, level) AS width"
-_CURVE_BITS = 20
-
-# The levels that are tried as the finest, and the last one whose cell width is a finite number.
-_SPARSE_LEVELS = 8
-_TOP_LEVEL = 500
+_POINT = [*_OBJECT, *XYZ]
+_SEEKERS_AT_ONCE = 8_192
 
 
 def nearest_neighbours(positions: DataFrame) -> DataFrame:
     """Per night and number: the nearest other number and its distance; nulls if the night has no other."""
-    points = positions.where(has_position()).select("run_date", *_POINT).distinct().withColumn("curve", _z_order())
-    points = points.repartitionByRange(task_count(positions.sparkSession), "run_date", "curve", *_POINT)
-    points = materialize(points.withColumn("stretch", F.spark_partition_id()))
-
-    bounds = _clearance_bounds(points)
-    # The margin keeps rounding from hiding a neighbour that lies exactly at the bound.
-    wide_enough = f"ceil(log({GROWTH_PER_LEVEL}, 2.01 * bound_km / {FINEST_CELL_KM}))"
-    level = f"int(least(greatest({wide_enough}, {_finest_useful_level(points)}), {_TOP_LEVEL})) AS level"
-    bounds = bounds.selectExpr("*", level, "1.001 * bound_km AS reach_km")
-    seekers = materialize(points.join(bounds, [*_OBJECT, "stretch"]).drop("curve", "stretch"))
-
-    found = _candidates(seekers.where("bound_km IS NOT NULL"), points)
-    alone = seekers.where("bound_km IS NULL").select(_OBJECT)
-    everyone = found.unionByName(alone, allowMissingColumns=True)
-    return top_per_group(everyone, _OBJECT, ["distance_km", "neighbour_number"], 1).drop("rank")
-
-
-def _z_order() -> Column:
-    """The bits of the three cell indices, interleaved. Reading binary digits as octal spaces them by three."""
-    half = 2 ** (_CURVE_BITS - 1)
-    indices = (f"greatest(least(floor({axis} / {FINEST_CELL_KM}D), {half - 1}), -{half}) + {half}" for axis in XYZ)
-    return F.expr(" + ".join(f"{2**bit} * bigint(conv(bin({index}), 8, 10))" for bit, index in enumerate(indices)))
-
-
-def _clearance_bounds(points: DataFrame) -> DataFrame:
-    """Each number's least distance to another number next to it on the curve; null only if it is alone.
-
-    It is listed once per ``stretch`` of the curve, so that a number with very many rows stays spread out.
-    """
-    chain = with_neighbour(points, ["run_date"], ["curve", *_POINT], F.col("stretch"), _POINT)
-    gap = F.when(F.expr("neighbour.satellite_number != satellite_number"), distance("own", "neighbour"))
-    either = F.expr("explode(array(satellite_number, neighbour.satellite_number)) AS satellite_number")
-    ends = chain.withColumn("own", F.struct(*XYZ)).select("run_date", "stretch", gap.alias("km"), either)
-    local = ends.where("satellite_number IS NOT NULL").groupBy(*_OBJECT, "stretch").agg(F.expr("min(km) AS km"))
-    return local.selectExpr(*_OBJECT, "stretch", "min(km) OVER (PARTITION BY run_date, satellite_number) AS bound_km")
-
-
-def _finest_useful_level(points: DataFrame) -> int:
-    """The coarsest grid whose cells are still sparse. Each finer one would cost another copy of all points."""
-    loads = grid.occupancy_by(_residents(grid.census(points), range(_SPARSE_LEVELS)), ["run_date", "cell"], "level")
-    return max((level for level, load in loads.items() if load.companions <= grid.SPARSE_COMPANIONS), default=0)
-
-
-def _residents(points: DataFrame, levels: Iterable[int]) -> DataFrame:
-    copies = points.select("run_date", *_POINT, F.explode(F.lit(list(levels)).cast("array<int>")).alias("level"))
-    return grid.in_home_cell(copies.selectExpr("*", _WIDTH), "width").drop("width")
-
-
-def _probes(seekers: DataFrame) -> DataFrame:
-    return grid.in_reached_cells(seekers.selectExpr("*", _WIDTH), "width", "reach_km").drop("width", "reach_km")
-
-
-def _candidates(seekers: DataFrame, points: DataFrame) -> DataFrame:
-    """The other numbers within each seeker's bound."""
-    scope = ["run_date", "level"]
-    levels = seekers.agg(F.collect_set("level")).first()[0]
-    if 0 in levels:
-        # No grid can part objects at one spot, but only their two least numbers can be somebody's nearest.
-        points = materialize(top_per_group(points, ["run_date", *XYZ], ["satellite_number"], 2))
-    crowded = grid.crowded_cells(_probes(grid.census(seekers)), _residents(grid.census(points), levels), scope)
-    joined = grid.join_cells(_probes(seekers), _residents(points, levels), scope, crowded)
-    gap = distance("a", "b")
-    return joined.where((gap <= F.col("bound_km")) & F.expr("a.satellite_number != b.satellite_number")).select(
-        "a.run_date", "a.satellite_number", F.expr("b.satellite_number AS neighbour_number"), gap.alias("distance_km")
-    )
+    points = positions.where(has_position()).select(*_POINT, curve.z_order().alias("curve"))
+    order = ["run_date", "curve", *XYZ, "satellite_number"]
+    along = points.repartitionByRange(task_count(positions.sparkSession), *order).sortWithinPartitions(*order)
+    schema = f"{points.drop('curve').schema.toDDL()}, neighbour_number STRING, distance_km DOUBLE, is_settled BOOLEAN"
+    local = materialize(along.mapInArrow(_search_blocks, schema))
+
+    candidates = local.select(*_OBJECT, "neighbour_number", "distance_km")
+    unsettled = materialize(local.where("NOT is_settled").select(_POINT).distinct())
+    if not unsettled.isEmpty():
+        candidates = candidates.union(_search_further(unsettled, local))
+    return top_per_group(candidates, _OBJECT, [F.asc_nulls_last("distance_km"), "neighbour_number"], 1).drop("rank")
+
+
+def _search_further(unsettled: DataFrame, local: DataFrame) -> DataFrame:
+    """The other numbers around the unsettled points, as far as the best that any point of their number has found."""
+    own = local.join(lookup_table(unsettled.select(_OBJECT).distinct()), _OBJECT)
+    bounds = materialize(own.groupBy(_OBJECT).agg(F.expr("min(distance_km) AS reach_km")))
+    if not bounds.where("reach_km IS NULL").isEmpty():
+        # A number that fills its blocks alone has met no other. The night's first or last number is one, if any is.
+        point = F.struct("satellite_number", *XYZ)
+        ends = local.groupBy("run_date").agg(F.array(F.min(point), F.max(point)).alias("ends"))
+        to_ends = own.join(F.broadcast(ends), "run_date").select("*", point.alias("own"), F.explode("ends").alias("end"))
+        gap = F.when(F.expr("end.satellite_number != satellite_number"), distance("own", "end"))
+        bounds = materialize(to_ends.groupBy(_OBJECT).agg(F.min(F.least("distance_km", gap)).alias("reach_km")))
+
+    seekers = unsettled.join(bounds.where("reach_km IS NOT NULL"), _OBJECT)
+    around = within_reach(seekers, local.select(_POINT), curve.CELL_KM)
+    others = around.where("found.satellite_number != satellite_number")
+    return others.select(*_OBJECT, "found.satellite_number", "distance_km")
+
+
+def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_POINTS):
+            held.append(batch.slice(start, BLOCK_POINTS))
+            if sum(map(len, held)) >= BLOCK_POINTS:
+                yield from _search_nights(pa.concat_batches(held))
+                held = []
+    if held:
+        yield from _search_nights(pa.concat_batches(held))
+
+
+def _search_nights(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    nights = block["run_date"].cast(pa.int32()).to_numpy()
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(nights)) + 1, len(block)]):
+        rows = block[start:end]
+        numbers = pc.rank(rows["satellite_number"], tiebreaker="dense").to_numpy().astype(np.int64)
+        points = np.stack([rows[axis].to_numpy() for axis in XYZ])
+        is_new = np.append(True, (np.diff(numbers) != 0) | (points[:, 1:] != points[:, :-1]).any(axis=0))
+        rows = rows.filter(is_new)
+        places = rows["curve"].to_numpy()
+        # The block's first and last night may go on in other blocks.
+        stretch = places[0] if start == 0 else -1, places[-1] if end == len(block) else 2**62
+        nearest, gaps, is_settled = _search(places, points[:, is_new], numbers[is_new], stretch)
+        found = rows["satellite_number"].take(pa.array(nearest, mask=nearest < 0)), pa.array(gaps, mask=nearest < 0)
+        names = [*_POINT, "neighbour_number", "distance_km", "is_settled"]
+        yield pa.record_batch([*rows.select(_POINT).columns, *found, is_settled], names)
+
+
+def _search(places: np.ndarray, points: np.ndarray, numbers: np.ndarray, stretch: tuple[int, int]) -> tuple:
+    """Each point's nearest row of another number or -1, its distance, and whether no other block can hold a nearer."""
+    count = len(places)
+    rows = np.arange(count)
+    nearest, gaps, is_settled = np.full(count, -1), np.full(count, np.inf), np.ones(count, bool)
+
+    def compare(own: np.ndarray, other: np.ndarray) -> None:
+        with np.errstate(over="ignore"):
+            km = np.sqrt(sum((axis[own] - axis[other]) ** 2 for axis in points))
+        counts = (km <= gaps[own]) & (numbers[own] != numbers[other])
+        own, other, km = own[counts], other[counts], km[counts]
+        order = np.lexsort((numbers[other], km, own))
+        best = order[np.diff(own[order], prepend=-1) != 0]
+        own, other, km = own[best], other[best], km[best]
+        wins = (km < gaps[own]) | (nearest[own] < 0) | (numbers[other] < numbers[nearest[own]])
+        nearest[own[wins]], gaps[own[wins]] = other[wins], km[wins]
+
+    for shift in (-1, 1, -2, 2):
+        compare(rows, np.clip(rows + shift, 0, count - 1))
+
+    # Of the objects at one spot, which come in the order of their numbers, only two can be somebody's nearest.
+    residents = np.flatnonzero((rows < 2) | (points != np.roll(points, 2, axis=1)).any(axis=0))
+    resident_places = places[residents]
+    for seekers in np.array_split(rows, count // _SEEKERS_AT_ONCE + 1):
+        low, high = (curve.indices(points[:, seekers] + sign * 1.001 * gaps[seekers]) for sign in (-1, 1))
+        level = np.ceil(np.log2(np.maximum((high - low).max(axis=0), 1))).astype(np.int64)
+        low, straddles = low >> level, high >> level > low >> level
+        for corner in product((0, 1), repeat=len(XYZ)):
+            step = np.array(corner)[:, None]
+            reaching = np.flatnonzero((straddles >= step).all(axis=0))
+            first = curve.interleaved((low[:, reaching] + step) << level[reaching])
+            after = first + (1 << 3 * level[reaching])
+            starts = np.searchsorted(resident_places, first)
+            sizes = np.searchsorted(resident_places, after) - starts
+            is_settled[seekers[reaching]] &= (first > stretch[0]) & (after <= stretch[1]) & (sizes <= CUBE_POINTS)
+            sizes[sizes > CUBE_POINTS] = 0
+            inside = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            compare(np.repeat(seekers[reaching], sizes), residents[inside])
+    return nearest, gaps, is_settled

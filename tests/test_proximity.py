@@ -93,6 +93,21 @@ def test_two_sided_joins_survive_crowded_cells(spark, skewed, tmp_path, operator
     assert_same_rows(operator(frame(spark, "satellite_positions", skewed)), expected)
 
 
+@pytest.mark.parametrize(("block_points", "broadcast_limit"), [(1, 100_000), (150, 0), (100_000, 100)])
+def test_nearest_neighbours_are_exact_wherever_blocks_end(spark, skewed, tmp_path, monkeypatch, block_points, broadcast_limit):
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", block_points)
+    monkeypatch.setattr(neighbours, "CUBE_POINTS", 20)
+    monkeypatch.setattr(grid, "BLOCK_POINTS", 200)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_limit)
+    random = Random(2)
+    rows = skewed + [position("ALONE", 7000.0 + n, day=night(9)) for n in range(3)]
+    for n in range(1_500):
+        scale = random.choice((0.01, 1.0, 300.0, 1e5))
+        rows.append(position(f"R{n % 1_200}", *(scale * random.randint(-9, 9) for _ in "xyz"), day=night(n % 3)))
+    expected = run_sql(screening_sql.NEAREST_NEIGHBOUR, write_tables(tmp_path, satellite_positions=rows))
+    assert_same_rows(neighbours.nearest_neighbours(frame(spark, "satellite_positions", rows)), expected)
+
+
 def test_no_join_key_holds_much_more_than_a_block_of_a_crowded_cell(spark):
     cloud = spark.range(6000).selectExpr(
         "DATE '2025-11-01' AS run_date", "7100D + id / 100 AS x_km", "100D AS y_km", "100D AS z_km"
