@@ -16,6 +16,11 @@ def midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
 
 
+def after_midnight(seconds: str, day: str = "run_date") -> Column:
+    """The instant that a column of seconds counts to from 00:00 UTC of a date."""
+    return F.timestamp_micros(F.unix_micros(midnight(day)) + (F.col(seconds) * float(MICROS)).cast("long"))
+
+
 def period_start(instant: Column | str, seconds: Column | int) -> Column:
     """The start of the UTC clock period, such as the hour, that holds an instant."""
     since_1970 = F.unix_seconds(instant)

@@ -1,27 +1,24 @@
 """The cheapest single burn that keeps a critical pair at a safe distance.
 
-The target burns in the first hours after midnight. From ``SAFE_FROM_HOURS`` to the end of the forecast
-the pair must then stay ``safe_km`` apart. The orbit model gives the motion without a burn, and the
-Clohessy-Wiltshire equations the shift that a small burn causes, which holds for near-circular orbits.
-The shift is linear in the burn, so each instant rules out one interval of burn sizes. Instants and burn
-times are rows, and the search is an aggregation over them.
+The orbit model gives the motion without a burn, and the Clohessy-Wiltshire equations the shift that a small burn
+of the target causes, which holds for near-circular orbits. The shift is linear in the burn, so for a given time and
+direction each instant rules out one interval of burn sizes. Times and directions are searched from coarse to fine.
 """
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.geometry import XYZ, angular_rate
 from orbitscreen.functions.orbit import close_passes, track
 from orbitscreen.functions.scales import CAUTION_KM
-from orbitscreen.functions.utc import HOUR_SECONDS, MICROS, MINUTE_SECONDS, midnight
+from orbitscreen.functions.utc import HOUR_SECONDS, MINUTE_SECONDS, after_midnight, midnight
 from orbitscreen.functions.vectors import cross, dot, length, minus, named, unit, vector
 from orbitscreen.operators.avoidance import BURN_LEAD_HOURS, HORIZON_HOURS
+from orbitscreen.operators.forecast import for_the_model
 from orbitscreen.operators.screening import PAIR
-
-SAFE_FROM_HOURS = BURN_LEAD_HOURS
-BURN_MINUTES = (30, 45, 60, 75, 90, 120, 180)
+from orbitscreen.runtime import materialize
 
 # The target's own axes, each with the names of its positive and its negative direction.
 DIRECTIONS = {
@@ -31,83 +28,145 @@ DIRECTIONS = {
 }
 
 # The distance is checked this often, and at every pass within this distance, which a burn could bring close.
-CHECK_SECONDS = 900
+CHECK_SECONDS = 300
 WATCH_KM = 1000
 
 # Above this relative speed a burn can't delay a pass, only move it sideways.
 CROSSING_SPEED_KMS = 0.5
 
-# The shift along those three axes per km/s of burn along each, once the orbit has turned by ``angle``.
-_SHIFTS = {
-    "radial": ("sine", "-2 * versine", "0"),
-    "along": ("2 * versine", "(4 * sine - 3 * angle / rate)", "0"),
-    "normal": ("0", "0", "sine"),
-}
+# The coarse search tries so many times and directions. Its best few are then narrowed in so many steps.
+_TIMES, _DIRECTIONS, _STARTS, _STEPS = 32, 64, 4, 12
 
 
-def cheapest_burns(pairs: DataFrame, safe_km: float = CAUTION_KM) -> DataFrame:
+def cheapest_burns(
+    pairs: DataFrame, safe_km: float = CAUTION_KM, lead_minutes: float = 0, safe_from_hours: float = BURN_LEAD_HOURS
+) -> DataFrame:
     """For each of ``forecast.critical_orbit_pairs``: when and which way to burn, and by how many m/s.
 
-    ``delta_v_ms`` is the size from which every burn at that time and in that direction is safe, so
-    overshooting does no harm. ``miss_km`` is the least distance without a burn. A pair that stays safe by
-    itself, or re-enters first, gets the direction ``none``.
+    The target may burn in any direction, from ``lead_minutes`` after midnight on. The pair is critical at midnight
+    and needs time to part, so it must stay ``safe_km`` apart from ``safe_from_hours`` to the end of the forecast.
+
+    ``miss_km`` and ``closest_second`` give the closest approach of the whole forecast without a burn. It is
+    ``too_early`` if it comes before the guarded hours, whose least distance is ``guarded_miss_km``. The burn has a
+    part along each of the target's axes, and ``direction`` names the largest. A pair that stays safe by itself, or
+    re-enters first, gets the direction ``none``.
     """
-    sizes = {
-        direction: f"coalesce(try_divide({axis}_root {sign} {axis}_b, {axis}_a), if(slack < 0, double('inf'), 0))"
-        for axis, directions in DIRECTIONS.items()
-        for direction, sign in zip(directions, "+-")
-    }
-    options = ", ".join(
-        f"struct(greatest(max({size}), 0) AS kms, burn_minute, '{direction}' AS direction)"
-        for direction, size in sizes.items()
+    earliest, first = lead_minutes * MINUTE_SECONDS, round(safe_from_hours * HOUR_SECONDS)
+    if not 0 <= earliest < first <= HORIZON_HOURS * HOUR_SECONDS:
+        raise ValueError("The lead time must end before the guarded hours begin, and those within the forecast")
+    passes = close_passes("target.elements", "threat.elements", midnight("run_date"), HORIZON_HOURS * HOUR_SECONDS, WATCH_KM)
+    pairs = materialize(pairs.withColumn("passes", passes))
+
+    instant = F.struct("second", "rate", *vector("gap"), *vector("course"))
+    # The forecast's length bounds the instants of a pair.
+    guarded = for_the_model(_relative_motion(pairs, first).where("gap_x + gap_y + course_y IS NOT NULL"), PAIR)
+    guarded = guarded.groupBy(PAIR).agg(
+        F.expr("min(km) AS guarded_miss_km"), F.sort_array(F.collect_list(instant)).alias("instants")
     )
-    per_minute = _forbidden_burns(_relative_motion(pairs), safe_km).groupBy(*PAIR, "burn_minute")
-    per_minute = per_minute.agg(F.expr("min(km) AS km"), F.expr(f"least({options}) AS burn"))
-    best = per_minute.groupBy(PAIR).agg(F.expr("min(km) AS miss_km"), F.expr("min(burn) AS burn"))
-    return best.selectExpr(
+    burns = guarded.select(*PAIR, "guarded_miss_km", _least_burn("instants", earliest, safe_km).alias("burn"))
+
+    parts = [f"{axis}_ms" for axis in DIRECTIONS]
+    signed = (f"({sign}{axis}_ms + 0, '{name}')" for axis, names in DIRECTIONS.items() for name, sign in zip(names, "+-"))
+    advised = pairs.select(*PAIR, F.array_min("passes").alias("closest")).join(burns, PAIR, "left")
+    advised = advised.selectExpr("*", *(f"1000 * coalesce(burn[{n}], 0) AS {part}" for n, part in enumerate(parts, 1)))
+    return advised.selectExpr(
         *PAIR,
-        "miss_km",
-        "if(burn.kms > 0, burn.burn_minute, NULL) AS burn_minute",
-        "if(burn.kms > 0, burn.direction, 'none') AS direction",
-        "1000 * burn.kms AS delta_v_ms",
+        "closest.miss_km",
+        "closest.second AS closest_second",
+        f"closest.second < {first} AS too_early",
+        "guarded_miss_km",
+        f"burn[0] / {MINUTE_SECONDS} AS burn_minute",
+        f"if(burn IS NULL, 'none', greatest({', '.join(signed)}).col2) AS direction",
+        *parts,
+        f"{length(parts)} AS delta_v_ms",
     )
 
 
-def _forbidden_burns(instants: DataFrame, safe_km: float) -> DataFrame:
-    """Per instant, burn time and axis: burns between ``(b - root) / a`` and ``(b + root) / a`` come too close.
-
-    These solve ``|gap - burn * shift| = safe_km``, measured across the ``course`` of a fast crossing.
+def _least_burn(instants: str, earliest: float, safe_km: float) -> Column:
+    """An array of the second of the least safe burn and its km/s along each axis; null if none is needed."""
+
+    @F.arrow_udf("ARRAY<DOUBLE>")
+    def search_burns(pairs: pa.Array) -> pa.Array:
+        tables = (np.stack([field.to_numpy() for field in pair.values.flatten()]) for pair in pairs)
+        return pa.array([_search(table, earliest, safe_km) for table in tables], pa.list_(pa.float64()))
+
+    return search_burns(instants)
+
+
+def _search(instants: np.ndarray, earliest: float, safe_km: float) -> list[float] | None:
+    """Try a grid of times and a scatter of directions, then ever smaller scatters around the best so far."""
+    seconds, rate, gaps, courses = instants[0], instants[1, 0], instants[2:5], instants[5:]
+    # A fast crossing is measured across its course.
+    gaps = gaps - (gaps * courses).sum(axis=0) * courses
+    slack = (gaps * gaps).sum(axis=0) - safe_km**2
+    if slack.min() >= 0:
+        return None
+    latest = seconds[slack < 0][0] - 1
+
+    def sizes(times: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        angle = (rate * np.maximum(seconds - times[:, None], 0)).astype(np.float32)
+        return rate * _safe_sizes(angle, *(part.astype(np.float32) for part in (directions, gaps, courses, slack)))
+
+    random = np.random.default_rng(0)
+    # Early burns have longest to act, so they are tried most densely.
+    times = earliest + (latest - earliest) * np.linspace(0, 1, _TIMES) ** 2
+    directions = _unit(random.standard_normal((_TIMES, _DIRECTIONS, 3)))
+    directions[:, :6] = np.vstack([np.eye(3), -np.eye(3)])
+    found = sizes(times, directions)
+    # The best burns forwards and backwards are narrowed apart, since no small change leads from one to the other.
+    halves = np.stack([np.where((directions[..., 1] > 0) == forwards, found, np.inf) for forwards in (True, False)])
+    best_times = halves.min(axis=2).argsort(axis=1)[:, : _STARTS // 2]
+    starts = best_times.ravel(), np.take_along_axis(halves.argmin(axis=2), best_times, axis=1).ravel()
+    time, direction, span = times[starts[0]], directions[starts], np.gradient(times)[starts[0]] + 0.5 / rate
+
+    for scale in 0.7 ** np.arange(_STEPS):
+        times = np.clip(time[:, None] + scale * span[:, None] * [0, -1, 1], earliest, latest)
+        turns = 0.35 * scale * random.standard_normal((*times.shape, 16, 3))
+        turns[:, :, 0] = 0
+        directions = _unit(direction[:, None, None] + turns)
+        found = sizes(times.ravel(), directions.reshape(times.size, -1, 3)).reshape(_STARTS, -1)
+        best = np.arange(_STARTS), *np.unravel_index(found.argmin(axis=1), turns.shape[1:3])
+        time, direction = times[best[:2]], directions[best]
+    winner = found.min(axis=1).argmin()
+    return [time[winner], *direction[winner] * found.min()]
+
+
+def _safe_sizes(
+    angle: np.ndarray, directions: np.ndarray, gaps: np.ndarray, courses: np.ndarray, slack: np.ndarray
+) -> np.ndarray:
+    """For each burn time and direction, the least size outside every instant's interval, over the angular rate.
+
+    ``angle`` is how far the orbit turns from each burn time to each instant. The ends of an interval solve
+    ``|gap - size * shift| = safe_km``.
     """
-    gap, course = vector("gap"), vector("course")
-
-    def across(first, second) -> str:
-        return f"{dot(first, second)} - {dot(first, course)} * {dot(second, course)}"
-
-    return (
-        instants.selectExpr("*", f"{across(gap, gap)} - {safe_km**2} AS slack")
-        .selectExpr("*", f"explode(array{BURN_MINUTES}) AS burn_minute")
-        .selectExpr("*", f"rate * (second - burn_minute * {MINUTE_SECONDS}) AS angle")
-        .selectExpr("*", "sin(angle) / rate AS sine", "(1 - cos(angle)) / rate AS versine")
-        .selectExpr(
-            *PAIR,
-            "burn_minute",
-            "km",
-            "slack",
-            *(f"{across(shift, shift)} AS {axis}_a" for axis, shift in _SHIFTS.items()),
-            *(f"{across(gap, shift)} AS {axis}_b" for axis, shift in _SHIFTS.items()),
-        )
-        .selectExpr("*", *(f"nanvl(sqrt({x}_b * {x}_b - {x}_a * slack), NULL) AS {x}_root" for x in _SHIFTS))
-    )
-
-
-def _relative_motion(pairs: DataFrame) -> DataFrame:
+    sine, versine, zero = np.sin(angle), 2 * np.sin(angle / 2) ** 2, np.zeros_like(angle)
+    # The shift along the three axes for a burn along each.
+    shifts = np.array([[sine, -2 * versine, zero], [2 * versine, 4 * sine - 3 * angle, zero], [zero, zero, sine]])
+    shifts -= (shifts * courses[:, None]).sum(axis=1, keepdims=True) * courses[:, None]
+    a = sum((directions @ shifts[:, axis].swapaxes(0, 1)) ** 2 for axis in range(3)) + 1e-12
+    b = directions @ (shifts * gaps[:, None]).sum(axis=1).swapaxes(0, 1)
+    root = np.sqrt(np.maximum(b * b - a * slack, 0))
+    low, high = (((b + sign * root) / a).reshape(-1, len(slack)) for sign in (-1, 1))
+    size, growing = np.zeros(len(low), np.float32), np.arange(len(low))
+    while len(growing):
+        beyond = (high * (low <= size[growing, None])).max(axis=1)
+        grows = beyond > size[growing]
+        size[growing[grows]] = beyond[grows]
+        growing, low, high = growing[grows], low[grows], high[grows]
+    return size.reshape(directions.shape[:2])
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def _relative_motion(pairs: DataFrame, first: int) -> DataFrame:
     """The threat's ``gap`` along the target's axes at every checked ``second``; null where the model fails.
 
     ``course`` is the unit direction of a fast crossing, and zero at all other instants.
     """
-    first, last = SAFE_FROM_HOURS * HOUR_SECONDS, HORIZON_HOURS * HOUR_SECONDS
-    passes = close_passes("target.elements", "threat.elements", midnight("run_date"), last, WATCH_KM)
-    passes = pairs.select("*", F.inline(passes)).where(f"second >= {first} AND miss_km < {WATCH_KM}")
+    last = HORIZON_HOURS * HOUR_SECONDS
+    passes = pairs.select("*", F.inline("passes")).where(f"second >= {first} AND miss_km < {WATCH_KM}")
     at_passes = _states(passes.selectExpr("*", "second AS start", "true AS is_pass"), range(1))
     regular = pairs.selectExpr("*", f"double({first}) AS start", "false AS is_pass")
     states = _states(regular, range(0, last - first + 1, CHECK_SECONDS)).union(at_passes)
@@ -135,9 +194,8 @@ def _states(pairs: DataFrame, seconds: range) -> DataFrame:
 
     ``next`` is the target's place one step later, and ``move`` is how the offset changes in that step.
     """
-    start = F.timestamp_micros(F.unix_micros(midnight("run_date")) + (F.col("start") * MICROS).cast("long"))
     instants = [*seconds, seconds[-1] + seconds.step]
-    paths = (track(f"{end}.elements", start, instants).alias(end) for end in ("target", "threat"))
+    paths = (track(f"{end}.elements", after_midnight("start"), instants).alias(end) for end in ("target", "threat"))
     rate = angular_rate(F.col("target.elements.mean_motion")).alias("rate")
     steps = pairs.select(*PAIR, "start", "is_pass", rate, *paths)
     target, target_next, threat, threat_next = (

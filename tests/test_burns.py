@@ -5,10 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from orbitscreen.operators.burns import DIRECTIONS
+from orbitscreen.operators import forecast
+from orbitscreen.operators.burns import DIRECTIONS, cheapest_burns
 from orbitscreen.plans import orbits
 from tests import brute_force
-from tests.builders import element_lines, record, write_tables
+from tests.builders import element_lines, frame, record, write_tables
 from tests.compare import pair_of, rows_of
 
 GM = 398600.8
@@ -36,27 +37,29 @@ def burns(spark, tmp_path_factory):
     return dict(zip(PAIRS, found, strict=True))
 
 
-def least_distances(name: str, burn: dict, shares: list[float]) -> np.ndarray:
-    """The pair's least distance from hour 6 on, for each share of the advised burn."""
+def push_of(burn: dict) -> np.ndarray:
+    return np.array([burn[f"{axis}_ms"] for axis in DIRECTIONS]) / 1000
+
+
+def least_distances(name: str, minute: float, pushes: np.ndarray) -> np.ndarray:
+    """The pair's least distance from hour 6 on, for each push in km/s along the target's axes."""
     target, threat = RECORDS[name]
-    seconds = np.arange(60 * burn["burn_minute"], 72 * 3600 + 1, STEP_SECONDS)
+    # The first step is shorter, so that hour 6 is one of the instants.
+    seconds = np.append(60 * minute, np.arange(60 * minute // STEP_SECONDS + 1, 72 * 3600 / STEP_SECONDS + 1) * STEP_SECONDS)
     before, place, after = brute_force.path(target, seconds[0] + np.array([-0.5, 0, 0.5]))
-    pole = np.cross(place, after - before)
-    axes = zip(DIRECTIONS.values(), (place, np.cross(pole, place), pole))
-    push = {name: sign * axis for names, axis in axes for name, sign in zip(names, (1, -1))}[burn["direction"]]
-    push = push / np.linalg.norm(push) * burn["delta_v_ms"] / 1000
+    pushes = np.vstack([np.zeros(3), pushes]) @ own_axes(place[None], (after - before)[None])[0]
 
     def slope(state):
         return np.array([state[1], -GM * state[0] / np.linalg.norm(state[0], axis=-1, keepdims=True) ** 3])
 
-    state = np.array([[place] * (1 + len(shares)), after - before + np.outer([0, *shares], push)])
+    state = np.array([[place] * len(pushes), after - before + pushes])
     flown = []
-    for _ in seconds:
+    for step in np.diff(seconds, append=seconds[-1]):
         flown.append(state)
         k1 = slope(state)
-        k2 = slope(state + STEP_SECONDS / 2 * k1)
-        k3 = slope(state + STEP_SECONDS / 2 * k2)
-        state = state + STEP_SECONDS / 6 * (k1 + 2 * k2 + 2 * k3 + slope(state + STEP_SECONDS * k3))
+        k2 = slope(state + step / 2 * k1)
+        k3 = slope(state + step / 2 * k2)
+        state = state + step / 6 * (k1 + 2 * k2 + 2 * k3 + slope(state + step * k3))
     places, speeds = np.moveaxis(flown, 0, 2)
 
     # The burn's effect is carried from the two-body orbit over to the full model along each one's own axes.
@@ -75,12 +78,51 @@ def own_axes(places: np.ndarray, speeds: np.ndarray) -> np.ndarray:
 
 @pytest.mark.parametrize("name", ["docked", "trailing", "geostationary", "crossing"])
 def test_the_burn_reaches_the_safe_distance_and_a_smaller_one_does_not(burns, name):
-    smaller, advised, larger = least_distances(name, burns[name], [0.9, 1, 1.5])
+    pushes = np.outer([0.9, 1, 1.5], push_of(burns[name]))
+    smaller, advised, larger = least_distances(name, burns[name]["burn_minute"], pushes)
     assert burns[name]["miss_km"] < 30
     assert smaller < 29.5 < advised < 31
     assert larger > 29.5
 
 
+def least_burn_by_scan(target: dict, threat: dict, limit_kms: float) -> float:
+    """Try burns up to the limit at every fifth minute in a fan of directions, each against every minute's chord."""
+    seconds = np.arange(6 * 3600, 72 * 3600 + 1, 60)
+    path = brute_force.path(target, seconds)
+    axes = own_axes(path, brute_force.path(target, seconds + 1) - path)
+    gaps = np.einsum("tij,tj->ti", axes, brute_force.path(threat, seconds) - path)
+    rate = float(target["mean_motion"]) * 2 * np.pi / 86_400
+    tilts = [0, *(sign * tilt for sign in (1, -1) for tilt in (0.05, 0.15, 0.4, 1, 3))]
+    directions = np.array([(radial, along, normal) for radial in tilts for along in (1, -1) for normal in tilts])
+    pushes = np.concatenate([share * limit_kms * directions for share in (1, 0.8, 0.5)])
+    pushes /= np.tile(np.linalg.norm(directions, axis=1), 3)[:, None]
+    least = np.inf
+    for minute in range(0, 360, 5):
+        turn = rate * (seconds - 60 * minute)
+        s, c, zero = np.sin(turn), np.cos(turn), 0 * turn
+        response = np.array([[s, 2 * c - 2, zero], [2 - 2 * c, 4 * s - 3 * turn, zero], [zero, zero, s]]) / rate
+        safe = pushes
+        for part in (slice(start, start + 121) for start in range(0, len(seconds) - 1, 120)):
+            flown = gaps[part] - np.einsum("pi,ijt->ptj", safe, response[..., part])
+            safe = safe[brute_force.chord_distances(flown).min(axis=1) >= 30]
+        least = min([least, *np.linalg.norm(safe, axis=1)])
+    return least
+
+
+@pytest.mark.parametrize("name", ["docked", "trailing", "geostationary", "crossing"])
+def test_no_other_time_or_direction_is_one_percent_cheaper(burns, name):
+    advised_kms = burns[name]["delta_v_ms"] / 1000
+    assert least_burn_by_scan(*RECORDS[name], 0.99 * advised_kms) == np.inf
+    assert least_burn_by_scan(*RECORDS[name], 1.05 * advised_kms) < np.inf
+
+
+def test_the_lead_time_and_the_safe_distance_can_be_chosen(spark, burns):
+    pairs = forecast.critical_orbit_pairs(forecast.nightly_orbits(frame(spark, "bronze_satellites", RECORDS["docked"])))
+    later, wider = cheapest_burns(pairs, lead_minutes=120).first(), cheapest_burns(pairs, safe_km=60).first()
+    assert later.burn_minute >= 120 and later.delta_v_ms > 1.2 * burns["docked"]["delta_v_ms"]
+    assert wider.delta_v_ms == pytest.approx(2 * burns["docked"]["delta_v_ms"], rel=0.01)
+
+
 def test_an_early_burn_along_the_track_is_cheapest_for_a_trailing_pair(burns):
     assert burns["trailing"]["direction"] == "prograde"
     assert burns["trailing"]["burn_minute"] <= 60
@@ -98,6 +140,8 @@ def test_every_critical_pair_is_advised(spark, data_dir):
     assert sorted(map(pair_of, found)) == sorted(closest)
     for row in found:
         assert 0 <= row["delta_v_ms"] < 50
-        if row["miss_km"] is not None:
-            assert row["miss_km"] >= closest[pair_of(row)] - 0.005
-            assert (row["miss_km"] < 30) == (row["delta_v_ms"] > 0)
+        assert row["miss_km"] == pytest.approx(closest[pair_of(row)], abs=0.005)
+        assert row["too_early"] == (row["closest_second"] < 6 * 3600)
+        if row["guarded_miss_km"] is not None:
+            assert row["guarded_miss_km"] >= row["miss_km"] - 0.005
+            assert (row["guarded_miss_km"] < 30) == (row["delta_v_ms"] > 0)
