@@ -5,27 +5,31 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitscreen.jobs.backfill import backfill
-from orbitscreen.jobs.dashboard import PANELS, Dashboard
-from orbitscreen.jobs.models import score_conjunctions, train_model
+from orbitscreen.jobs.dashboard import ALL_PANELS, Dashboard, publish_dashboard, publish_panels
+from orbitscreen.jobs.gold import inventory
+from orbitscreen.jobs.models import load_model, score_conjunctions, train_model
 from orbitscreen.jobs.monitoring import health, monitored
 from orbitscreen.jobs.nightly import Downloads, run_nights
-from orbitscreen.jobs.radar import OBSERVATION_SCHEMA, ingest_radar
-from orbitscreen.jobs.silver import transform_positions
+from orbitscreen.jobs.radar import ingest_radar
+from orbitscreen.jobs.silver import snapshot_globe, transform_positions
 from orbitscreen.operators.collision_model import encounter_features
 from orbitscreen.plans.registry import named_queries
 from orbitscreen.runtime import build_session, materialize
 from orbitscreen.sources import tables
-from orbitscreen.sources.inputs import read_bronze, read_input
+from orbitscreen.sources.catalog import crawl
+from orbitscreen.sources.inputs import INPUT_SCHEMAS, read_bronze, read_input, read_positions
+from orbitscreen.sources.landing import read_downloads
 from orbitscreen.sources.warehouse import Warehouse
 from orbitscreen.streaming.watch import JOBS, watch_landing
 
 _DATA_HELP = "folder of input tables or landed files"
+_INSTANT_HELP = "an instant such as 2026-01-11T18:30, in UTC unless it names an offset"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -49,17 +53,30 @@ def _monitoring(spark: SparkSession, options: argparse.Namespace) -> AbstractCon
 
 def _nightly(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run whole nights from the three feeds to the alert."""
-    downloads = Downloads.read(spark, options.data)
-    return run_nights(Warehouse(spark, options.root), downloads, options.dates).orderBy("run_date")
+    warehouse, downloads = Warehouse(spark, options.root), Downloads.read(spark, options.data, options.dates)
+    report = run_nights(warehouse, downloads, options.dates, options.advice_limit, load_model(options.model))
+    return report.orderBy("run_date")
 
 
 def _positions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Position the stored bronze records of some nights again."""
     warehouse = Warehouse(spark, options.root)
-    transform_positions(warehouse, options.dates)
+    transform_positions(warehouse, options.dates, instant=options.at)
     return warehouse.read(tables.POSITION_REPORT, options.dates).orderBy("run_date")
 
 
+def _globe(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Place every object of a night over the Earth at any instant."""
+    warehouse, dates = Warehouse(spark, options.root), [options.date]
+    if options.data:
+        bronze = read_bronze(spark, options.data)
+    else:
+        # Stored records don't say when they landed, so the greatest lines, which have the newest epoch, are taken.
+        bronze = warehouse.read(tables.BRONZE_SATELLITES, dates).withColumn("landed_at", F.lit(options.at))
+    snapshot_globe(warehouse, bronze, dates, options.at)
+    return warehouse.read(tables.GLOBE, dates).groupBy("run_date").agg(F.expr("count(*) AS positioned"))
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Rebuild positions and the gold layer for a range of nights."""
     warehouse = Warehouse(spark, options.root)
@@ -77,7 +94,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _radar(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Match radar observations to the stored positions, and screen the objects that are new."""
     warehouse = Warehouse(spark, options.root)
-    observations = spark.read.schema(OBSERVATION_SCHEMA).parquet(options.observations)
+    observations = spark.read.schema(INPUT_SCHEMAS["radar_observations"]).parquet(options.observations)
     positions = warehouse.read(tables.SILVER_POSITIONS, options.dates)
     return ingest_radar(warehouse, observations, positions, options.dates).orderBy("run_date")
 
@@ -97,6 +114,23 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return nights.agg(F.expr("count(*) AS scored"), F.expr("max(pc) AS highest_pc")).orderBy("run_date")
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the whole dashboard of some nights as panel items."""
+    warehouse = Warehouse(spark, options.root)
+    if options.data:
+        neo_files = read_downloads(spark, options.data, "neo_files", options.dates)
+        publish_dashboard(warehouse, read_positions(spark, options.data), neo_files, options.dates)
+    else:
+        publish_panels(warehouse, options.dates)
+    items = warehouse.read(tables.PANEL_ITEMS, options.dates).groupBy("run_date", "panel")
+    return items.agg(F.expr("count(*) AS items")).orderBy("run_date", "panel")
+
+
+def _crawl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Register all stored tables in the catalog, and print what those of objects hold."""
+    return inventory(spark, crawl(spark, options.root)).orderBy("table_name", "run_date")
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Print a panel of the dashboard."""
     panel = getattr(Dashboard(Warehouse(spark, options.root), options.date), options.panel)()
@@ -113,6 +147,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     named_queries()[options.name](spark, options.data).write.parquet(options.output)
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orbitscreen", description="Screen orbiting objects for close approaches.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
@@ -127,8 +166,17 @@ def _parser() -> argparse.ArgumentParser:
     nightly = command(_nightly)
     nightly.add_argument("--data", required=True, help=_DATA_HELP)
     nightly.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all with a catalogue file")
+    nightly.add_argument("--model", help="folder of a saved model that gives each recommendation its probability")
+    nightly.add_argument("--advice-limit", type=int, help="nearest critical pairs to advise a night; default: all")
 
-    command(_positions).add_argument("--dates", nargs="+", type=date.fromisoformat, required=True)
+    positions = command(_positions)
+    positions.add_argument("--dates", nargs="+", type=date.fromisoformat, required=True)
+    positions.add_argument("--at", type=_instant, help=f"{_INSTANT_HELP}; default: each night's midnight")
+
+    globe = command(_globe)
+    globe.add_argument("--date", type=date.fromisoformat, required=True)
+    globe.add_argument("--at", type=_instant, required=True, help=_INSTANT_HELP)
+    globe.add_argument("--data", help="folder with a bronze_satellites table; default: the stored bronze layer")
 
     rebuild = command(_backfill)
     rebuild.add_argument("--data", help="folder with a bronze_satellites table; default: the stored bronze layer")
@@ -144,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="default: all that have landed")
 
     radar = command(_radar)
-    radar.add_argument("--observations", required=True, help=f"Parquet files with the columns {OBSERVATION_SCHEMA}")
+    radar.add_argument("--observations", required=True, help="Parquet files with the columns of radar_observations")
     radar.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all with an observation")
 
     train = command(_train, needs_root=False)
@@ -155,8 +203,14 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True, help="folder of a saved model")
     score.add_argument("--dates", nargs="+", type=date.fromisoformat, help="default: all with stored positions")
 
+    publish = command(_publish)
+    publish.add_argument("--dates", nargs="+", type=date.fromisoformat, required=True)
+    publish.add_argument("--data", help="folder of positions and asteroid downloads; default: use the stored tables")
+
+    command(_crawl)
+
     show = command(_show)
-    show.add_argument("panel", choices=PANELS)
+    show.add_argument("panel", choices=ALL_PANELS)
     show.add_argument("--date", type=date.fromisoformat, help="default: the newest night with a conjunction")
 
     command(_health)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.jobs.scope import Dates
-from orbitscreen.operators import alerts, avoidance
+from orbitscreen.operators import alerts, avoidance, scoring
+from orbitscreen.operators.collision_model import with_pair_pc
 from orbitscreen.operators.nights import listed_nights
+from orbitscreen.operators.proximity import both_ways
 from orbitscreen.runtime import materialize, run_together
 from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Warehouse
@@ -33,14 +36,34 @@ def stored_risk_records(warehouse: Warehouse, dates: Dates | None = None) -> Dat
     return warehouse.read(tables.RISK_RECORDS, dates).withColumn("top_pairs", F.from_json("top_pairs", _TOP_PAIRS))
 
 
-def advise(warehouse: Warehouse, positions: DataFrame, dates: Dates) -> DataFrame:
-    """Store a trajectory summary and a recommendation for each date's nearest critical pairs; return the advice."""
-    advised = materialize(avoidance.nearest_advice(positions))
-    digest = avoidance.digest(advised, listed_nights(warehouse.spark, dates))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.upsert(tables.TRAJECTORY_SUMMARIES, avoidance.trajectory_summaries(advised), dates),
-        lambda: warehouse.upsert(tables.RECOMMENDATIONS, avoidance.recommendations(advised), dates),
-        lambda: warehouse.replace(tables.ADVICE_REPORT, digest),
-    )
-    return advised
+def advise(
+    warehouse: Warehouse,
+    positions: DataFrame,
+    dates: Dates,
+    limit: int | None = None,
+    model: GBTClassificationModel | None = None,
+) -> DataFrame:
+    """Store a trajectory summary and a recommendation for every critical pair of the dates; return the advice.
+
+    With a ``limit``, only so many of each night's nearest pairs are advised. With a ``model``, each recommendation
+    gets its collision probability. The positions are those of whole nights, so advice that an earlier run gave for
+    other pairs is withdrawn. The night's report always covers its ten nearest pairs.
+    """
+    pairs = materialize(avoidance.critical_pairs(positions, scoring.CARRIED if model else ()))
+
+    def store_advice() -> DataFrame:
+        ordered = both_ways(pairs)
+        chosen = avoidance.nearest_per_pair(ordered) if limit is None else avoidance.nearest_per_night(pairs, limit)
+        advised = materialize(avoidance.advice(chosen))
+        outputs = {
+            tables.TRAJECTORY_SUMMARIES: avoidance.trajectory_summaries(advised),
+            tables.RECOMMENDATIONS: with_pair_pc(avoidance.recommendations(advised), ordered, model),
+        }
+        warehouse.replace_all(outputs, dates)
+        return advised
+
+    def store_report() -> None:
+        nearest = avoidance.advice(avoidance.nearest_per_night(pairs))
+        warehouse.replace(tables.ADVICE_REPORT, avoidance.digest(nearest, listed_nights(warehouse.spark, dates)))
+
+    return run_together(warehouse.spark, store_advice, store_report)[0]

@@ -18,7 +18,7 @@ from orbitscreen.sources.warehouse import Table, Warehouse, partition_values
 NIGHTS_PER_STEP = 31
 
 _HISTORY = (tables.CONJUNCTIONS, tables.TRENDS)
-_SUMMARIES = tuple(table for table in tables.GOLD_TABLES if table not in _HISTORY)
+_SUMMARIES = tuple(table for table in tables.SCREENING_TABLES if table not in _HISTORY)
 
 
 def backfill(

@@ -1,4 +1,4 @@
-"""The seven read queries of the dashboard, answered from stored tables alone."""
+"""The dashboard: its read queries, answered from stored tables alone, and its publication as stored panels."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from orbitscreen.jobs.gold import build_gold
-from orbitscreen.operators import reports
+from orbitscreen.jobs.scope import Dates, select_nights
+from orbitscreen.operators import asteroids, gold, reports
+from orbitscreen.operators.nights import on_nights
+from orbitscreen.runtime import run_together, spread
 from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Table, Warehouse, partition_values
 
 
-class Dashboard:
-    """The panels of one night: ``run_date``, or else the newest night that has a conjunction.
+class NightPanels:
+    """The panels that depend on one night alone: ``run_date``, or else the newest night that has a conjunction.
 
     Each panel reads that night's folder of one table. Without such a night the panels are empty.
     """
@@ -44,29 +47,87 @@ class Dashboard:
     def recommendations(self) -> DataFrame:
         return reports.most_urgent_advice(self._night_of(tables.RECOMMENDATIONS))
 
+    def _night_of(self, table: Table) -> DataFrame:
+        return self.warehouse.read(table, self.dates)
+
+
+class Dashboard(NightPanels):
+    """All panels, for a warehouse that holds the whole history."""
+
     def trends(self) -> DataFrame:
         """The newest rows of the whole history, whichever night the other panels show."""
         return reports.newest_trends(self.warehouse.read(tables.TRENDS))
 
-    def _night_of(self, table: Table) -> DataFrame:
-        return self.warehouse.read(table, self.dates)
+    def heatmap(self) -> DataFrame:
+        return _heatmap(self.warehouse, self.dates).select("shell_km", "run_date", "object_count", "share")
+
+    def asteroids(self) -> DataFrame:
+        return self._night_of(tables.ASTEROID_MONITOR).selectExpr("rank", "* EXCEPT (rank)")
+
+    def published(self) -> DataFrame:
+        """Every item of the night's panels, as ``publish_panels`` stored them."""
+        return self._night_of(tables.PANEL_ITEMS).selectExpr("panel", "* EXCEPT (panel)")
+
 
+# The panels that the screening alone fills, and all of them.
+PANELS = ("summary", "conjunctions", "density", "distribution", "dangerous", "recommendations", "trends", "heatmap")
+ALL_PANELS = (*PANELS, "asteroids", "published")
 
-PANELS = ("summary", "conjunctions", "density", "distribution", "dangerous", "recommendations", "trends")
+_OF_ONE_NIGHT = tuple(table for table in tables.GOLD_TABLES if table != tables.TRENDS)
 
 
-def start_dashboard(
-    warehouse: Warehouse, positions: DataFrame, wanted: Sequence[Table] = tables.GOLD_TABLES
-) -> Dashboard:
-    """Fill an empty gold layer from the newest night backwards, until the dashboard has a night to show.
+def start_dashboard(warehouse: Warehouse, positions: DataFrame, wanted: Sequence[Table] = _OF_ONE_NIGHT) -> NightPanels:
+    """Fill an empty gold layer from the newest night backwards, until there is a night to show.
 
-    No panel depends on older nights, so the answers equal those after screening the whole history.
+    The panels of that night equal those after screening the whole history. The trend and the heatmap do depend on
+    older nights, so their tables are built for all nights if they are ``wanted``, and otherwise not at all.
     """
     remaining, span = partition_values(positions), 2
+    if of_history := [table for table in wanted if table not in _OF_ONE_NIGHT]:
+        build_gold(warehouse, positions, remaining, of_history)
+    of_night = [table for table in _OF_ONE_NIGHT if table in (tables.RISK_SUMMARY, *wanted)]
     while True:
         remaining, newest = remaining[:-span], remaining[-span:]
-        build_gold(warehouse, positions, newest, (tables.RISK_SUMMARY, *wanted))
-        dashboard = Dashboard(warehouse)
-        if dashboard.dates or not remaining:
-            return dashboard
+        build_gold(warehouse, positions, newest, of_night)
+        panels = NightPanels(warehouse)
+        if panels.dates or not remaining:
+            return panels
         span *= 4
+
+
+def publish_dashboard(
+    warehouse: Warehouse, positions: DataFrame, neo_files: DataFrame, dates: Dates | None = None
+) -> None:
+    """Store the gold tables, heatmap, asteroid monitor and panels of the dates, by default all of either input."""
+
+    def store_screening() -> Dates:
+        rows, nights = select_nights(positions, dates)
+        build_gold(warehouse, rows, nights, tables.SCREENING_TABLES)
+        return nights
+
+    def store_monitor() -> Dates:
+        files, nights = select_nights(neo_files, dates, "fetched_date")
+        listed = asteroids.listings(asteroids.parse(spread(files)))
+        warehouse.replace(tables.ASTEROID_MONITOR, asteroids.monitor(listed), nights)
+        return nights
+
+    screened, fetched = run_together(warehouse.spark, store_screening, store_monitor)
+    publish_panels(warehouse, sorted({*screened, *fetched}))
+
+
+def publish_panels(warehouse: Warehouse, dates: Dates) -> None:
+    """Replace the dates' panel items with what the stored tables now say."""
+    items = reports.panel_items(
+        summary=warehouse.read(tables.RISK_SUMMARY, dates),
+        facts=warehouse.read(tables.CONJUNCTIONS, dates),
+        heatmap=_heatmap(warehouse, dates),
+        distribution=warehouse.read(tables.DISTANCE_DISTRIBUTION, dates),
+        trends=on_nights(reports.trend_so_far(warehouse.read(tables.TRENDS)), dates),
+        monitor=warehouse.read(tables.ASTEROID_MONITOR, dates),
+    )
+    warehouse.replace(tables.PANEL_ITEMS, items, dates)
+
+
+def _heatmap(warehouse: Warehouse, dates: Dates) -> DataFrame:
+    """Only occupied shells are stored, so a newly occupied one shows as zero on older nights without a rerun."""
+    return gold.shell_heatmap(warehouse.read(tables.OCCUPIED_SHELLS), warehouse.read(tables.RISK_SUMMARY, dates))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitscreen.jobs.scope import Dates, select_nights
@@ -13,7 +13,7 @@ from orbitscreen.operators import gold, screening
 from orbitscreen.operators.nights import nights_of
 from orbitscreen.runtime import materialize
 from orbitscreen.sources import tables
-from orbitscreen.sources.warehouse import Table, Warehouse
+from orbitscreen.sources.warehouse import Table, Warehouse, no_rows
 
 # What ``account`` reports of each table: output columns, and what one stored row adds to them.
 _ACCOUNTS = {
@@ -24,6 +24,8 @@ _ACCOUNTS = {
     tables.TRENDS: {"trend_rows": "1"},
     tables.RISK_SUMMARY: {"summary_rows": "1"},
 }
+# The tables that need no conjunctions.
+_OBJECT_COUNTS = {tables.ORBITAL_DENSITY: gold.orbital_density, tables.OCCUPIED_SHELLS: gold.occupied_shells}
 
 
 def build_gold(
@@ -40,9 +42,9 @@ def build_gold(
     positions, dates = select_nights(positions, dates)
     if tables.CONJUNCTIONS in wanted:
         warehouse.replace(tables.CONJUNCTIONS, screening.conjunctions(positions), dates)
-    outputs = {tables.ORBITAL_DENSITY: gold.orbital_density(positions)} if tables.ORBITAL_DENSITY in wanted else {}
+    outputs = {table: count(positions) for table, count in _OBJECT_COUNTS.items() if table in wanted}
 
-    summaries = [table for table in wanted if table not in (tables.CONJUNCTIONS, tables.ORBITAL_DENSITY)]
+    summaries = [table for table in wanted if table not in (tables.CONJUNCTIONS, *_OBJECT_COUNTS)]
     if summaries:
         if tables.CONJUNCTIONS in wanted:
             facts = warehouse.read(tables.CONJUNCTIONS, dates)
@@ -75,6 +77,21 @@ def account(stored: dict[Table, DataFrame]) -> DataFrame:
     return rows.groupBy("run_date").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns[1:]))
 
 
+def inventory(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Per night, the rows and distinct objects that the catalog's tables of these names hold.
+
+    A table of pairs counts its targets. Tables that aren't about objects by night are left out.
+    """
+    counts = no_rows(spark, "table_name STRING, run_date DATE, row_count BIGINT, object_count BIGINT")
+    for name in names:
+        rows = spark.table(name)
+        number = next((column for column in ("satellite_number", "target_number") if column in rows.columns), None)
+        if number and "run_date" in rows.columns:
+            nights = rows.groupBy(F.lit(name), "run_date")
+            counts = counts.union(nights.agg(F.count("*"), F.count_distinct(number)))
+    return counts
+
+
 def _summarize(facts: DataFrame, nights: DataFrame, wanted: Sequence[Table]) -> dict[Table, DataFrame]:
     totals = gold.risk_summary(facts, nights)
     if tables.RISK_SUMMARY in wanted and tables.TRENDS in wanted:

@@ -32,15 +32,24 @@ def ingest_catalog(warehouse: Warehouse, files: DataFrame, dates: Dates | None =
         warehouse.replace_all(outputs, dates)
 
 
-def ingest_asteroids(warehouse: Warehouse, files: DataFrame, dates: Dates | None = None) -> None:
-    """Write the approaches of the week before each fetch to bronze, and count them and unreadable documents."""
+def ingest_asteroids(
+    warehouse: Warehouse, files: DataFrame, dates: Dates | None = None, with_monitor: bool = False
+) -> None:
+    """Write the approaches of the week before each fetch to bronze, and count them and unreadable documents.
+
+    ``with_monitor`` also stores the dashboard's asteroid monitor from the same parse.
+    """
     files, dates = select_nights(files, dates, "fetched_date")
     with cached(asteroids.parse(spread(files)).select("file_id", "fetched_date", "objects")) as documents:
-        approaches = asteroids.in_fetch_window(asteroids.listings(documents))
-        tallies = documents.selectExpr("fetched_date", "0 AS listed", "int(objects IS NULL) AS unreadable")
-        report = tallies.union(approaches.selectExpr("fetched_date", "1", "0")).groupBy("fetched_date")
-        report = report.agg(F.expr("sum(listed) AS asteroid_count"), F.expr("sum(unreadable) AS unreadable_documents"))
-        warehouse.replace_all({tables.BRONZE_ASTEROIDS: approaches, tables.ASTEROID_REPORT: report}, dates)
+        report = documents.groupBy("fetched_date").agg(
+            F.sum(asteroids.count_in_fetch_window()).alias("asteroid_count"),
+            F.expr("count_if(objects IS NULL) AS unreadable_documents"),
+        )
+        listed = asteroids.listings(documents)
+        outputs = {tables.BRONZE_ASTEROIDS: asteroids.in_fetch_window(listed), tables.ASTEROID_REPORT: report}
+        if with_monitor:
+            outputs[tables.ASTEROID_MONITOR] = asteroids.monitor(listed)
+        warehouse.replace_all(outputs, dates)
 
 
 def ingest_weather(warehouse: Warehouse, files: DataFrame, dates: Dates | None = None) -> None:

@@ -20,11 +20,14 @@ def train_model(examples: DataFrame, model_folder: str) -> GBTClassificationMode
     return model
 
 
+def load_model(model_folder: str | None) -> GBTClassificationModel | None:
+    return GBTClassificationModel.load(model_folder) if model_folder else None
+
+
 def score_conjunctions(
     warehouse: Warehouse, positions: DataFrame, model_folder: str | None, dates: Dates | None = None
 ) -> None:
     """Store the probability of every conjunction of the dates; it is null if no model folder is given."""
     positions, dates = select_nights(positions, dates)
-    model = GBTClassificationModel.load(model_folder) if model_folder else None
-    scored = collision_model.with_pc(scoring.pair_features(positions), model)
+    scored = collision_model.with_pc(scoring.pair_features(positions), load_model(model_folder))
     warehouse.replace(tables.COLLISION_SCORES, scored.withColumn("risk_level", RISK_LEVELS.label("distance_km")), dates)

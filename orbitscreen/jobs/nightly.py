@@ -7,15 +7,15 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitscreen.functions.scales import FLARE_CLASSES
 from orbitscreen.jobs import advice, gold, ingest, silver
 from orbitscreen.jobs.scope import Dates
-from orbitscreen.operators.avoidance import positions_to_advise
 from orbitscreen.operators.gold import LEVEL_COUNTS
-from orbitscreen.operators.nights import listed_nights, on_nights
-from orbitscreen.runtime import materialize, run_together
+from orbitscreen.operators.nights import listed_nights
+from orbitscreen.runtime import run_together
 from orbitscreen.sources import tables
 from orbitscreen.sources.landing import read_downloads
 from orbitscreen.sources.warehouse import Table, Warehouse, partition_values
@@ -32,23 +32,35 @@ class Downloads:
     weather: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Downloads:
-        return cls(*(read_downloads(spark, data_dir, name) for name in ("tle_files", "neo_files", "flux_files")))
+    def read(cls, spark: SparkSession, data_dir: str, dates: Dates | None = None) -> Downloads:
+        return cls(*(read_downloads(spark, data_dir, name, dates) for name in ("tle_files", "neo_files", "flux_files")))
 
 
-def run_nights(warehouse: Warehouse, downloads: Downloads, dates: Dates | None = None) -> DataFrame:
+def run_nights(
+    warehouse: Warehouse,
+    downloads: Downloads,
+    dates: Dates | None = None,
+    advice_limit: int | None = None,
+    model: GBTClassificationModel | None = None,
+) -> DataFrame:
     """Run the dates, by default all that have a catalogue file, and return one row of figures for each.
 
     All dates go through each stage together. Every stage reads what the one before it stored and replaces
-    its own dates, so after a stop at any point the same call finishes the run.
+    its own dates, so after a stop at any point the same call finishes the run. ``advice_limit`` and ``model``
+    are those of ``advice.advise``: by default every critical pair is advised, without a collision probability.
     """
     spark = warehouse.spark
     dates = partition_values(downloads.catalog) if dates is None else dates
+
+    def screen_catalog() -> None:
+        ingest.ingest_catalog(warehouse, downloads.catalog, dates)
+        publish_nights(warehouse, dates, advice_limit, model)
+
     # Nothing in the screening depends on the other two feeds, so they are ingested alongside it.
     run_together(
         spark,
-        lambda: _screen_catalog(warehouse, downloads.catalog, dates),
-        lambda: ingest.ingest_asteroids(warehouse, downloads.asteroids, dates),
+        screen_catalog,
+        lambda: ingest.ingest_asteroids(warehouse, downloads.asteroids, dates, with_monitor=True),
         lambda: _ingest_weather_if_possible(warehouse, downloads.weather, dates),
     )
     return night_report(warehouse, dates)
@@ -78,21 +90,23 @@ def assess_nights(warehouse: Warehouse, dates: Dates) -> None:
     advice.record_risks(warehouse, warehouse.read(tables.CONJUNCTIONS, dates), dates)
 
 
-def publish_nights(warehouse: Warehouse, dates: Dates) -> None:
+def publish_nights(
+    warehouse: Warehouse, dates: Dates, advice_limit: int | None = None, model: GBTClassificationModel | None = None
+) -> None:
     """All that ``assess_nights`` stores, and the summaries and the advice that the dashboard shows."""
-    positions = on_nights(silver.publish_positions(warehouse, dates), dates)
-    stored = gold.publish_gold(warehouse, positions, dates, nights=listed_nights(warehouse.spark, dates))
-    facts = on_nights(stored[tables.CONJUNCTIONS], dates)
-    run_together(
-        warehouse.spark,
-        lambda: advice.record_risks(warehouse, facts, dates),
-        lambda: advice.advise(warehouse, materialize(positions_to_advise(facts, positions)), dates),
-    )
-
-
-def _screen_catalog(warehouse: Warehouse, files: DataFrame, dates: Dates) -> None:
-    ingest.ingest_catalog(warehouse, files, dates)
-    publish_nights(warehouse, dates)
+    silver.transform_positions(warehouse, dates)
+    positions, nights = warehouse.read(tables.SILVER_POSITIONS, dates), listed_nights(warehouse.spark, dates)
+
+    def screen() -> None:
+        gold.build_gold(warehouse, positions, dates, tables.SCREENING_TABLES, nights)
+        run_together(
+            warehouse.spark,
+            lambda: advice.record_risks(warehouse, warehouse.read(tables.CONJUNCTIONS, dates), dates),
+            lambda: warehouse.register(tables.SILVER_POSITIONS, *tables.GOLD_TABLES),
+        )
+
+    # The advice needs coordinates, which the fact table lacks, so it finds its few pairs itself and needn't wait.
+    run_together(warehouse.spark, screen, lambda: advice.advise(warehouse, positions, dates, advice_limit, model))
 
 
 def _ingest_weather_if_possible(warehouse: Warehouse, files: DataFrame, dates: Dates) -> None:

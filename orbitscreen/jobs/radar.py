@@ -13,8 +13,6 @@ from orbitscreen.runtime import materialize
 from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Warehouse
 
-OBSERVATION_SCHEMA = "run_date DATE, observation_id STRING, x_km DOUBLE, y_km DOUBLE, z_km DOUBLE"
-
 
 def ingest_radar(
     warehouse: Warehouse, observations: DataFrame, positions: DataFrame, dates: Dates | None = None
@@ -29,7 +27,7 @@ def ingest_radar(
 
     seen = identified.groupBy("run_date").agg(
         F.expr("count(*) AS observations"),
-        *(F.expr(f"count_if(status = '{status}') AS {status}") for status in ("unusable", "matched", "uncatalogued")),
+        *(F.expr(f"count_if(status = '{status}') AS {status}") for status in radar.STATUSES),
     )
     found = objects.groupBy("run_date").agg(F.expr("count(*) AS new_objects"))
     screened = warehouse.read(tables.RADAR_CONJUNCTIONS, dates).groupBy("run_date")

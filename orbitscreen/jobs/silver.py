@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orbitscreen.jobs.scope import Dates, select_nights
-from orbitscreen.operators import asteroids, elements, positions
+from orbitscreen.operators import asteroids, elements, globe, positions
 from orbitscreen.runtime import cached
 from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Warehouse
@@ -20,11 +21,13 @@ def import_bronze(warehouse: Warehouse, archive: DataFrame, dates: Dates | None
     return dates
 
 
-def transform_positions(warehouse: Warehouse, dates: Dates, bronze: DataFrame | None = None) -> None:
-    """Position the dates' stored bronze records, or the given ones, and store the snapshot."""
+def transform_positions(
+    warehouse: Warehouse, dates: Dates, bronze: DataFrame | None = None, instant: datetime | None = None
+) -> None:
+    """Position the dates' stored bronze records, or the given ones, at midnight or an instant; store the snapshot."""
     if bronze is None:
         bronze = warehouse.read(tables.BRONZE_SATELLITES, dates)
-    with cached(positions.snapshot(bronze)) as snapshot:
+    with cached(positions.snapshot(bronze, None if instant is None else F.lit(instant))) as snapshot:
         store_snapshot(warehouse, snapshot, dates)
 
 
@@ -45,17 +48,27 @@ def store_snapshot(warehouse: Warehouse, snapshot: DataFrame, dates: Dates | Non
     warehouse.replace_all(outputs, dates)
 
 
+def snapshot_globe(
+    warehouse: Warehouse, bronze: DataFrame, dates: Dates | None = None, instant: datetime | None = None
+) -> None:
+    """Store where every object is over the Earth at an instant, by default when its night's last record landed."""
+    bronze, dates = select_nights(bronze, dates)
+    as_of = F.max("landed_at") if instant is None else F.lit(instant)
+    with cached(globe.snapshot(bronze, bronze.groupBy("run_date").agg(as_of.alias("as_of")))) as placed:
+        outputs = {tables.GLOBE: positions.clean(placed), tables.QUARANTINED_GLOBE: positions.quarantined(placed)}
+        warehouse.replace_all(outputs, dates)
+
+
 def merge_catalog(warehouse: Warehouse, bronze: DataFrame) -> None:
     """Merge a load of records into the current catalogue. An older element set never replaces a newer one."""
-    _fold_in(warehouse, tables.CURRENT_CATALOG, elements.catalog_entries(bronze), elements.newest_entries)
+    warehouse.fold_in(tables.CURRENT_CATALOG, elements.catalog_entries(bronze))
 
 
 def merge_approaches(warehouse: Warehouse, neo_files: DataFrame) -> None:
-    """Merge a load of downloads into the approaches. An older download never replaces newer figures."""
-    entries = asteroids.approach_entries(asteroids.listings(asteroids.parse(neo_files)))
-    _fold_in(warehouse, tables.ASTEROID_APPROACHES, entries, asteroids.newest_approaches)
+    """Merge a load of downloads into the weeks of its approaches. An older download never replaces newer figures."""
 
+    def newest(entries: DataFrame) -> DataFrame:
+        return asteroids.newest_approaches(entries).withColumn("week", asteroids.approach_week())
 
-def _fold_in(warehouse: Warehouse, table: Table, entries: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """``fold`` leaves one entry per key. It shrinks the load first, and then the load and the stored rows."""
-    warehouse.merge(table, fold(entries), lambda stored, loaded: fold(stored.unionByName(loaded)))
+    load = newest(asteroids.approach_entries(asteroids.listings(asteroids.parse(neo_files))))
+    warehouse.merge(tables.ASTEROID_APPROACHES, load, lambda stored, loaded: newest(stored.unionByName(loaded)))

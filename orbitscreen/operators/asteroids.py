@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.geometry import LUNAR_DISTANCE_KM
@@ -27,6 +27,7 @@ FEED_TYPE = """STRUCT<near_earth_objects: MAP<STRING, ARRAY<STRUCT<
         orbiting_body: STRING>>>>>>"""
 
 _MEASURES = ["relative_velocity_kph", "miss_distance_km"]
+_SEEN = ("min(first_flagged) AS first_flagged", "max(last_seen) AS last_seen")
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -66,9 +67,18 @@ def listings(documents: DataFrame) -> DataFrame:
 
 def in_fetch_window(listed: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """The bronze rows: listings of the days up to their fetch, with 0 for a missing speed or distance."""
-    is_date = F.col("feed_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-    is_recent = F.expr(f"try_cast(feed_date AS DATE) BETWEEN date_sub(fetched_date, {days}) AND fetched_date")
-    return listed.where(is_date & is_recent).fillna(0.0, _MEASURES)
+    return listed.where(_is_recent(F.col("feed_date"), days)).fillna(0.0, _MEASURES)
+
+
+def count_in_fetch_window(days: int = WINDOW_DAYS) -> Column:
+    """How many bronze rows a parsed file gives, without unpacking them."""
+    recent = F.map_values(F.map_filter("objects", lambda day, listed: _is_recent(day, days) & listed.isNotNull()))
+    return F.coalesce(F.aggregate(recent, F.lit(0), lambda total, listed: total + F.array_size(listed)), F.lit(0))
+
+
+def _is_recent(feed_date: Column, days: int) -> Column:
+    is_date = feed_date.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    return is_date & feed_date.try_cast("date").between(F.date_sub("fetched_date", days), F.col("fetched_date"))
 
 
 def audit(documents: DataFrame) -> DataFrame:
@@ -118,21 +128,37 @@ def newest_approaches(entries: DataFrame) -> DataFrame:
     return newest.select(*APPROACH, "newest.first.*", "first_fetched", "newest.last_fetched", "newest.file_id")
 
 
+def approach_week() -> Column:
+    """The Monday of an approach's week. Approaches whose date can't be read share the first week of 1970."""
+    day = F.regexp_substr("close_approach_date", F.lit(r"^(19|20|21)[0-9]{2}-[0-9]{2}-[0-9]{2}")).try_cast("date")
+    return F.trunc(F.coalesce(day, F.expr("DATE '1970-01-05'")), "week")
+
+
 def sightings(listed: DataFrame) -> DataFrame:
-    """What the watchlist needs to remember of each approach."""
-    approaches = listed.where("id IS NOT NULL").groupBy(APPROACH)
-    return approaches.agg(
-        F.expr("min(if(is_potentially_hazardous, fetched_date, NULL)) AS first_flagged"),
-        F.expr("max(fetched_date) AS last_seen"),
-        F.expr("min(miss_distance_km) AS closest_km"),
+    """What the watchlist needs to remember of each listing."""
+    return listed.where("id IS NOT NULL").selectExpr(
+        *APPROACH,
+        "if(is_potentially_hazardous, fetched_date, NULL) AS first_flagged",
+        "fetched_date AS last_seen",
+        "miss_distance_km AS closest_km",
     )
 
 
+def combined_sightings(sighted: DataFrame) -> DataFrame:
+    """One sighting per approach."""
+    return sighted.groupBy(APPROACH).agg(*map(F.expr, _SEEN), F.expr("min(closest_km) AS closest_km"))
+
+
+def fullest_entries(entries: DataFrame) -> DataFrame:
+    """One watchlist entry per asteroid. Each figure only ever moves one way, so the furthest is the newest."""
+    figures = (*_SEEN, "max(approaches) AS approaches", "min(closest_ld) AS closest_ld")
+    return entries.groupBy("id").agg(*map(F.expr, figures))
+
+
 def watchlist(sighted: DataFrame) -> DataFrame:
     """The asteroids that were ever flagged, summed up over all their approaches, flagged or not."""
     asteroids = sighted.groupBy("id").agg(
-        F.expr("min(first_flagged) AS first_flagged"),
-        F.expr("max(last_seen) AS last_seen"),
+        *map(F.expr, _SEEN),
         F.expr("count(DISTINCT close_approach_date) AS approaches"),
         F.expr(f"min(closest_km) / {LUNAR_DISTANCE_KM} AS closest_ld"),
     )

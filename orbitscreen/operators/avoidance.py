@@ -6,6 +6,8 @@ enough for every pair, but it is no physical forecast: ``forecast`` and ``burns`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from orbitscreen.functions.scales import CRITICAL_KM
 from orbitscreen.functions.utc import HOUR_SECONDS
 from orbitscreen.operators.ordering import top_per_group
 from orbitscreen.operators.proximity import both_ways, close_pairs
-from orbitscreen.operators.screening import NEAREST_FIRST, PAIR, critical, with_numbers
+from orbitscreen.operators.screening import PAIR, with_numbers
 
 HORIZON_HOURS = 72
 STEP_HOURS = 3
@@ -36,20 +38,9 @@ _HOURS = tuple(range(0, HORIZON_HOURS + 1, STEP_HOURS))
 _ROW_ORDER = [f"{end}.{field}" for end in ("target", "threat") for field in (*XYZ, "satellite_name")]
 
 
-def critical_pairs(positions: DataFrame) -> DataFrame:
-    """Unordered critical pairs with both objects' names and positions; see ``close_pairs``."""
-    return close_pairs(positions, CRITICAL_KM, ["satellite_name"])
-
-
-def positions_to_advise(facts: DataFrame, positions: DataFrame, per_night: int = PAIRS_PER_NIGHT) -> DataFrame:
-    """The position rows of the objects in each night's nearest critical conjunctions.
-
-    The fact table holds no coordinates. These few rows have the same nearest pairs as all positions.
-    """
-    nearest = top_per_group(critical(facts), ["run_date"], NEAREST_FIRST, per_night)
-    objects = nearest.selectExpr("run_date", "explode(array(target_number, threat_number)) AS satellite_number")
-    # At most twice ``per_night`` rows for each night.
-    return positions.join(F.broadcast(objects), ["run_date", "satellite_number"], "left_semi")
+def critical_pairs(positions: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Unordered critical pairs with both objects' names, positions and ``carry`` columns; see ``close_pairs``."""
+    return close_pairs(positions, CRITICAL_KM, ["satellite_name", *carry])
 
 
 def nearest_per_night(pairs: DataFrame, per_night: int = PAIRS_PER_NIGHT) -> DataFrame:
@@ -185,6 +176,7 @@ def _steps(pairs: DataFrame) -> DataFrame:
 def _rounded(value: str, places: int) -> str:
     """The value at so many places, with halves going away from zero and no negative zero.
 
-    Spark's own function goes through decimal text, at many times the cost of this arithmetic.
+    Spark's own function goes through decimal text, at many times the cost of arithmetic, so it decides only near a half.
     """
-    return f"(signum({value}) * floor(abs({value}) * 1e{places} + 0.5D) / 1e{places} + 0D)"
+    scaled = f"({value}) * 1e{places}"
+    return f"(if(abs({scaled} - rint({scaled})) > 0.499D, round({value}, {places}), rint({scaled}) / 1e{places}) + 0D)"

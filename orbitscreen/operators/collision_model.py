@@ -12,15 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.numeric import finite_or_null
-from orbitscreen.functions.scales import ALTITUDE_BANDS, CRITICAL_KM
+from orbitscreen.functions.scales import ALTITUDE_BANDS
 from orbitscreen.operators.ordering import magnitude_slice, with_total_before
-from orbitscreen.operators.scoring import FEATURES, pair_features, with_features
+from orbitscreen.operators.scoring import FEATURES, features_of, with_features
 from orbitscreen.operators.screening import PAIR
-from orbitscreen.runtime import materialize, run_together, task_count
+from orbitscreen.runtime import materialize, run_together
 from orbitscreen.sources.warehouse import no_rows
 
 HELD_OUT_DAYS = 90
 EXAMPLES_PER_TASK = 5_000
+MAX_TASKS = 4_000
 
 # A few shallow trees: there are five features, and every level of every tree is a pass over the data.
 TREES = {"maxIter": 12, "maxDepth": 3, "stepSize": 0.3, "minInstancesPerNode": 20, "maxBins": 32, "seed": 1}
@@ -54,10 +55,11 @@ def with_pc(rows: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("pc"))
 
 
-def with_pair_pc(critical_pairs: DataFrame, positions: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
-    """Add ``pc`` to rows about critical pairs of numbers: the highest among the pair's critical conjunctions."""
-    scored = with_pc(pair_features(positions, CRITICAL_KM), model)
-    return critical_pairs.join(scored.groupBy(PAIR).agg(F.max("pc").alias("pc")), PAIR, "left")
+def with_pair_pc(rows: DataFrame, pairs: DataFrame, model: GBTClassificationModel | None) -> DataFrame:
+    """Add ``pc`` to rows about pairs of numbers: the highest among those of the ordered ``pairs`` of positions."""
+    if model is None:
+        return with_pc(rows, None)
+    return rows.join(with_pc(features_of(pairs), model).groupBy(PAIR).agg(F.max("pc").alias("pc")), PAIR, "left")
 
 
 def split_by_time(examples: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> tuple[DataFrame, DataFrame]:
@@ -110,8 +112,7 @@ def area_under_roc(labelled: DataFrame, keys: list[str], place: str) -> DataFram
 
 def _fit(labelled: DataFrame, row_count: int) -> GBTClassificationModel:
     # The learner draws its candidate splits by position, so the examples get an order that depends on them alone.
-    tasks = math.ceil(row_count / EXAMPLES_PER_TASK)
-    ordered = labelled.repartition(min(tasks, task_count(labelled.sparkSession)), "encounter_id")
+    ordered = labelled.repartition(min(math.ceil(row_count / EXAMPLES_PER_TASK), MAX_TASKS), "encounter_id")
     examples = ordered.sortWithinPartitions("encounter_id").select(
         _feature_vector().alias("features"), F.col("confirmed").cast("double").alias("label")
     )

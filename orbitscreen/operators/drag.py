@@ -30,6 +30,14 @@ def epoch_altitudes(bronze: DataFrame) -> DataFrame:
     return _least_altitude(with_epoch(bronze), "epoch")
 
 
+def newest_altitudes(altitudes: DataFrame) -> DataFrame:
+    """Each object's least ``first_epoch``, and its newest epoch with the least altitude there."""
+    objects = altitudes.groupBy("satellite_number").agg(
+        F.expr("min(first_epoch) AS first_epoch"), F.expr("max(struct(epoch, -altitude_km AS depth)) AS newest")
+    )
+    return objects.selectExpr("satellite_number", "first_epoch", "newest.epoch", "-newest.depth AS altitude_km")
+
+
 def decay_rates(altitudes: DataFrame) -> DataFrame:
     """How many km a day each object now in low orbit has been sinking, by least squares over its nights."""
     objects = altitudes.groupBy("satellite_number").agg(

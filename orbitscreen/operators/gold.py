@@ -15,7 +15,6 @@ from orbitscreen.functions.scales import ALTITUDE_BANDS, DISTANCE_BUCKETS, RISK_
 from orbitscreen.operators.nights import every_night
 from orbitscreen.operators.ordering import copies, top_per_group
 from orbitscreen.operators.screening import IS_CRITICAL
-from orbitscreen.runtime import materialize
 
 LEVEL_COUNTS = [f"{level.lower()}_count" for level in RISK_LEVELS.labels]
 DANGEROUS_LIST_LENGTH = 100
@@ -93,11 +92,17 @@ def orbital_density(positions: DataFrame, bands: Scale = ALTITUDE_BANDS) -> Data
     return banded.agg(F.expr("count(*) AS satellite_count"))
 
 
-def shell_heatmap(positions: DataFrame, nights: DataFrame, shell_km: int = SHELL_KM) -> DataFrame:
-    """Distinct objects and their share for every night and every shell that is occupied on any night."""
+def occupied_shells(positions: DataFrame, shell_km: int = SHELL_KM) -> DataFrame:
+    """Distinct objects per night and shell that holds any."""
     placed = positions.where(has_position()).withColumn("shell_km", floor_to(altitude(), shell_km))
-    occupied = placed.groupBy("run_date", "shell_km").agg(F.expr("count(DISTINCT satellite_number) AS object_count"))
-    occupied = materialize(occupied)
+    return placed.groupBy("run_date", "shell_km").agg(F.expr("count(DISTINCT satellite_number) AS object_count"))
+
+
+def shell_heatmap(occupied: DataFrame, nights: DataFrame) -> DataFrame:
+    """The objects and their share for each of the nights and every shell that is occupied on any night at all.
+
+    ``occupied`` is read twice.
+    """
     shells = occupied.select("shell_km").distinct().withColumn("nights", every_night(nights))
     cells = shells.selectExpr("explode(nights) AS run_date", "shell_km")
     filled = cells.join(occupied, ["run_date", "shell_km"], "left").fillna(0, ["object_count"])

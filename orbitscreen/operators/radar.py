@@ -1,6 +1,7 @@
 """Radar observations: telling catalogued objects from unknown debris, and screening the latter.
 
-An observation has a ``run_date``, an ``observation_id`` and a point, reduced to the night's instant.
+An echo has a point, reduced to the night's instant, and ``sigma_km``, the root mean square of that point's error.
+Each echo is judged by its own uncertainty, so a well-measured fragment is told from a payload right beside it.
 """
 
 from __future__ import annotations
@@ -8,59 +9,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.functions.geometry import XYZ, has_position, lacks_position
+from orbitscreen.functions.geometry import XYZ, has_position
+from orbitscreen.functions.numeric import is_positive
 from orbitscreen.functions.scales import SCREENING_RADIUS_KM
-from orbitscreen.operators.network import clusters
+from orbitscreen.operators.components import connected_components
 from orbitscreen.operators.ordering import top_per_group
 from orbitscreen.operators.proximity import pairs_between
-from orbitscreen.operators.screening import PAIR, as_facts, meetings
+from orbitscreen.operators.reach import within_reach
+from orbitscreen.operators.screening import PAIR, as_facts
 from orbitscreen.runtime import materialize
 
-# An echo this near to an object, or to another echo, is taken to come from the same object.
-GATE_KM = 1.0
+# A normal error in three dimensions exceeds this many times its root mean square for six echoes in a million.
+GATE_SIGMAS = 3.0
 
 # Catalogue numbers never hold a hyphen, so a provisional number can't be mistaken for one.
 PROVISIONAL_PREFIX = "R-"
 PROVISIONAL_NAME = "UNCATALOGUED DEB"
+STATUSES = ("unusable", "matched", "repeated", "uncatalogued")
 
-_ECHO = ["run_date", "echo"]
+_ECHO = "observation_id"
+_FINEST_CELL_KM = 8
+# Weights are taken from uncertainties held within these limits, so that none overflows.
+_SIGMA_RANGE_KM = 1e-6, 1e6
 
 
-def identify(observations: DataFrame, positions: DataFrame, gate_km: float = GATE_KM) -> DataFrame:
+def identify(observations: DataFrame, positions: DataFrame, gate_sigmas: float = GATE_SIGMAS) -> DataFrame:
     """Every observation once, with its ``status`` and the ``satellite_number`` of the object it shows.
 
-    It is ``matched`` to the nearest catalogued object inside the gate, ``residual_km`` away. Otherwise it is
-    ``uncatalogued`` and shares a provisional number with the unmatched echoes around it, or ``unusable``
-    for want of a finite point.
+    An echo is ``matched`` to the nearest catalogued object inside its gate, ``residual_km`` away, but an object
+    takes only the likeliest echo of each station, in any spelling. The other echoes are gathered into tracks, which
+    are ``uncatalogued`` objects with a provisional number. If a track holds nothing but surplus echoes of one station,
+    those are taken as ``repeated``. An echo without a finite point and a positive uncertainty is ``unusable``.
     """
-    usable_first = [has_position().desc(), *XYZ]
-    echoes = top_per_group(observations, ["run_date", "observation_id"], usable_first, 1)
-    number = F.concat(F.lit(PROVISIONAL_PREFIX), "observation_id").alias("echo")
-    echoes = materialize(echoes.select("run_date", "observation_id", *XYZ, number))
-
-    in_gate = pairs_between(echoes.withColumnRenamed("echo", "satellite_number"), positions, gate_km)
-    nearest = in_gate.groupBy("run_date", F.expr("target.satellite_number AS echo"))
-    nearest = nearest.agg(F.expr("min(struct(distance_km, threat.satellite_number)) AS match"))
-    echoes = materialize(echoes.join(nearest, _ECHO, "left"))
-
-    unmatched = echoes.where("match IS NULL").withColumnRenamed("echo", "satellite_number")
-    same_object = clusters(meetings(unmatched, gate_km)).withColumnRenamed("satellite_number", "echo")
-    status = F.when(lacks_position(), "unusable").when(F.expr("match IS NULL"), "uncatalogued").otherwise("matched")
-    shown_object = F.coalesce("match.satellite_number", "cluster_number", "echo")
-    return echoes.join(same_object, _ECHO, "left").select(
+    station = F.upper(F.trim("station")).alias("station")
+    echoes = observations.select(_ECHO, "run_date", station, *XYZ, "sigma_km").distinct()
+    echoes = materialize(echoes.withColumn("is_usable", has_position() & is_positive("sigma_km")))
+    echoes = materialize(echoes.join(_matches(echoes.where("is_usable"), positions, gate_sigmas), _ECHO, "left"))
+    tracked = echoes.join(_new_tracks(echoes.where("is_usable AND is_taken IS NULL"), gate_sigmas), _ECHO, "left")
+
+    status = """CASE WHEN NOT is_usable THEN 'unusable' WHEN is_taken THEN 'matched'
+        WHEN track IS NULL THEN 'repeated' ELSE 'uncatalogued' END AS status"""
+    return tracked.selectExpr(
         "run_date",
-        "observation_id",
+        _ECHO,
+        "station",
         *XYZ,
-        status.alias("status"),
-        F.when(has_position(), shown_object).alias("satellite_number"),
-        F.expr("match.distance_km AS residual_km"),
+        "sigma_km",
+        status,
+        f"coalesce(concat('{PROVISIONAL_PREFIX}', track), nearest_number) AS satellite_number",
+        "if(track IS NULL, distance_km, NULL) AS residual_km",
     )
 
 
 def uncatalogued_objects(identified: DataFrame) -> DataFrame:
-    """One position row per provisional number and night, at the mean of its echoes."""
+    """One position row per provisional number and night: the mean of its echoes, weighted by their precision."""
+    weight = F.expr(f"pow(least(greatest(sigma_km, {_SIGMA_RANGE_KM[0]}), {_SIGMA_RANGE_KM[1]}), -2)")
     objects = identified.where("status = 'uncatalogued'").groupBy("run_date", "satellite_number")
-    return objects.agg(*(F.avg(axis).alias(axis) for axis in XYZ)).withColumn("satellite_name", F.lit(PROVISIONAL_NAME))
+    means = ((F.sum(weight * F.col(axis)) / F.sum(weight)).alias(axis) for axis in XYZ)
+    return objects.agg(*means).withColumn("satellite_name", F.lit(PROVISIONAL_NAME))
 
 
 def added_conjunctions(objects: DataFrame, positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
@@ -68,3 +74,35 @@ def added_conjunctions(objects: DataFrame, positions: DataFrame, radius_km: floa
     everything = positions.select(objects.columns).union(objects)
     facts = as_facts(pairs_between(objects, everything, radius_km, ["satellite_name"]))
     return top_per_group(facts, PAIR, ["distance_km", "threat_sat"], 1).drop("rank")
+
+
+def _matches(echoes: DataFrame, positions: DataFrame, gate_sigmas: float) -> DataFrame:
+    """Each echo's nearest catalogued object inside its gate. It ``is_taken`` unless its station has a likelier one."""
+    catalog = positions.where(has_position()).select("run_date", "satellite_number", *XYZ)
+    in_gate = within_reach(echoes.withColumn("reach_km", gate_sigmas * F.col("sigma_km")), catalog, _FINEST_CELL_KM)
+    in_gate = in_gate.withColumn("nearest_number", F.col("found.satellite_number"))
+    nearest = materialize(top_per_group(in_gate, [_ECHO], ["distance_km", "nearest_number"], 1))
+    surprise = F.expr("1.5 * pow(distance_km / sigma_km, 2) + 3 * ln(sigma_km)")
+    taken = top_per_group(nearest, ["run_date", "nearest_number", "station"], [surprise, _ECHO], 1)
+    return nearest.select(_ECHO, "nearest_number", "distance_km").join(
+        taken.selectExpr(_ECHO, "true AS is_taken"), _ECHO, "left"
+    )
+
+
+def _new_tracks(echoes: DataFrame, gate_sigmas: float) -> DataFrame:
+    """The echoes that show a new object, each with the least id of its ``track``.
+
+    An echo joins only the nearest of the more precise echoes that agree with it. A vague one therefore can't
+    merge two well-measured fragments.
+    """
+    points = echoes.select(_ECHO, "run_date", *XYZ, "sigma_km")
+    seekers = points.withColumn("reach_km", gate_sigmas * F.hypot("sigma_km", "sigma_km"))
+    agreeing = within_reach(seekers, points, _FINEST_CELL_KM).where(
+        f"""(found.sigma_km, found.{_ECHO}) < (sigma_km, {_ECHO})
+        AND distance_km <= {gate_sigmas} * hypot(sigma_km, found.sigma_km)"""
+    )
+    links = top_per_group(agreeing, [_ECHO], ["distance_km", f"found.{_ECHO}"], 1).select(_ECHO, f"found.{_ECHO}")
+    tracks = echoes.join(connected_components(links).toDF(_ECHO, "track"), _ECHO, "left")
+    tracks = materialize(tracks.withColumn("track", F.coalesce("track", _ECHO)))
+    is_new = F.expr("bool_or(nearest_number IS NULL) OR min(station) < max(station) AS is_new")
+    return tracks.join(tracks.groupBy("track").agg(is_new).where("is_new"), "track", "left_semi").select(_ECHO, "track")

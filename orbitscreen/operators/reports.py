@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.scales import SCREENING_RADIUS_KM
 from orbitscreen.operators.alerts import NO_DISTANCE_KM
+from orbitscreen.operators.nights import in_run_order
 from orbitscreen.operators.ordering import top_per_group
 from orbitscreen.operators.screening import NEAREST_FIRST
 
@@ -45,6 +48,45 @@ def newest_trends(trends: DataFrame, length: int = TREND_LENGTH) -> DataFrame:
     return newest.select(F.row_number().over(Window.orderBy(F.desc("run_date"))).alias("rank"), "*")
 
 
+def trend_so_far(trends: DataFrame, length: int = TREND_LENGTH) -> DataFrame:
+    """For every night, the newest trend rows up to and including it, each with its own date as ``day``."""
+    so_far = in_run_order().rowsBetween(1 - length, Window.currentRow)
+    rows = F.expr("collect_list(struct(run_date AS day, conjunction_count, critical_count))").over(so_far)
+    return trends.select("run_date", rows.alias("rows")).selectExpr("run_date", "inline(rows)")
+
+
+def panel_items(
+    *,
+    summary: DataFrame,
+    facts: DataFrame,
+    heatmap: DataFrame,
+    distribution: DataFrame,
+    trends: DataFrame,
+    monitor: DataFrame,
+) -> DataFrame:
+    """All panels in one form, which a front end can draw as it is: a ``label``, a ``value`` and perhaps a ``badge``."""
+
+    def items(rows: DataFrame, *kinds: tuple[str, str, str], badge: str = "NULL") -> DataFrame:
+        structs = (
+            f"struct('{panel}' AS panel, string({label}) AS label, double({value}) AS value)"
+            for panel, label, value in kinds
+        )
+        return rows.selectExpr("run_date", f"inline(array({', '.join(structs)}))", f"string({badge}) AS badge")
+
+    status = ("total_conjunctions", "critical_count", "closest_km", "avg_distance_km")
+    pair = "concat(target_sat, ' || ', threat_sat)"
+    hazard = "if(is_potentially_hazardous, 'HAZARDOUS', NULL)"
+    panels = [
+        items(summary, *(("status", f"'{figure}'", figure) for figure in status)),
+        items(closest_pairs(facts), ("pairs", pair, "distance_km"), ("radar", pair, "proximity"), badge="risk_level"),
+        items(heatmap, ("heatmap", "shell_km", "object_count")),
+        items(distribution, ("distribution", "distance_bucket", "pair_count"), badge="risk_level"),
+        items(trends, ("trend", "day", "conjunction_count"), ("critical_trend", "day", "critical_count")),
+        items(monitor.withColumnRenamed("fetched_date", "run_date"), ("asteroids", "name", "miss_ld"), badge=hazard),
+    ]
+    return reduce(DataFrame.union, panels)
+
+
 def _ranked(rows: DataFrame, order: list[Column | str], length: int | None = None) -> DataFrame:
     if length is None:
         ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("run_date").orderBy(*order)))

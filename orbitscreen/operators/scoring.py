@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from orbitscreen.functions.geometry import altitude, orbital_speed
 from orbitscreen.functions.numeric import finite_or_null, is_finite, is_positive
 from orbitscreen.functions.scales import ALTITUDE_BANDS, SCREENING_RADIUS_KM
-from orbitscreen.operators.ordering import with_total_before
+from orbitscreen.operators.ordering import magnitude_slice, with_total_before
 from orbitscreen.operators.proximity import both_ways, close_pairs
 from orbitscreen.operators.screening import PAIR, with_numbers
 
 FEATURES = ("distance_km", "relative_speed_kms", "inclination_delta", "altitude_band", "eccentricity")
+CARRIED = ("mean_motion", "inclination", "eccentricity")
 GAUSSIAN_SIGMA_KM = 10
 
 # Gauss-Legendre nodes across the collision disc, and the deviations beyond which nothing is left to add.
@@ -44,11 +45,14 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 def pair_features(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
     """Every conjunction with its features. The elements ride through the distance join, saving two lookups."""
-    carried = ["mean_motion", "inclination", "eccentricity"]
-    pairs = with_numbers(both_ways(close_pairs(positions, radius_km, carried, itemize=True)))
-    flat = pairs.selectExpr("*", *(f"{end}.{name} AS {end}_{name}" for end in ("target", "threat") for name in carried))
-    featured = with_features(flat.withColumn("target_altitude_km", altitude("target")))
-    return featured.select(*PAIR, *FEATURES)
+    return features_of(both_ways(close_pairs(positions, radius_km, CARRIED, itemize=True)))
+
+
+def features_of(pairs: DataFrame) -> DataFrame:
+    """The features of ordered pairs whose ``target`` and ``threat`` hold the ``CARRIED`` elements."""
+    ends = (f"{end}.{name} AS {end}_{name}" for end in ("target", "threat") for name in CARRIED)
+    flat = with_numbers(pairs).selectExpr("*", *ends).withColumn("target_altitude_km", altitude("target"))
+    return with_features(flat).select(*PAIR, *FEATURES)
 
 
 def gaussian_pc(distance_km: Column, sigma_km: float = GAUSSIAN_SIGMA_KM) -> Column:
@@ -62,9 +66,8 @@ def ranked_threats(met: DataFrame, sigma_km: float = GAUSSIAN_SIGMA_KM) -> DataF
     ``met`` is read twice.
     """
     threats = both_ways(met.select(*PAIR, "distance_km"), "target_number", "threat_number")
-    nearer = with_total_before(
-        threats, ["run_date", "target_number"], ["distance_km", "threat_number"], F.floor("distance_km"), F.lit(1)
-    )
+    order, slices = ["distance_km", "threat_number"], F.shiftright(magnitude_slice("distance_km"), 4)
+    nearer = with_total_before(threats, ["run_date", "target_number"], order, slices, F.lit(1))
     score = gaussian_pc(F.col("distance_km"), sigma_km).alias("pc")
     return nearer.select(*PAIR, "distance_km", score, F.expr("int(total_before + 1) AS threat_rank"))
 

@@ -28,7 +28,7 @@ def critical_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def avoidance_planning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advice for each night's ten nearest critical pairs, after storing their summaries and sentences."""
     positions = read_positions(spark, data_dir)
-    return advice.advise(Warehouse.scratch(spark), positions, partition_values(positions))
+    return advice.advise(Warehouse.scratch(spark), positions, partition_values(positions), avoidance.PAIRS_PER_NIGHT)
 
 
 def avoidance_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def recommendation_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored recommendation of every critical pair."""
     warehouse = Warehouse.scratch(spark)
     warehouse.upsert(tables.RECOMMENDATIONS, avoidance.recommendations(all_critical_avoidance(spark, data_dir)))
-    return warehouse.read(tables.RECOMMENDATIONS)
+    return warehouse.read(tables.RECOMMENDATIONS).drop("pc")
 
 
 def trajectory_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

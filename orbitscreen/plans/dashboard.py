@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitscreen.jobs.dashboard import Dashboard, start_dashboard
+from orbitscreen.jobs.dashboard import Dashboard, NightPanels, publish_dashboard, start_dashboard
 from orbitscreen.jobs.gold import build_gold
 from orbitscreen.operators import avoidance
-from orbitscreen.operators.nights import on_nights
+from orbitscreen.operators.nights import listed_nights, on_nights
 from orbitscreen.operators.reports import TREND_LENGTH
 from orbitscreen.sources import tables
 from orbitscreen.sources.inputs import read_positions
+from orbitscreen.sources.landing import read_downloads
 from orbitscreen.sources.warehouse import Table, Warehouse, partition_values
 
 
@@ -44,15 +45,23 @@ def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     dashboard = _dashboard(spark, data_dir)
     advised = avoidance.full_advice(on_nights(read_positions(spark, data_dir), dashboard.dates))
     dashboard.warehouse.upsert(tables.RECOMMENDATIONS, avoidance.recommendations(advised), dashboard.dates)
-    return dashboard.recommendations()
+    return dashboard.recommendations().drop("pc")
 
 
 def recent_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend rows of the 30 newest runs."""
     warehouse, positions = Warehouse.scratch(spark), read_positions(spark, data_dir)
-    build_gold(warehouse, positions, partition_values(positions)[-TREND_LENGTH:], [tables.TRENDS])
+    dates = partition_values(positions)[-TREND_LENGTH:]
+    build_gold(warehouse, positions, dates, [tables.TRENDS], listed_nights(spark, dates))
     return Dashboard(warehouse).trends()
 
 
-def _dashboard(spark: SparkSession, data_dir: str, *wanted: Table) -> Dashboard:
+def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of every night's panels, the heatmap and the asteroid monitor included, as published."""
+    warehouse = Warehouse.scratch(spark)
+    publish_dashboard(warehouse, read_positions(spark, data_dir), read_downloads(spark, data_dir, "neo_files"))
+    return warehouse.read(tables.PANEL_ITEMS)
+
+
+def _dashboard(spark: SparkSession, data_dir: str, *wanted: Table) -> NightPanels:
     return start_dashboard(Warehouse.scratch(spark), read_positions(spark, data_dir), wanted)

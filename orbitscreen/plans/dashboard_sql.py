@@ -1,7 +1,8 @@
 """The results of ``dashboard`` in DuckDB SQL, from the whole history."""
 
 from orbitscreen.plans.advice_sql import ADVICE
-from orbitscreen.plans.gold_sql import GOLD
+from orbitscreen.plans.feeds_sql import NEO_MONITOR
+from orbitscreen.plans.gold_sql import ALTITUDE_SHELL_HEATMAP, GOLD
 
 _LATEST = "run_date = (SELECT max(run_date) FROM conjunctions)"
 
@@ -38,3 +39,24 @@ SELECT {_rank("closest_km, target_number, threat_number")}, * FROM recommendatio
 RECENT_TRENDS = f"""
 WITH {GOLD}
 SELECT {_rank("run_date DESC")}, * FROM trends QUALIFY rank <= 30"""
+
+DASHBOARD_PUBLISH = f"""
+WITH heatmap AS ({ALTITUDE_SHELL_HEATMAP}), monitor AS ({NEO_MONITOR}), {GOLD},
+nearest AS (
+    SELECT *, target_sat || ' || ' || threat_sat AS label FROM conjunctions
+    QUALIFY row_number() OVER (
+        PARTITION BY run_date ORDER BY distance_km, target_number, threat_number, target_sat, threat_sat) <= 20),
+so_far AS (
+    SELECT nights.run_date, CAST(trends.run_date AS VARCHAR) AS day, conjunction_count, critical_count
+    FROM nights JOIN trends ON trends.run_date <= nights.run_date
+    QUALIFY row_number() OVER (PARTITION BY nights.run_date ORDER BY trends.run_date DESC) <= 30)
+SELECT run_date, 'status' AS panel,
+    unnest(['total_conjunctions', 'critical_count', 'closest_km', 'avg_distance_km']) AS label,
+    unnest([total_conjunctions, critical_count, closest_km, avg_distance_km]) AS value, NULL AS badge FROM summary
+UNION ALL SELECT run_date, 'pairs', label, distance_km, risk_level FROM nearest
+UNION ALL SELECT run_date, 'radar', label, distance_km / 50, risk_level FROM nearest
+UNION ALL SELECT run_date, 'heatmap', CAST(shell_km AS VARCHAR), object_count, NULL FROM heatmap
+UNION ALL SELECT run_date, 'distribution', distance_bucket, pair_count, risk_level FROM distribution
+UNION ALL SELECT run_date, 'trend', day, conjunction_count, NULL FROM so_far
+UNION ALL SELECT run_date, 'critical_trend', day, critical_count, NULL FROM so_far
+UNION ALL SELECT fetched_date, 'asteroids', name, miss_ld, if(is_potentially_hazardous, 'HAZARDOUS', NULL) FROM monitor"""

@@ -31,7 +31,7 @@ def asteroid_approach_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for load in on_time_then_late(_files(spark, data_dir, "neo_files"), "fetched_date"):
         silver.merge_approaches(warehouse, load)
-    return warehouse.read(tables.ASTEROID_APPROACHES).drop("file_id", "feed_date", "list_place", "bucket")
+    return warehouse.read(tables.ASTEROID_APPROACHES).drop("file_id", "feed_date", "list_place", "week")
 
 
 def weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

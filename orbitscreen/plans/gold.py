@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import threading
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orbitscreen.jobs.gold import account, build_gold, publish_gold
+from orbitscreen.jobs.gold import account, build_gold, inventory, publish_gold
 from orbitscreen.operators import gold
-from orbitscreen.operators.nights import nights_of
-from orbitscreen.operators.screening import counted_conjunctions
+from orbitscreen.operators.nights import listed_nights, nights_of, on_nights
+from orbitscreen.operators.positions import clean, quarantined
+from orbitscreen.operators.screening import conjunctions, counted_conjunctions
+from orbitscreen.runtime import materialize, sibling_session
 from orbitscreen.sources import tables
+from orbitscreen.sources.catalog import crawl
 from orbitscreen.sources.inputs import read_positions
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 
+_CRAWLED_NAMES = threading.Lock()
+
 
 def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of the six gold tables holds for every night, read back after publishing them."""
@@ -23,7 +32,7 @@ def trend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, positions = Warehouse.scratch(spark), read_positions(spark, data_dir)
     dates = partition_values(positions)
     for run in (dates[:-1], dates[-1:], dates[-1:]):
-        build_gold(warehouse, positions, run, [tables.TRENDS])
+        build_gold(warehouse, positions, run, [tables.TRENDS], listed_nights(spark, run))
     return warehouse.read(tables.TRENDS)
 
 
@@ -56,4 +65,24 @@ def orbital_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def altitude_shell_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct objects per night and 200 km shell, empty cells included."""
     positions = read_positions(spark, data_dir)
-    return gold.shell_heatmap(positions, nights_of(positions))
+    return gold.shell_heatmap(materialize(gold.occupied_shells(positions)), nights_of(positions))
+
+
+def warehouse_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session reads by name, per table and night, after a crawl of the older nights and one of all."""
+    warehouse, positions = Warehouse.scratch(spark), read_positions(spark, data_dir)
+    contents = {
+        replace(tables.SILVER_POSITIONS, folder="satellites_xyz"): clean,
+        replace(tables.SILVER_POSITIONS, folder="quarantine"): quarantined,
+        replace(tables.CONJUNCTIONS, folder="fact_collision_risks"): conjunctions,
+    }
+    dates, readings = partition_values(positions), []
+    # The names are shared by all sessions, so two calls must not take them from each other half-way.
+    with _CRAWLED_NAMES:
+        for number, run in enumerate((dates[:-1], dates[-1:]), start=1):
+            warehouse.replace_all({table: rows(on_nights(positions, run)) for table, rows in contents.items()}, run)
+            names = crawl(spark, warehouse.root)
+            readings.append(materialize(inventory(sibling_session(spark), names).withColumn("crawl", F.lit(number))))
+    nights = readings[0].union(readings[1]).groupBy("table_name", "run_date")
+    counts = (F.max_by(name, "crawl").alias(name) for name in ("row_count", "object_count"))
+    return nights.agg(*counts, F.min("crawl").alias("first_crawl"))

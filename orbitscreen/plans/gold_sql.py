@@ -53,3 +53,14 @@ cells AS (SELECT run_date, unnest((SELECT list(DISTINCT shell_km) FROM objects))
 SELECT run_date, shell_km, count(satellite_number) AS object_count,
     object_count / nullif(sum(object_count) OVER (PARTITION BY run_date), 0) AS share
 FROM cells LEFT JOIN objects USING (run_date, shell_km) GROUP BY run_date, shell_km"""
+
+WAREHOUSE_CRAWL = f"""
+WITH {CONJUNCTIONS},
+stored AS (
+    SELECT if(isfinite(x_km) AND isfinite(y_km) AND isfinite(z_km), 'satellites_xyz', 'quarantine') AS table_name,
+        run_date, satellite_number
+    FROM satellite_positions
+    UNION ALL SELECT 'fact_collision_risks', run_date, target_number FROM conjunctions)
+SELECT table_name, run_date, count(*) AS row_count, count(DISTINCT satellite_number) AS object_count,
+    if(run_date = (SELECT max(run_date) FROM nights), 2, 1) AS first_crawl
+FROM stored GROUP BY table_name, run_date"""

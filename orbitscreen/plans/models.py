@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orbitscreen.jobs import models
 from orbitscreen.operators import avoidance, collision_model, drag, regimes, scoring, weather
+from orbitscreen.operators.proximity import both_ways
 from orbitscreen.operators.screening import meetings
-from orbitscreen.runtime import materialize, scratch_path
+from orbitscreen.runtime import materialize, run_together, scratch_path
 from orbitscreen.sources import tables
+from orbitscreen.sources.files import FileSystem
 from orbitscreen.sources.inputs import read_bronze, read_input, read_positions
 from orbitscreen.sources.warehouse import Warehouse
 
@@ -44,10 +46,23 @@ def collision_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every critical pair's manoeuvre recommendation, with the model's collision probability beside it."""
-    positions = read_positions(spark, data_dir)
-    model = collision_model.fit(materialize(_examples(spark, data_dir)))
-    return collision_model.with_pair_pc(avoidance.recommendations(avoidance.full_advice(positions)), positions, model)
+    """Every critical pair's manoeuvre recommendation, with the model's collision probability beside it.
+
+    The model is the one saved in the data folder's ``collision_model``. Only if there is none is one trained.
+    """
+    saved = f"{data_dir}/collision_model"
+
+    def load_or_train():
+        if FileSystem(spark, data_dir).exists(saved):
+            return models.load_model(saved)
+        return collision_model.fit(materialize(_examples(spark, data_dir)))
+
+    def find_pairs() -> DataFrame:
+        return both_ways(materialize(avoidance.critical_pairs(read_positions(spark, data_dir), scoring.CARRIED)))
+
+    model, pairs = run_together(spark, load_or_train, find_pairs)
+    recommended = avoidance.recommendations(avoidance.advice(avoidance.nearest_per_pair(pairs)))
+    return collision_model.with_pair_pc(recommended, pairs, model)
 
 
 def collision_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

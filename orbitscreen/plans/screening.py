@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitscreen.jobs import gold, silver
+from orbitscreen.jobs import gold, radar, silver
 from orbitscreen.operators import docking, neighbours, screening
 from orbitscreen.operators.nights import nights_of
 from orbitscreen.runtime import materialize
@@ -42,6 +42,12 @@ def debris_threat_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.debris_threats(read_positions(spark, data_dir))
 
 
+def radar_debris_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's radar echoes by status, the uncatalogued objects that they show, and those objects' conjunctions."""
+    observations = read_input(spark, data_dir, "radar_observations")
+    return radar.ingest_radar(Warehouse.scratch(spark), observations, read_positions(spark, data_dir))
+
+
 def nearest_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object's nearest other object on each night, however far away."""
     return neighbours.nearest_neighbours(read_positions(spark, data_dir))

@@ -38,6 +38,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """Another session with the same cluster, catalog and settings, whose settings and views are its own."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -26,6 +26,21 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def subfolders(self, folder: str) -> list[str]:
+        """Those of a folder's ``names`` that are folders."""
+        return [name for name in self.names(folder) if self._system.isDirectory(self._path(f"{folder}/{name}"))]
+
+    def empty_files(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The path and modification time in milliseconds of every visible file of zero bytes under a folder."""
+        for entry in self._system.listStatus(self._path(folder)) if self.exists(folder) else ():
+            is_folder = entry.isDirectory()
+            if (is_folder or entry.getLen() == 0) and not (name := entry.getPath().getName()).startswith(("_", ".")):
+                path = f"{folder}/{name}"
+                yield from self.empty_files(path) if is_folder else [(path, entry.getModificationTime())]
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         """A small file's text; empty if it is missing."""
         if not self.exists(path):
@@ -41,6 +56,6 @@ class FileSystem:
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder that is removed again if the block succeeds, and kept for recovery if it fails."""
         folder = f"{parent}/{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         yield folder
         self._system.delete(self._path(folder), True)

@@ -24,6 +24,9 @@ INPUT_SCHEMAS = {
         target_inclination DOUBLE, threat_inclination DOUBLE, target_eccentricity DOUBLE,
         sigma_x_km DOUBLE, sigma_y_km DOUBLE, hard_body_m DOUBLE, confirmed INT""",
     "docking_registry": "satellite_number STRING, designator STRING, docked_from DATE, docked_until DATE",
+    "radar_observations": """
+        observation_id BIGINT, run_date DATE, station STRING, x_km DOUBLE, y_km DOUBLE, z_km DOUBLE,
+        sigma_km DOUBLE, landed_at TIMESTAMP""",
 }
 
 

@@ -7,13 +7,15 @@ A data folder holds each feed either archived in its input table (``tle_files``,
     asteroids/fetched_date=2026-01-11/<file>
     weather/fetched_date=2026-01-11/band=short/<file>
 
-Files are read whole and as UTF-8, because line order and JSON nesting carry meaning. Spark doesn't
-list files of zero bytes, so a downloader should mark a failed download with a blank line.
+Files are read whole and as UTF-8, because line order and JSON nesting carry meaning. A file of zero
+bytes or of one blank line is a failed download: it has a row like any other, with a null body.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +34,45 @@ FEED_LAYOUTS = {
 }
 
 
-def read_downloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One feed's downloads, from its table or else its landed files; no rows if it has never delivered."""
+def read_downloads(spark: SparkSession, data_dir: str, name: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """One feed's downloads, from its table or else its landed files; no rows if it has never delivered.
+
+    A caller that will use only some ``dates`` can name them, which spares searching the others for empty files.
+    """
     files = FileSystem(spark, data_dir)
     if files.exists(input_path(data_dir, name)):
         return read_input(spark, data_dir, name)
     subfolder, folder_columns = FEED_LAYOUTS[name]
     folder = f"{data_dir}/{subfolder}"
     if files.exists(folder):
-        return _as_downloads(spark.read.schema(f"value STRING, {folder_columns}").text(folder, wholetext=True), name)
+        texts = spark.read.schema(f"value STRING, {folder_columns}").text(folder, wholetext=True)
+        return _as_downloads(texts, name).union(empty_downloads(spark, data_dir, name, dates))
     if not files.exists(data_dir):
         raise FileNotFoundError(f"There is no data folder {data_dir}")
     return no_rows(spark, INPUT_SCHEMAS[name])
 
 
+def empty_downloads(spark: SparkSession, landing: str, name: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """One feed's landed files of zero bytes. Spark's readers pass over them, so they come from a listing."""
+    subfolder, folder_columns = FEED_LAYOUTS[name]
+    fields, folder = StructType.fromDDL(folder_columns), f"{landing}/{subfolder}"
+    searched = [folder] if dates is None else [f"{folder}/{fields.names[0]}={day}" for day in set(dates)]
+    files = FileSystem(spark, landing)
+    found = [
+        (path, millis, dict(unquote(part).split("=", 1) for part in path.split("/")[:-1] if "=" in part))
+        for top in searched
+        for path, millis in files.empty_files(top)
+    ]
+    if not found:
+        return no_rows(spark, INPUT_SCHEMAS[name])
+    listing = spark.createDataFrame(found, "path STRING, millis BIGINT, folders MAP<STRING, STRING>")
+    return listing.select(
+        F.xxhash64("path").alias("file_id"),
+        F.timestamp_millis("millis").alias("landed_at"),
+        *(F.col("folders")[field.name].cast(field.dataType).alias(field.name) for field in fields),
+    ).to(StructType.fromDDL(INPUT_SCHEMAS[name]))
+
+
 def stream_landed_files(spark: SparkSession, landing: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One feed's landed files as a stream, each once."""
     subfolder, folder_columns = FEED_LAYOUTS[name]
@@ -60,7 +87,7 @@ def _as_downloads(texts: DataFrame, name: str) -> DataFrame:
         {
             "file_id": F.xxhash64("_metadata.file_path"),
             "landed_at": F.col("_metadata.file_modification_time"),
-            "body": F.col("value"),
+            "body": F.when(~F.col("value").isin("", "\n", "\r\n"), F.col("value")),
         }
     )
     return downloads.select(StructType.fromDDL(INPUT_SCHEMAS[name]).names)

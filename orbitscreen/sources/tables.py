@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from orbitscreen.operators import asteroids, drag, elements
+from orbitscreen.operators.screening import NEAREST_FIRST
 from orbitscreen.sources.warehouse import Table
 
 _OBJECT = "satellite_name STRING, satellite_number STRING"
@@ -75,27 +77,33 @@ CURRENT_CATALOG = Table(
     partition="bucket",
     key=("satellite_number",),
     bucket_by="satellite_number",
+    fold=elements.newest_entries,
 )
 ASTEROID_APPROACHES = Table(
     "silver/asteroid_approaches",
     """id STRING, close_approach_date STRING, name STRING, is_potentially_hazardous BOOLEAN,
     relative_velocity_kph DOUBLE, miss_distance_km DOUBLE, first_fetched DATE, last_fetched DATE,
-    file_id BIGINT, feed_date STRING, list_place INT, bucket INT""",
-    partition="bucket",
+    file_id BIGINT, feed_date STRING, list_place INT, week DATE""",
+    partition="week",
     key=("id", "close_approach_date"),
-    bucket_by="close_approach_date",
 )
 RADAR_OBSERVATIONS = Table(
     "silver/radar_observations",
-    f"run_date DATE, observation_id STRING, {_POINT}, status STRING, satellite_number STRING, residual_km DOUBLE",
+    f"""run_date DATE, observation_id BIGINT, station STRING, {_POINT}, sigma_km DOUBLE, status STRING,
+    satellite_number STRING, residual_km DOUBLE""",
     key=("run_date", "observation_id"),
 )
+GLOBE = Table(
+    "silver/globe",
+    f"""run_date DATE, satellite_number STRING, satellite_name STRING, as_of TIMESTAMP, {_POINT}, altitude_km DOUBLE,
+    latitude DOUBLE, longitude DOUBLE""",
+)
 
 CONJUNCTIONS = Table(
     "gold/fact_collision_risks",
     """run_date DATE, target_sat STRING, threat_sat STRING, target_number STRING, threat_number STRING,
     distance_km DOUBLE, risk_level STRING""",
-    order=("distance_km",),
+    order=NEAREST_FIRST,
 )
 ORBITAL_DENSITY = Table(
     "gold/orbital_density",
@@ -126,6 +134,17 @@ RISK_SUMMARY = Table(
 )
 GOLD_TABLES = (CONJUNCTIONS, ORBITAL_DENSITY, DISTANCE_DISTRIBUTION, MOST_DANGEROUS, TRENDS, RISK_SUMMARY)
 
+OCCUPIED_SHELLS = Table("gold/occupied_shells", "run_date DATE, shell_km BIGINT, object_count BIGINT", is_summary=True)
+# All that the dashboard shows of the screening.
+SCREENING_TABLES = (*GOLD_TABLES, OCCUPIED_SHELLS)
+
+ASTEROID_MONITOR = Table(
+    "gold/asteroid_monitor",
+    """fetched_date DATE, rank BIGINT, id STRING, name STRING, close_approach_date STRING, miss_ld DOUBLE,
+    is_potentially_hazardous BOOLEAN""",
+    partition="fetched_date",
+)
+PANEL_ITEMS = Table("gold/panel_items", "run_date DATE, panel STRING, label STRING, value DOUBLE, badge STRING")
 RADAR_CONJUNCTIONS = Table("gold/radar_conjunctions", CONJUNCTIONS.schema, order=CONJUNCTIONS.order)
 COLLISION_SCORES = Table("gold/collision_scores", f"{_PAIR}, distance_km DOUBLE, risk_level STRING, pc DOUBLE")
 ORBIT_CHANGES = Table(
@@ -147,6 +166,7 @@ ASTEROID_WATCHLIST = Table(
     partition="bucket",
     key=("id",),
     bucket_by="id",
+    fold=asteroids.fullest_entries,
 )
 
 RISK_RECORDS = Table(
@@ -163,7 +183,8 @@ TRAJECTORY_SUMMARIES = Table(
 )
 RECOMMENDATIONS = Table(
     "advice/recommendations",
-    f"{_PAIR}, target_sat STRING, threat_sat STRING, recommendation STRING, maneuver_hour INT, closest_km DOUBLE",
+    f"""{_PAIR}, target_sat STRING, threat_sat STRING, recommendation STRING, maneuver_hour INT, closest_km DOUBLE,
+    pc DOUBLE""",
     key=_PAIR_KEY,
 )
 
@@ -188,6 +209,7 @@ QUARANTINED_POSITIONS = Table(
     "quarantine/positions",
     f"run_date DATE, {_OBJECT}, {_RAW_LINES}, quarantine_reason STRING",
 )
+QUARANTINED_GLOBE = Table("quarantine/globe", f"{QUARANTINED_POSITIONS.schema}, as_of TIMESTAMP")
 
 CATALOG_REPORT = Table(
     "ops/catalog_ingest",
@@ -250,9 +272,19 @@ EPOCH_ALTITUDES = Table(
     "satellite_number STRING, epoch TIMESTAMP, altitude_km DOUBLE, day DATE",
     partition="day",
 )
+NEWEST_ALTITUDES = Table(
+    "ledger/newest_altitudes",
+    "satellite_number STRING, first_epoch TIMESTAMP, epoch TIMESTAMP, altitude_km DOUBLE, bucket INT",
+    partition="bucket",
+    key=("satellite_number",),
+    bucket_by="satellite_number",
+    fold=drag.newest_altitudes,
+)
 ASTEROID_SIGHTINGS = Table(
     "ledger/asteroid_sightings",
     "id STRING, close_approach_date STRING, first_flagged DATE, last_seen DATE, closest_km DOUBLE, bucket INT",
     partition="bucket",
+    key=("id", "close_approach_date"),
     bucket_by="id",
+    fold=asteroids.combined_sightings,
 )

@@ -1,11 +1,13 @@
 """Reading and writing the partitioned tables under one storage root.
 
 A table is a plain folder of Parquet or JSON files with one subfolder per partition, so any engine
-can read it. The three ways to write are all safe to repeat after a failure:
+can read it. The four ways to write are all safe to repeat after a failure:
 
 * ``replace`` swaps whole partitions, for results that can be computed again from their inputs;
 * ``insert_new`` appends the keys that aren't stored yet, for logs and outboxes;
-* ``merge`` combines stored and new rows, for tables that are the only record of earlier loads.
+* ``merge`` combines stored and new rows, for tables that are the only record of earlier loads;
+* ``fold_in`` appends a load and leaves combining it to readers and to a later compaction, for tables
+  whose loads touch a few keys of every partition.
 
 Each touches only the partitions that it must. One job at a time may write to a table.
 """
@@ -13,6 +15,7 @@ Each touches only the partitions that it must. One job at a time may write to a
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -23,11 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orbitscreen.runtime import materialize, run_together, scratch_path
+from orbitscreen.sources.catalog import register_table
 from orbitscreen.sources.files import FileSystem
 
 Partition = date | int
 
 BUCKETS = 16
+# A partition that holds files of more loads than this is compacted.
+MAX_LOADS = 8
 _SUMMARY_WRITERS = 8
 
 
@@ -35,9 +41,10 @@ _SUMMARY_WRITERS = 8
 class Table:
     """A table's folder under the root, its schema and its layout.
 
-    ``key`` identifies a row and ``order`` sorts each file. A table without a natural date is
-    partitioned by a column ``bucket``, the hash of ``bucket_by``, which the warehouse fills in.
-    A table ``is_summary`` if its partitions stay small however much data there is.
+    ``key`` identifies a row and ``order`` sorts each partition, through its files in the order of their names.
+    A table without a natural date is partitioned by a column ``bucket``, the hash of ``bucket_by``, which the
+    warehouse fills in. A table ``is_summary`` if its partitions stay small however much data there is.
+    ``fold`` combines the stored rows of each key into one, and gives the same in any order and with repeats.
     """
 
     folder: str
@@ -48,6 +55,7 @@ class Table:
     bucket_by: str | None = None
     format: str = "parquet"
     is_summary: bool = False
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -96,14 +104,22 @@ class Warehouse:
         if not folders:
             return no_rows(self.spark, table.schema)
         reader = self.spark.read.schema(table.schema).format(table.format)
-        return reader.load(folders, basePath=self.path(table), mode="FAILFAST").select(table.columns)
+        rows = reader.load(folders, basePath=self.path(table), mode="FAILFAST").select(table.columns)
+        return table.conform(table.fold(rows)) if table.fold else rows
+
+    def read_in_order(self, table: Table, partitions: Sequence[Partition] | None = None) -> DataFrame:
+        """``read``, sorted by partition and the table's order. Spark doesn't keep the order of files by itself."""
+        return self.read(table, partitions).orderBy(table.partition, *table.order)
 
     def register(self, *tables: Table) -> dict[Table, DataFrame]:
-        """Offer the tables, as they are now, to SQL under names such as ``gold_risk_summary``, and return them."""
-        stored = dict(zip(tables, run_together(self.spark, *(partial(self.read, table) for table in tables))))
-        for table, rows in stored.items():
-            rows.createOrReplaceTempView(table.name)
-        return stored
+        """Enter the tables, as they are now, in the catalog under names such as ``gold_risk_summary``; return them."""
+
+        def enter(table: Table) -> None:
+            self._files.make_folder(self.path(table))
+            register_table(self.spark, table.name, self.path(table), table.schema, table.partition, table.format)
+
+        steps = (partial(step, table) for step in (self.read, enter) for table in tables)
+        return dict(zip(tables, run_together(self.spark, *steps)))
 
     def replace(self, table: Table, rows: DataFrame, partitions: Sequence[Partition] = ()) -> None:
         """Replace every partition that the rows fall into, and empty the rest of ``partitions``.
@@ -137,6 +153,17 @@ class Warehouse:
 
         self.merge(table, rows, prefer_new, partitions)
 
+    def fold_in(self, table: Table, rows: DataFrame) -> None:
+        """Add a load to a table that has a ``fold``, without reading or rewriting what is stored.
+
+        Only once a partition has gathered more than ``MAX_LOADS`` loads is it rewritten with one row for each key.
+        """
+        self.recover(table)
+        self.append(table, table.fold(rows))
+        folders = self._stored_folders(table, None)
+        if crowded := [folder.rpartition("=")[2] for folder in folders if self._loads_in(folder) > MAX_LOADS]:
+            self._swap_in(table, self.read(table, crowded), crowded)
+
     def merge(
         self,
         table: Table,
@@ -150,20 +177,28 @@ class Warehouse:
         and noted as pending first, and the next merge begins by publishing whatever is pending.
         Naming ``partitions`` that cover the rows saves a pass over them.
         """
-        self._publish_pending(table)
+        self.recover(table)
         rows = table.conform(rows)
         if not self._stored_folders(table, partitions):
             self.replace(table, combine(no_rows(self.spark, table.schema), rows))
             return
         rows = materialize(rows)
         touched = partition_values(rows, table.partition) if partitions is None else partitions
+        self._swap_in(table, combine(self.read(table, touched), rows), touched)
+
+    def _loads_in(self, folder: str) -> int:
+        """Spark puts one identifier into the names of all files of a write."""
+        return len({re.sub(r"^part-\d+-|[-.]c\d+\..*", "", name) for name in self._files.names(folder)})
+
+    def _swap_in(self, table: Table, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         with self._files.staging_folder(f"{self.root}/_staging") as staging:
-            table.conform(combine(self.read(table, touched), rows)).write.mode("append").parquet(staging)
-            pending = {"staging": staging, "partitions": [str(value) for value in touched]}
+            table.conform(rows).write.mode("append").parquet(staging)
+            pending = {"staging": staging, "partitions": [str(value) for value in partitions]}
             self._files.write_text(self._merge_note(table), json.dumps(pending) + "\n")
-            self._publish_pending(table)
+            self.recover(table)
 
-    def _publish_pending(self, table: Table) -> None:
+    def recover(self, table: Table) -> None:
+        """Finish a merge or compaction that was stopped while it swapped partitions."""
         note = self._files.read_text(self._merge_note(table))
         # A note that was cut short belongs to a merge that had not yet touched the table.
         if note.endswith("\n"):
@@ -175,14 +210,19 @@ class Warehouse:
         return f"{self.path(table)}/_pending_merge"
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
+        def save(arranged: DataFrame) -> None:
+            arranged.write.save(self.path(table), table.format, mode, table.partition, partitionOverwriteMode="dynamic")
+
+        rows, order = table.conform(rows), (table.partition, *table.order)
         if table.is_summary:
             # Opening files is all the work there is, so it is shared out even though the bytes are few.
-            packed = table.conform(rows).repartition(_SUMMARY_WRITERS, table.partition)
+            save(rows.repartition(_SUMMARY_WRITERS, table.partition).sortWithinPartitions(*order))
+        elif table.order:
+            # A sort first samples its input, which must not be computed twice.
+            save(materialize(rows).orderBy(*order))
         else:
             # Rebalancing packs small partitions into few tasks and splits a huge night over many.
-            packed = table.conform(rows).hint("rebalance", table.partition)
-        writer = packed.sortWithinPartitions(table.partition, *table.order).write
-        writer.save(self.path(table), table.format, mode, table.partition, partitionOverwriteMode="dynamic")
+            save(rows.hint("rebalance", table.partition))
 
     def _stored_folders(self, table: Table, partitions: Sequence[Partition] | None) -> list[str]:
         names = self._files.names(self.path(table))

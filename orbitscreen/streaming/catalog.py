@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 from orbitscreen.streaming.runner import Run
 
+# How far before a late element set its predecessor is looked for at first.
+LOOK_BACK_DAYS = 8
+
 
 def ingest_distinct_records(files: DataFrame, warehouse: Warehouse, run: Run) -> None:
     """Store each night's record once, however many retries and overlapping sources repeat it."""
@@ -35,31 +40,57 @@ def run_nights_on_arrival(files: DataFrame, warehouse: Warehouse, run: Run) -> N
 
 
 def publish_nights_on_arrival(files: DataFrame, warehouse: Warehouse, run: Run) -> None:
-    """``run_nights_on_arrival``, also keeping every table of the dashboard current.
-
-    Advice that was given stays, even if a later drop brings nearer pairs.
-    """
+    """``run_nights_on_arrival``, also keeping the advice and the dashboard's screening tables current."""
     run.each_batch(files, lambda batch: nightly.publish_nights(warehouse, _add_to_bronze(warehouse, batch)))
 
 
 def flag_orbit_changes(bronze: DataFrame, warehouse: Warehouse, run: Run) -> None:
-    """Keep the table of burns and sudden drops. A late element set may withdraw the step that spanned it."""
+    """Keep the table of burns and sudden drops. A late element set may withdraw the step that spanned it.
+
+    A set that comes in order is compared with its object's newest altitude, which is kept as state. The ledger of
+    all altitudes is read only for late sets. The state is written last, so a repeated batch finds its work again.
+    """
 
     def revise(stored: DataFrame, steps: DataFrame) -> DataFrame:
         return stored.join(steps, list(tables.ORBIT_CHANGES.key), "left_anti").unionByName(drag.orbit_changes(steps))
 
     def handle(batch: DataFrame) -> None:
-        arrived = materialize(drag.epoch_altitudes(batch))
-        warehouse.append(tables.EPOCH_ALTITUDES, arrived.withColumn("day", utc_day("epoch")))
-        spans = arrived.groupBy("satellite_number")
-        spans = spans.agg(F.expr("min(epoch) AS earliest"), F.expr("max(epoch) AS latest"))
-        known = warehouse.read(tables.EPOCH_ALTITUDES).join(lookup_table(spans), "satellite_number")
-        steps = drag.altitude_steps(_around_span(known))
+        warehouse.recover(tables.NEWEST_ALTITUDES)
+        state = warehouse.read(tables.NEWEST_ALTITUDES)
+        state = state.selectExpr("satellite_number", "struct(first_epoch, epoch, altitude_km) AS known")
+        arrived = drag.epoch_altitudes(batch).join(state, "satellite_number", "left")
+        news = materialize(arrived.where("NOT (epoch <=> known.epoch AND altitude_km >= known.altitude_km)"))
+        warehouse.append(tables.EPOCH_ALTITUDES, news.withColumn("day", utc_day("epoch")))
+
+        spans = news.groupBy("satellite_number", "known")
+        spans = lookup_table(spans.agg(F.expr("min(epoch) AS earliest"), F.expr("max(epoch) AS latest")))
+        newest = spans.where("known IS NOT NULL").select("satellite_number", "known.epoch", "known.altitude_km")
+        altitudes = news.select(newest.columns).union(newest).union(_around_late_sets(warehouse, spans))
+        steps = drag.altitude_steps(_around_span(altitudes.join(spans, "satellite_number")))
         warehouse.merge(tables.ORBIT_CHANGES, steps.withColumn("day", utc_day("epoch")), revise)
+        warehouse.fold_in(tables.NEWEST_ALTITUDES, news.withColumn("first_epoch", F.col("epoch")))
 
     run.each_batch(bronze, handle)
 
 
+def _around_late_sets(warehouse: Warehouse, spans: DataFrame) -> DataFrame:
+    """The ledger from far enough before the late sets for each to have its predecessor; nothing if none is late."""
+    late = spans.where("earliest <= known.epoch")
+    bounds = F.min(utc_day("known.first_epoch")), F.min(utc_day("earliest")), F.max(utc_day("known.epoch"))
+    oldest, first, last = late.agg(*bounds).first()
+    look_back = LOOK_BACK_DAYS
+    while True:
+        days = [first + timedelta(offset) for offset in range(-look_back, (last - first).days + 1)] if first else []
+        altitudes = warehouse.read(tables.EPOCH_ALTITUDES, days).drop("day")
+        if not days or days[0] <= oldest:
+            return altitudes
+        starts = altitudes.groupBy("satellite_number").agg(F.expr("min(epoch) AS start"))
+        preceded = late.where("known.first_epoch < earliest").join(starts, "satellite_number", "left")
+        if preceded.where("start IS NULL OR start >= earliest").isEmpty():
+            return altitudes
+        look_back *= 8
+
+
 def _add_to_bronze(warehouse: Warehouse, files: DataFrame) -> Dates:
     """Store the records that aren't stored yet, and return the files' nights."""
     dates = partition_values(files)

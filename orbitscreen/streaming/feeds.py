@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orbitscreen.functions.utc import utc_day
 from orbitscreen.operators import asteroids, weather
-from orbitscreen.runtime import materialize
+from orbitscreen.runtime import lookup_table, materialize
 from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 from orbitscreen.streaming.runner import Run
@@ -28,14 +28,19 @@ def track_flare_class(readings: DataFrame, warehouse: Warehouse, run: Run) -> No
 
 
 def keep_watchlist(files: DataFrame, warehouse: Warehouse, run: Run) -> None:
-    """Keep the asteroids that were ever flagged. Sightings of the others are remembered in case they will be."""
+    """Keep the asteroids that were ever flagged. Sightings of the others are remembered in case they will be.
+
+    A batch only appends, and reads earlier sightings only for the flagged asteroids that it lists.
+    """
 
     def handle(batch: DataFrame) -> None:
-        sighted = asteroids.sightings(asteroids.listings(asteroids.parse(batch)))
-        sighted = materialize(tables.ASTEROID_SIGHTINGS.conform(sighted))
-        buckets = partition_values(sighted, "bucket")
-        warehouse.append(tables.ASTEROID_SIGHTINGS, sighted)
-        history = warehouse.read(tables.ASTEROID_SIGHTINGS, buckets).join(sighted, "id", "left_semi")
-        warehouse.upsert(tables.ASTEROID_WATCHLIST, asteroids.watchlist(history), buckets)
+        sighted = materialize(asteroids.sightings(asteroids.listings(asteroids.parse(batch))))
+        warehouse.fold_in(tables.ASTEROID_SIGHTINGS, sighted)
+        flagged = warehouse.read(tables.ASTEROID_WATCHLIST).unionByName(sighted, allowMissingColumns=True)
+        watched = sighted.join(flagged.where("first_flagged IS NOT NULL").select("id"), "id", "left_semi")
+        changed = lookup_table(tables.ASTEROID_SIGHTINGS.conform(watched).select("id", "bucket").distinct())
+        if buckets := partition_values(changed, "bucket"):
+            history = warehouse.read(tables.ASTEROID_SIGHTINGS, buckets).join(changed, "id", "left_semi")
+            warehouse.fold_in(tables.ASTEROID_WATCHLIST, asteroids.watchlist(history))
 
     run.each_batch(files, handle)

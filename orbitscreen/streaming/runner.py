@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orbitscreen.runtime import scratch_path
+from orbitscreen.runtime import scratch_path, sibling_session
 from orbitscreen.sources.inputs import INPUT_SCHEMAS, input_path, read_input
 
 REPLAY_BATCHES = 3
@@ -35,16 +35,10 @@ class Run:
         """Pass all rows of a small streaming aggregation to ``handle`` after every batch.
 
         A stream opens a state store for each shuffle partition that its session has when it starts. On a
-        cluster that would be thousands, so the setting is lowered for that moment.
+        cluster that would be thousands, so the setting is lowered in the session that ``stream_input`` made for it.
         """
-        settings, name = aggregation.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(name)
-        settings.set(name, state_partitions)
-        try:
-            query = self._start(aggregation, handle, "complete")
-        finally:
-            settings.set(name, usual)
-        self._finish(query)
+        aggregation.sparkSession.conf.set("spark.sql.shuffle.partitions", state_partitions)
+        self._finish(self._start(aggregation, handle, "complete"))
 
     def _start(self, stream: DataFrame, handle: Callable[[DataFrame], None], output_mode: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -60,8 +54,11 @@ class Run:
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in a folder, with the schema of the input table ``name``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    """The Parquet files that land in a folder, with the schema of the input table ``name``.
+
+    The stream gets a session of its own, so that its settings can't affect other jobs.
+    """
+    reader = sibling_session(spark).readStream.schema(INPUT_SCHEMAS[name])
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from orbitscreen.runtime import materialize
+from orbitscreen.sources.files import FileSystem
 from orbitscreen.sources.inputs import input_path
-from orbitscreen.sources.landing import FEED_LAYOUTS, stream_landed_files
+from orbitscreen.sources.landing import FEED_LAYOUTS, empty_downloads, stream_landed_files
 from orbitscreen.sources.warehouse import Warehouse
 from orbitscreen.streaming import catalog, feeds, metrics, screening
 from orbitscreen.streaming.runner import Run, stream_input
@@ -13,6 +18,7 @@ from orbitscreen.streaming.runner import Run, stream_input
 # Each job with the input that it follows.
 JOBS = {
     "nights": ("tle_files", catalog.publish_nights_on_arrival),
+    "risks": ("tle_files", catalog.run_nights_on_arrival),
     "catalog": ("tle_files", catalog.ingest_distinct_records),
     "watchlist": ("neo_files", feeds.keep_watchlist),
     "orbit-changes": ("bronze_satellites", catalog.flag_orbit_changes),
@@ -24,6 +30,27 @@ JOBS = {
 }
 
 
+@dataclass(frozen=True, kw_only=True)
+class _LandingRun(Run):
+    """A file of zero bytes starts a batch but gives it no row. This run adds that row, once."""
+
+    landing: str
+    feed: str
+
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> None:
+        spark, seen = stream.sparkSession, f"{self.checkpoint}/empty_files"
+
+        def handle_with_empty_files(batch: DataFrame) -> None:
+            empty = empty_downloads(spark, self.landing, self.feed)
+            if FileSystem(spark, seen).exists(seen):
+                empty = materialize(empty.join(spark.read.schema("file_id BIGINT").parquet(seen), "file_id", "anti"))
+            handle(batch.unionByName(empty))
+            if not empty.isEmpty():
+                empty.select("file_id").write.mode("append").parquet(seen)
+
+        super().each_batch(stream, handle_with_empty_files)
+
+
 def watch_landing(
     spark: SparkSession,
     landing: str,
@@ -41,6 +68,8 @@ def watch_landing(
     name, keep_current = JOBS[job]
     if name in FEED_LAYOUTS:
         stream = stream_landed_files(spark, landing, name, files_per_batch)
+        run = _LandingRun(checkpoint, every, landing=landing, feed=name)
     else:
         stream = stream_input(spark, input_path(landing, name), name, files_per_batch)
-    keep_current(stream, Warehouse(spark, root), Run(checkpoint, every))
+        run = Run(checkpoint, every)
+    keep_current(stream, Warehouse(spark, root), run)

@@ -14,6 +14,7 @@ from tests.builders import (
     asteroid_feed,
     catalog_text,
     download,
+    echo,
     element_lines,
     encounter,
     instant,
@@ -40,6 +41,7 @@ def all_tables() -> dict[str, list[dict]]:
         "xray_readings": readings(),
         "run_metrics": points(),
         "past_encounters": encounters(),
+        "radar_observations": echoes(),
     }
 
 
@@ -258,3 +260,14 @@ def encounters() -> list[dict]:
         spoiled = random.choice(list(row)[5:-1])
         rows += [row | {spoiled: random.choice((None, nan, inf, 0.0, -1.0, row[spoiled]))}] * random.choice((1, 1, 2))
     return rows + [encounter(300, nan, 0, night(-100)), encounter(301, inf, 1), encounter(302, -0.01, 1)]
+
+
+def echoes() -> list[dict]:
+    random = Random(5)
+    sigmas, rows = (None, nan, inf, 0.0, -1.0, 100.0, 2.1, *[0.05, 0.11, 0.3] * 6), []
+    for observation_id, seen in enumerate(random.choices(positions(), k=900)):
+        x = seen["x_km"] and seen["x_km"] + random.choice((0.0, 0.0, 0.125, 0.5, 0.625, 3.0))
+        station = random.choice(("NORTH", "North", "SOUTH", "EAST"))
+        row = echo(observation_id, x, random.choice(sigmas), station, seen["run_date"], y=seen["y_km"], z=seen["z_km"])
+        rows += [row] * random.choice((1, 1, 2))
+    return rows + [echo(1000, 7000.0, 0.1, day=night(20))]

@@ -12,21 +12,26 @@ from orbitscreen.cli import main
 from orbitscreen.jobs.dashboard import PANELS
 from orbitscreen.jobs.monitoring import monitored
 from orbitscreen.jobs.silver import import_bronze
+from orbitscreen.plans import feeds
 from orbitscreen.sources import tables
 from orbitscreen.sources.landing import read_satellite_arrays
+from tests import brute_force
 from tests.builders import (
     NIGHT,
     asteroid,
     asteroid_feed,
     catalog_text,
+    echo,
     element_lines,
     encounter,
     frame,
+    night,
     point,
     position,
     record,
     write_tables,
 )
+from tests.faults import data_files
 
 RECORDS = [record(element_lines("1"), name="ÉTOILE «1»"), record(element_lines("2", anomaly=10.01), name="星-2")]
 
@@ -65,6 +70,48 @@ def test_a_night_from_landed_files_to_the_dashboard(run, landing, warehouse):
     pairs = run("show", "conjunctions", "--root", warehouse.root)
     assert [(pair["rank"], pair["target_sat"]) for pair in pairs] == [(1, "ÉTOILE «1»"), (2, "星-2")]
     assert run("show", "summary", "--root", warehouse.root, "--date", "2020-01-01") == []
+    assert [row["id"] for row in run("show", "asteroids", "--root", warehouse.root)] == ["1"]
+    assert [(row["shell_km"], row["object_count"]) for row in run("show", "heatmap", "--root", warehouse.root)] == [(400, 2)]
+    assert len(run("publish", "--root", warehouse.root, "--dates", NIGHT)) == 8
+    crawled = {row["table_name"]: row["object_count"] for row in run("crawl", "--root", warehouse.root)}
+    assert crawled["bronze_satellites"] == crawled["gold_fact_collision_risks"] == 2
+
+
+EMPTY_FILES = {
+    "catalog/run_date=2025-11-01/source=active/empty.txt": "",
+    "catalog/run_date=2025-11-01/source=active/marked.txt": "\n",
+    "catalog/run_date=2025-11-01/source=active/_SUCCESS": "",
+    "catalog/run_date=2025-11-02/source=active/empty.txt": "",
+    "asteroids/fetched_date=2025-11-02/empty.json": "",
+    "weather/fetched_date=2025-11-02/band=short/empty.json": "",
+}
+
+
+def test_empty_files_count_as_failed_and_their_dates_keep_a_row(spark, run, landing, warehouse):
+    figures = run("nightly", "--root", warehouse.root, "--data", land(landing, EMPTY_FILES))
+    assert [row["satellite_count"] for row in figures] == [2, 0]
+    failures = {
+        tables.CATALOG_REPORT: ("failed_downloads", [2, 1]),
+        tables.ASTEROID_REPORT: ("unreadable_documents", [0, 1]),
+        tables.BRONZE_WEATHER_DAYS: ("failed_files", [0, 1]),
+    }
+    for table, (column, expected) in failures.items():
+        assert [row[column] for row in warehouse.read_in_order(table).collect()] == expected
+    counts = feeds.ingest_run_counts(spark, str(landing)).where(f"run_date = '{night(1)}'").collect()
+    assert [(row.files, row.empty_files) for row in counts] == [(1, 1)] * 3
+    audit = feeds.feed_schema_audit(spark, str(landing)).collect()
+    assert sorted(row.status for row in audit) == ["missing", "missing", "ok"]
+
+
+def test_a_streamed_night_of_empty_files_gets_its_record_once(run, landing, warehouse, tmp_path):
+    arguments = "--job", "risks", "--root", warehouse.root, "--landing", landing, "--checkpoint", tmp_path / "checkpoint"
+    land(landing, EMPTY_FILES)
+    run("stream", *arguments)
+    written = data_files(warehouse, tables.RISK_RECORDS)
+    land(landing, {"catalog/run_date=2025-11-03/source=active/empty.txt": ""})
+    run("stream", *arguments)
+    assert [row.critical_count for row in warehouse.read_in_order(tables.RISK_RECORDS).collect()] == [2, 0, 0]
+    assert written < data_files(warehouse, tables.RISK_RECORDS)
 
 
 def test_a_feed_that_never_delivered_counts_as_empty(run, landing, warehouse):
@@ -121,6 +168,23 @@ def test_a_trained_model_scores_the_stored_positions(spark, run, warehouse, tmp_
     assert figures["highest_pc"] == scores["CRITICAL"] > 0.5 > scores["SAFE"]
 
 
+def test_a_nightly_run_with_a_model_shows_each_recommendations_probability(run, landing, warehouse, tmp_path):
+    data = write_tables(tmp_path, past_encounters=[encounter(n, n / 4, int(n < 40)) for n in range(200)])
+    run("train", "--data", data, "--model", tmp_path / "model")
+    run("nightly", "--root", warehouse.root, "--data", landing, "--model", tmp_path / "model")
+    assert [row["pc"] > 0.5 for row in run("show", "recommendations", "--root", warehouse.root)] == [True, True]
+
+
+def test_positions_and_the_globe_take_any_instant(spark, run, warehouse):
+    import_bronze(warehouse, frame(spark, "bronze_satellites", [RECORDS[0], record(element_lines("9", motion=0))]))
+    run("positions", "--root", warehouse.root, "--dates", NIGHT, "--at", "2025-11-01T01:00:00.5")
+    run("globe", "--root", warehouse.root, "--date", NIGHT, "--at", "2025-11-01T03:00:00.5+02:00")
+    for table in (tables.SILVER_POSITIONS, tables.GLOBE):
+        (row,) = warehouse.read(table).collect()
+        assert brute_force.xyz(row) == pytest.approx(brute_force.path(RECORDS[0], [3600.5])[0])
+    assert [row.satellite_number for row in warehouse.read(tables.QUARANTINED_GLOBE).collect()] == ["9"]
+
+
 def test_training_on_one_label_is_an_error(run, tmp_path):
     data = write_tables(tmp_path, past_encounters=[encounter(1, 5.0, 1), encounter(2, 40.0)])
     with pytest.raises(ValueError, match="No model was saved"):
@@ -129,8 +193,8 @@ def test_training_on_one_label_is_an_error(run, tmp_path):
 
 def test_radar_observations_are_screened_against_the_stored_positions(spark, run, warehouse, tmp_path):
     warehouse.replace(tables.SILVER_POSITIONS, frame(spark, "satellite_positions", [position("1", 7000.0)]))
-    echoes = frame(spark, "satellite_positions", [position("a", 7000.5), position("b", 7005.0)])
-    echoes.withColumnRenamed("satellite_number", "observation_id").write.parquet(str(tmp_path / "echoes"))
+    echoes = frame(spark, "radar_observations", [echo(1, 7000.5, 0.3), echo(2, 7005.0, 0.3)])
+    echoes.write.parquet(str(tmp_path / "echoes"))
     (figures,) = run("radar", "--root", warehouse.root, "--observations", tmp_path / "echoes")
     assert (figures["matched"], figures["new_objects"], figures["new_critical"]) == (1, 1, 1)
 

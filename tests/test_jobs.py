@@ -66,7 +66,7 @@ def test_a_rerun_with_failed_downloads_empties_its_night_and_no_other(spark, war
     failed = Downloads(*(frame(spark, name, [download(1, None, night(1))]) for name in FEEDS))
     (figures,) = rows_of(run_nights(warehouse, failed))
     assert set(figures.values()) == {night(1), 0, "A"}
-    for table in NIGHTLY_TABLES[:9]:
+    for table in (*NIGHTLY_TABLES[:9], tables.TRAJECTORY_SUMMARIES, tables.RECOMMENDATIONS):
         assert_same_rows(warehouse.read(table), finished.read(table, [night(0)]))
     assert [row.conjunction_count for row in warehouse.read(tables.TRENDS, [night(1)]).collect()] == [0]
 

@@ -1,65 +1,91 @@
 from __future__ import annotations
 
 import math
-from statistics import fmean
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from orbitscreen.jobs.radar import OBSERVATION_SCHEMA, ingest_radar
+from orbitscreen.jobs.radar import ingest_radar
+from orbitscreen.plans import screening
 from orbitscreen.sources import tables
 from tests.brute_force import grouped, is_located, xyz
-from tests.builders import NIGHT, frame, night, position
-from tests.compare import assert_same_rows, rows_of
+from tests.builders import echo, frame, position, read_rows
+from tests.compare import assert_same_rows
 
 
-def figures_by_brute_force(observations: list[dict], positions: list[dict]) -> list[dict]:
-    catalog = grouped(filter(is_located, positions), lambda row: row["run_date"])
-    figures = []
-    for day, rows in grouped(observations, lambda row: row["run_date"]).items():
-        echoes = list({row["observation_id"]: xyz(row) for row in rows if is_located(row)}.values())
-        unknown = [echo for echo in echoes if all(math.dist(echo, xyz(row)) >= 1 for row in catalog[day])]
-        groups = []
-        for echo in unknown:
-            near = [group for group in groups if any(math.dist(echo, other) < 1 for other in group)]
-            groups = [group for group in groups if group not in near] + [sum(near, [echo])]
-        found = list(enumerate(tuple(map(fmean, zip(*group))) for group in groups))
-        everything = found + [(row["satellite_number"], xyz(row)) for row in catalog[day]]
-        gaps = [(one, other, math.dist(a, b)) for one, a in found for other, b in everything if one != other]
-        observed = len({row["observation_id"] for row in rows})
-        figures.append(
-            {
-                "run_date": day,
-                "observations": observed,
-                "unusable": observed - len(echoes),
-                "matched": len(echoes) - len(unknown),
-                "uncatalogued": len(unknown),
-                "new_objects": len(found),
-                "new_conjunctions": len({gap[:2] for gap in gaps if gap[2] < 50}),
-                "new_critical": len({gap[:2] for gap in gaps if gap[2] < 10}),
-            }
-        )
-    return figures
+def night_by_brute_force(observations: list[dict], catalog: list[dict]) -> dict:
+    """One night's figures, from comparing every echo with every object and every other echo."""
+    distinct = list({row["observation_id"]: row for row in observations}.values())
+    echoes = [row for row in distinct if is_located(row) and 0 < (row["sigma_km"] or 0) < math.inf]
+    claims, in_a_gate = {}, set()
+    for row in echoes:
+        gaps = ((math.dist(xyz(row), xyz(known)), known["satellite_number"]) for known in catalog)
+        km, number = min(gaps, default=(math.inf, None))
+        if km <= 3 * row["sigma_km"]:
+            surprise = 1.5 * (km / row["sigma_km"]) ** 2 + 3 * math.log(row["sigma_km"])
+            claims.setdefault((number, row["station"].strip().upper()), []).append((surprise, row["observation_id"]))
+            in_a_gate.add(row["observation_id"])
+    matched = {min(rivals)[1] for rivals in claims.values()}
 
+    track_of, tracked = {}, []
+    for row in sorted(echoes, key=lambda row: (row["sigma_km"], row["observation_id"])):
+        if (own := row["observation_id"]) not in matched:
+            gaps = ((math.dist(xyz(row), xyz(other)), other["observation_id"], other["sigma_km"]) for other in tracked)
+            agreeing = [gap for gap in gaps if gap[0] <= 3 * math.hypot(gap[2], row["sigma_km"])]
+            track_of[own] = track_of[min(agreeing)[1]] if agreeing else own
+            tracked.append(row)
+    new = [
+        rows
+        for rows in grouped(tracked, lambda row: track_of[row["observation_id"]]).values()
+        if {row["observation_id"] for row in rows} - in_a_gate or len({r["station"].strip().upper() for r in rows}) > 1
+    ]
 
-def test_echoes_are_matched_merged_or_set_aside_and_new_objects_screened(spark, warehouse):
-    catalog = [position("1", 7000.0), position("1", 7000.0), position("2", 7001.0), position("3", math.nan)]
-    echoes = [("a", 7000.25), ("a", math.nan), ("b", 7000.5), ("c", 7000.75), ("d", 7002.0), ("e", None)]
-    echoes += [("g", 7020.0), ("f", 7020.75), ("h", 7021.5), ("h", 7021.5), ("i", 9000.0)]
-    rows = [(NIGHT, name, x, 0.0, 0.0) for name, x in echoes] + [(night(1), "a", 7000.0, 0.0, 0.0)]
-    observations = spark.createDataFrame(rows, OBSERVATION_SCHEMA)
+    found = list(enumerate(np.average([*map(xyz, rows)], 0, [row["sigma_km"] ** -2 for row in rows]) for rows in new))
+    everything = found + [(row["satellite_number"], xyz(row)) for row in catalog]
+    gaps = [(one, other, math.dist(a, b)) for one, a in found for other, b in everything if one != other]
+    return {
+        "observations": len(distinct),
+        "unusable": len(distinct) - len(echoes),
+        "matched": len(matched),
+        "repeated": len(tracked) - sum(map(len, new)),
+        "uncatalogued": sum(map(len, new)),
+        "new_objects": len(new),
+        "new_conjunctions": len({gap[:2] for gap in gaps if gap[2] < 50}),
+        "new_critical": len({gap[:2] for gap in gaps if gap[2] < 10}),
+    }
 
-    figures = ingest_radar(warehouse, observations, frame(spark, "satellite_positions", catalog))
 
-    assert_same_rows(figures, figures_by_brute_force(rows_of(observations), catalog))
-    identified = warehouse.read(tables.RADAR_OBSERVATIONS, [NIGHT]).collect()
-    assert {row.observation_id: (row.status, row.satellite_number) for row in identified} == {
-        **dict.fromkeys("ab", ("matched", "1")),
-        "c": ("matched", "2"),
-        "d": ("uncatalogued", "R-d"),
-        "e": ("unusable", None),
-        **dict.fromkeys("fgh", ("uncatalogued", "R-f")),
-        "i": ("uncatalogued", "R-i"),
-    }
-    added = warehouse.read(tables.RADAR_CONJUNCTIONS).where("target_number = 'R-f'").collect()
-    distances = {row.threat_number: row.distance_km for row in added}
-    assert distances == pytest.approx({"1": 20.75, "2": 19.75, "R-d": 18.75})
+def test_the_nightly_figures_are_those_of_all_pairs(spark, data_dir):
+    catalog = grouped(filter(is_located, read_rows(data_dir, "satellite_positions")), lambda row: row["run_date"])
+    nights = grouped(read_rows(data_dir, "radar_observations"), lambda row: row["run_date"])
+    figures = {day: night_by_brute_force(rows, catalog[day]) for day, rows in nights.items()}
+    assert len(sum(map(Counter, figures.values()), Counter())) == 8, "every figure must occur"
+    expected = [{"run_date": day} | night for day, night in figures.items()]
+    assert_same_rows(screening.radar_debris_ingest(spark, data_dir), expected)
+
+
+def test_each_echo_is_judged_by_its_own_uncertainty(spark, warehouse):
+    catalog = [position("1", 7000.0), position("1", 7000.0), position("2", 8000.0), position("3", 9000.0)]
+    cases = [
+        (echo(1, 7000.05, 0.05), "matched", "1"),
+        (echo(2, 7000.5, 0.05, "SOUTH"), "uncatalogued", "R-2"),
+        (echo(3, 7000.1, 0.05, " north"), "repeated", "1"),
+        (echo(4, 8100.0, 50.0), "matched", "2"),
+        # Two stations each see two things where the catalogue knows one.
+        *((echo(5 + n, 9000.0, 0.5, station), "matched", "3") for n, station in enumerate(("A", "B"))),
+        *((echo(7 + n, 9001.0, 0.5, station), "uncatalogued", "R-7") for n, station in enumerate(("A", "B"))),
+        # A vague echo between two sharp ones joins the nearer and merges nothing.
+        (echo(9, 12000.0, 0.02), "uncatalogued", "R-9"),
+        (echo(10, 12000.4, 0.02), "uncatalogued", "R-10"),
+        (echo(11, 12000.3, 5.0, "SOUTH"), "uncatalogued", "R-10"),
+        (echo(12, math.nan, 0.1), "unusable", None),
+        (echo(13, 7000.0, 0.0), "unusable", None),
+    ]
+    observations = frame(spark, "radar_observations", [case[0] for case in cases] * 2)
+    ingest_radar(warehouse, observations, frame(spark, "satellite_positions", catalog))
+
+    identified = warehouse.read(tables.RADAR_OBSERVATIONS).orderBy("observation_id").collect()
+    assert [(row.status, row.satellite_number) for row in identified] == [case[1:] for case in cases]
+    (added,) = warehouse.read(tables.RADAR_CONJUNCTIONS).where("target_number = 'R-2'").collect()
+    assert (added.threat_number, added.risk_level, added.distance_km) == ("1", "CRITICAL", pytest.approx(0.5))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -12,7 +13,19 @@ from orbitscreen.plans import streams_sql
 from orbitscreen.sources import tables
 from orbitscreen.streaming import catalog, feeds, metrics, screening
 from orbitscreen.streaming.runner import Run, replay, stream_input
-from tests.builders import arrow_table, catalog_text, download, element_lines, night, point, position, read_rows, record
+from tests.builders import (
+    arrow_table,
+    asteroid,
+    asteroid_feed,
+    catalog_text,
+    download,
+    element_lines,
+    night,
+    point,
+    position,
+    read_rows,
+    record,
+)
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import data_files, stops_after_writing
 
@@ -99,6 +112,40 @@ def test_a_late_element_set_withdraws_the_change_that_spanned_it(deliver, wareho
     assert warehouse.read(tables.ORBIT_CHANGES).isEmpty()
 
 
+def test_element_sets_in_order_never_read_the_ledger_and_a_late_one_finds_a_distant_predecessor(deliver, warehouse):
+    def element_set(day: int, motion: float) -> dict:
+        return record(element_lines("1", f"25{day}.00000000", motion=motion))
+
+    def days_read_for(*rows: dict) -> list:
+        read, days = warehouse.read, []
+
+        def noting(table, partitions=None):
+            days.extend(partitions if table == tables.EPOCH_ALTITUDES else ())
+            return read(table, partitions)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(warehouse, "read", noting)
+            deliver(catalog.flag_orbit_changes, "bronze_satellites", list(rows))
+        return days
+
+    assert days_read_for(element_set(100, 14.0), element_set(260, 15.0), element_set(300, 15.1)) == []
+    assert days_read_for(element_set(300, 15.1), element_set(301, 15.2)) == []
+    assert min(days_read_for(element_set(290, 15.1))) > night(-100)
+    changes = sorted((row.previous_epoch, row.epoch) for row in warehouse.read(tables.ORBIT_CHANGES).collect())
+    assert [round((epoch - previous) / timedelta(1)) for previous, epoch in changes] == [160, 30, 1]
+
+
+def test_a_watchlist_batch_rewrites_no_file(deliver, warehouse):
+    files = []
+    for day in range(2):
+        listed = [asteroid(str(n), on=str(night(day)), is_potentially_hazardous_asteroid=n == day) for n in range(9)]
+        deliver(feeds.keep_watchlist, "neo_files", [download(day, asteroid_feed({"": listed}), night(day))])
+        files.append(data_files(warehouse, tables.ASTEROID_WATCHLIST) | data_files(warehouse, tables.ASTEROID_SIGHTINGS))
+    assert files[0] < files[1]
+    watched = sorted(row[:4] for row in warehouse.read(tables.ASTEROID_WATCHLIST).collect())
+    assert watched == [("0", night(0), night(1), 2), ("1", night(1), night(1), 2)]
+
+
 def test_a_polling_run_picks_up_files_that_land_while_it_runs(spark, tmp_path):
     landing, seen = tmp_path / "landing", []
     landing.mkdir()
