@@ -13,8 +13,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orbitscreen.sources.files import file_size
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 500_000
+# Files that hold this much for every core are split by Spark itself.
+SPREAD_BYTES = 128 << 20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -109,11 +113,12 @@ def task_count(spark: SparkSession) -> int:
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few files for the work that follows on each row.
 
-    A table of many files, as any large one is, is returned as it is.
+    A table of many or large files, as any large one is, is returned as it is, and so are rows that come from no file.
     """
-    spark = scan.sparkSession
-    has_enough_files = len(scan.inputFiles()) >= spark.sparkContext.defaultParallelism
-    return scan if has_enough_files else scan.repartition(spark.sparkContext.defaultParallelism)
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(files) < cores and sum(file_size(spark, file) for file in files) < cores * SPREAD_BYTES
+    return scan.repartition(cores) if is_small else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -9,6 +9,13 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of one of a DataFrame's ``inputFiles``."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(context._jvm.java.net.URI(uri))
+    return path.getFileSystem(context._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``: local, HDFS or an object store."""
 
