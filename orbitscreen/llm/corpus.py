@@ -1,13 +1,15 @@
 """The corpus tables, and the few steps on them that several operators share."""
 
-from __future__ import annotations
-
 import pickle
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitscreen.llm.batches import CHUNK_BYTES, text_chunks
 from orbitscreen.runtime import lookup_table, spread
 from orbitscreen.sources.inputs import input_path
 
@@ -22,6 +24,17 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return spread(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text"))
 
 
+def where_text(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The rows whose text a test accepts, chunk by chunk. Only the text goes to Python, and nothing is shuffled."""
+
+    @F.arrow_udf("BOOLEAN")
+    def is_accepted(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts.fill_null("")})], chunk_bytes)
+        return pa.array(np.concatenate([accepts(chunk["text"]) for chunk in chunks]))
+
+    return spread(docs).where(is_accepted("text"))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is not rejected. Rows with one id share its fate, and rows without one stay."""
     ids = lookup_table(rejected.select(F.col("doc_id").alias("rejected_id")))

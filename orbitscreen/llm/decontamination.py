@@ -9,11 +9,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.llm.batches import as_lists, owners, ranges, spans_of_weight, text_chunks
-from orbitscreen.llm.corpus import texts_of, without
+from orbitscreen.llm.corpus import texts_of, where_text
 from orbitscreen.llm.words import ALPHANUMERIC_LOWERED, Words, split_words
 from orbitscreen.runtime import materialize
 
@@ -40,17 +41,12 @@ def verbatim_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
 
     Null and empty texts match nothing. Repeated items count once; every document row gets its own result.
     """
-    if window < 1:
-        raise ValueError("A window must have at least one word")
-    items = benchmark.selectExpr("CAST(item_id AS STRING) AS item_id", "text").where("text != ''").distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    block_count = math.ceil(size / BENCHMARK_BLOCK_BYTES)
-    if block_count <= 1:
-        return _search(texts_of(docs), items, window)
+    blocks = _benchmark_blocks(benchmark, window)
+    if len(blocks) == 1:
+        return _search(texts_of(docs), blocks[0], window)
 
     texts = materialize(texts_of(docs).withColumn("row", F.monotonically_increasing_id()))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count))
-    passes = [materialize(_search(texts, items.where(block == number), window)) for number in range(block_count)]
+    passes = [materialize(_search(texts, block, window)) for block in blocks]
     rows = reduce(DataFrame.union, passes).groupBy("row", "doc_id", "n_words")
     return rows.agg(F.flatten(F.collect_list("matches")).alias("matches")).drop("row")
 
@@ -77,15 +73,43 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents without a match. Rows with one id share its fate, and rows without one stay."""
-    return without(docs, verbatim_matches(docs, benchmark, window).where("size(matches) > 0"))
+    """The rows without any of the ``verbatim_matches``, each judged by its own text."""
+
+    def clear_of(rows: DataFrame, block: DataFrame) -> DataFrame:
+        shared = _broadcast_items(block)
+
+        def is_clean(texts: pa.Array) -> np.ndarray:
+            matched, *_ = _maximal_matches(split_words(texts, ALPHANUMERIC_LOWERED), Words(*shared.value[1:]), window)
+            return np.bincount(matched, minlength=len(texts)) == 0
+
+        return where_text(rows, is_clean, SHARD_BYTES)
+
+    *earlier, last = _benchmark_blocks(benchmark, window)
+    for block in earlier:
+        docs = materialize(clear_of(docs, block))
+    return clear_of(docs, last)
+
+
+def _benchmark_blocks(benchmark: DataFrame, window: int) -> list[DataFrame]:
+    """The distinct items, in as many blocks as their measured size asks for."""
+    if window < 1:
+        raise ValueError("A window must have at least one word")
+    items = benchmark.selectExpr("CAST(item_id AS STRING) AS item_id", "text").where("text != ''").distinct()
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 1
+    block_count = math.ceil(size / BENCHMARK_BLOCK_BYTES)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(block_count))
+    return [items.where(block == number) for number in range(block_count)]
+
+
+def _broadcast_items(block: DataFrame) -> Broadcast:
+    """A block's ids, followed by the fields of its ``Words``."""
+    items = block.toArrow()
+    words = split_words(pa.array(items["text"].to_pylist(), pa.string()), ALPHANUMERIC_LOWERED)
+    return block.sparkSession.sparkContext.broadcast((items["item_id"].combine_chunks(), *words))
 
 
-def _search(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """Match the texts with one block of the benchmark, whose size has been checked."""
-    block = items.toArrow()
-    item_words = split_words(pa.array(block["text"].to_pylist(), pa.string()), ALPHANUMERIC_LOWERED)
-    shared = texts.sparkSession.sparkContext.broadcast((block["item_id"].combine_chunks(), *item_words))
+def _search(texts: DataFrame, block: DataFrame, window: int) -> DataFrame:
+    shared = _broadcast_items(block)
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, *tests = shared.value

@@ -132,12 +132,13 @@ def _leaves(points: DataFrame, angle: float, forest: Forest) -> DataFrame:
         "spills[tree] AS spills",
         "CAST(NULL AS BIGINT) AS parent_size",
     )
-    shares = ", ".join(f"avg(getbit(sides, {level}))" for level in range(_MAX_DEPTH))
-    mean_angle = f"aggregate(shares, 0D, (total, share) -> total + 2 * share * (1 - share)) * pi() / {_MAX_DEPTH}"
+    gauges = range(_MAX_DEPTH // 2, _MAX_DEPTH)
+    ones = F.expr(f"array({', '.join(f'sum(getbit(sides, {level}))' for level in gauges)}) AS ones")
+    mean_angle = f"aggregate(ones, 0D, (total, n) -> total + 2 * n / size * (1 - n / size)) * pi() / {len(gauges)}"
     is_stuck = f"coalesce(size > 0.9 * parent_size, false) AND {mean_angle} <= {angle}"
     leaves = []
     for depth in range(0, _MAX_DEPTH, _LEVELS_PER_PASS):
-        census = nodes.groupBy("group", "parent_size").agg(F.expr("count(*) size"), F.expr(f"array({shares}) shares"))
+        census = nodes.groupBy("group", "parent_size").agg(F.expr("count(*) AS size"), ones)
         to_split = lookup_table(census.where(f"size > {forest.leaf_size} AND NOT ({is_stuck})").select("group", "size"))
         if to_split.isEmpty():
             break

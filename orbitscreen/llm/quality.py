@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.llm.batches import as_lists, cut_bytes, from_lists, mixed, owners, sigmoid, text_chunks, utf8_bytes
-from orbitscreen.llm.corpus import bounded_sample, broadcast, texts_of, without
+from orbitscreen.llm.corpus import bounded_sample, broadcast, texts_of, where_text
 from orbitscreen.llm.words import BY_SPACE, hashes_of, split_words
 
 MAX_EXAMPLES = 5_000
@@ -226,8 +226,9 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that reach the threshold. Rows with one id share its fate, and rows without one stay."""
-    return without(docs, score_quality(docs, model).where(F.col("score") < threshold))
+    """The rows that reach the threshold, each judged by its own text."""
+    shared = broadcast(docs.sparkSession, model)
+    return where_text(docs, lambda texts: shared.value.scores(Profile(texts)) >= threshold)
 
 
 def _train(examples: pa.Table, bias: float) -> np.ndarray:

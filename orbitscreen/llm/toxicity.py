@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orbitscreen.llm.batches import as_lists, from_lists, offsets_of, owners, sigmoid, text_chunks
 from orbitscreen.llm.block_max import BlockMaxIndex
-from orbitscreen.llm.corpus import bounded_sample, broadcast, texts_of, without
+from orbitscreen.llm.corpus import bounded_sample, broadcast, texts_of, where_text
 from orbitscreen.llm.words import ALPHANUMERIC_LOWERED, split_words
 from orbitscreen.runtime import materialize
 
@@ -101,6 +101,11 @@ class ToxicityModel:
     examples: Examples
     calibration: np.ndarray
 
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple]]]:
+        """Each text's score and evidence."""
+        signals, evidence = self.examples.votes(count_terms(texts, self.vocabulary)[0])
+        return sigmoid(signals @ self.calibration), evidence
+
 
 def fit_toxicity(
     docs: DataFrame,
@@ -146,8 +151,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            signals, evidence = shared.value.examples.votes(count_terms(chunk["text"], shared.value.vocabulary)[0])
-            scores = sigmoid(signals @ shared.value.calibration)
+            scores, evidence = shared.value.judge(chunk["text"])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores, "evidence": pa.array(evidence, _EVIDENCE)})
 
     evidence_type = "ARRAY<STRUCT<doc_id: BIGINT, cosine: DOUBLE, toxic_share: DOUBLE>>"
@@ -155,8 +159,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold. Rows with one id share its fate; rows without one stay."""
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold))
+    """The rows that score below the threshold, each judged by its own text."""
+    shared = broadcast(docs.sparkSession, model)
+    return where_text(docs, lambda texts: shared.value.judge(texts)[0] < threshold)
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[TermCounts, pa.Array]:

@@ -70,6 +70,8 @@ def test_hits_are_those_of_all_windows(spark, monkeypatch, block_bytes):
 
     found = decontamination.contamination(documents(spark, rows), benchmark(spark, items))
     assert tuples(found.select("doc_id", "n_words", "n_hit", "item_ids")) == in_order(expected)
+    kept = decontamination.drop_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert tuples(kept.select("doc_id")) == in_order(row[:1] for row in expected if not row[2])
 
 
 def test_affected_documents_are_removed_and_others_keep_their_columns(spark):
