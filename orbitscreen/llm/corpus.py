@@ -35,12 +35,6 @@ def where_text(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray], chunk
     return spread(docs).where(is_accepted("text"))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not rejected. Rows with one id share its fate, and rows without one stay."""
-    ids = lookup_table(rejected.select(F.col("doc_id").alias("rejected_id")))
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
-
-
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` narrow rows, chosen by a hash of the key, so that partitioning has no say."""
     return rows.orderBy(F.xxhash64(key), *rows.columns).limit(size)

@@ -25,7 +25,8 @@ from orbitscreen.llm.batches import (
     text_chunks,
     utf8_bytes,
 )
-from orbitscreen.llm.corpus import texts_of, with_representatives, without
+from orbitscreen.llm.corpus import texts_of, with_representatives
+from orbitscreen.llm.sieve import sifted_join, without
 from orbitscreen.operators.components import connected_components, least_linked
 from orbitscreen.runtime import lookup_table, materialize, stored
 
@@ -150,7 +151,7 @@ def _verified_links(members: DataFrame, distinct: DataFrame, texts: DataFrame, s
     """Links that connect all members of a group whose full sets are similar. Only their texts are shuffled."""
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)).alias("load")
     members = materialize(members.join(distinct.select("id", load), "id"))
-    seated = texts.withColumnRenamed("doc_id", "id").join(lookup_table(tiles.seats(members, BLOCK_SHINGLES)), "id")
+    seated = sifted_join(texts.withColumnRenamed("doc_id", "id"), tiles.seats(members, BLOCK_SHINGLES), "id")
     return tiles.compare_in_tiles(seated, partial(_compare_sets, similarity), _LINKS)
 
 
