@@ -31,7 +31,7 @@ class BlockMaxIndex:
         self._starts = np.cumsum(self._lengths, dtype=np.int32).reshape(shape) - self._lengths
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``count`` vectors that share a term with the query, and their products; ties go to the lesser number."""
+        """Up to ``count`` vectors that share a term with the query, and their products. Lesser numbers win ties."""
         bounds = weights @ self._maxima[terms]
         best, products = np.empty(0, np.int64), np.empty(0)
         for block in np.argsort(-bounds):

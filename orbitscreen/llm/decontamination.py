@@ -116,8 +116,9 @@ def _search(texts: DataFrame, block: DataFrame, window: int) -> DataFrame:
         for shard in text_chunks(batches, SHARD_BYTES):
             words = split_words(shard["text"], ALPHANUMERIC_LOWERED)
             doc, doc_start, length, item, item_start = _maximal_matches(words, Words(*tests), window)
-            fields = {"doc_start": doc_start, "length": length, "item_id": item_ids.take(item), "item_start": item_start}
-            matches = as_lists(np.searchsorted(doc, np.arange(len(shard) + 1)), pa.record_batch(fields).to_struct_array())
+            fields = doc_start, length, item_ids.take(item), item_start
+            runs = pa.StructArray.from_arrays(fields, ["doc_start", "length", "item_id", "item_start"])
+            matches = as_lists(np.searchsorted(doc, np.arange(len(shard) + 1)), runs)
             result = shard.drop_columns("text").append_column("n_words", pa.array(np.diff(words.offsets)))
             yield result.append_column("matches", matches)
 

@@ -112,10 +112,11 @@ def _projected(rows: DataFrame, threshold: float, forest: Forest) -> DataFrame:
                 sides[chosen] = (projections > 0) @ level_bits
                 spills[chosen] = (np.abs(projections) <= margin) @ level_bits
             by_tree = np.arange(len(batch) + 1) * forest.trees
-            added = [pa.array(digests, pa.binary()), as_lists(by_tree, sides.ravel()), as_lists(by_tree, spills.ravel())]
+            added = [pa.array(digests, pa.binary()), *(as_lists(by_tree, bits.ravel()) for bits in (sides, spills))]
             yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "digest", "sides", "spills"])
 
-    schema = "vec_id BIGINT, scope STRING, vector ARRAY<DOUBLE>, digest BINARY, sides ARRAY<BIGINT>, spills ARRAY<BIGINT>"
+    schema = """vec_id BIGINT, scope STRING, vector ARRAY<DOUBLE>,
+        digest BINARY, sides ARRAY<BIGINT>, spills ARRAY<BIGINT>"""
     return rows.mapInArrow(project, schema)
 
 

@@ -127,7 +127,8 @@ def _keeps_words_apart(config: dict) -> bool:
     normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
     return (
         all(step["type"] in ("NFC", "Lowercase") or step == collapse_space for step in normalizers)
-        and all(step == by_words or (step["type"] == "ByteLevel" and not step["add_prefix_space"]) for step in splitters)
+        and all(step == by_words or step["type"] == "ByteLevel" for step in splitters)
+        and not any(step.get("add_prefix_space") for step in splitters)
         and any(step == by_words or step.get("use_regex") for step in splitters[:1])
         and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
         and not any(token["rstrip"] for token in config["added_tokens"])

@@ -112,7 +112,8 @@ def _features(tokens: list[Token]) -> list[tuple[Feature, int]]:
 def _labelled_range(tokens: list[Token], features: list[tuple[Feature, int]], label: str | None) -> range:
     """The tokens from the first word of the content to its last."""
     if label is None:
-        inside = [number for number, (feature, words) in enumerate(features) if feature[::2] == (True, INSIDE) and words]
+        is_inside = (is_text and place == INSIDE and words > 0 for (is_text, _, place), words in features)
+        inside = [number for number, holds in enumerate(is_inside) if holds]
     else:
         letters, wanted = ["".join(token.text.split()) for token in tokens], "".join(label.split())
         start = "".join(letters).find(wanted)
@@ -132,4 +133,5 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     for seen_as in {place, UNMARKED}:
                         counts[is_text, name, seen_as, number in content] += times
     if counts:
-        yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], ["is_text", "name", "place", "inside", "n"])
+        columns = [*map(list, zip(*counts)), list(counts.values())]
+        yield pa.record_batch(columns, ["is_text", "name", "place", "inside", "n"])

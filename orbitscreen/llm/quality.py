@@ -68,7 +68,8 @@ class Profile:
 
     def short_words(self) -> np.ndarray:
         """The share of words of up to three small letters, which the function words of most languages are."""
-        is_short = pc.and_(pc.less_equal(pc.utf8_length(self.words.vocabulary), 3), pc.utf8_is_lower(self.words.vocabulary))
+        vocabulary = self.words.vocabulary
+        is_short = pc.and_(pc.less_equal(pc.utf8_length(vocabulary), 3), pc.utf8_is_lower(vocabulary))
         return self.share(np.array(is_short, bool)[self.words.codes] & ~self.repeats)
 
     def features(self) -> np.ndarray:

@@ -58,4 +58,5 @@ shared AS (
 links AS (
     SELECT one, other FROM shared JOIN nodes a ON a.id = one JOIN nodes b ON b.id = other
     WHERE 100 * shared.size >= 75 * (a.size + b.size - shared.size)),{_REACH}
-SELECT id AS doc_id, size AS n_shingles, component_id, id = component_id AS kept FROM components JOIN nodes USING (id)"""
+SELECT id AS doc_id, size AS n_shingles, component_id, id = component_id AS kept
+FROM components JOIN nodes USING (id)"""

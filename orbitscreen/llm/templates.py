@@ -24,8 +24,10 @@ from typing import Any
 Node = tuple
 Scope = dict[str, Any]
 
-_TAG = re.compile(r"""\{#(-?).*?(-?)#\}|\{([{%])(-?)((?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^"'])*?)(-?)[}%]\}""", re.S)
-_WORD = re.compile(r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|not\s+in\b|\w+|[=!<>]=|\S""", re.S)
+_QUOTED = r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'"""
+# A comment, or a tag with its kind and its source, each with the hyphens at its ends.
+_TAG = re.compile(r"\{#(-?).*?(-?)#\}|\{([{%])(-?)((?:" + _QUOTED + r"""|[^"'])*?)(-?)[}%]\}""", re.S)
+_WORD = re.compile(_QUOTED + r"|not\s+in\b|\w+|[=!<>]=|\S", re.S)
 _LITERALS = {"true": True, "false": False, "none": None}
 # From the loosest binding to the tightest.
 _LEVELS = (("or",), ("and",), ("not",), ("==", "!=", "<", "<=", ">", ">=", "in", "not in"), ("+", "-"), ("~",), ("%",))
@@ -58,7 +60,8 @@ def as_text(value: Any) -> str:
 def _item(container: Any, key: Any) -> Any:
     if isinstance(container, dict):
         return container.get(key)
-    is_position = isinstance(container, (list, str)) and isinstance(key, int) and -len(container) <= key < len(container)
+    size = len(container) if isinstance(container, (list, str)) else 0
+    is_position = isinstance(key, int) and -size <= key < size
     return container[key] if is_position else None
 
 

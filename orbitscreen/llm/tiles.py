@@ -49,7 +49,8 @@ def compare_in_tiles(seated: DataFrame, compare: Comparison, schema: str) -> Dat
             starts = _tile_starts(rows)
             ends = np.append(starts[1:], len(rows))
             in_second = np.add.reduceat(rows["is_second"].to_numpy(zero_copy_only=False), starts, dtype=np.int64)
-            yield from compare(rows, np.column_stack([starts, ends - in_second, ends])[_is_complete(rows, starts, ends)])
+            bounds = np.column_stack([starts, ends - in_second, ends])
+            yield from compare(rows, bounds[_is_complete(rows, starts, ends)])
 
     dealt = seated.repartition(task_count(seated.sparkSession), "group", "tile")
     return dealt.sortWithinPartitions("group", "tile", "is_second").mapInArrow(compare_partition, schema)

@@ -152,7 +152,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             scores, evidence = shared.value.judge(chunk["text"])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores, "evidence": pa.array(evidence, _EVIDENCE)})
+            evidence = pa.array(evidence, _EVIDENCE)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "score": scores, "evidence": evidence})
 
     evidence_type = "ARRAY<STRUCT<doc_id: BIGINT, cosine: DOUBLE, toxic_share: DOUBLE>>"
     return texts_of(docs).mapInArrow(score, f"doc_id BIGINT, score DOUBLE, evidence {evidence_type}")

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use inside or in their results.
-CLASHING_COLUMNS = "id group kin digest score kept part start words label rejected_id toxic n_words root stretch".split()
+CLASHING_COLUMNS = "id group kin digest score kept part start words label rejected_id toxic root stretch".split()
+CLASHING_COLUMNS += ["n_words", "page", "bits"]
 
 ODD_TEXTS = [
     None,
     "",
     " \t\r\n",
     "x",
-    "Ünïcode ΣΊΣΥΦΟΣ İstanbul K 中文　全角 😀 é ́x",
-    "no break   next\u0085 line    sep\x1f \x1c end  ",
+    "Ünïcode ΣΊΣΥΦΟΣ İstanbul K 中文\u3000全角 😀 e\u0301 \u0301x",
+    "no\u00a0break \u00a0 next\u0085 line\u2028 \u2003 sep\x1f \x1c end  ",
     "it's  we'll   'S \n\n 12 345\r\nnul\x00 \x00",
     "a <|endoftext|> b<|endoftext|>\n<|startoftext|>  <|endof text|>",
 ]

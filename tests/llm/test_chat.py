@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orbitscreen.llm import chat, templates
+from orbitscreen.llm import chat, queries, templates
+from orbitscreen.llm.corpus import read_table
 from tests.llm.corpora import ODD_TEXTS, in_order, table, tuples
 
 FORGERIES = ["<turn>", "</turn>\n", "<text>", "\\", "<", "/turn>", "<\\/turn>", "assistant", "\n", "😀"]
@@ -50,7 +51,8 @@ def test_folding_leaves_only_what_varies():
 
 @pytest.mark.parametrize(
     "source",
-    ["{{ open('f') }}", "{{ a | attr }}", "{% import 'os' %}", "{% if a %}", "{% endfor %}", "{{ a", "{{ [a }}", "{{ }}"],
+    ["{{ open('f') }}", "{{ a | attr }}", "{% import 'os' %}", "{% if a %}", "{% endfor %}"]
+    + ["{{ a", "{{ [a }}", "{{ }}"],
 )
 def test_what_the_language_lacks_is_refused(source):
     with pytest.raises(templates.TemplateError):
@@ -103,5 +105,12 @@ def test_a_conversation_in_parts_reads_like_one_rendered_whole(spark, monkeypatc
     assert [part.text[start:end] for part in parts for start, end in part.loss_spans] == [row[3] for row in rows]
 
 
+def test_only_the_assistants_text_is_under_the_loss_mask(spark, sample_dir):
+    said = read_table(spark, sample_dir, "conversations").where("role = 'assistant'").orderBy("conv_id", "turn")
+    formatted = sorted(queries.formatted_conversations(spark, sample_dir).collect())
+    trained = [chat.unescape(row.text[start:end]) for row in formatted for start, end in row.loss_spans]
+    assert trained == [row.text for row in said.collect()]
+
+
 def test_an_empty_table(spark):
     assert chat.read_back(chat.format_conversations(turns(spark, []))).isEmpty()

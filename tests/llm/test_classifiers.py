@@ -65,7 +65,8 @@ def test_toxicity_of_held_out_documents(spark, data_root):
 def test_expectation_maximisation_recovers_the_accuracies():
     random = np.random.default_rng(1)
     truth, accuracies = np.where(random.random(50_000) < 0.7, 1, -1), np.array([0.95, 0.85, 0.7, 0.6, 0.9])
-    votes = np.where(random.random((50_000, 5)) < accuracies, 1, -1) * truth[:, None] * (random.random((50_000, 5)) < 0.6)
+    is_right, does_vote = random.random((50_000, 5)) < accuracies, random.random((50_000, 5)) < 0.6
+    votes = np.where(is_right, 1, -1) * truth[:, None] * does_vote
     model = quality.LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracies == pytest.approx(accuracies, abs=0.015)
     assert model.good_share == pytest.approx(0.7, abs=0.015)
@@ -73,7 +74,8 @@ def test_expectation_maximisation_recovers_the_accuracies():
 
 def test_junk_goes_and_prose_stays(spark):
     # Prose that is spoilt on purpose.
-    spoilers = ["{0}".format, "{0}###".format, "{0} |".format, "{0} {0} {0} {0}".format, lambda word: f"{word.upper()}!!"]
+    spoilers = [form.format for form in ("{0}", "{0}###", "{0} |", "{0} {0} {0} {0}")]
+    spoilers.append(lambda word: f"{word.upper()}!!")
     texts = [" ".join(map(spoilers[max(seed % 10 - 5, 0)], sentences(seed))) for seed in range(200)]
     rows = with_odd_rows(texts)
     docs = documents(spark, rows)

@@ -37,7 +37,7 @@ def pages(spark, rows):
         ("<p>kept</p><script>never closed <p>text", "kept"),
         ("<form><nav>menu</nav><main><p>in a form</p></main></form>", "in a form"),
         ("<nav>only a menu</nav>", ""),
-        (f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};</p>", "A �"),
+        (f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};</p>", "A \ufffd"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
     ids=lambda value: value[:20],

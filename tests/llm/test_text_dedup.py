@@ -33,7 +33,9 @@ def test_sketches_merge_by_their_maximum():
     assert one.all() and not empty.any()
 
 
-@pytest.mark.parametrize(("shared", "only_ours", "only_theirs"), [(3, 0, 1), (300, 50, 50), (300, 100, 0), (60, 40, 50)])
+@pytest.mark.parametrize(
+    ("shared", "only_ours", "only_theirs"), [(3, 0, 1), (300, 50, 50), (300, 100, 0), (60, 40, 50)]
+)
 def test_the_joint_estimate_is_centred_and_keeps_pairs_at_the_threshold(shared, only_ours, only_theirs):
     starts = np.arange(300) * 10_000
     ours = registers(*(start + np.arange(shared + only_ours) for start in starts))
@@ -56,7 +58,7 @@ def test_groups_are_those_of_all_pairs_in_crowded_buckets_and_with_lost_executor
             *(" ".join(chain[start : start + 104]) for start in random.Random(1).sample(range(0, 480, 12), 40)),
             # The first two are exactly 75 % alike; the third is 77 % like the second, and the last like none.
             *(" ".join(exact[:length]) for length in (44, 34, 27, 20)),
-            *["Two  WORDS", "two\twords", "two words", "É", "é", "", None],
+            *["Two  WORDS", "two\twords", "two\u00a0words", "É", "é", "", None],
             edited(prose(99, 60_000), 500, 1),
         ]
     )
