@@ -33,15 +33,8 @@ class Scale:
 
     def label(self, name: str) -> Column:
         """The class of the named column. Null and NaN fall into the last one."""
-        return self._choose(name, [f"'{label}'" for label in self.labels])
-
-    def place(self, name: str) -> Column:
-        """The position of the named column's class, from 0."""
-        return self._choose(name, [str(place) for place in range(len(self.labels))])
-
-    def _choose(self, name: str, results: list[str]) -> Column:
-        cases = " ".join(f"WHEN {name} < {edge!r}D THEN {result}" for edge, result in zip(self.edges, results))
-        return F.expr(f"CASE {cases} ELSE {results[-1]} END")
+        cases = " ".join(f"WHEN {name} < {edge!r}D THEN '{label}'" for edge, label in zip(self.edges, self.labels))
+        return F.expr(f"CASE {cases} ELSE '{self.labels[-1]}' END")
 
 
 RISK_LEVELS = Scale((CRITICAL_KM, CAUTION_KM), ("CRITICAL", "CAUTION", "SAFE"))

@@ -176,7 +176,7 @@ def _steps(pairs: DataFrame) -> DataFrame:
 def _rounded(value: str, places: int) -> str:
     """The value at so many places, with halves going away from zero and no negative zero.
 
-    Spark's own function goes through decimal text, at many times the cost of arithmetic, so it decides only near a half.
+    Spark's own function goes through decimal text, at many times the cost, so it decides only near a half.
     """
     scaled = f"({value}) * 1e{places}"
     return f"(if(abs({scaled} - rint({scaled})) > 0.499D, round({value}, {places}), rint({scaled}) / 1e{places}) + 0D)"

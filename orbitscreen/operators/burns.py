@@ -54,7 +54,8 @@ def cheapest_burns(
     earliest, first = lead_minutes * MINUTE_SECONDS, round(safe_from_hours * HOUR_SECONDS)
     if not 0 <= earliest < first <= HORIZON_HOURS * HOUR_SECONDS:
         raise ValueError("The lead time must end before the guarded hours begin, and those within the forecast")
-    passes = close_passes("target.elements", "threat.elements", midnight("run_date"), HORIZON_HOURS * HOUR_SECONDS, WATCH_KM)
+    horizon = HORIZON_HOURS * HOUR_SECONDS
+    passes = close_passes("target.elements", "threat.elements", midnight("run_date"), horizon, WATCH_KM)
     pairs = materialize(pairs.withColumn("passes", passes))
 
     instant = F.struct("second", "rate", *vector("gap"), *vector("course"))
@@ -66,7 +67,9 @@ def cheapest_burns(
     burns = guarded.select(*PAIR, "guarded_miss_km", _least_burn("instants", earliest, safe_km).alias("burn"))
 
     parts = [f"{axis}_ms" for axis in DIRECTIONS]
-    signed = (f"({sign}{axis}_ms + 0, '{name}')" for axis, names in DIRECTIONS.items() for name, sign in zip(names, "+-"))
+    signed = (
+        f"({sign}{axis}_ms + 0, '{name}')" for axis, names in DIRECTIONS.items() for name, sign in zip(names, "+-")
+    )
     advised = pairs.select(*PAIR, F.array_min("passes").alias("closest")).join(burns, PAIR, "left")
     advised = advised.selectExpr("*", *(f"1000 * coalesce(burn[{n}], 0) AS {part}" for n, part in enumerate(parts, 1)))
     return advised.selectExpr(

@@ -55,7 +55,7 @@ def _search_further(unsettled: DataFrame, local: DataFrame) -> DataFrame:
         # A number that fills its blocks alone has met no other. The night's first or last number is one, if any is.
         point = F.struct("satellite_number", *XYZ)
         ends = local.groupBy("run_date").agg(F.array(F.min(point), F.max(point)).alias("ends"))
-        to_ends = own.join(F.broadcast(ends), "run_date").select("*", point.alias("own"), F.explode("ends").alias("end"))
+        to_ends = own.join(F.broadcast(ends), "run_date").withColumns({"own": point, "end": F.explode("ends")})
         gap = F.when(F.expr("end.satellite_number != satellite_number"), distance("own", "end"))
         bounds = materialize(to_ends.groupBy(_OBJECT).agg(F.min(F.least("distance_km", gap)).alias("reach_km")))
 

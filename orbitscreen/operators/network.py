@@ -102,7 +102,7 @@ def _useful_links(met: DataFrame, debris: DataFrame) -> DataFrame:
 
 
 def _in_blocks(links: DataFrame) -> DataFrame:
-    """Add each link's ``block``, and whether its component ``is_cut``. No chain passes through debris, so it joins none."""
+    """Add each link's ``block``, and whether its component ``is_cut``. Debris joins no components."""
     onward = links.where("chain IS NULL").select(F.least(*_ENDS), F.greatest(*_ENDS)).distinct()
     roots = connected_components(onward, BLOCK_LINKS).toDF("threat_number", "root")
     rooted = materialize(links.join(roots, "threat_number", "left").withColumn("root", F.coalesce("root", _ENDS[1])))
@@ -115,7 +115,8 @@ def _in_blocks(links: DataFrame) -> DataFrame:
 
 def _search(links: DataFrame) -> DataFrame:
     """Per block, night and object: the best chain that the block knows as its ``own``, and whether it ``leads_on``."""
-    schema = "block INT, is_cut BOOLEAN, run_date DATE, satellite_number STRING, leads_on BOOLEAN, hops INT, origin STRING"
+    schema = """block INT, is_cut BOOLEAN, run_date DATE, satellite_number STRING,
+        leads_on BOOLEAN, hops INT, origin STRING"""
     dealt = links.select("block", "is_cut", *PAIR, "chain.*").repartition(task_count(links.sparkSession), "block")
     found = dealt.groupBy("block", "is_cut").applyInPandas(_chains_in_block, schema)
     return found.selectExpr("* EXCEPT (hops, origin)", "struct(hops, origin) AS own")
@@ -128,7 +129,7 @@ def _chains(found: DataFrame) -> DataFrame:
 
 
 def _chains_in_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Extend the known chains along the block's links, night by night and best first. A chain is coded as one number."""
+    """Extend the known chains, each coded as one number, along the block's links: night by night and best first."""
     indices, numbers = pd.factorize(pd.concat([block[_ENDS[0]], block[_ENDS[1]], block.origin.fillna("")]), sort=True)
     source, sink, origin = indices.reshape(3, -1)
     hop = len(numbers)

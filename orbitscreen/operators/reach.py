@@ -24,7 +24,7 @@ _SCOPE = ["run_date", "level"]
 
 
 def within_reach(seekers: DataFrame, points: DataFrame, finest_cell_km: float) -> DataFrame:
-    """Each seeker with every point of its night at most ``reach_km`` away, as the struct ``found``, and ``distance_km``.
+    """Each seeker with every point of its night within ``reach_km``, as the struct ``found``, and ``distance_km``.
 
     Both sides have finite coordinates, and ``points`` should be cheap to read again.
     """
@@ -42,7 +42,8 @@ def within_reach(seekers: DataFrame, points: DataFrame, finest_cell_km: float) -
 
     def close(joined: DataFrame) -> DataFrame:
         found = F.struct(*(f"b.{name}" for name in points.columns)).alias("found")
-        pairs = joined.select(*(f"a.{name}" for name in seekers.columns), found, distance("a", "b").alias("distance_km"))
+        gap = distance("a", "b").alias("distance_km")
+        pairs = joined.select(*(f"a.{name}" for name in seekers.columns), found, gap)
         return pairs.where("distance_km <= reach_km")
 
     light, heavy = _levels_by_load(probes)
@@ -58,7 +59,8 @@ def within_reach(seekers: DataFrame, points: DataFrame, finest_cell_km: float) -
 def _levels_by_load(probes: DataFrame) -> tuple[list[int], list[int]]:
     """The levels whose probes can be broadcast together and crowd no cell, and the others."""
     levels = probes.groupBy(*_SCOPE, "cell").count().groupBy("level")
-    loads = sorted(levels.agg(F.expr("sum(count) total"), F.expr("max(count) fullest")).collect(), key=lambda row: row[1])
+    loads = levels.agg(F.expr("sum(count) AS total"), F.expr("max(count) AS fullest")).collect()
+    loads.sort(key=lambda load: load.total)
     even = [load for load in loads if load.fullest <= grid.BLOCK_POINTS]
     totals = accumulate(load.total for load in even)
     light = [load.level for load, so_far in zip(even, totals) if so_far <= runtime.MAX_BROADCAST_ROWS]

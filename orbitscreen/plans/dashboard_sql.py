@@ -59,4 +59,5 @@ UNION ALL SELECT run_date, 'heatmap', CAST(shell_km AS VARCHAR), object_count, N
 UNION ALL SELECT run_date, 'distribution', distance_bucket, pair_count, risk_level FROM distribution
 UNION ALL SELECT run_date, 'trend', day, conjunction_count, NULL FROM so_far
 UNION ALL SELECT run_date, 'critical_trend', day, critical_count, NULL FROM so_far
-UNION ALL SELECT fetched_date, 'asteroids', name, miss_ld, if(is_potentially_hazardous, 'HAZARDOUS', NULL) FROM monitor"""
+UNION ALL SELECT fetched_date, 'asteroids', name, miss_ld, if(is_potentially_hazardous, 'HAZARDOUS', NULL)
+FROM monitor"""

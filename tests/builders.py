@@ -68,7 +68,8 @@ def position(number: str, x, y=0.0, z=0.0, day: date = NIGHT, name: str | None =
 
 
 def echo(observation_id: int, x, sigma_km, station: str = "NORTH", day: date = NIGHT, **others) -> dict:
-    return position("", x, day=day, **others) | {"observation_id": observation_id, "station": station, "sigma_km": sigma_km}
+    measured = position("", x, day=day, **others)
+    return measured | {"observation_id": observation_id, "station": station, "sigma_km": sigma_km}
 
 
 def element_lines(

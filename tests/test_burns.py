@@ -45,7 +45,8 @@ def least_distances(name: str, minute: float, pushes: np.ndarray) -> np.ndarray:
     """The pair's least distance from hour 6 on, for each push in km/s along the target's axes."""
     target, threat = RECORDS[name]
     # The first step is shorter, so that hour 6 is one of the instants.
-    seconds = np.append(60 * minute, np.arange(60 * minute // STEP_SECONDS + 1, 72 * 3600 / STEP_SECONDS + 1) * STEP_SECONDS)
+    steps = np.arange(0, 72 * 3600 + 1, STEP_SECONDS)
+    seconds = np.append(60 * minute, steps[steps > 60 * minute])
     before, place, after = brute_force.path(target, seconds[0] + np.array([-0.5, 0, 0.5]))
     pushes = np.vstack([np.zeros(3), pushes]) @ own_axes(place[None], (after - before)[None])[0]
 

@@ -71,7 +71,8 @@ def test_a_night_from_landed_files_to_the_dashboard(run, landing, warehouse):
     assert [(pair["rank"], pair["target_sat"]) for pair in pairs] == [(1, "ÉTOILE «1»"), (2, "星-2")]
     assert run("show", "summary", "--root", warehouse.root, "--date", "2020-01-01") == []
     assert [row["id"] for row in run("show", "asteroids", "--root", warehouse.root)] == ["1"]
-    assert [(row["shell_km"], row["object_count"]) for row in run("show", "heatmap", "--root", warehouse.root)] == [(400, 2)]
+    heatmap = run("show", "heatmap", "--root", warehouse.root)
+    assert [(row["shell_km"], row["object_count"]) for row in heatmap] == [(400, 2)]
     assert len(run("publish", "--root", warehouse.root, "--dates", NIGHT)) == 8
     crawled = {row["table_name"]: row["object_count"] for row in run("crawl", "--root", warehouse.root)}
     assert crawled["bronze_satellites"] == crawled["gold_fact_collision_risks"] == 2
@@ -104,7 +105,7 @@ def test_empty_files_count_as_failed_and_their_dates_keep_a_row(spark, run, land
 
 
 def test_a_streamed_night_of_empty_files_gets_its_record_once(run, landing, warehouse, tmp_path):
-    arguments = "--job", "risks", "--root", warehouse.root, "--landing", landing, "--checkpoint", tmp_path / "checkpoint"
+    arguments = "--job", "risks", "--root", warehouse.root, "--landing", landing, "--checkpoint", tmp_path / "state"
     land(landing, EMPTY_FILES)
     run("stream", *arguments)
     written = data_files(warehouse, tables.RISK_RECORDS)

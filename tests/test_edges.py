@@ -12,7 +12,10 @@ STATUS_OF_BODY = {
     '[{"flux":1e-3}],"x":[]': "malformed",
     '[]},"sealed":{"x":[{"flux":1e-3}]': "malformed",
     '[{"flux":1e-3}]},"x":{"y":1': "malformed",
-    **{f'[{{"flux":1e-3}},{{"flux":{word}}}]': "malformed" for word in ("+INF", "-INF", "INF", "+Infinity", "nan", "-NaN")},
+    **{
+        f'[{{"flux":1e-3}},{{"flux":{word}}}]': "malformed"
+        for word in ("+INF", "-INF", "INF", "+Infinity", "nan", "-NaN")
+    },
     '[{"flux":1e-3,"other":+INF}]': "malformed",
     '[{"flux":NaN},{"flux":Infinity},{"flux":-Infinity}]': "ok",
     '[{"energy":"+INF \\" INF \\\\","time_tag":"+Infinity"}]': "ok",

@@ -89,7 +89,8 @@ def test_globe_snapshot(spark, data_dir):
 
 def test_forecast_verification(spark, data_dir):
     bronze, expected = read_rows(data_dir, "bronze_satellites"), []
-    points = {key: brute_force.path(row, range(0, 259_201, 86_400)) for key, row in brute_force.latest_records(bronze).items()}
+    midnights = range(0, 259_201, 86_400)
+    points = {key: brute_force.path(row, midnights) for key, row in brute_force.latest_records(bronze).items()}
     nights = {row["run_date"] for row in bronze}
     for day, days in ((day, days) for day in nights for days in (1, 2, 3) if day + timedelta(days) in nights):
         outcomes = {number: path[0] for (night, number), path in points.items() if night == day + timedelta(days)}

@@ -84,7 +84,8 @@ def test_long_chains_of_random_numbers_take_few_passes(spark, tmp_path, monkeypa
         chain, hops = divmod(n, length)
         rows.append(position(number, 7000.0 + 200 * chain, 45.0 * hops, name="X" if hops else "X DEB"))
         if hops:
-            expected.append({"satellite_number": number, "reached_on": night(0), "hops": hops, "origin_number": numbers[n - hops]})
+            reached = {"satellite_number": number, "reached_on": night(0), "hops": hops}
+            expected.append(reached | {"origin_number": numbers[n - hops]})
     passes, search = [], network._search
     monkeypatch.setattr(network, "BLOCK_LINKS", block_links)
     monkeypatch.setattr(network, "_search", lambda links: passes.append(links) or search(links))

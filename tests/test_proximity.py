@@ -94,7 +94,9 @@ def test_two_sided_joins_survive_crowded_cells(spark, skewed, tmp_path, operator
 
 
 @pytest.mark.parametrize(("block_points", "broadcast_limit"), [(1, 100_000), (150, 0), (100_000, 100)])
-def test_nearest_neighbours_are_exact_wherever_blocks_end(spark, skewed, tmp_path, monkeypatch, block_points, broadcast_limit):
+def test_nearest_neighbours_are_exact_wherever_blocks_end(
+    spark, skewed, tmp_path, monkeypatch, block_points, broadcast_limit
+):
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", block_points)
     monkeypatch.setattr(neighbours, "CUBE_POINTS", 20)
     monkeypatch.setattr(grid, "BLOCK_POINTS", 200)

@@ -26,7 +26,8 @@ from tests.faults import data_files, stops_after_writing
 def test_stored_advice_covers_every_critical_pair(spark, warehouse, odd_dir):
     positions = read_positions(spark, odd_dir)
     advice.advise(warehouse, positions, partition_values(positions))
-    assert_same_rows(warehouse.read(tables.RECOMMENDATIONS).drop("pc"), run_sql(advice_sql.RECOMMENDATION_TEXTS, odd_dir))
+    stored = warehouse.read(tables.RECOMMENDATIONS).drop("pc")
+    assert_same_rows(stored, run_sql(advice_sql.RECOMMENDATION_TEXTS, odd_dir))
     assert_same_rows(warehouse.read(tables.ADVICE_REPORT), run_sql(advice_sql.AVOIDANCE_DIGEST, odd_dir))
     expected = run_sql(dashboard_sql.LATEST_RECOMMENDATIONS, odd_dir)
     assert_same_rows(Dashboard(warehouse, expected[0]["run_date"]).recommendations().drop("pc"), expected)
@@ -101,7 +102,8 @@ def test_publishing_again_replaces_only_its_dates_even_with_nothing(spark, wareh
 
 def test_a_later_crawl_follows_new_replaced_and_removed_dates_and_new_columns(spark, warehouse):
     notes = Table("crawled/notes", "run_date DATE, id INT")
-    wider, lines = replace(notes, schema="run_date DATE, id INT, text STRING"), replace(notes, folder="lines", format="json")
+    wider = replace(notes, schema="run_date DATE, id INT, text STRING")
+    lines = replace(notes, folder="lines", format="json")
 
     def store(table: Table, *rows: tuple) -> None:
         warehouse.replace(table, spark.createDataFrame(rows, table.schema))
@@ -112,7 +114,8 @@ def test_a_later_crawl_follows_new_replaced_and_removed_dates_and_new_columns(sp
     store(notes, (night(0), 1), (night(1), 2))
     store(lines, (night(0), 7))
     assert crawl(spark.newSession(), warehouse.root) == ["crawled_notes", "lines"]
-    assert by_name("crawled_notes", "id") == [(night(0), 1), (night(1), 2)] and by_name("lines", "id") == [(night(0), 7)]
+    assert by_name("crawled_notes", "id") == [(night(0), 1), (night(1), 2)]
+    assert by_name("lines", "id") == [(night(0), 7)]
 
     store(wider, (night(1), 3, "replaced"), (night(2), 4, "new"))
     for table in (notes, lines):

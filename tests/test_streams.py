@@ -140,7 +140,8 @@ def test_a_watchlist_batch_rewrites_no_file(deliver, warehouse):
     for day in range(2):
         listed = [asteroid(str(n), on=str(night(day)), is_potentially_hazardous_asteroid=n == day) for n in range(9)]
         deliver(feeds.keep_watchlist, "neo_files", [download(day, asteroid_feed({"": listed}), night(day))])
-        files.append(data_files(warehouse, tables.ASTEROID_WATCHLIST) | data_files(warehouse, tables.ASTEROID_SIGHTINGS))
+        kept = tables.ASTEROID_WATCHLIST, tables.ASTEROID_SIGHTINGS
+        files.append({file for table in kept for file in data_files(warehouse, table)})
     assert files[0] < files[1]
     watched = sorted(row[:4] for row in warehouse.read(tables.ASTEROID_WATCHLIST).collect())
     assert watched == [("0", night(0), night(1), 2), ("1", night(1), night(1), 2)]
