@@ -38,14 +38,7 @@ class Sieve:
 
 
 def sifted_join(wide: DataFrame, narrow: DataFrame, key: str) -> DataFrame:
-    """An inner join that shuffles hardly any wide row without a partner."""
+    """An inner join of the distinct wide rows, which shuffles hardly any of those without a partner."""
     narrow = materialize(narrow)
     likely, _ = Sieve(narrow.select(key)).split(wide, wide[key])
-    return likely.join(narrow, key)
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not rejected. Rows with one id share its fate, and rows without one stay."""
-    ids = materialize(rejected.select(F.col("doc_id").cast("long").alias("rejected_id")))
-    doubtful, clear = Sieve(ids).split(docs, docs["doc_id"].cast("long"))
-    return clear.union(doubtful.join(ids, doubtful["doc_id"] == ids["rejected_id"], "left_anti"))
+    return likely.distinct().join(narrow, key)

@@ -26,7 +26,7 @@ from orbitscreen.llm.batches import (
     utf8_bytes,
 )
 from orbitscreen.llm.corpus import texts_of, with_representatives
-from orbitscreen.llm.sieve import sifted_join, without
+from orbitscreen.llm.sieve import Sieve, sifted_join
 from orbitscreen.operators.components import connected_components, least_linked
 from orbitscreen.runtime import lookup_table, materialize, stored
 
@@ -39,7 +39,7 @@ MAX_LOG_RATIO = 12
 
 _LINKS = "one BIGINT, other BIGINT"
 _PAIRS_AT_ONCE = 4_096
-_COLUMNS_AT_ONCE = 2_048
+_CELLS_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     """
     texts = texts_of(docs)
     sketched = with_representatives(stored(sketches(texts, similarity), "sketches"))
-    distinct = sketched.where("digest IS NOT NULL AND id = representative").select("id", "n_shingles", "registers")
+    representatives = sketched.where("digest IS NOT NULL AND id = representative")
+    # A row that is repeated with its id would represent its set several times.
+    distinct = representatives.where("copies = 1").union(representatives.where("copies > 1").distinct())
+    distinct = distinct.select("id", "n_shingles", "registers")
     buckets = _shared_buckets(distinct, similarity)
 
     first_links = _links_to_leaders(buckets, distinct, texts, similarity)
@@ -88,8 +91,16 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that have the least id of their group. Rows with one id share its fate; rows without one stay."""
-    return without(docs, near_duplicates(docs, similarity).where("NOT kept"))
+    """The documents that ``near_duplicates`` keeps. Of rows that are equal in id and text, one stays.
+
+    Only the few documents that may have to go are shuffled.
+    """
+    ids = near_duplicates(docs, similarity).groupBy(F.col("doc_id").alias("id"))
+    verdicts = ids.agg(F.expr("bool_and(kept) AS kept"), F.expr("count(*) AS repeats"))
+    affected = materialize(verdicts.where("NOT kept OR repeats > 1"))
+    doubtful, clear = Sieve(affected.select("id")).split(docs, docs["doc_id"].cast("long"))
+    staying = doubtful.join(affected, (doubtful["doc_id"] == affected["id"]) & ~affected["kept"], "left_anti")
+    return clear.union(staying.dropDuplicates(["doc_id", "text"]))
 
 
 def sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -199,16 +210,18 @@ def _compare_sets(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarr
 def _intersection_sizes(offsets: np.ndarray, shingles: np.ndarray, ours: slice, theirs: slice) -> np.ndarray:
     """The product of two blocks' incidence matrices. Shingles that only one set has get no column."""
     first, end = ours.start, theirs.stop
-    _, column, holders = np.unique(shingles[offsets[first] : offsets[end]], return_inverse=True, return_counts=True)
-    is_shared = holders > 1
-    row = owners(offsets[first : end + 1])[is_shared[column]]
-    column = (np.cumsum(is_shared) - 1)[column[is_shared[column]]]
+    own = shingles[offsets[first] : offsets[end]]
+    order = np.argsort(own)
+    is_first = np.append(True, np.diff(own[order]) != 0)[: len(own)]
+    is_shared = ~(is_first & np.roll(is_first, -1))
+    row, column = owners(offsets[first : end + 1])[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
 
     sizes = np.zeros((ours.stop - first, end - theirs.start), np.int64)
-    for start in range(0, width := is_shared.sum(), _COLUMNS_AT_ONCE):
-        incidence = np.zeros((end - first, min(width - start, _COLUMNS_AT_ONCE)), np.float32)
-        inside = (column >= start) & (column < start + _COLUMNS_AT_ONCE)
-        incidence[row[inside], column[inside] - start] = 1
+    width, step = column.max(initial=-1) + 1, _CELLS_AT_ONCE // (end - first) + 1
+    for start in range(0, width, step):
+        part = slice(*np.searchsorted(column, [start, start + step]))
+        incidence = np.zeros((end - first, min(width - start, step)), np.float32)
+        incidence[row[part], column[part] - start] = 1
         sizes += (incidence[: ours.stop - first] @ incidence[theirs.start - first :].T).astype(np.int64)
     return sizes
 

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from orbitscreen.llm.corpus import read_table
 from orbitscreen.llm.queries_sql import BENCHMARK_CONTAMINATION, DOCUMENT_DUPLICATES
+from tests.llm.corpora import documents, tuples, with_odd_rows
 from tests.llm.test_queries_match_sql import run_sql
 
 
@@ -41,3 +44,24 @@ def test_the_exact_stages_decide_on_their_own_input(sample_dir, stages):
     assert ids(stages["near_dedup"]) == {row["doc_id"] for row in groups if row["kept"]}
     hits = run_sql(BENCHMARK_CONTAMINATION, sample_dir, documents=stages["near_dedup"])
     assert ids(stages["decontamination"]) == {row["doc_id"] for row in hits if not row["contaminated"]}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=lambda value: getattr(value, "__name__", ""))
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, data_root, name, stage):
+    data_dir = f"{data_root}/sf0.001"
+    item = read_table(spark, data_dir, "benchmark").first().text
+    rows = with_odd_rows(["A plain line of text that is fit to be read.", item, item.replace(" ", "\n")])
+    docs = documents(spark, rows)
+    found = tuples(stage(spark, docs, data_dir))
+    assert stage(spark, documents(spark, []), data_dir).isEmpty()
+
+    if name == "packing":
+        assert Counter(piece[0] for piece in found if piece[1] == 0) == Counter(doc_id for doc_id, _ in rows)
+        return
+    assert Counter(found) <= Counter(tuples(docs))
+    dropped = {row[0] for row in Counter(tuples(docs)) - Counter(found)}
+    if name == "quality":
+        assert dropped & {None, *range(6)} == {3, 4, 5}
+    else:
+        assert dropped == {"toxicity": set(), "near_dedup": {0, 2}, "decontamination": {1, 2}}[name]
+    assert any(row[0] == 0 for row in found)

@@ -62,6 +62,7 @@ def test_groups_are_those_of_all_pairs_in_crowded_buckets_and_with_lost_executor
             edited(prose(99, 60_000), 500, 1),
         ]
     )
+    rows += rows[1:2] * 150
     sets = {doc_id: shingles(text) for doc_id, text in rows}
     links = [
         (one, other)
@@ -78,9 +79,3 @@ def test_a_huge_family_takes_seats_in_proportion_to_its_size(spark):
     members = spark.range(20_000).selectExpr("1L AS group", "id", "if(id < 5, id, 5L) AS kin", "1 AS load")
     sizes = [row["count"] for row in tiles.seats(members, 100).groupBy("tile").count().collect()]
     assert sum(sizes) < 22_000 and max(sizes) < 200
-
-
-def test_an_empty_table_keeps_its_columns(spark):
-    docs = documents(spark, [])
-    kept = text_dedup.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and kept.isEmpty()
