@@ -54,7 +54,15 @@ class _Open(NamedTuple):
 
 
 def tokenize(page: str) -> list[Token]:
-    """The page's tokens, without comments, scripts and styles. A tag that separates words has a space as its text."""
+    """The page's tokens, without comments, scripts and styles. A tag that separates words has a space as its text.
+
+    If all words of a page seem to be furniture, its wrapper was misjudged, and its articles are read in spite of it.
+    """
+    tokens = _tokenize(page, ("html", "body"))
+    return tokens if any(token.text.strip() for token in tokens) else _tokenize(page, ("html", "body", "article"))
+
+
+def _tokenize(page: str, never_furniture: tuple[str, ...]) -> list[Token]:
     tokens: list[Token] = []
     stack, open_names = [_Open("", "body", None, False)], Counter()
 
@@ -87,7 +95,7 @@ def tokenize(page: str) -> list[Token]:
                 close(stack[-1].name)
             if stack[-1].name in _SELF_ENDING and stack[-1].name in ("p", name):
                 close(stack[-1].name)
-        around, element = stack[-1], _opened(name, markup["attributes"], stack[-1])
+        around, element = stack[-1], _opened(name, markup["attributes"], stack[-1], never_furniture)
         if not element.is_furniture:
             tokens.append(Token(name, element.landmark, gap))
         elif not around.is_furniture:
@@ -99,7 +107,7 @@ def tokenize(page: str) -> list[Token]:
     return tokens
 
 
-def _opened(name: str, attributes: str, around: _Open) -> _Open:
+def _opened(name: str, attributes: str, around: _Open, never_furniture: tuple[str, ...]) -> _Open:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     marks = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     # A class such as "has-sidebar" describes the layout around the content.
@@ -110,7 +118,7 @@ def _opened(name: str, attributes: str, around: _Open) -> _Open:
         hints.discard("header")
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_main = name == "main" or values.get("role") == "main"
-    is_frame = is_main or name in ("html", "body")
+    is_frame = is_main or name in never_furniture
     landmark = "article" if name == "article" else around.landmark or ("main" if is_main else None)
     is_furniture = not is_frame and (around.is_furniture or is_hidden or bool(hints))
     return _Open(name, around.block if name in _INLINE else name, landmark, is_furniture)

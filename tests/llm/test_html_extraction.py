@@ -36,6 +36,7 @@ def pages(spark, rows):
         ("<p>cut off in a <a href='tag", "cut off in a"),
         ("<p>kept</p><script>never closed <p>text", "kept"),
         ("<form><nav>menu</nav><main><p>in a form</p></main></form>", "in a form"),
+        ("<div class=sidebar-left><article><p>wrapped<aside>note</aside></article></div>", "wrapped"),
         ("<nav>only a menu</nav>", ""),
         (f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};</p>", "A \ufffd"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
