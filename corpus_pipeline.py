@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its result is written
 as Parquet and read again, so a lost executor never repeats an earlier stage.
+
+Stages read only ``doc_id`` and ``text``, and all but the last return every column unchanged, whatever its name. A
+null text counts as an empty one, long texts are judged whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,28 +19,43 @@ from orbitscreen.runtime import stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a quality classifier, trained on these documents by weak labels, takes for junk."""
+    """Drop what a quality classifier, trained on these documents by weak labels, takes for junk.
+
+    Texts without words go. Every row is judged by its own text, also a repeated one or one without an id.
+    """
     return quality.drop_low_quality(docs, quality.fit_quality(docs))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose nearest labelled examples are toxic."""
+    """Drop the documents whose nearest labelled examples are toxic.
+
+    Null labels teach nothing. Every row is judged by its own text, also a repeated one or one without an id.
+    """
     labels = read_table(spark, sf_dir, "labels").where(f"NOT {IS_HELD_OUT}")
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Texts without words and rows without an id are in no group and stay. Of rows equal in id and text, one stays.
+    """
     return text_dedup.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark.
+
+    Texts without words stay. Every row is judged by its own text, also a repeated one or one without an id.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of the documents, as the pieces of training sequences."""
+    """The token ids of the documents, as the pieces of training sequences.
+
+    An empty text is just the end token. Every row is packed, also a repeated one or one without an id.
+    """
     return packing.pack(docs, tokenizer_path(PACKING_TOKENIZER))
 
 
