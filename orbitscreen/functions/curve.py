@@ -22,13 +22,12 @@ _SPREADS = (
 )
 
 
-def z_order(point: str | None = None, cell_km: float = CELL_KM) -> Column:
-    """The place on the curve of the struct column ``point``, or of the row's own coordinates.
+def z_order(cell_km: float = CELL_KM) -> Column:
+    """The place of a row's coordinates on the curve.
 
     The bits of the three cell indices are interleaved. Reading binary digits as octal spaces them by three.
     """
-    axes = (f"{point}.{axis}" if point else axis for axis in XYZ)
-    cells = (f"greatest(least(floor({axis} / {cell_km}D), {_HALF - 1}), -{_HALF}) + {_HALF}" for axis in axes)
+    cells = (f"greatest(least(floor({axis} / {cell_km}D), {_HALF - 1}), -{_HALF}) + {_HALF}" for axis in XYZ)
     return F.expr(" + ".join(f"{2**bit} * bigint(conv(bin({index}), 8, 10))" for bit, index in enumerate(cells)))
 
 

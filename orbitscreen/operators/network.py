@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.curve import z_order
+from orbitscreen.functions.geometry import XYZ
 from orbitscreen.functions.scales import SCREENING_RADIUS_KM
 from orbitscreen.functions.text import is_debris
 from orbitscreen.operators.components import connected_components
@@ -56,8 +57,9 @@ def debris_numbers(positions: DataFrame) -> DataFrame:
 
 def placed_meetings(positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
     """The pairs of ``screening.meetings``, each with its ``place`` along a space-filling curve."""
-    pairs = with_numbers(close_pairs(positions, radius_km))
-    return pairs.groupBy(PAIR).agg(F.min(z_order("target", radius_km)).alias("place"))
+    pairs = with_numbers(close_pairs(positions, radius_km)).groupBy(PAIR)
+    middles = pairs.agg(*(F.expr(f"min(target.{axis} / 2 + threat.{axis} / 2) AS {axis}") for axis in XYZ))
+    return middles.select(*PAIR, F.struct(z_order(radius_km).alias("curve"), *XYZ).alias("place"))
 
 
 def cascade_reach(met: DataFrame, debris: DataFrame) -> DataFrame:
