@@ -73,14 +73,9 @@ def census(points: DataFrame) -> DataFrame:
 
 def occupancy(counted: DataFrame, keys: Sequence[str]) -> Occupancy:
     """How full the groups of rows with equal ``keys`` are, from a census."""
-    return occupancy_by(counted.selectExpr("*", "0 AS grid"), keys, "grid").get(0, Occupancy(0, 0))
-
-
-def occupancy_by(counted: DataFrame, keys: Sequence[str], grid: str) -> dict[int, Occupancy]:
-    """The same for each of a few grids, which the column ``grid`` tells apart."""
-    groups = counted.groupBy(grid, F.xxhash64(*keys)).count().groupBy(grid)
-    loads = groups.agg(F.max("count"), F.expr("sum(count * (count - 1D)) / sum(count)")).collect()
-    return {name: Occupancy(fullest / CENSUS_SHARE, companions / CENSUS_SHARE) for name, fullest, companions in loads}
+    groups = counted.groupBy(F.xxhash64(*keys)).count()
+    fullest, companions = groups.agg(F.max("count"), F.expr("sum(count * (count - 1D)) / sum(count)")).first()
+    return Occupancy((fullest or 0) / CENSUS_SHARE, (companions or 0) / CENSUS_SHARE)
 
 
 def crowded_cells(counted_probes: DataFrame, counted_residents: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -25,17 +25,19 @@ from orbitscreen.runtime import lookup_table, materialize, task_count
 
 # The points that a task holds at a time, and the most that it compares one point with in one cube.
 BLOCK_POINTS = 200_000
-CUBE_POINTS = 128
+CUBE_POINTS = 1_024
 
 _OBJECT = ["run_date", "satellite_number"]
 _POINT = [*_OBJECT, *XYZ]
-_SEEKERS_AT_ONCE = 8_192
+_PAIRS_AT_ONCE = 1 << 20
 
 
 def nearest_neighbours(positions: DataFrame) -> DataFrame:
     """Per night and number: the nearest other number and its distance; nulls if the night has no other."""
     points = positions.where(has_position()).select(*_POINT, curve.z_order().alias("curve"))
-    order = ["run_date", "curve", *XYZ, "satellite_number"]
+    # Spark sorts fastest if the first key settles most comparisons, so the night and the place are packed into one.
+    packed = F.expr("shiftleft(bigint(unix_date(run_date)), 40) + shiftright(curve, 20)")
+    order = [packed, "curve", *XYZ, "satellite_number"]
     along = points.repartitionByRange(task_count(positions.sparkSession), *order).sortWithinPartitions(*order)
     schema = f"{points.drop('curve').schema.toDDL()}, neighbour_number STRING, distance_km DOUBLE, is_settled BOOLEAN"
     local = materialize(along.mapInArrow(_search_blocks, schema))
@@ -44,7 +46,8 @@ def nearest_neighbours(positions: DataFrame) -> DataFrame:
     unsettled = materialize(local.where("NOT is_settled").select(_POINT).distinct())
     if not unsettled.isEmpty():
         candidates = candidates.union(_search_further(unsettled, local))
-    return top_per_group(candidates, _OBJECT, [F.asc_nulls_last("distance_km"), "neighbour_number"], 1).drop("rank")
+    nearest_first = [F.asc_nulls_last("distance_km"), "neighbour_number"]
+    return top_per_group(candidates, [F.xxhash64(*_OBJECT), *_OBJECT], nearest_first, 1).drop("rank")
 
 
 def _search_further(unsettled: DataFrame, local: DataFrame) -> DataFrame:
@@ -88,48 +91,65 @@ def _search_nights(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         places = rows["curve"].to_numpy()
         # The block's first and last night may go on in other blocks.
         stretch = places[0] if start == 0 else -1, places[-1] if end == len(block) else 2**62
-        nearest, gaps, is_settled = _search(places, points[:, is_new], numbers[is_new], stretch)
-        found = rows["satellite_number"].take(pa.array(nearest, mask=nearest < 0)), pa.array(gaps, mask=nearest < 0)
+        search = _Search(places, points[:, is_new], numbers[is_new])
+        is_settled = search.settle(stretch)
+        nearest, gaps = (pa.array(values, mask=search.nearest < 0) for values in (search.nearest, search.gaps))
+        found = rows["satellite_number"].take(nearest), gaps
         names = [*_POINT, "neighbour_number", "distance_km", "is_settled"]
         yield pa.record_batch([*rows.select(_POINT).columns, *found, is_settled], names)
 
 
-def _search(places: np.ndarray, points: np.ndarray, numbers: np.ndarray, stretch: tuple[int, int]) -> tuple:
-    """Each point's nearest row of another number or -1, its distance, and whether no other block can hold a nearer."""
-    count = len(places)
-    rows = np.arange(count)
-    nearest, gaps, is_settled = np.full(count, -1), np.full(count, np.inf), np.ones(count, bool)
-
-    def compare(own: np.ndarray, other: np.ndarray) -> None:
-        with np.errstate(over="ignore"):
-            km = np.sqrt(sum((axis[own] - axis[other]) ** 2 for axis in points))
-        counts = (km <= gaps[own]) & (numbers[own] != numbers[other])
-        own, other, km = own[counts], other[counts], km[counts]
-        order = np.lexsort((numbers[other], km, own))
-        best = order[np.diff(own[order], prepend=-1) != 0]
-        own, other, km = own[best], other[best], km[best]
-        wins = (km < gaps[own]) | (nearest[own] < 0) | (numbers[other] < numbers[nearest[own]])
-        nearest[own[wins]], gaps[own[wins]] = other[wins], km[wins]
-
-    for shift in (-1, 1, -2, 2):
-        compare(rows, np.clip(rows + shift, 0, count - 1))
-
-    # Of the objects at one spot, which come in the order of their numbers, only two can be somebody's nearest.
-    residents = np.flatnonzero((rows < 2) | (points != np.roll(points, 2, axis=1)).any(axis=0))
-    resident_places = places[residents]
-    for seekers in np.array_split(rows, count // _SEEKERS_AT_ONCE + 1):
-        low, high = (curve.indices(points[:, seekers] + sign * 1.001 * gaps[seekers]) for sign in (-1, 1))
+class _Search:
+    """One night of a block: each point's ``nearest`` row of another number, or -1, and the ``gaps`` to them."""
+
+    def __init__(self, places: np.ndarray, points: np.ndarray, numbers: np.ndarray):
+        self._points, self._numbers, self._rows = points, numbers, np.arange(len(places))
+        self.nearest, self.gaps = np.full(len(places), -1), np.full(len(places), np.inf)
+        # Of the objects at one spot, which come in the order of their numbers, only two can be somebody's nearest.
+        self._residents = np.flatnonzero((self._rows < 2) | (points != np.roll(points, 2, axis=1)).any(axis=0))
+        self._places = places[self._residents]
+
+    def settle(self, stretch: tuple[int, int]) -> np.ndarray:
+        """Search, and tell for which points nothing nearer can exist, given all places strictly inside the stretch.
+
+        A quick attempt settles nearly all points. The rest get a tighter bound and may search fuller cubes.
+        """
+        is_settled = np.zeros(len(self._rows), bool)
+        for beside, cube_points in ((2, CUBE_POINTS // 16 + 1), (16, CUBE_POINTS)):
+            seekers = np.flatnonzero(~is_settled)
+            for shift in (*range(-beside, 0), *range(1, beside + 1)):
+                self._compare(seekers, np.clip(seekers + shift, 0, len(self._rows) - 1))
+            for part in np.array_split(seekers, len(seekers) * cube_points // _PAIRS_AT_ONCE + 1):
+                is_settled[part] = self._search_cubes(part, cube_points, stretch)
+        return is_settled
+
+    def _search_cubes(self, seekers: np.ndarray, cube_points: int, stretch: tuple[int, int]) -> np.ndarray:
+        """Compare each seeker with the up to eight cubes that cover its bound, and tell whether all were complete."""
+        reach = 1.001 * self.gaps[seekers]
+        low, high = (curve.indices(self._points[:, seekers] + sign * reach) for sign in (-1, 1))
         level = np.ceil(np.log2(np.maximum((high - low).max(axis=0), 1))).astype(np.int64)
-        low, straddles = low >> level, high >> level > low >> level
+        low, straddles, is_complete = low >> level, high >> level > low >> level, np.ones(len(seekers), bool)
         for corner in product((0, 1), repeat=len(XYZ)):
             step = np.array(corner)[:, None]
             reaching = np.flatnonzero((straddles >= step).all(axis=0))
             first = curve.interleaved((low[:, reaching] + step) << level[reaching])
             after = first + (1 << 3 * level[reaching])
-            starts = np.searchsorted(resident_places, first)
-            sizes = np.searchsorted(resident_places, after) - starts
-            is_settled[seekers[reaching]] &= (first > stretch[0]) & (after <= stretch[1]) & (sizes <= CUBE_POINTS)
-            sizes[sizes > CUBE_POINTS] = 0
+            starts = np.searchsorted(self._places, first)
+            sizes = np.searchsorted(self._places, after) - starts
+            is_complete[reaching] &= (first > stretch[0]) & (after <= stretch[1]) & (sizes <= cube_points)
+            sizes[sizes > cube_points] = 0
             inside = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-            compare(np.repeat(seekers[reaching], sizes), residents[inside])
-    return nearest, gaps, is_settled
+            self._compare(np.repeat(seekers[reaching], sizes), self._residents[inside])
+        return is_complete
+
+    def _compare(self, own: np.ndarray, other: np.ndarray) -> None:
+        """Offer rows to seekers, which come in ascending order. The lesser number wins a tie."""
+        numbers = self._numbers
+        with np.errstate(over="ignore"):
+            km = np.sqrt(sum((axis[own] - axis[other]) ** 2 for axis in self._points))
+        as_near = (km == self.gaps[own]) & ((self.nearest[own] < 0) | (numbers[other] < numbers[self.nearest[own]]))
+        better = np.flatnonzero(((km < self.gaps[own]) | as_near) & (numbers[own] != numbers[other]))
+        if (np.diff(own[better]) == 0).any():
+            better = better[np.lexsort((numbers[other[better]], km[better], own[better]))]
+            better = better[np.diff(own[better], prepend=-1) != 0]
+        self.nearest[own[better]], self.gaps[own[better]] = other[better], km[better]

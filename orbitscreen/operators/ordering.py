@@ -23,7 +23,7 @@ def copies(rows: DataFrame) -> Column:
     return F.col("copies") if "copies" in rows.columns else F.expr("1L")
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Each group's first ``k`` rows with their ``rank``. Every one of a row's ``copies`` takes a place.
 
     For a ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, Spark keeps only that many rows
