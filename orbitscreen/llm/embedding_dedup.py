@@ -13,9 +13,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.llm import tiles
 from orbitscreen.llm.batches import as_lists, from_lists, ranges
 from orbitscreen.llm.corpus import with_representatives
+from orbitscreen.llm.tiles import blocks_of, compare_in_tiles, seats
 from orbitscreen.operators.components import connected_components, least_linked
 from orbitscreen.runtime import lookup_table, materialize, spread, stored
 
@@ -72,8 +72,8 @@ def near_duplicate_vectors(
     members = leaves.join(balls, "id", "left").selectExpr("group", "id", "coalesce(ball, id) AS kin", "1 AS load")
     own_leaves = leaves.groupBy("id").agg(F.collect_list("group").alias("leaves"))
     compared = points.select("id", "vector", "copies").join(own_leaves, "id")
-    seated = compared.join(tiles.seats(members, BLOCK_VECTORS), "id")
-    found = tiles.compare_in_tiles(seated, partial(_compare, threshold), "id BIGINT, root BIGINT, links BIGINT")
+    seated = compared.join(seats(members, BLOCK_VECTORS), "id")
+    found = compare_in_tiles(seated, partial(_compare, threshold), "id BIGINT, root BIGINT, links BIGINT")
     found = materialize(found.union(balls))
 
     links = found.groupBy(F.col("id").alias("representative")).agg(F.sum("links").alias("links"))
@@ -179,7 +179,7 @@ def _compare(threshold: float, rows: pa.RecordBatch, bounds: np.ndarray) -> Iter
     leaf_offsets, leaves = from_lists(rows["leaves"])
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for start, second, end in bounds:
-        ours, theirs = tiles.sides(0, second - start, end - start)
+        ours, theirs = blocks_of(0, second - start, end - start)
         directions = _directions(values[offsets[start] : offsets[end]].reshape(end - start, -1))
         own_kins = kins[start:end]
         linked = (directions[ours] @ directions[theirs].T >= threshold) & (own_kins[ours, None] != own_kins[theirs])

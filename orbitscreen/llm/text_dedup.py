@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitscreen.llm import set_sketch, tiles
+from orbitscreen.llm import set_sketch
 from orbitscreen.llm.batches import (
     CHUNK_BYTES,
     cut_bytes,
@@ -27,6 +27,7 @@ from orbitscreen.llm.batches import (
 )
 from orbitscreen.llm.corpus import texts_of, with_representatives
 from orbitscreen.llm.sieve import Sieve, sifted_join
+from orbitscreen.llm.tiles import blocks_of, compare_in_tiles, seats
 from orbitscreen.operators.components import connected_components, least_linked
 from orbitscreen.runtime import lookup_table, materialize, stored
 
@@ -64,8 +65,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     Words stand between ASCII white space, with A-Z in lower case. Equal sets are represented by one document.
     Documents that agree on a band of registers share a bucket. Each is first checked against the document that leads
-    most of its buckets, which gathers families of near copies at one comparison for each member. Only buckets that
-    then still hold several families are compared in full, in tiles. Every link is confirmed on the full sets.
+    most of its buckets, which gathers families of near copies at one comparison for each member. Buckets that stay
+    crowded lose the members that provably have no link there. Those that then still hold several families are
+    compared in full, in tiles. Every link is confirmed on the full sets.
 
     A text without words is linked with nothing, and so is a row without an id; both are kept. Rows with one id are
     one document, which is linked wherever one of its texts is.
@@ -78,13 +80,21 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     distinct = distinct.select("id", "n_shingles", "registers")
     buckets = _shared_buckets(distinct, similarity)
 
-    first_links = _links_to_leaders(buckets, distinct, texts, similarity)
-    families = lookup_table(connected_components(first_links).toDF("id", "family"))
+    def links_to(leaders: DataFrame) -> DataFrame:
+        return materialize(_verified_links(_stars(leaders), distinct, texts, similarity))
+
+    links = links_to(_likely_links(_stars(_usual_leaders(buckets)), distinct, similarity))
+    families = _families(links)
+    if not (crowded := _crowded(_with_kin(buckets, families))).isEmpty():
+        hopeful = _hopeful_members(_with_kin(buckets.join(crowded, "group"), families), distinct, texts, similarity)
+        links = links.union(links_to(hopeful.groupBy("id").agg(F.min("smallest")["id"])))
+        families = _families(links)
+        buckets = buckets.join(crowded, "group", "left_anti").unionByName(hopeful, allowMissingColumns=True)
     likely = connected_components(_likely_links(_with_kin(buckets, families), distinct, similarity))
-    more_links = _verified_links(_with_kin(likely.toDF("id", "group"), families), distinct, texts, similarity)
+    links = links.union(_verified_links(_with_kin(likely.toDF("id", "group"), families), distinct, texts, similarity))
 
     copies = sketched.where("id != representative").select("id", "representative")
-    roots = connected_components(first_links.union(more_links).union(copies)).toDF("id", "root")
+    roots = connected_components(links.union(copies)).toDF("id", "root")
     return sketched.join(lookup_table(roots), "id", "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(root, id) AS component_id", "coalesce(root = id, true) AS kept"
     )
@@ -133,19 +143,53 @@ def _shared_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(members.join(lookup_table(groups.where("leader < last").drop("last")), "group"))
 
 
-def _links_to_leaders(buckets: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links between documents and the one that leads most of their buckets."""
+def _usual_leaders(buckets: DataFrame) -> DataFrame:
+    """Each document with the other one that leads most of its buckets."""
     led = buckets.where("id != leader").groupBy("id", "leader").count()
-    chosen = led.groupBy("id").agg(F.expr("min_by(leader, struct(-count, leader)) AS leader"))
+    return led.groupBy("id").agg(F.expr("min_by(leader, struct(-count, leader)) AS leader"))
+
+
+def _stars(leaders: DataFrame) -> DataFrame:
+    """A group for each leader. Its followers count as one kin, so they aren't compared with each other."""
+    followers = materialize(leaders.toDF("id", "group").where("id != group"))
+    return followers.selectExpr("*", "1L AS kin").union(followers.selectExpr("group", "group", "0L").distinct())
+
+
+def _families(links: DataFrame) -> DataFrame:
+    return lookup_table(connected_components(links).toDF("id", "family"))
+
+
+def _crowded(members: DataFrame) -> DataFrame:
+    """The groups that have more than a block of members outside their largest family."""
+    groups = members.groupBy("group", "kin").count().groupBy("group").agg(F.expr("sum(count) - max(count) AS others"))
+    return lookup_table(groups.where(F.col("others") > BLOCK_SKETCHES).select("group"))
+
+
+def _hopeful_members(members: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowded buckets that can still be linked to another family, with the bucket's ``smallest`` set.
+
+    Such buckets come from a passage that many different documents share. A document can only have those shingles in
+    common with another family that some other family has at all. If they are too few even beside the smallest set of
+    its bucket, it has no link there. The others are likeliest to be linked to just that smallest set.
+    """
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            offsets, shingles = set_sketch.shingle_sets(chunk["text"], similarity.shingle_words)
+            yield chunk.drop_columns("text").take(owners(offsets)).append_column("shingle", shingles.view(np.int64))
 
-    def stars(links: DataFrame) -> DataFrame:
-        """A group for each leader. Its followers count as one kin, so they aren't compared with each other."""
-        links = materialize(links.toDF("id", "group"))
-        leaders = links.selectExpr("group AS id", "group", "0L AS kin").distinct()
-        return links.selectExpr("*", "1L AS kin").union(leaders)
+    members = materialize(members.join(distinct.select("id", "n_shingles"), "id"))
+    own_texts = sifted_join(texts.toDF("id", "text"), members.select("id", "kin").distinct(), "id")
+    held = stored(own_texts.mapInArrow(shingle, "id BIGINT, kin BIGINT, shingle BIGINT"), "shingles")
+    common = held.groupBy("shingle").agg(F.expr("min(kin) < max(kin) AS is_common")).where("is_common")
+    shares = held.join(lookup_table(common), "shingle").groupBy("id").agg(F.count("*").alias("n_common"))
+    smallest = members.groupBy("group").agg(F.expr("min(struct(n_shingles, id)) AS smallest"))
 
-    likely = _likely_links(stars(chosen), distinct, similarity)
-    return materialize(_verified_links(stars(likely), distinct, texts, similarity))
+    percent = similarity.percent
+    least_partner = f"greatest(smallest.n_shingles, {percent} * n_shingles DIV 100)"
+    judged = members.join(shares, "id").join(lookup_table(smallest), "group")
+    hopeful = judged.where(f"{100 + percent} * n_common >= {percent} * (n_shingles + {least_partner})")
+    return materialize(hopeful.select("group", "id", "smallest"))
 
 
 def _with_kin(members: DataFrame, families: DataFrame) -> DataFrame:
@@ -154,16 +198,16 @@ def _with_kin(members: DataFrame, families: DataFrame) -> DataFrame:
 
 def _likely_links(members: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect all members of a group whose sketches leave it possible that they are similar."""
-    seated = distinct.join(lookup_table(tiles.seats(members.withColumn("load", F.lit(1)), BLOCK_SKETCHES)), "id")
-    return tiles.compare_in_tiles(seated, partial(_compare_sketches, similarity), _LINKS).distinct()
+    seated = distinct.join(lookup_table(seats(members.withColumn("load", F.lit(1)), BLOCK_SKETCHES)), "id")
+    return compare_in_tiles(seated, partial(_compare_sketches, similarity), _LINKS).distinct()
 
 
 def _verified_links(members: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that connect all members of a group whose full sets are similar. Only their texts are shuffled."""
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_DOCUMENTS)).alias("load")
     members = materialize(members.join(distinct.select("id", load), "id"))
-    seated = sifted_join(texts.withColumnRenamed("doc_id", "id"), tiles.seats(members, BLOCK_SHINGLES), "id")
-    return tiles.compare_in_tiles(seated, partial(_compare_sets, similarity), _LINKS)
+    seated = sifted_join(texts.toDF("id", "text"), seats(members, BLOCK_SHINGLES), "id")
+    return compare_in_tiles(seated, partial(_compare_sets, similarity), _LINKS)
 
 
 def _compare_sketches(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -199,7 +243,7 @@ def _compare_sets(similarity: Similarity, rows: pa.RecordBatch, bounds: np.ndarr
         kins, sizes = chunk["kin"].to_numpy(), np.diff(offsets)
         links = []
         for tile in bounds[first:end] - bounds[first, 0]:
-            ours, theirs = tiles.sides(*tile)
+            ours, theirs = blocks_of(*tile)
             shared = _intersection_sizes(offsets, shingles, ours, theirs)
             similar = 100 * shared >= similarity.percent * (sizes[ours, None] + sizes[theirs] - shared)
             pairs = np.argwhere(similar & (shared > 0) & (kins[ours, None] != kins[theirs]))

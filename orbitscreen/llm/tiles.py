@@ -56,7 +56,7 @@ def compare_in_tiles(seated: DataFrame, compare: Comparison, schema: str) -> Dat
     return dealt.sortWithinPartitions("group", "tile", "is_second").mapInArrow(compare_partition, schema)
 
 
-def sides(start: int, second: int, end: int) -> tuple[slice, slice]:
+def blocks_of(start: int, second: int, end: int) -> tuple[slice, slice]:
     """The rows of a tile's two blocks, which may be the same."""
     return slice(start, end if second == start else second), slice(second, end)
 

@@ -79,3 +79,16 @@ def test_a_huge_family_takes_seats_in_proportion_to_its_size(spark):
     members = spark.range(20_000).selectExpr("1L AS group", "id", "if(id < 5, id, 5L) AS kin", "1 AS load")
     sizes = [row["count"] for row in tiles.seats(members, 100).groupBy("tile").count().collect()]
     assert sum(sizes) < 22_000 and max(sizes) < 200
+
+
+def test_documents_that_only_share_a_passage_are_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(text_dedup, "BLOCK_SKETCHES", 16)
+    seat, seated = tiles.seats, []
+    monkeypatch.setattr(text_dedup, "seats", lambda *arguments: seated.append(seat(*arguments)) or seated[-1])
+    # Beside the passage's 96 shingles, two documents may have 32 of their own together.
+    passage, tails = prose(1, 100), [39 - number % 30 for number in range(3_000)]
+    rows = [(number, " ".join(passage + [f"w{number}x{n}" for n in range(tail)])) for number, tail in enumerate(tails)]
+    found = dict(text_dedup.near_duplicates(documents(spark, rows)).select("doc_id", "component_id").collect())
+    assert found == {number: tails.index(22) if tail <= 22 else number for number, tail in enumerate(tails)}
+    # Comparing all pairs would seat each document some fifty times in each of its crowded buckets.
+    assert sum(seats.count() for seats in seated) < 10 * len(rows)
