@@ -25,7 +25,9 @@ _name_locks: dict[str, threading.Lock] = {}
 
 def register_table(spark: SparkSession, name: str, path: str, schema: str, partition: str, file_format: str) -> None:
     """Point a name at a partitioned folder, and bring the catalog's list of partitions in line with its subfolders."""
-    definition = f"({schema}) USING {file_format} PARTITIONED BY (`{partition}`) LOCATION {_quoted(path)}"
+    # The catalog would look for a relative path under its own folder.
+    location = _quoted(FileSystem(spark, path).qualified(path))
+    definition = f"({schema}) USING {file_format} PARTITIONED BY (`{partition}`) LOCATION {location}"
     signature = _OURS + hashlib.sha256(definition.encode()).hexdigest()
     with _name_locks.setdefault(name, threading.Lock()):
         known = spark.catalog.getTable(name) if spark.catalog.tableExists(name) else None

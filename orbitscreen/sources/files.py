@@ -24,6 +24,10 @@ class FileSystem:
         self._path = context._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(context._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

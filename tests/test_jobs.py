@@ -124,7 +124,10 @@ def test_published_tables_can_be_queried_by_name(spark, warehouse, odd_dir):
     dates = silver.import_bronze(warehouse, read_bronze(spark, odd_dir), [NIGHT])
     gold.publish_gold(warehouse, silver.publish_positions(warehouse, dates))
     for table in (tables.SILVER_POSITIONS, *tables.GOLD_TABLES):
-        assert_same_rows(spark.sql(f"SELECT * FROM {table.name}"), warehouse.read(table))
+        # The catalog lists the partition column last.
+        by_name = spark.newSession().sql(f"SELECT * FROM {table.name}")
+        assert sorted(by_name.columns) == sorted(table.columns)
+        assert_same_rows(by_name.select(table.columns), warehouse.read(table))
 
 
 def test_fact_files_list_the_nearest_pairs_first(finished):

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
-from orbitscreen.sources.warehouse import Table
+from orbitscreen.sources.warehouse import Table, Warehouse
 from tests.builders import night
 from tests.faults import data_files, stops_after_writing
 
@@ -79,3 +80,10 @@ def test_registered_tables_answer_sql_and_plain_readers(spark, warehouse, notes)
     warehouse.register(NOTES)
     assert spark.sql("SELECT text FROM test_notes WHERE run_date = '2025-11-02'").first().text == "b"
     assert spark.read.parquet(warehouse.path(NOTES)).count() == 2
+
+
+def test_a_relative_root_with_odd_characters_can_be_registered(spark, notes, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's here"))
+    warehouse.replace(NOTES, notes((0, 1, "found")))
+    warehouse.register(NOTES)
+    assert spark.table("test_notes").first().text == "found"
