@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitscreen.functions.evaluation import once
 from orbitscreen.llm.batches import text_chunks
 from orbitscreen.llm.corpus import broadcast, texts_of
 from orbitscreen.llm.encoding import Encoder
-from orbitscreen.runtime import lookup_table, materialize
+from orbitscreen.llm.sieve import Sieve
+from orbitscreen.runtime import materialize
 from orbitscreen.sources.files import FileSystem
 
 CACHE_SCHEMA = "digest BINARY, n_tokens BIGINT"
@@ -33,33 +35,39 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache_dir: str, unify_line_end
     texts = texts_of(docs)
     if unify_line_ends:
         texts = texts.withColumn("text", F.replace("text", F.lit("\r\n"), F.lit("\n")))
-    digests = materialize(texts.select("doc_id", _digest(), F.octet_length("text").cast("long").alias("n_bytes")))
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    digests = materialize(texts.select("doc_id", _digest().alias("digest"), n_bytes))
 
-    distinct = digests.groupBy("digest").agg(F.count("*").alias("copies"))
-    misses = materialize(distinct.join(_read_cache(spark, folder), "digest", "left_anti"))
-    if not misses.isEmpty():
-        _counted(_one_text_each(texts, misses), encoder).write.mode("append").parquet(folder)
+    seen = digests.groupBy("digest").agg(F.count("*").alias("copies"))
+    seen = materialize(seen.join(_read_cache(spark, folder), "digest", "left"))
+    if not seen.where("n_tokens IS NULL").isEmpty():
+        _counted(_distinct_misses(texts, seen), encoder).write.mode("append").parquet(folder)
 
-    counts = _read_cache(spark, folder).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
-    counts = counts.join(misses, "digest", "left").selectExpr("digest", "n_tokens", "copies IS NULL AS was_cached")
+    counts = seen.selectExpr("digest", "n_tokens IS NOT NULL AS was_cached").join(_read_cache(spark, folder), "digest")
     # Both sides are stored, which lets Spark split the partition of a text that has very many copies.
     return digests.join(materialize(counts), "digest").select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256)).alias("digest")
+    return F.unhex(F.sha2("text", 256))
 
 
 def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
     exists = FileSystem(spark, folder).exists(folder)
-    return spark.read.schema(CACHE_SCHEMA).parquet(*([folder] if exists else []))
+    entries = spark.read.schema(CACHE_SCHEMA).parquet(*([folder] if exists else []))
+    return entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
-def _one_text_each(texts: DataFrame, misses: DataFrame) -> DataFrame:
-    """The missed texts, once each. Only those that have copies go through an aggregation."""
-    wanted = texts.select(_digest(), "text").join(lookup_table(misses), "digest")
-    single, repeated = (wanted.where(condition).drop("copies") for condition in ("copies = 1", "copies > 1"))
-    return single.union(repeated.distinct())
+def _distinct_misses(texts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each text that the cache lacks, once.
+
+    One sieve drops nearly all hits, and another lets nearly all texts that are new and have no copy go straight on.
+    Only the rest are shuffled, to be looked up exactly and told from their copies.
+    """
+    misses, others = (seen.where(kind).select("digest") for kind in ("n_tokens IS NULL", "n_tokens >= 0 OR copies > 1"))
+    likely_missed, _ = Sieve(misses).split(texts.select(once(_digest()).alias("digest"), "text"), F.col("digest"))
+    doubtful, single = Sieve(others).split(likely_missed, F.col("digest"))
+    return single.union(doubtful.distinct().join(misses, "digest", "left_semi"))
 
 
 def _counted(texts: DataFrame, encoder: Encoder) -> DataFrame:
