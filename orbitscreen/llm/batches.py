@@ -36,10 +36,15 @@ def spans_of_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``limit`` bytes of ``text``. No row is ever split."""
+    """The same rows in batches of about ``limit`` bytes of ``text``. No row is ever split.
+
+    Workers live on from task to task, so the memory that the work on a chunk has freed is given back each time.
+    """
     for batch in batches:
         for start, end in spans_of_weight(pc.binary_length(batch["text"]).to_numpy(), limit):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:

@@ -13,6 +13,17 @@ from orbitscreen.llm.batches import CHUNK_BYTES, text_chunks
 from orbitscreen.runtime import lookup_table, spread
 from orbitscreen.sources.inputs import input_path
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python two chunks at a time, unless the session has chosen a size itself.
+
+    By default a batch may have 64 MB, of which every task holds several copies outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, 2 * CHUNK_BYTES)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``embeddings``, ``pages`` and ``conversations``."""
@@ -21,6 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, the latter never null, with a share of the rows for every core."""
+    limit_arrow_batches(docs.sparkSession)
     return spread(docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text"))
 
 
@@ -32,6 +44,7 @@ def where_text(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray], chunk
         chunks = text_chunks([pa.record_batch({"text": texts.fill_null("")})], chunk_bytes)
         return pa.array(np.concatenate([accepts(chunk["text"]) for chunk in chunks]))
 
+    limit_arrow_batches(docs.sparkSession)
     return spread(docs).where(is_accepted("text"))
 
 

@@ -59,7 +59,9 @@ class Encoder:
         data, bounds = utf8_bytes(texts)
         cuts = _word_cuts(np.frombuffer(data, np.uint8), bounds)
         words = cut_bytes(data, cuts).dictionary_encode()
-        offsets, ids = from_lists(self._recall(words.dictionary).take(words.indices))
+        own_ids = self._recall(words.dictionary)
+        pa.default_memory_pool().release_unused()
+        offsets, ids = from_lists(own_ids.take(words.indices))
         return offsets[np.searchsorted(cuts, bounds)], ids
 
     @cached_property
