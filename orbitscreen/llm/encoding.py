@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -108,18 +109,23 @@ class Encoder:
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The text bounds, and the offset of every space or line feed that surely follows no other white space."""
+    """The text bounds, and the offset of every space or line feed that surely follows no other white space.
+
+    A comma or full stop is also cut from a small ASCII letter before it, so that a word is not met anew with each.
+    """
     gaps = np.flatnonzero((data[3:] == 0x20) | (data[3:] == 0x0A)) + 3
     # In UTF-8, white space beyond ASCII has two bytes led by C2, or three led by E1 to E3.
     lead = data[gaps - 3]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps] = (data[gaps - 1] > 0x20) & (data[gaps - 2] != 0xC2) & ((lead < 0xE1) | (lead > 0xE3))
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    is_cut[marks] = (data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
 
 
 def _keeps_words_apart(config: dict) -> bool:
-    """Whether a text is known to get the ids of its parts when it is cut between a word and white space."""
+    """Whether a text is known to get the ids of its parts when it is cut at the ends of words."""
 
     def steps(stage: str, members: str) -> list[dict]:
         return config[stage].get(members, [config[stage]]) if config.get(stage) else []
@@ -132,7 +138,7 @@ def _keeps_words_apart(config: dict) -> bool:
         and all(step == by_words or step["type"] == "ByteLevel" for step in splitters)
         and not any(step.get("add_prefix_space") for step in splitters)
         and any(step == by_words or step.get("use_regex") for step in splitters[:1])
-        and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
+        and not any(re.search(r"[\s,.]", token["content"]) for token in config["added_tokens"])
         and not any(token["rstrip"] for token in config["added_tokens"])
         and not config["model"].get("dropout")
     )

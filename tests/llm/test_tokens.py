@@ -20,7 +20,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, tuples, wit
 
 WORD_BPE, BYTE_BPE, PIECES = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u202f\u3000\u0301aZ1.'éΣİ中😀€à"]
-FRAGMENTS += ["'s", "  ", "word", "<|endoftext|>"]
+FRAGMENTS += ["'s", "  ", "word", ",", "<|endoftext|>"]
 
 
 @cache
