@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 import re
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -16,12 +15,17 @@ from pyspark.sql import functions as F
 from orbitscreen.functions.evaluation import once
 from orbitscreen.llm.corpus import texts_of
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of anything but ASCII's marks, spaces and controls. They are listed one by one, since Java looks
+# such a class up in a table but tries ranges in turn.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 CONTAINMENT = 0.8
 BLOCK_STRIDE = 96
 # The most words that all templates may have together. It bounds the index, which is broadcast.
 MAX_TEMPLATE_WORDS = 20_000
 
+# The one character that lower-casing would turn into plain ASCII, and what it is replaced with beforehand.
+_KELVIN = "\N{KELVIN SIGN}", "\N{GREEK CAPITAL LETTER KAPPA}"
+
 
 @dataclass(frozen=True)
 class Template:
@@ -33,7 +37,7 @@ class Template:
 
     @property
     def words(self) -> list[str]:
-        return re.findall(WORD, self.text.encode().lower().decode())
+        return re.findall(WORD, self.text.replace(*_KELVIN).lower())
 
 
 # The names of the four most common licenses.
@@ -79,7 +83,10 @@ TEMPLATES = (
 
 
 def matching_blocks(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = CONTAINMENT, stride: int = BLOCK_STRIDE
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    threshold: float = CONTAINMENT,
+    stride: int = BLOCK_STRIDE,
 ) -> DataFrame:
     """Every block of a text that holds at least ``threshold`` of a notice's distinct words, or a whole phrase.
 
@@ -152,7 +159,7 @@ def scan_licenses(
 
 
 def _blocks(texts: DataFrame, stride: int, width: int) -> DataFrame:
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.lower(F.replace("text", *map(F.lit, _KELVIN)))
     split = texts.select("doc_id", once(F.regexp_extract_all(lowered, F.lit(WORD), 0)).alias("words"))
     starts = split.selectExpr("*", f"explode(sequence(0, greatest(size(words) - 1, 0), {stride})) AS block_start")
     return starts.withColumn("words", F.slice("words", F.col("block_start") + 1, width))

@@ -46,13 +46,19 @@ def test_every_place_of_a_phrase_is_counted_once(spark):
 
 def test_a_reworded_notice_adds_its_label_and_the_plan_has_no_python(spark):
     notice = next(template.text for template in TEMPLATES if template.label == "bsd").replace("binary", "compiled")
-    rows = [(1, f"{' '.join(prose(1, 90))} {notice}"), (2, "CC BY-NC 4.0"), (3, "by the cc of a license, mit"), (4, None)]
+    rows = enumerate([f"{' '.join(prose(1, 90))} {notice}", "CC BY-NC 4.0", "by the cc of a license, mit", None], 1)
     scanned = licenses.scan_licenses(documents(spark, rows)).select("doc_id", "base_labels", "labels", "score")
-    assert tuples(scanned) == [(1, "", "bsd", 18 / 19), (2, "cc-by", "cc-by,cc-by-nc", 1), (3, "", "", 0), (4, "", "", 0)]
+    found = [(1, "", "bsd", 18 / 19), (2, "cc-by", "cc-by,cc-by-nc", 1)]
+    assert tuples(scanned) == [*found, (3, "", "", 0), (4, "", "", 0)]
     plan = scanned._jdf.queryExecution().executedPlan().toString()
     assert not any(name in plan for name in ("Python", "MapInArrow", "NestedLoop", "Cartesian"))
 
 
+def test_no_other_character_passes_for_an_ascii_letter(spark):
+    docs = documents(spark, enumerate(["KIT", "\N{KELVIN SIGN}IT", "K\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}T"]))
+    assert [row.doc_id for row in licenses.matching_blocks(docs, [Template("kit", "kit")]).collect()] == [0]
+
+
 def test_empty_tables_and_unusable_templates(spark):
     assert licenses.scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="needs a word"):
