@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 
 from orbitscreen.llm.batches import as_lists, from_lists, ranges
 from orbitscreen.llm.corpus import with_representatives
-from orbitscreen.llm.tiles import blocks_of, compare_in_tiles, seats
+from orbitscreen.llm.sieve import Sieve
+from orbitscreen.llm.tiles import blocks_of, compare_in_tiles, seats, single_seats
 from orbitscreen.operators.components import connected_components, least_linked
 from orbitscreen.runtime import lookup_table, materialize, spread, stored
 
 BLOCK_VECTORS = 1_024
+# The chance that a pair at the threshold lies on different sides of so many hyperplanes that it isn't verified.
+SIDES_MISS_CHANCE = 1e-7
 
 _MAX_DEPTH = 60
 _LEVELS_PER_PASS = 4
@@ -48,9 +52,11 @@ def near_duplicate_vectors(
     Returns for each row its ``vec_id``, the ``n_links`` to other rows, the least id that links lead to as
     ``component_id``, and ``kept``. Only vectors of equal length and equal value in the column ``within`` are compared.
 
-    No pair leaves a task: a leaf reports counts and a spanning forest, and a pair counts only in the first leaf that
-    holds both. Exact copies are represented by one vector. Vectors within half the linking angle of the centre of a
-    crowded leaf are all linked, by the triangle inequality, and aren't compared with each other.
+    The trees are grown, and their leaves first compared, on a few hundred bits for each vector. Only vectors that may
+    have a link are then shuffled to be verified. No pair leaves a task: a leaf reports counts and a spanning forest,
+    and a pair counts only in the first leaf that holds both. Exact copies are represented by one vector. Vectors within
+    half the linking angle of the centre of a crowded leaf are all linked, by the triangle inequality, and aren't
+    compared with each other.
 
     A vector that is null, empty or zero, has a null or non-finite component, or lacks its id or its ``within`` value
     is linked with nothing and kept. Repeated rows are copies of each other. Rows with one id but different vectors
@@ -58,21 +64,26 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1")
+    # Single precision is widened inside the tasks, which halves what is stored and shuffled.
+    kind = "array<float>" if vectors.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
     rows = vectors.select(
         F.col("vec_id").cast("long"),
         (F.col(within) if within else F.lit("")).cast("string").alias("scope"),
-        F.coalesce(F.col("embedding").cast("array<double>"), F.array()).alias("vector"),
+        F.coalesce(F.col("embedding").cast(kind), F.array()).alias("vector"),
     )
     projected = _projected(spread(rows), threshold, forest).withColumn("id", F.monotonically_increasing_id())
     projected = with_representatives(stored(projected, "projections"))
     points = projected.where("digest IS NOT NULL AND id = representative")
 
-    leaves = _leaves(points, math.acos(threshold), forest)
-    balls = lookup_table(_balls(leaves, points, math.acos(threshold) / 2, forest))
+    angle = math.acos(threshold)
+    leaves = _leaves(points, angle, forest)
+    crowded = _crowded(leaves, forest)
+    leaves = _narrowed(leaves, crowded, points, angle, forest)
+    candidates, _ = Sieve(leaves.select("id")).split(points.select("id", "vector", "copies"), F.col("id"))
+    balls = lookup_table(_balls(leaves.join(crowded, "group", "left_semi"), candidates, angle / 2))
     members = leaves.join(balls, "id", "left").selectExpr("group", "id", "coalesce(ball, id) AS kin", "1 AS load")
     own_leaves = leaves.groupBy("id").agg(F.collect_list("group").alias("leaves"))
-    compared = points.select("id", "vector", "copies").join(own_leaves, "id")
-    seated = compared.join(seats(members, BLOCK_VECTORS), "id")
+    seated = candidates.join(own_leaves, "id").join(seats(members, BLOCK_VECTORS), "id")
     found = compare_in_tiles(seated, partial(_compare, threshold), "id BIGINT, root BIGINT, links BIGINT")
     found = materialize(found.union(balls))
 
@@ -115,9 +126,7 @@ def _projected(rows: DataFrame, threshold: float, forest: Forest) -> DataFrame:
             added = [pa.array(digests, pa.binary()), *(as_lists(by_tree, bits.ravel()) for bits in (sides, spills))]
             yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "digest", "sides", "spills"])
 
-    schema = """vec_id BIGINT, scope STRING, vector ARRAY<DOUBLE>,
-        digest BINARY, sides ARRAY<BIGINT>, spills ARRAY<BIGINT>"""
-    return rows.mapInArrow(project, schema)
+    return rows.mapInArrow(project, f"{rows.schema.toDDL()}, digest BINARY, sides ARRAY<BIGINT>, spills ARRAY<BIGINT>")
 
 
 def _leaves(points: DataFrame, angle: float, forest: Forest) -> DataFrame:
@@ -152,13 +161,59 @@ def _leaves(points: DataFrame, angle: float, forest: Forest) -> DataFrame:
     return materialize(reduce(DataFrame.unionByName, [*leaves, nodes]).select("group", "id"))
 
 
-def _balls(leaves: DataFrame, points: DataFrame, radius: float, forest: Forest) -> DataFrame:
+def _crowded(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``group`` that splitting didn't bring down to the size of a leaf, with its ``least`` id."""
+    sizes = leaves.groupBy("group").agg(F.count("*").alias("size"), F.min("id").alias("least"))
+    return lookup_table(sizes.where(F.col("size") > forest.leaf_size).drop("size"))
+
+
+def _narrowed(leaves: DataFrame, crowded: DataFrame, points: DataFrame, angle: float, forest: Forest) -> DataFrame:
+    """Groups that hold the links of the leaves with far fewer members.
+
+    Two members of a leaf are neighbours if few of the forest's hyperplanes separate them, or if the leaf is crowded.
+    A vector without neighbours needs no group. A connected neighbourhood becomes one group if it fits into a leaf,
+    however many trees found it. The members of a larger one keep their leaves.
+    """
+    roomy = leaves.join(crowded, "group", "left_anti").join(points.select("id", "sides"), "id")
+    compare = partial(_compare_sides, _most_separating(forest.trees * _MAX_DEPTH, angle))
+    neighbours = compare_in_tiles(single_seats(roomy), compare, "id BIGINT, least BIGINT")
+    neighbours = neighbours.union(leaves.join(crowded, "group").select("id", "least")).where("id != least")
+
+    gathered = connected_components(neighbours.distinct()).selectExpr("xxhash64(root) AS group", "node AS id")
+    large = _crowded(gathered, forest)
+    staying = leaves.join(gathered.join(large, "group", "left_semi"), "id", "left_semi")
+    return materialize(gathered.join(large, "group", "left_anti").unionByName(staying))
+
+
+def _most_separating(hyperplanes: int, angle: float) -> int:
+    """How many random hyperplanes may separate a linked pair. Each does with a chance of the angle over pi."""
+    separates, spares = math.log(angle / math.pi), math.log1p(-angle / math.pi)
+    chances = (
+        math.exp(math.log(math.comb(hyperplanes, count)) + count * separates + (hyperplanes - count) * spares)
+        for count in range(hyperplanes)
+    )
+    return sum(so_far < 1 - SIDES_MISS_CHANCE for so_far in accumulate(chances))
+
+
+def _compare_sides(most_separating: int, rows: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Links each member of a leaf to the least id that its neighbours there lead to."""
+    ids, bits = rows["id"].to_numpy(), np.unpackbits(from_lists(rows["sides"])[1].view(np.uint8))
+    bits, least = bits.reshape(len(rows), -1), ids.copy()
+    for start, _, end in bounds:
+        signs = 2 * bits[start:end].astype(np.float32) - 1
+        one, other = np.nonzero(signs @ signs.T >= signs.shape[1] - 2 * most_separating)
+        if len(one) > end - start:
+            members, roots = least_linked(ids[start + one], ids[start + other])
+            least[start:end] = roots[np.searchsorted(members, ids[start:end])]
+    yield pa.record_batch({"id": ids, "least": least}).filter(ids != least)
+
+
+def _balls(crowded_leaves: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """The vectors within an angle of the centre of a crowded leaf. Each joins one ``ball``, named by its least id.
 
     ``links`` counts the other rows in that ball, without the vector's own copies.
     """
-    crowded = lookup_table(leaves.groupBy("group").count().where(F.col("count") > forest.leaf_size).drop("count"))
-    members = leaves.join(crowded, "group").join(points.select("id", "vector", "copies"), "id")
+    members = crowded_leaves.join(points, "id")
     members = materialize(members.selectExpr("*", "aggregate(vector, 0D, (total, x) -> hypot(total, x)) AS norm"))
     components = members.selectExpr("group", "norm", "posexplode(vector) AS (axis, value)")
     means = components.groupBy("group", "axis").agg(F.expr("avg(value / norm) AS mean"))
@@ -207,6 +262,6 @@ def _met_before(offsets: np.ndarray, leaves: np.ndarray, one: np.ndarray, other:
 
 
 def _directions(matrix: np.ndarray) -> np.ndarray:
-    """Rows of length 1. They are scaled first, so that no square overflows or vanishes."""
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    """Rows of length 1, in double precision. They are scaled first, so that no square overflows or vanishes."""
+    matrix = matrix.astype(np.float64) / np.abs(matrix).max(axis=1, keepdims=True)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -41,6 +41,11 @@ def seats(members: DataFrame, block_load: int) -> DataFrame:
     return placed.withColumns({"tile": tile, "is_second": F.expr("block >= partner")}).drop("load", "block", "partner")
 
 
+def single_seats(members: DataFrame) -> DataFrame:
+    """``seats`` without a census, for members of groups that are known to fit into one tile."""
+    return members.selectExpr("*", "0L AS tile", "true AS is_second")
+
+
 def compare_in_tiles(seated: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     """Run a comparison on ``seats`` to which the data to compare has been joined."""
 

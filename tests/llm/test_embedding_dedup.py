@@ -9,8 +9,8 @@ from orbitscreen.llm import embedding_dedup
 from tests.llm.corpora import in_order, least_reachable, table, tuples
 
 
-def vectors(spark, rows):
-    return table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64()), label=pa.int32())
+def vectors(spark, rows, component: pa.DataType = pa.float64()):
+    return table(spark, rows, vec_id=pa.int64(), embedding=pa.list_(component), label=pa.int32())
 
 
 def turned(random: np.random.Generator, vector: np.ndarray, cosine: float) -> np.ndarray:
@@ -49,5 +49,26 @@ def test_links_are_those_of_all_pairs(spark, monkeypatch):
     assert tuples(found) == in_order(expected)
 
 
+def test_only_vectors_with_a_likely_link_are_verified_each_once_and_in_double_precision(spark, monkeypatch):
+    seated, seats = [], embedding_dedup.seats
+
+    def noted_seats(members, block_load):
+        seated.extend(row.id for row in members.collect())
+        return seats(members, block_load)
+
+    monkeypatch.setattr(embedding_dedup, "seats", noted_seats)
+    random = np.random.default_rng(2)
+    apart = list(random.standard_normal((1_000, 96)))
+    # Rounding to single precision leaves each pair a hair above or below the threshold.
+    points = np.array([*apart, *(turned(random, point, 0.98) for point in apart[:200])], np.float32).astype(float)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = np.flatnonzero((units[:200] * units[1_000:]).sum(axis=1) >= 0.98).tolist()
+
+    rows = vectors(spark, ((number, point, 0) for number, point in enumerate(points.tolist())), pa.float32())
+    found = embedding_dedup.near_duplicate_vectors(rows).where("n_links > 0")
+    assert tuples(found) == in_order((first + step, 1, first, step == 0) for first in linked for step in (0, 1_000))
+    assert 50 < len(linked) < 150 and len(seated) == len(set(seated)) == 400
+
+
 def test_an_empty_table(spark):
     assert embedding_dedup.near_duplicate_vectors(vectors(spark, []), within=None).isEmpty()
