@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
@@ -24,6 +24,7 @@ _PARTS = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -38,6 +39,7 @@ _READ_BACK = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PARTS_OR_DIGESTS = _PARTS.append(pa.field("digests", pa.struct(_READ_BACK)))
 
 
 class ChatTemplate:
@@ -99,8 +101,9 @@ _TAGGED_TURN = re.compile(r"<turn>(.*?)<text>(.*?)</turn>\n", re.DOTALL)
 def format_conversations(turns: DataFrame, template: ChatTemplate = TAGGED_TURNS) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``text`` with the ``loss_spans`` to train on.
 
-    An ordinary conversation is one row. A long one is rendered by several tasks and comes in several rows of whole
-    turns, to be read in the order of ``part``, the position of their first turn. Spans count code points in their row.
+    An ordinary conversation is one row, which ``is_whole``. A long one is rendered by several tasks and comes in
+    several rows of whole turns, to be read in the order of ``part``, the position of their first turn. Spans count
+    code points in their row.
 
     Turns without a number come last, and those with equal numbers are ordered by role and text. Repeated rows are
     all rendered. A null role or text is empty, and the rows without a ``conv_id`` are one conversation.
@@ -128,19 +131,19 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = TAGGED_TURNS
             output, part = templates.Output(), header["index"]
             for index, row in enumerate(stretch, header["index"]):
                 if output.length >= CHUNK_BYTES:
-                    yield conv_id, part, "".join(output.parts), output.spans
+                    yield conv_id, part, False, "".join(output.parts), output.spans
                     output, part = templates.Output(), index
                 template.render_turn(row["role"], row["text"], index, header["turn_count"], output)
-            yield conv_id, part, "".join(output.parts), output.spans
+            yield conv_id, part, index + 1 - part == header["turn_count"], "".join(output.parts), output.spans
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for part in parts(batches):
             waiting.append(part)
-            if (size := size + len(part[2]) + 1) >= CHUNK_BYTES:
-                yield _as_batch(waiting, _PARTS)
+            if (size := size + len(part[3]) + 1) >= CHUNK_BYTES:
+                yield _batch_of_parts(waiting)
                 waiting, size = [], 0
-        yield _as_batch(waiting, _PARTS)
+        yield _batch_of_parts(waiting)
 
     return dealt.mapInArrow(render, from_arrow_schema(_PARTS))
 
@@ -149,34 +152,49 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Digests with which to audit conversations that were formatted as ``TAGGED_TURNS``, from their text alone.
 
     For each: ``n_turns``; ``turns_sha256`` of every role and text, each followed by a line feed; ``loss_chars`` and
-    ``loss_sha256`` of the unescaped text under the loss spans; and ``formatted_chars``. A SHA-256 can't be computed
-    in parts, so one task streams a conversation, but holds only a batch of it at a time.
+    ``loss_sha256`` of the unescaped text under the loss spans; and ``formatted_chars``.
+
+    A conversation of one row is read where it lies, so only the text of long ones is shuffled. A SHA-256 can't be
+    computed in parts: one task streams such a conversation, but holds only a batch of it at a time.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(_rows_of(batches), itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            turn_count = loss_chars = formatted_chars = 0
-            for part in parts:
-                for role, content in _TAGGED_TURN.findall(part["text"]):
-                    turns.update(f"{unescape(role)}\n{unescape(content)}\n".encode())
-                    turn_count += 1
-                trained = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
-                loss.update(trained.encode())
-                loss_chars += len(trained)
-                formatted_chars += len(part["text"])
-            yield conv_id, turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            rows = chunk.to_pylist()
+            for row in filter(itemgetter("is_whole"), rows):
+                row.update(digests=_digests(row["conv_id"], [row]), text="", loss_spans=[])
+            yield pa.RecordBatch.from_pylist(rows, _PARTS_OR_DIGESTS)
+
+    def all_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for (conv_id, is_whole), rows in groupby(_rows_of(batches), itemgetter("conv_id", "is_whole")):
+            yield from map(itemgetter("digests"), rows) if is_whole else [_digests(conv_id, rows)]
+
+    def read_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.RecordBatch.from_pylist(rows, _READ_BACK) for rows in batched(all_digests(batches), 10_000))
+
+    narrowed = formatted.select(_PARTS.names).mapInArrow(read_whole, from_arrow_schema(_PARTS_OR_DIGESTS))
+    dealt = narrowed.repartition(task_count(formatted.sparkSession), "conv_id")
+    return dealt.sortWithinPartitions("conv_id", "part").mapInArrow(read_rest, from_arrow_schema(_READ_BACK))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_as_batch(rows, _READ_BACK) for rows in batched(digests(batches), 10_000))
 
-    dealt = formatted.repartition(task_count(formatted.sparkSession), "conv_id")
-    return dealt.sortWithinPartitions("conv_id", "part").mapInArrow(read, from_arrow_schema(_READ_BACK))
+def _digests(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    turn_count = loss_chars = formatted_chars = 0
+    for part in parts:
+        for role, content in _TAGGED_TURN.findall(part["text"]):
+            turns.update(f"{unescape(role)}\n{unescape(content)}\n".encode())
+            turn_count += 1
+        trained = "".join(unescape(part["text"][span["start"] : span["end"]]) for span in part["loss_spans"])
+        loss.update(trained.encode())
+        loss_chars += len(trained)
+        formatted_chars += len(part["text"])
+    values = conv_id, turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    return dict(zip(_READ_BACK.names, values))
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for chunk in text_chunks(batches) for row in chunk.to_pylist())
 
 
-def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+def _batch_of_parts(parts: Sequence[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(parts, pa.struct(_PARTS)))

@@ -105,6 +105,18 @@ def test_a_conversation_in_parts_reads_like_one_rendered_whole(spark, monkeypatc
     assert [part.text[start:end] for part in parts for start, end in part.loss_spans] == [row[3] for row in rows]
 
 
+def test_only_a_row_with_all_turns_is_whole(spark, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_PART", 4)
+    numbers = {1: [0, 1, 2], 2: [9], 3: [None, None], 4: [3, 4], 5: [0, None]}
+    rows = [(conv_id, turn, "user", "a") for conv_id, own in numbers.items() for turn in own]
+    rows += [(6, 0, "user", "a" * chat.CHUNK_BYTES), (6, 1, "user", "a")]
+    formatted = chat.format_conversations(turns(spark, rows))
+    expected = [(1, True), (2, True), (3, True), *[(4, False), (5, False), (6, False)] * 2]
+    assert tuples(formatted.select("conv_id", "is_whole")) == in_order(expected)
+    read = chat.read_back(formatted.selectExpr("'extra' AS digests", "*"))
+    assert tuples(read.select("conv_id", "n_turns")) == [(1, 3), (2, 1), (3, 2), (4, 2), (5, 2), (6, 2)]
+
+
 def test_only_the_assistants_text_is_under_the_loss_mask(spark, sample_dir):
     said = read_table(spark, sample_dir, "conversations").where("role = 'assistant'").orderBy("conv_id", "turn")
     formatted = sorted(queries.formatted_conversations(spark, sample_dir).collect())
