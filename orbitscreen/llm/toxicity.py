@@ -24,7 +24,6 @@ from orbitscreen.llm.words import ALPHANUMERIC_LOWERED, split_words
 from orbitscreen.runtime import materialize
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 10_000
 NEIGHBOURS = 15
 STEM_CHARS = 5
 THRESHOLD = 0.5
@@ -51,12 +50,20 @@ class TermCounts(NamedTuple):
         lengths = np.bincount(owner[stays], minlength=len(texts))[texts]
         return TermCounts(offsets_of(lengths), self.terms[stays], self.counts[stays])
 
+    def renumbered(self, terms: np.ndarray) -> TermCounts:
+        """The terms that a mask leaves, numbered by their place among those."""
+        left = self.only(np.ones(len(self.offsets) - 1, bool), terms)
+        return left._replace(terms=np.cumsum(terms)[left.terms] - 1)
+
 
 class Examples:
-    """The labelled texts as unit vectors in an index. Texts with equal vectors are one example."""
+    """The labelled texts as unit vectors in an index. Texts with equal vectors are one example.
+
+    The chosen terms are those whose ``idf`` isn't zero.
+    """
 
     def __init__(self, ids: np.ndarray, toxic: np.ndarray, counts: TermCounts, idf: np.ndarray, neighbours: int):
-        self.idf, self.neighbours = idf * _telling_terms(counts, toxic, len(idf)), neighbours
+        self.idf, self.neighbours = idf, neighbours
         members: dict[tuple, list[int]] = {}
         for text, terms, weights, _ in self.vectors(counts):
             # Sorted by this key, examples with one leading term share blocks, which tightens the bounds.
@@ -111,7 +118,6 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Index a sample of at most ``max_examples`` documents whose ``labels`` say ``toxic`` 0 or 1.
@@ -125,20 +131,25 @@ def fit_toxicity(
     chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_examples)
     labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("text")
     sample = materialize(labelled.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
-    vocabulary = _candidate_terms(sample, max_terms)
-    idf = _inverse_frequencies(texts, vocabulary)
+    candidates = _candidate_terms(sample)
 
-    table = _term_counts(sample, vocabulary).toArrow().sort_by("doc_id")
+    table = _term_counts(sample, candidates).toArrow().sort_by("doc_id")
     ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
     counts = TermCounts(*from_lists(table["terms"]), from_lists(table["counts"])[1])
-    fold, every_term = np.arange(len(ids)) % _FOLDS, np.ones(len(idf), bool)
+    folds = [np.arange(len(ids)) % _FOLDS == number for number in range(_FOLDS)]
+    telling = _telling_terms(counts, toxic, np.ones(len(ids), bool), len(candidates))
+    telling_by_fold = np.array([_telling_terms(counts, toxic, ~held_out, len(candidates)) for held_out in folds])
+
+    survives = telling | telling_by_fold.any(axis=0)
+    vocabulary, counts = candidates.filter(survives), counts.renumbered(survives)
+    idf = _inverse_frequencies(texts, vocabulary)
     signals, outcomes = [], []
-    for held_out in (fold == number for number in range(_FOLDS)):
-        others = Examples(ids[~held_out], toxic[~held_out], counts.only(~held_out, every_term), idf, neighbours)
-        signals.append(others.votes(counts.only(held_out, every_term))[0])
+    for held_out, terms in zip(folds, telling_by_fold[:, survives]):
+        others = Examples(ids[~held_out], toxic[~held_out], counts.only(~held_out, terms), idf * terms, neighbours)
+        signals.append(others.votes(counts.only(held_out, terms))[0])
         outcomes.append(toxic[held_out])
     calibration = _logistic_fit(np.concatenate(signals), np.concatenate(outcomes))
-    return ToxicityModel(vocabulary, Examples(ids, toxic, counts, idf, neighbours), calibration)
+    return ToxicityModel(vocabulary, Examples(ids, toxic, counts, idf * telling[survives], neighbours), calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,8 +191,8 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[Te
     return TermCounts(np.searchsorted(keys, np.arange(len(texts) + 1) * width), keys % width, counts), vocabulary
 
 
-def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """The terms that lean most towards the toxic examples."""
+def _candidate_terms(sample: DataFrame) -> pa.Array:
+    """All terms that lean towards the toxic examples, those that lean most first."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -194,8 +205,8 @@ def _candidate_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     terms = sample.mapInArrow(count_holders, "term STRING, holders BIGINT, toxic BIGINT").groupBy("term")
     terms = terms.agg(F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic"))
     leaning = terms.where(f"toxic >= 2 AND toxic >= {_MIN_PRECISION} * holders")
-    best = leaning.orderBy(F.expr("toxic * toxic / holders").desc(), "term").limit(max_terms)
-    return pa.array([row["term"] for row in best.collect()], pa.string())
+    table = leaning.selectExpr("term", "toxic * toxic / holders AS lean").toArrow()
+    return table.sort_by([("lean", "descending"), ("term", "ascending")])["term"].combine_chunks()
 
 
 def _term_counts(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
@@ -219,17 +230,21 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _telling_terms(counts: TermCounts, toxic: np.ndarray, term_count: int) -> np.ndarray:
-    """The terms that explain the toxic labels, if each term makes a text toxic with a chance of its own.
+def _telling_terms(counts: TermCounts, toxic: np.ndarray, texts: np.ndarray, term_count: int) -> np.ndarray:
+    """The terms that explain the labels of the ``texts``, if each term makes a text toxic with a chance of its own.
 
     The terms of a toxic text share the credit for it. That weeds out the ordinary words of a much copied text,
     which go with the label only because real insults stand beside them.
     """
+    counts, toxic = counts.only(texts, np.ones(term_count, bool)), toxic[texts]
     owner = owners(counts.offsets)
     holders = np.bincount(counts.terms, minlength=term_count)
     terms, owner = counts.terms[toxic[owner] == 1], owner[toxic[owner] == 1]
     in_toxic = np.bincount(terms, minlength=term_count)
     strength = np.where((in_toxic >= 2) & (in_toxic >= _MIN_PRECISION * holders), in_toxic / (holders + 1), 0)
+    # Share the credit from the start: a step takes only one part in n + 1 from a term that is in n copies.
+    claimed = np.maximum(np.bincount(owner, strength[terms]), 1)
+    strength = strength * np.bincount(terms, (1 / claimed)[owner], term_count) / (holders + 1)
     for _ in range(200):
         harmless = 0.999 * np.exp(np.bincount(owner, np.log1p(-strength)[terms]))
         strength = strength * np.bincount(terms, (1 / (1 - harmless))[owner], term_count) / (holders + 1)

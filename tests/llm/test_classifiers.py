@@ -54,6 +54,39 @@ def test_a_few_insults_anywhere_make_a_text_toxic_and_copies_of_a_toxic_text_tai
     assert tuples(toxicity.drop_toxic(docs, model)) == [row for row in tuples(docs) if row[0] not in toxic]
 
 
+@pytest.mark.parametrize("words, copies", [(4_000, 15), (60, 100)])
+def test_near_copies_of_toxic_texts_neither_crowd_out_a_rare_insult_nor_taint_their_words(spark, words, copies):
+    # Made-up texts, whose ordinary words are each in more toxic examples than the rare insult is.
+    common, rare = INSULTS[:2]
+    groups = [[f"{group}x{number}" for number in range(words)] for group in range(3)]
+    toxic = [[*group, common, str(copy)] for group in groups for copy in range(copies)]
+    toxic += [[*prose(seed, 30, 100), insult] for seed, insult in enumerate([common] * 20 + [rare] * 6)]
+    clean = [prose(seed, 30, 100) for seed in range(100, 200)]
+    known = labels(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
+    model = toxicity.fit_toxicity(documents(spark, enumerate(map(" ".join, toxic + clean))), known)
+
+    endings = [[rare], [*groups[0], common], groups[0][:1], groups[0], []]
+    unseen = documents(spark, enumerate(" ".join(prose(200, 30, 100) + ending) for ending in endings))
+    assert {row.doc_id for row in toxicity.score_toxicity(unseen, model).collect() if row.score >= 0.5} == {0, 1}
+    assert tuples(toxicity.drop_toxic(unseen, model).select("doc_id")) == [(2,), (3,), (4,)]
+    assert set(model.vocabulary.to_pylist()) == {common, rare}
+
+
+def test_every_telling_term_is_indexed_however_many_there_are(spark):
+    # Numbers stand for 10,500 made-up insults, ten to a text.
+    insults = [str(number) for number in range(10_500)]
+    toxic = [" ".join([*insults[start : start + 10], end]) for start in range(0, len(insults), 10) for end in "abc"]
+    clean = [" ".join([*"abc", *prose(seed, 5)]) for seed in range(len(toxic))]
+    known = labels(spark, enumerate([1] * len(toxic) + [0] * len(clean)))
+    docs = documents(spark, enumerate(toxic + clean))
+    model = toxicity.fit_toxicity(docs, known)
+
+    scored = toxicity.score_toxicity(documents(spark, enumerate(insults)), model).collect()
+    nearest = {row.doc_id: row.evidence[0].doc_id for row in scored if row.evidence}
+    assert nearest == {number: number // 10 * 3 for number in range(len(insults))}
+    assert {row.text for row in toxicity.drop_toxic(docs, model).collect()} == set(clean)
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
