@@ -11,12 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orbitscreen.operators import passes
 from orbitscreen.operators.globe import sidereal_degrees
 from orbitscreen.plans import orbits
 from tests import brute_force
 from tests.brute_force import grouped
 from tests.builders import element_lines, read_rows, record, write_tables
 from tests.compare import assert_same_rows, pair_of, rows_of
+from tests.workload import workload
 
 
 def least_distances(bronze: list[dict]) -> dict[tuple, float]:
@@ -64,6 +66,25 @@ def test_continuous_screening_misses_no_pass(spark, request, tables):
         assert row["relative_speed_kms"] == pytest.approx(np.linalg.norm(then - before) / 0.1, abs=0.0002)
 
 
+def test_continuous_screening_shuffles_element_sets_and_not_their_chords(spark, swarm_dir):
+    with workload(spark) as work:
+        assert orbits.continuous_screening(spark, swarm_dir).collect()
+    assert work.shuffled_rows < 50 * len(read_rows(swarm_dir, "bronze_satellites"))
+
+
+def test_cutting_the_catalogue_into_blocks_changes_no_pass(spark, swarm_dir, monkeypatch):
+    expected = rows_of(orbits.continuous_screening(spark, swarm_dir))
+    monkeypatch.setattr(passes, "BLOCK_OBJECTS", 25)
+    assert_same_rows(orbits.continuous_screening(spark, swarm_dir), expected)
+
+
+def test_chords_far_beyond_any_real_orbit_still_pair():
+    samples = np.tile(np.float32([7000, 1e26, 1e26]), (4, 3, 1))
+    with np.errstate(all="ignore"):
+        (pairs,) = passes._close_chords(samples, [np.ones(3, bool)], 10)
+    assert sorted(pairs.ravel()) == [1, 2]
+
+
 def test_sidereal_time_matches_a_published_example(spark):
     # Vallado, Fundamentals of Astrodynamics and Applications, example 3-5.
     degrees = spark.range(1).select(sidereal_degrees(F.lit(datetime(1992, 8, 20, 12, 14, tzinfo=UTC)))).first()[0]
