@@ -6,7 +6,7 @@ Each echo is judged by its own uncertainty, so a well-measured fragment is told
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.geometry import XYZ, has_position
@@ -70,10 +70,19 @@ def uncatalogued_objects(identified: DataFrame) -> DataFrame:
 
 
 def added_conjunctions(objects: DataFrame, positions: DataFrame, radius_km: float = SCREENING_RADIUS_KM) -> DataFrame:
-    """What the new objects add to the screening: each as the target of every number near it, old or new."""
-    everything = positions.select(objects.columns).union(objects)
-    facts = as_facts(pairs_between(objects, everything, radius_km, ["satellite_name"]))
-    return top_per_group(facts, PAIR, ["distance_km", "threat_sat"], 1).drop("rank")
+    """What ``uncatalogued_objects`` add to the screening: each as the target of every number near it, old or new.
+
+    A number with several rows on a night counts at its nearest. Only the pairs of those numbers are sorted for that,
+    since a dense cloud has far more pairs than points.
+    """
+    number = ["run_date", "satellite_number"]
+    everything = positions.select(objects.columns).union(objects).where(has_position())
+    everything = materialize(everything.withColumn("is_single", F.count("*").over(Window.partitionBy(number)) == 1))
+    settled, rivals = (
+        as_facts(pairs_between(objects, everything.where(rows), radius_km, ["satellite_name"]))
+        for rows in ("is_single", "NOT is_single")
+    )
+    return settled.union(top_per_group(rivals, PAIR, ["distance_km", "threat_sat"], 1).drop("rank"))
 
 
 def _matches(echoes: DataFrame, positions: DataFrame, gate_sigmas: float) -> DataFrame:

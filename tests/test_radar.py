@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from orbitscreen.jobs.radar import ingest_radar
+from orbitscreen.operators.radar import added_conjunctions
 from orbitscreen.plans import screening
 from orbitscreen.sources import tables
 from tests.brute_force import grouped, is_located, xyz
 from tests.builders import echo, frame, position, read_rows
 from tests.compare import assert_same_rows
+from tests.workload import workload
 
 
 def night_by_brute_force(observations: list[dict], catalog: list[dict]) -> dict:
@@ -89,3 +91,16 @@ def test_each_echo_is_judged_by_its_own_uncertainty(spark, warehouse):
     assert [(row.status, row.satellite_number) for row in identified] == [case[1:] for case in cases]
     (added,) = warehouse.read(tables.RADAR_CONJUNCTIONS).where("target_number = 'R-2'").collect()
     assert (added.threat_number, added.risk_level, added.distance_km) == ("1", "CRITICAL", pytest.approx(0.5))
+
+
+def test_only_the_pairs_of_repeated_numbers_are_sorted_and_shuffled(spark):
+    cloud = [position(str(n), 7000 + n / 100) for n in range(300)]
+    catalog = frame(spark, "satellite_positions", [*cloud, cloud[1], position("0", 7010.0)])
+    objects = frame(spark, "satellite_positions", [position(f"R-{n}", 7011 + n / 100) for n in range(100)])
+    objects = objects.select("run_date", "satellite_number", "x_km", "y_km", "z_km", "satellite_name")
+    with workload(spark) as work:
+        added = added_conjunctions(objects, catalog).collect()
+    distances = {(row.target_number, row.threat_number): row.distance_km for row in added}
+    assert len(added) == len(distances) == 100 * (300 + 99)
+    assert distances["R-0", "0"] == pytest.approx(1)
+    assert work.shuffled_rows < len(added) / 5
