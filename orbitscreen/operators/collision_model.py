@@ -20,7 +20,12 @@ from orbitscreen.runtime import materialize, run_together
 from orbitscreen.sources.warehouse import no_rows
 
 HELD_OUT_DAYS = 90
+
+# A fit makes dozens of passes, and every task of every pass reports back. So small tasks only serve to get a few
+# cores going, and more tasks are added only once those are full.
 EXAMPLES_PER_TASK = 5_000
+SMALL_TASKS = 12
+EXAMPLES_PER_FULL_TASK = 250_000
 MAX_TASKS = 4_000
 
 # A few shallow trees: there are five features, and every level of every tree is a pass over the data.
@@ -111,8 +116,10 @@ def area_under_roc(labelled: DataFrame, keys: list[str], place: str) -> DataFram
 
 
 def _fit(labelled: DataFrame, row_count: int) -> GBTClassificationModel:
+    small_tasks = min(math.ceil(row_count / EXAMPLES_PER_TASK), SMALL_TASKS)
+    full_tasks = min(math.ceil(row_count / EXAMPLES_PER_FULL_TASK), MAX_TASKS)
     # The learner draws its candidate splits by position, so the examples get an order that depends on them alone.
-    ordered = labelled.repartition(min(math.ceil(row_count / EXAMPLES_PER_TASK), MAX_TASKS), "encounter_id")
+    ordered = labelled.repartition(max(small_tasks, full_tasks), "encounter_id")
     examples = ordered.sortWithinPartitions("encounter_id").select(
         _feature_vector().alias("features"), F.col("confirmed").cast("double").alias("label")
     )

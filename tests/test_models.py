@@ -10,11 +10,13 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from orbitscreen.operators import collision_model
 from orbitscreen.plans import advice_sql, models
 from tests import brute_force
 from tests.brute_force import area_under_roc, grouped
 from tests.builders import encounter, night, position, read_rows, write_tables
 from tests.compare import assert_same_rows, pair_of, rows_of, run_sql
+from tests.workload import workload
 
 _erf = np.vectorize(math.erf)
 
@@ -153,6 +155,17 @@ def test_backtest(spark, data_dir):
     assert_same_rows(found, expected)
 
 
+def test_a_larger_fit_fills_its_tasks_before_it_adds_more(spark):
+    features = (f"double(id % 97) AS {name}" for name in collision_model.FEATURES if name != "altitude_band")
+    examples = spark.range(0, 150_000, 1, 2).selectExpr(
+        "id AS encounter_id", "int(id % 97 < 20) AS confirmed", "string(NULL) AS altitude_band", *features
+    )
+    with workload(spark) as work:
+        model = collision_model.fit(examples)
+    assert work.widest_stage_tasks == 12
+    assert collision_model.with_pc(examples, model).selectExpr("avg(int(round(pc) = confirmed))").first()[0] > 0.97
+
+
 def test_regimes_are_tight_and_each_object_is_in_the_nearest(spark, sample_dir):
     shape = ("mean_motion", "inclination", "eccentricity")
     usable = [
