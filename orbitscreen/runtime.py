@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitscreen.sources.files import file_size
@@ -105,6 +105,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def read_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors' disks from their first use to the end of a block, leaving memory to its joins."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have whose cost lies in computing rather than in bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -142,7 +142,7 @@ class Warehouse:
         self._write(table, rows, "append")
 
     def insert_new(self, table: Table, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        """Append the rows whose key isn't stored yet. They have distinct keys and lie in ``partitions``."""
+        """Append the rows whose key isn't stored yet. Their keys are distinct and stored only in ``partitions``."""
         self.append(table, rows.join(self.read(table, partitions), list(table.key), "left_anti"))
 
     def upsert(self, table: Table, rows: DataFrame, partitions: Sequence[Partition] | None = None) -> None:

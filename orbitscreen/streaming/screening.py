@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from orbitscreen.functions.scales import CRITICAL_KM
 from orbitscreen.jobs.gold import build_gold
+from orbitscreen.jobs.scope import Dates
 from orbitscreen.operators.positions import clean
 from orbitscreen.operators.proximity import pairs_between
+from orbitscreen.runtime import read_once
 from orbitscreen.sources import tables
 from orbitscreen.sources.warehouse import Warehouse, partition_values
 from orbitscreen.streaming.runner import Run
@@ -18,16 +20,23 @@ def screen_on_arrival(positions: DataFrame, warehouse: Warehouse, run: Run) -> N
     """Bring the fact table up to date for the nights that each batch of Parquet files touches.
 
     Repeated rows each count, so a row is known by its file and its place in it. That tells a repeated
-    row from a repeated batch.
+    row from a repeated batch. A batch and the earlier rows of its nights are each fetched from storage once.
     """
+    ledger = tables.ARRIVED_POSITIONS
 
     def handle(batch: DataFrame) -> None:
-        dates = partition_values(batch)
-        warehouse.insert_new(tables.ARRIVED_POSITIONS, clean(batch), dates)
-        build_gold(warehouse, warehouse.read(tables.ARRIVED_POSITIONS, dates), dates, [tables.CONJUNCTIONS])
+        with read_once(batch):
+            dates, files = _nights_and_files(batch)
+            arrived = clean(batch)
+            with read_once(warehouse.read(ledger, dates)) as earlier:
+                # Only a repeated batch finds its files in the ledger. For any other, Spark drops the anti-joins.
+                repeated_dates = partition_values(earlier.where(F.col("file_id").isin(files)))
+                new = arrived.join(warehouse.read(ledger, repeated_dates), list(ledger.key), "left_anti")
+                build_gold(warehouse, earlier.unionByName(new), dates, [tables.CONJUNCTIONS])
+            warehouse.insert_new(ledger, arrived, repeated_dates)
 
     origin = {"file_id": F.xxhash64("_metadata.file_path"), "row_no": F.col("_metadata.row_index")}
-    run.each_batch(positions.withColumns(origin), handle)
+    run.each_batch(positions.withColumns(origin).select(ledger.columns), handle)
 
 
 def alert_on_arrival(positions: DataFrame, warehouse: Warehouse, run: Run) -> None:
@@ -47,3 +56,9 @@ def alert_on_arrival(positions: DataFrame, warehouse: Warehouse, run: Run) -> No
         warehouse.insert_new(tables.PAIR_ALERTS, pairs.distinct(), dates)
 
     run.each_batch(positions.select(tables.WATCHED_POINTS.columns), handle)
+
+
+def _nights_and_files(batch: DataFrame) -> tuple[Dates, list[int]]:
+    """The nights that a batch touches and the files that it comes from, in one pass."""
+    pieces = partition_values(batch.selectExpr("struct(run_date, file_id) AS piece"), "piece")
+    return sorted({piece.run_date for piece in pieces}), sorted({piece.file_id for piece in pieces})

@@ -25,9 +25,11 @@ from tests.builders import (
     position,
     read_rows,
     record,
+    write_tables,
 )
 from tests.compare import assert_same_rows, run_sql
 from tests.faults import data_files, stops_after_writing
+from tests.workload import workload
 
 # Each job with its input table, the table that it keeps, and the SQL for that table's final rows.
 JOBS = {
@@ -85,6 +87,49 @@ def test_a_batch_leaves_the_fact_files_of_other_nights_alone(deliver, warehouse)
     assert files < data_files(warehouse, tables.CONJUNCTIONS)
 
 
+def test_screening_fetches_a_batch_and_the_earlier_rows_of_its_night_once(spark, deliver, monkeypatch):
+    each_batch, read_rows = Run.each_batch, []
+
+    def each_measured_batch(run, stream, handle):
+        def measured(batch):
+            with workload(spark) as work:
+                handle(batch)
+            read_rows.append(work.read_rows)
+
+        each_batch(run, stream, measured)
+
+    monkeypatch.setattr(Run, "each_batch", each_measured_batch)
+    for piece in "AB":
+        rows = [position(f"{piece}{n}", 7000.0 + 300 * n) for n in range(500)]
+        deliver(screening.screen_on_arrival, "satellite_positions", rows)
+    # Spark also counts a record for each block that it reads from an executor's copy.
+    assert read_rows == pytest.approx([500, 1000], abs=50)
+
+
+@pytest.mark.parametrize("last_written", [tables.CONJUNCTIONS, tables.ARRIVED_POSITIONS], ids=lambda table: table.name)
+def test_repeated_positions_each_count_but_files_that_come_again_do_not(
+    spark, deliver, warehouse, tmp_path, last_written
+):
+    job, name = screening.screen_on_arrival, "satellite_positions"
+    first = [position("1", 7000.0), position("1", 7000.0), position("", 7020.0), position("2", None)]
+    second = [*first, position("3", 7000.0), position("4", float("nan"), day=night(1))]
+    late = [position("5", 7040.0)]
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    deliver(job, name, first)
+    with stops_after_writing(last_written):
+        deliver(job, name, second)
+    deliver(job, name, [])
+    deliver(job, name, late)
+    folder = write_tables(tmp_path, satellite_positions=first + second + late)
+    expected = run_sql(streams_sql.STREAM_SCREEN_NEW_RUNS, folder)
+    assert_same_rows(warehouse.read(tables.CONJUNCTIONS), expected)
+
+    job(stream_input(spark, str(tmp_path / "landing"), name, 3), warehouse, Run(str(tmp_path / "new-checkpoint")))
+    assert_same_rows(warehouse.read(tables.CONJUNCTIONS), expected)
+    assert warehouse.read(tables.ARRIVED_POSITIONS).count() == 8
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
 def test_an_alert_is_appended_by_the_batch_that_completes_its_pair(deliver, warehouse):
     def alerts():
         return sorted((row.target_number, row.threat_number) for row in warehouse.read(tables.PAIR_ALERTS).collect())

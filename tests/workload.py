@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Workload:
+    read_rows: int = 0
     shuffled_rows: int = 0
     widest_stage_tasks: int = 0
 
@@ -30,6 +31,7 @@ def workload(spark: SparkSession) -> Iterator[Workload]:
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # In a long session Spark forgets skipped stages, which did no work, ahead of all others.
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        work.read_rows += stage.inputRecords()
         work.shuffled_rows += stage.shuffleWriteRecords()
         work.widest_stage_tasks = max(work.widest_stage_tasks, stage.numCompleteTasks())
     assert work.widest_stage_tasks, "no stage was recorded"
