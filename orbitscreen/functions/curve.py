@@ -23,12 +23,11 @@ _SPREADS = (
 
 
 def z_order(cell_km: float = CELL_KM) -> Column:
-    """The place of a row's coordinates on the curve.
-
-    The bits of the three cell indices are interleaved. Reading binary digits as octal spaces them by three.
-    """
-    cells = (f"greatest(least(floor({axis} / {cell_km}D), {_HALF - 1}), -{_HALF}) + {_HALF}" for axis in XYZ)
-    return F.expr(" + ".join(f"{2**bit} * bigint(conv(bin({index}), 8, 10))" for bit, index in enumerate(cells)))
+    """The place of a row's coordinates on the curve: the bits of its three cell indices, interleaved."""
+    cells = [F.expr(f"greatest(least(floor({axis} / {cell_km}D), {_HALF - 1}), -{_HALF}) + {_HALF}") for axis in XYZ]
+    for shift, mask in _SPREADS:
+        cells = [index.bitwiseOR(F.shiftleft(index, shift)).bitwiseAND(mask) for index in cells]
+    return cells[0] + 2 * cells[1] + 4 * cells[2]
 
 
 def indices(coordinates: np.ndarray) -> np.ndarray:

@@ -34,12 +34,13 @@ _PAIRS_AT_ONCE = 1 << 20
 
 def nearest_neighbours(positions: DataFrame) -> DataFrame:
     """Per night and number: the nearest other number and its distance; nulls if the night has no other."""
-    points = positions.where(has_position()).select(*_POINT, curve.z_order().alias("curve"))
+    points, place, ties = positions.where(has_position()).select(_POINT), curve.z_order(), [*XYZ, "satellite_number"]
+    # The place follows from the coordinates, so it becomes a column only after the shuffle.
+    stretches = points.repartitionByRange(task_count(positions.sparkSession), "run_date", place, *ties)
     # Spark sorts fastest if the first key settles most comparisons, so the night and the place are packed into one.
     packed = F.expr("shiftleft(bigint(unix_date(run_date)), 40) + shiftright(curve, 20)")
-    order = [packed, "curve", *XYZ, "satellite_number"]
-    along = points.repartitionByRange(task_count(positions.sparkSession), *order).sortWithinPartitions(*order)
-    schema = f"{points.drop('curve').schema.toDDL()}, neighbour_number STRING, distance_km DOUBLE, is_settled BOOLEAN"
+    along = stretches.withColumn("curve", place).sortWithinPartitions(packed, "curve", *ties)
+    schema = f"{points.schema.toDDL()}, neighbour_number STRING, distance_km DOUBLE, is_settled BOOLEAN"
     local = materialize(along.mapInArrow(_search_blocks, schema))
 
     candidates = local.select(*_OBJECT, "neighbour_number", "distance_km")
@@ -47,7 +48,8 @@ def nearest_neighbours(positions: DataFrame) -> DataFrame:
     if not unsettled.isEmpty():
         candidates = candidates.union(_search_further(unsettled, local))
     nearest_first = [F.asc_nulls_last("distance_km"), "neighbour_number"]
-    return top_per_group(candidates, [F.xxhash64(*_OBJECT), *_OBJECT], nearest_first, 1).drop("rank")
+    # The number comes first because it settles most comparisons of the sort.
+    return top_per_group(candidates, ["satellite_number", "run_date"], nearest_first, 1).drop("rank")
 
 
 def _search_further(unsettled: DataFrame, local: DataFrame) -> DataFrame:

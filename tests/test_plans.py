@@ -10,7 +10,7 @@ import pytest
 from orbitscreen import runtime
 from orbitscreen.jobs.dashboard import Dashboard
 from orbitscreen.jobs.gold import build_gold
-from orbitscreen.operators import catalog_files, positions
+from orbitscreen.operators import catalog_files, neighbours, positions
 from orbitscreen.plans import advice, feeds, gold, history, models, orbits, screening
 from orbitscreen.sources import tables
 from orbitscreen.sources.inputs import read_bronze, read_input, read_positions
@@ -62,6 +62,19 @@ def test_top_lists_are_cut_ahead_of_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of(gold.most_dangerous_satellites(spark, sample_dir)))
 
 
+def test_nearest_neighbours_shuffle_no_derived_sort_key(spark, sample_dir, plan_of, monkeypatch):
+    steps = []
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: steps.append(rows) or runtime.materialize(rows))
+    result = screening.nearest_neighbour(spark, sample_dir)
+
+    def last_shuffled(rows) -> set[str]:
+        columns = re.findall(r"^\(\d+\) Exchange\nInput .*: (.*)", plan_of(rows), re.MULTILINE)[-1]
+        return set(re.findall(r"(\w+)#", columns))
+
+    assert last_shuffled(steps[0]) == {"run_date", "satellite_number", "x_km", "y_km", "z_km"}
+    assert last_shuffled(result) == {"run_date", "satellite_number", "neighbour_number", "distance_km"}
+
+
 def test_the_orbit_model_runs_once_despite_later_filters(spark, sample_dir, plan_of):
     plan = plan_of(positions.clean(positions.snapshot(read_bronze(spark, sample_dir))))
     assert (operators(plan, "ArrowEvalPython"), operators(plan, "Exchange")) == (1, 0)

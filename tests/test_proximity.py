@@ -6,12 +6,14 @@ from collections import Counter
 from dataclasses import replace
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orbitscreen import runtime
+from orbitscreen.functions import curve
 from orbitscreen.functions.scales import RISK_LEVELS
 from orbitscreen.operators import grid, neighbours, proximity, screening
 from orbitscreen.plans import advice, advice_sql, gold, gold_sql, history, history_sql, screening_sql
@@ -110,6 +112,28 @@ def test_nearest_neighbours_are_exact_wherever_blocks_end(
     assert_same_rows(neighbours.nearest_neighbours(frame(spark, "satellite_positions", rows)), expected)
 
 
+def test_spark_and_a_task_give_a_point_the_same_place_on_the_curve(spark):
+    random = Random(3)
+    points = [[random.uniform(-scale, scale) for _ in "xyz"] for scale in (0.0, 1.0, 7e3, 3e5, 1e150) * 40]
+    rows = frame(spark, "satellite_positions", [position("1", *point) for point in points])
+    expected = curve.interleaved(curve.indices(np.array(points).T))
+    assert [place for (place,) in rows.select(curve.z_order()).collect()] == expected.tolist()
+
+
+def test_nearest_neighbours_of_repeated_unnumbered_and_unplaced_rows(spark):
+    rows = [position("1", 7000.0), position("1", 7000.0), position("1", 9000.0), position("", 9002.0)]
+    rows += [position("2", None), position("3", float("nan")), position("4", 7000.0, day=night(1))]
+    rows += [position(None, x, day=night(2)) for x in (7000.0, 7003.0)]
+    found = neighbours.nearest_neighbours(frame(spark, "satellite_positions", rows))
+    assert sorted(map(tuple, found.collect())) == [
+        (night(0), "", "1", 2.0),
+        (night(0), "1", "", 2.0),
+        (night(1), "4", None, None),
+        (night(2), None, None, None),
+    ]
+    assert neighbours.nearest_neighbours(frame(spark, "satellite_positions", [])).isEmpty()
+
+
 def test_no_join_key_holds_much_more_than_a_block_of_a_crowded_cell(spark):
     cloud = spark.range(6000).selectExpr(
         "DATE '2025-11-01' AS run_date", "7100D + id / 100 AS x_km", "100D AS y_km", "100D AS z_km"
