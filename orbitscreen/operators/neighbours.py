@@ -3,7 +3,7 @@
 No single radius suits both a debris cloud and a lone high orbit, so each point gets its own. Spark sorts the points
 along a space-filling curve, on which a point's neighbours bound its clearance. Any cube of the curve's grid is one
 stretch of the curve, so a task can settle every point whose surroundings lie in the stretch that it holds. The few
-others then search as far as their bound in a distance join.
+others then search as far as their bound in a distance join, which leaves out the points that are too far from them.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ CUBE_POINTS = 1_024
 _OBJECT = ["run_date", "satellite_number"]
 _POINT = [*_OBJECT, *XYZ]
 _PAIRS_AT_ONCE = 1 << 20
+# Cubes of 2^level cells a side, from a quarter of the curve's extent down to one cell.
+_MARGIN_LEVELS = range(18, -1, -2)
 
 
 def nearest_neighbours(positions: DataFrame) -> DataFrame:
@@ -40,8 +42,8 @@ def nearest_neighbours(positions: DataFrame) -> DataFrame:
     # Spark sorts fastest if the first key settles most comparisons, so the night and the place are packed into one.
     packed = F.expr("shiftleft(bigint(unix_date(run_date)), 40) + shiftright(curve, 20)")
     along = stretches.withColumn("curve", place).sortWithinPartitions(packed, "curve", *ties)
-    schema = f"{points.schema.toDDL()}, neighbour_number STRING, distance_km DOUBLE, is_settled BOOLEAN"
-    local = materialize(along.mapInArrow(_search_blocks, schema))
+    found = "neighbour_number STRING, distance_km DOUBLE, is_settled BOOLEAN, margin_km DOUBLE"
+    local = materialize(along.mapInArrow(_search_blocks, f"{points.schema.toDDL()}, {found}"))
 
     candidates = local.select(*_OBJECT, "neighbour_number", "distance_km")
     unsettled = materialize(local.where("NOT is_settled").select(_POINT).distinct())
@@ -65,7 +67,7 @@ def _search_further(unsettled: DataFrame, local: DataFrame) -> DataFrame:
         bounds = materialize(to_ends.groupBy(_OBJECT).agg(F.min(F.least("distance_km", gap)).alias("reach_km")))
 
     seekers = unsettled.join(bounds.where("reach_km IS NOT NULL"), _OBJECT)
-    around = within_reach(seekers, local.select(_POINT), curve.CELL_KM)
+    around = within_reach(seekers, local.select(*_POINT, "margin_km"), curve.CELL_KM, margin="margin_km")
     others = around.where("found.satellite_number != satellite_number")
     return others.select(*_OBJECT, "found.satellite_number", "distance_km")
 
@@ -97,8 +99,32 @@ def _search_nights(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         is_settled = search.settle(stretch)
         nearest, gaps = (pa.array(values, mask=search.nearest < 0) for values in (search.nearest, search.gaps))
         found = rows["satellite_number"].take(nearest), gaps
-        names = [*_POINT, "neighbour_number", "distance_km", "is_settled"]
-        yield pa.record_batch([*rows.select(_POINT).columns, *found, is_settled], names)
+        margins = _margins(places, points[:, is_new], is_settled, stretch)
+        names = [*_POINT, "neighbour_number", "distance_km", "is_settled", "margin_km"]
+        yield pa.record_batch([*rows.select(_POINT).columns, *found, is_settled, margins], names)
+
+
+def _margins(places: np.ndarray, points: np.ndarray, is_settled: np.ndarray, stretch: tuple[int, int]) -> np.ndarray:
+    """For each point, a distance that no unsettled point is nearer than, be it inside the stretch or beyond it.
+
+    Ever shorter distances are tried, one for each grid of the distance join, on the points that have none yet.
+    """
+    margins, rest, unsettled = np.zeros(len(places)), np.arange(len(places)), points[:, ~is_settled]
+    corners = np.array(list(product((-1, 1), repeat=len(XYZ))))[:, :, None]
+    for level in _MARGIN_LEVELS:
+        # The box around a point is narrower than a cube, so every cube that it overlaps holds one of its corners.
+        km = 0.499 * curve.CELL_KM * 2**level
+        overlapped = np.concatenate([_places(unsettled + km * corner) >> 3 * level for corner in corners])
+        # The curve never falls along an axis, so a box lies between its lowest and its highest corner.
+        is_inside = (_places(points[:, rest] - km) > stretch[0]) & (_places(points[:, rest] + km) < stretch[1])
+        is_clear = is_inside & ~np.isin(places[rest] >> 3 * level, overlapped)
+        margins[rest[is_clear]] = km
+        rest = rest[~is_clear]
+    return margins
+
+
+def _places(points: np.ndarray) -> np.ndarray:
+    return curve.interleaved(curve.indices(points))
 
 
 class _Search:

@@ -1,7 +1,8 @@
 """The distance join for seekers that each have a radius of their own.
 
 A seeker searches the finest of a series of grids whose cells are wide enough for it. Every grid in use needs a copy
-of all points. Most grids have few seekers, so those are broadcast and that copy is never shuffled.
+of the points that its seekers may reach. Most grids have few seekers, so those are broadcast and that copy is never
+shuffled.
 """
 
 from __future__ import annotations
@@ -23,21 +24,28 @@ _TOP_LEVEL = 500
 _SCOPE = ["run_date", "level"]
 
 
-def within_reach(seekers: DataFrame, points: DataFrame, finest_cell_km: float) -> DataFrame:
+def within_reach(seekers: DataFrame, points: DataFrame, finest_cell_km: float, margin: str | None = None) -> DataFrame:
     """Each seeker with every point of its night within ``reach_km``, as the struct ``found``, and ``distance_km``.
 
-    Both sides have finite coordinates, and ``points`` should be cheap to read again.
+    Both sides have finite coordinates, and ``points`` should be cheap to read again. ``margin`` may name a column of
+    ``points`` with a distance that no seeker is nearer than. A point then stays out of the grids for shorter reaches.
     """
+
+    def level_for(km: str) -> str:
+        # The excess over two keeps rounding from hiding a point that lies exactly at the reach.
+        wide_enough = f"ceil(log({GROWTH_PER_LEVEL}, 2.01 * {km} / {finest_cell_km}))"
+        return f"int(least(greatest({wide_enough}, 0), {_TOP_LEVEL}))"
+
     width = f"{finest_cell_km}D * pow({GROWTH_PER_LEVEL}, level) AS width"
-    # The margin keeps rounding from hiding a point that lies exactly at the reach.
-    wide_enough = f"ceil(log({GROWTH_PER_LEVEL}, 2.01 * reach_km / {finest_cell_km}))"
-    levelled = seekers.selectExpr("*", f"int(least(greatest({wide_enough}, 0), {_TOP_LEVEL})) AS level")
+    levelled = seekers.selectExpr("*", f"{level_for('reach_km')} AS level")
     probes = grid.in_reached_cells(levelled.selectExpr("*", width), "width", "least(1.001 * reach_km, 0.499 * width)")
     probes = runtime.materialize(probes.drop("width", "at_home"))
 
     def residents(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
         grids = ", ".join(f"({level}, {float(finest_cell_km * GROWTH_PER_LEVEL**level)}D)" for level in levels)
         copies = rows.selectExpr("*", f"inline(CAST(array({grids}) AS ARRAY<STRUCT<level: INT, width: DOUBLE>>))")
+        if margin is not None:
+            copies = copies.where(f"level >= {level_for(margin)}")
         return grid.in_home_cell(copies, "width").drop("width")
 
     def close(joined: DataFrame) -> DataFrame:

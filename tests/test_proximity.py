@@ -20,6 +20,7 @@ from orbitscreen.plans import advice, advice_sql, gold, gold_sql, history, histo
 from tests import brute_force
 from tests.builders import frame, night, position, write_tables
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.workload import workload
 
 # Around zero, around cell borders, and far beyond the range of cell indices.
 coordinates = st.builds(
@@ -134,6 +135,38 @@ def test_nearest_neighbours_of_repeated_unnumbered_and_unplaced_rows(spark):
     assert neighbours.nearest_neighbours(frame(spark, "satellite_positions", [])).isEmpty()
 
 
+@pytest.mark.parametrize("scale", [0.25, 3.0, 300.0, 1e5])
+def test_no_point_that_searches_on_is_nearer_than_a_margin(scale):
+    random = np.random.default_rng(4)
+    points = scale * random.integers(-20, 20, (3, 1_500))
+    points = points[:, np.argsort(curve.interleaved(curve.indices(points)))]
+    block, searches_on = slice(200, 1_200), np.ones(1_500, bool)
+    searches_on[block] = random.random(1_000) < 0.02
+    places = curve.interleaved(curve.indices(points))
+    margins = neighbours._margins(places[block], points[:, block], ~searches_on[block], tuple(places[block][[0, -1]]))
+    gaps = np.linalg.norm(points[:, block, None] - points[:, None, searches_on], axis=0)
+    assert (margins <= gaps.min(axis=1)).all()
+    # Points in one cell can't be told apart, and those beyond the curve share its outermost cells.
+    assert (margins[~np.isin(places[block], places[searches_on])] > 0).mean() > 0.5
+
+
+def test_points_far_from_the_ends_of_their_block_are_not_shuffled_for_every_grid(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    side = 500
+    lattice = spark.range(side**2).selectExpr(
+        "DATE '2025-11-01' AS run_date",
+        "string(id) AS satellite_number",
+        f"10D * (id % {side}) AS x_km",
+        f"10D * (id DIV {side}) AS y_km",
+        "7000D AS z_km",
+    )
+    with workload(spark) as work:
+        distances = neighbours.nearest_neighbours(lattice).groupBy("distance_km").count().collect()
+    assert distances == [(10.0, side**2)]
+    # Each point goes along the curve, to its number's bound and to the result. Every whole grid would add one more.
+    assert work.shuffled_rows < 4 * side**2
+
+
 def test_no_join_key_holds_much_more_than_a_block_of_a_crowded_cell(spark):
     cloud = spark.range(6000).selectExpr(
         "DATE '2025-11-01' AS run_date", "7100D + id / 100 AS x_km", "100D AS y_km", "100D AS z_km"
