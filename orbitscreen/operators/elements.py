element_set_history: shuffle the raw lines once, by object

Symptom: The query shuffled 125 MB for 26 MB of records.
Evidence: Both raw lines went through three shuffles of 44, 43 and 38 MB: by number and epoch, by number and hour, and by number.
Fix: One shuffle and sort by number condenses the listings and finds the next epoch. A count of the number column first picks out any number too large for one task, which is still folded before its shuffle and sliced by the hour. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 257 -> 231 s, shuffle 1.24 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 75 -> 109 MB; at 6 GB of input CPU 740 -> 545 s, shuffle 7.65 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.26 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 288 -> 179 s, shuffle 1.24 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 75 -> 109 MB.

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.evaluation import once
 from orbitscreen.functions.tle import ELEMENTS, LINE_LENGTH, checksum, cut, element
 from orbitscreen.functions.utc import HOUR_SECONDS, MINUTE_SECONDS, elapsed, midnight
 from orbitscreen.operators.nights import beside_previous_run, nights_of
-from orbitscreen.operators.ordering import magnitude_slice, with_adjacent_epoch, with_total_before
+from orbitscreen.operators.ordering import crowded_keys, magnitude_slice, with_adjacent_epoch, with_total_before
 from orbitscreen.runtime import materialize
 
 RAW_LINES = ("raw_line_1", "raw_line_2")
@@ -95,13 +95,22 @@ def daily_changes(bronze: DataFrame) -> DataFrame:
 
 
 def set_history(bronze: DataFrame) -> DataFrame:
-    """Each object's element sets, valid from their epoch to the next one, and how long each was listed."""
-    latest = "max(struct(landed_at, raw_line_1, raw_line_2)) AS latest"
-    # The set of nights is bounded by the calendar, and saves the second shuffle of a distinct count.
-    nights = "bigint(size(collect_set(run_date))) AS nights_listed"
-    sets = with_epoch(bronze).groupBy("satellite_number", "epoch")
-    sets = sets.agg(F.expr(latest), F.expr("min(run_date) AS first_listed"), F.expr(nights))
-    return with_adjacent_epoch(sets, ["epoch"], later=True).selectExpr(
+    """Each object's element sets, valid from their epoch to the next one, and how long each was listed.
+
+    One shuffle and sort by number both condenses the listings and finds the next epoch. Only a number with too many
+    rows for one task is spread by epoch. The rows of each number are counted when the query is built.
+    """
+    key = ["satellite_number", "epoch"]
+    is_crowded = F.col("satellite_number").isin(crowded_keys(identified(bronze), "satellite_number"))
+
+    listings = with_epoch(bronze.where(~is_crowded).repartition("satellite_number"))
+    same_epoch = "OVER (PARTITION BY satellite_number ORDER BY epoch DESC RANGE CURRENT ROW)"
+    listings = listings.select(*key, *_listing_figures(same_epoch))
+    listings = with_adjacent_epoch(listings, ["epoch"], later=True, sliced=False)
+    sets = listings.where("neighbour.epoch IS DISTINCT FROM epoch")
+
+    crowded_sets = with_epoch(bronze.where(is_crowded)).groupBy(key).agg(*_listing_figures())
+    return sets.union(with_adjacent_epoch(crowded_sets, ["epoch"], later=True)).selectExpr(
         "satellite_number",
         "epoch AS valid_from",
         "neighbour.epoch AS valid_to",
@@ -112,6 +121,16 @@ def set_history(bronze: DataFrame) -> DataFrame:
     )
 
 
+def _listing_figures(over: str = "") -> list[Column]:
+    """What the listings of one element set add up to, in a grouping or ``over`` a window."""
+    return [
+        F.expr(f"max(struct(landed_at, raw_line_1, raw_line_2)) {over} AS latest"),
+        F.expr(f"min(run_date) {over} AS first_listed"),
+        # The set of nights is bounded by the calendar, and saves the second shuffle of a distinct count.
+        F.expr(f"bigint(size(collect_set(run_date) {over})) AS nights_listed"),
+    ]
+
+
 def staleness(bronze: DataFrame, stale_hours: float = STALE_HOURS) -> DataFrame:
     """Per night: how many element sets are unreadable, ahead of time or stale, and exact percentiles of age."""
     age = elapsed(element("epoch"), midnight("run_date"), HOUR_SECONDS)

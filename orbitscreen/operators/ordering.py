@@ -12,6 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitscreen.functions.utc import HOUR_SECONDS, elapsed, period_start
+from orbitscreen.runtime import task_count
+
+# A group is crowded if it has more than this part of a task's share of all rows, and more than this many.
+CROWDED_SHARE = 0.25
+CROWDED_ROWS = 10_000
 
 # Slices per factor of e in a value, so that one slice spans 0.4% of it.
 _SLICES_PER_E_FOLD = 256
@@ -23,6 +28,14 @@ def copies(rows: DataFrame) -> Column:
     return F.col("copies") if "copies" in rows.columns else F.expr("1L")
 
 
+def crowded_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` whose rows would unbalance one task: a few for each task, however many rows there are."""
+    sizes = rows.groupBy(key).count()
+    task_share = sizes.agg(F.sum("count")).scalar() / task_count(rows.sparkSession)
+    crowded = sizes.where(F.col("count") > F.greatest(CROWDED_SHARE * task_share, F.lit(CROWDED_ROWS)))
+    return [row[key] for row in crowded.collect()]
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Each group's first ``k`` rows with their ``rank``. Every one of a row's ``copies`` takes a place.
 
@@ -64,14 +77,16 @@ def _sum_before(weight: Column, keys: Sequence[str], order: Sequence[Column | st
 
 
 def with_neighbour(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_by: Column, columns: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slice_by: Column | None, columns: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``neighbour``: those columns of the group's preceding row, or null for its first.
 
     The rows of a slice are consecutive along ``order``. They first look back within their slice, and only
-    the two ends of each slice then meet the rest of their group.
+    the two ends of each slice then meet the rest of their group. Groups that aren't crowded need no ``slice_by``.
     """
     preceding = F.lag(F.struct(*columns))
+    if slice_by is None:
+        return rows.withColumn("neighbour", preceding.over(Window.partitionBy(*keys).orderBy(*order)))
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     linked = rows.withColumn("_slice", slice_by).withColumns(
         {"neighbour": preceding.over(in_slice), "_has_next": F.lead(F.lit(True)).over(in_slice)}
@@ -81,10 +96,14 @@ def with_neighbour(
     return linked.select(*rows.columns, F.coalesce("neighbour", preceding.over(among_ends)).alias("neighbour"))
 
 
-def with_adjacent_epoch(sets: DataFrame, columns: Sequence[str], later: bool = False) -> DataFrame:
-    """``with_neighbour`` for one row per object and epoch: its next earlier, or ``later``, element set."""
+def with_adjacent_epoch(sets: DataFrame, columns: Sequence[str], later: bool = False, sliced: bool = True) -> DataFrame:
+    """``with_neighbour`` for one row per object and epoch: its next earlier, or ``later``, element set.
+
+    Unless objects are ``sliced`` by the hour, an epoch may repeat. All but one of its rows then neighbour that epoch.
+    """
     order = F.desc("epoch") if later else F.asc("epoch")
-    return with_neighbour(sets, ["satellite_number"], [order], period_start("epoch", HOUR_SECONDS), columns)
+    slice_by = period_start("epoch", HOUR_SECONDS) if sliced else None
+    return with_neighbour(sets, ["satellite_number"], [order], slice_by, columns)
 
 
 def with_session(slots: DataFrame, key: str, first: str, last: str, gap_seconds: int) -> DataFrame:
